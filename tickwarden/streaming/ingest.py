@@ -1,0 +1,107 @@
+"""Continuous loading: responses or ticks go into the store as they land.
+
+What these jobs must remember has no expiry, since a duplicate or a late tick may come at any time.
+It is therefore kept in the store's tables, where a micro-batch reads only the days it touches,
+rather than in a watermarked state store that would forget old keys and drop late rows.
+"""
+
+from collections.abc import Callable
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickwarden.jobs.ingest import ingest_gated, ingest_ungated
+from tickwarden.jobs.loads import stamped
+from tickwarden.jobs.summary import pooled_days, touched_bars, upsert_bars
+from tickwarden.operators.bars import daily_bars
+from tickwarden.operators.keys import TICK, new_ticks
+from tickwarden.schemas import (
+    BAR_KEY,
+    INSTANT,
+    INT,
+    LONG,
+    PRICE,
+    PRIMARY,
+    SECONDARY,
+    STRING,
+    TICK_KEY,
+    columns,
+)
+from tickwarden.sources.store import Store
+from tickwarden.sources.table import Step, TableSpec
+from tickwarden.streaming.runner import start
+
+UNIQUE_TICKS = TableSpec(
+    "unique_ticks",
+    columns(source=STRING, symbol=STRING, observed_at=INSTANT, price=PRICE, batch_id=LONG, pos=INT),
+    dated_by="observed_at",
+)
+
+
+def stream_ingest(
+    store: Store,
+    polls: DataFrame,
+    watchlist: DataFrame,
+    every: str | None = None,
+    gated: bool = True,
+    both_feeds: bool = True,
+    after_ticks: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """Decode, gate, load and audit landed responses. The ingest journal makes retries safe."""
+    ingest = ingest_gated if gated else ingest_ungated
+
+    def process(batch: DataFrame, _: Step) -> None:
+        ingest(store, batch, watchlist, both_feeds, after_ticks)
+
+    return start(store, "ingest", polls, process, every)
+
+
+def stream_dedup(store: Store, batches: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the first tick of every feed, symbol and time in ``unique_ticks``."""
+
+    def process(batch: DataFrame, step: Step) -> None:
+        append_unique(store, UNIQUE_TICKS, batch, step)
+
+    return start(store, "dedup", priced(batches), process, every)
+
+
+def refresh_daily_summary(
+    store: Store,
+    batches: DataFrame,
+    every: str | None = None,
+    after_ticks: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """Add arriving ticks to their feeds' tables and rebuild every UTC bar that gains one.
+
+    A repeated append returns the ticks of its first attempt, so their bars are still rebuilt
+    after a stop between the two writes. ``after_ticks`` is called at that point.
+    """
+
+    def process(batch: DataFrame, step: Step) -> None:
+        days = store.primary.days_of(batch)
+
+        def add(feed: str) -> DataFrame:
+            table, offered = store.prices(feed), batch.where(F.col("source") == feed)
+            return table.append(stamped(new_ticks(offered, table.read_days(days))), step)
+
+        touched = touched_bars(add(PRIMARY).unionByName(add(SECONDARY)))
+        if after_ticks:
+            after_ticks()
+        bars = daily_bars(pooled_days(store, days)).join(touched, BAR_KEY, "left_semi")
+        upsert_bars(store, bars, datetime.now(UTC), days)
+
+    return start(store, "daily_summary", priced(batches), process, every)
+
+
+def append_unique(store: Store, spec: TableSpec, batch: DataFrame, step: Step) -> DataFrame:
+    """Add the ticks whose feed, symbol and time are new to the table, and return them."""
+    table = store.table(spec)
+    stored = table.read_days(table.days_of(batch))
+    return table.append(new_ticks(batch, stored, ["source", *TICK_KEY]), step)
+
+
+def priced(batches: DataFrame) -> DataFrame:
+    """The arriving ticks that have a price, copies included."""
+    return batches.where(F.col("price").isNotNull()).select(*TICK)
