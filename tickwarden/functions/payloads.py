@@ -9,33 +9,31 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+QUOTES = "array<struct<name:string,price:string>>"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TICKER = "struct<symbol:variant,price:string>"
+_TICKER = "struct<symbol:string,price:string>"
+_COIN = "struct<usd:string>"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def ticker_array(body: Column) -> Column:
     """The quotes of ``[{"symbol": ..., "price": ...}, ...]``, in order."""
     tickers = _parse_whole(
-        _quote_numbers(body, "price"),
+        _ticker_text(body),
         f"array<{_TICKER}>",
         seal='[{"price":"%d"}]',
         unseal=lambda value: F.get(value, 0)["price"],
     )
-    return _let(
-        tickers, lambda it: F.when(F.forall(it, F.isnotnull), F.transform(it, _ticker_quote))
-    )
+    return _let(tickers, lambda it: F.when(F.forall(it, F.isnotnull), it)).cast(QUOTES)
 
 
 def ticker_object(body: Column) -> Column:
     """The one quote of ``{"symbol": ..., "price": ...}``."""
     ticker = _parse_whole(
-        _quote_numbers(body, "price"),
-        _TICKER,
-        seal='{"price":"%d"}',
-        unseal=lambda value: value["price"],
+        _ticker_text(body), _TICKER, seal='{"price":"%d"}', unseal=lambda value: value["price"]
     )
-    return _let(ticker, lambda it: F.when(it.isNotNull(), F.array(_ticker_quote(it))))
+    return _let(ticker, lambda it: F.when(it.isNotNull(), F.array(it))).cast(QUOTES)
 
 
 def price_map(body: Column, only_objects: bool = False) -> Column:
@@ -43,56 +41,64 @@ def price_map(body: Column, only_objects: bool = False) -> Column:
 
     A coin whose value is not an object has no price; with ``only_objects`` it voids the body.
     """
-    # Values are read as text. Pad strings that open with a brace, so that only objects do.
-    text = F.regexp_replace(_quote_numbers(body, "usd"), r'(:\s*")(?=\{|\\u007[bB])', "$1 ")
-    coins = _parse_whole(
-        text, "map<string,string>", seal='{"":"%d"}', unseal=lambda value: value[""]
+    text = _quote_numbers(body, "usd")
+    usual = _parse_whole(
+        text, f"map<string,{_COIN}>", seal='{"":{"usd":"%d"}}', unseal=lambda it: it[""]["usd"]
     )
 
-    def is_object(entry: Column) -> Column:
-        return F.coalesce(entry["value"].startswith("{"), F.lit(False))
-
-    def coin_quote(entry: Column) -> Column:
-        usd = F.from_json(entry["value"], "usd string")["usd"]
-        return quote(entry["key"], F.when(is_object(entry), usd))
-
     def quotes(entries: Column) -> Column:
-        found = F.transform(entries, coin_quote)
-        return F.when(F.forall(entries, is_object), found) if only_objects else found
+        found = F.transform(entries, lambda it: F.struct(it["key"], it["value"]["usd"]))
+        return F.when(F.forall(entries["value"], F.isnotnull), found) if only_objects else found
 
-    return _let(_let(coins, _last_entries), quotes)
+    coins = F.coalesce(usual, _mixed_coins(text))
+    return _let(_let(coins, _last_entries), quotes).cast(QUOTES)
 
 
-def quote(name: Column, price: Column) -> Column:
-    """One quote from its parts."""
-    return F.struct(name.cast("string").alias("name"), price.cast("string").alias("price"))
-
-
-def _ticker_quote(ticker: Column) -> Column:
-    symbol = ticker["symbol"]
-    return quote(F.when(F.schema_of_variant(symbol) == "STRING", symbol), ticker["price"])
+def _mixed_coins(text: Column) -> Column:
+    """Read a map value by value, giving null for those that are not objects. This is slower."""
+    # Values are read as text. Pad the strings that open with a brace, so that only objects do.
+    padded = F.regexp_replace(text, r'(:\s*")(?=\{|\\u007[bB])', "$1 ")
+    values = _parse_whole(padded, "map<string,string>", seal='{"":"%d"}', unseal=lambda it: it[""])
+    return F.transform_values(values, lambda _, it: F.when(it.startswith("{"), F.from_json(it, _COIN)))
 
 
 def _last_entries(coins: Column) -> Column:
     """The entries of a parsed map, without those whose key comes again later."""
     keys, entries = F.map_keys(coins), F.map_entries(coins)
+    size = F.size(keys)
 
     def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+        return ~F.array_contains(F.slice(keys, index + 2, size), entry["key"])
+
+    is_distinct = F.size(F.array_distinct(keys)) == size
+    return F.when(is_distinct, entries).otherwise(F.filter(entries, is_last))
 
-    distinct = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(distinct, entries).otherwise(F.filter(entries, is_last))
+
+def _ticker_text(body: Column) -> Column:
+    """A body in which prices are strings and every symbol is a string or null.
+
+    Spark would turn a symbol of another type into text, so such a value is moved to a field that
+    nobody reads. Most bodies hold nothing but strings and are passed on as they are.
+    """
+    has_other_values = F.replace(body, F.lit(':"')).contains(":")
+    rewritten = F.regexp_replace(
+        _quote_numbers(body, "price"), _field_start("symbol") + '(?!")', '$1null,"":'
+    )
+    return F.when(has_other_values, rewritten).otherwise(body)
 
 
 def _quote_numbers(body: Column, field: str) -> Column:
     """Quote a field's bare numbers, which Spark would otherwise read through a double."""
-    spellings = "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in field)
-    return F.regexp_replace(body, rf'("{spellings}"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+    return F.regexp_replace(body, f"{_field_start(field)}({_JSON_NUMBER})", '$1"$2"')
+
+
+def _field_start(field: str) -> str:
+    """A regular expression group for a field's name and colon, with or without escapes."""
+    letters = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in field)
+    return rf'("{letters}"\s*+:\s*+)'
 
 
-def _parse_whole(
-    text: Column, kind: str, seal: str, unseal: Callable[[Column], Column]
-) -> Column:
+def _parse_whole(text: Column, kind: str, seal: str, unseal: Callable[[Column], Column]) -> Column:
     """Parse text that must be one JSON value and nothing else.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first

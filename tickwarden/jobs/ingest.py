@@ -7,6 +7,7 @@ that the run log has closed are passed over, so the same input can be offered ag
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def ingest_gated(
         return keys.with_outcome(judged, stored)
 
     endpoints, routes = _feeds(route, both_feeds)
-    rules = Rules(endpoints, lambda raw: decode_polls(raw, watchlist, endpoints), routes)
+    decode = partial(decode_polls, watchlist=watchlist, endpoints=endpoints)
+    rules = Rules(endpoints, decode, routes, prepare=partial(current_baselines, store))
     return load_polls(store, polls, rules, after_ticks)
 
 
@@ -95,11 +97,8 @@ def ingest_single_symbol(store: Store, polls: DataFrame) -> Load:
         routed = keys.with_outcome(ticks.where(fits), stored)
         return routed.unionByName(refused, allowMissingColumns=True)
 
-    endpoints = [SINGLE_SYMBOL]
-    rules = Rules(
-        endpoints, lambda raw: decode_polls(raw, no_watchlist, endpoints), {PRIMARY: route}
-    )
-    return load_polls(store, polls, rules)
+    decode = partial(decode_polls, watchlist=no_watchlist, endpoints=[SINGLE_SYMBOL])
+    return load_polls(store, polls, Rules([SINGLE_SYMBOL], decode, {PRIMARY: route}))
 
 
 def seed_secondary_feed(store: Store, polls: DataFrame, watchlist: DataFrame) -> Load:
@@ -109,11 +108,9 @@ def seed_secondary_feed(store: Store, polls: DataFrame, watchlist: DataFrame) ->
         error = F.when(F.col("outcome") == keys.CONFLICT, "ERROR_KEY_CONFLICT")
         return keys.with_batch_outcome(ticks, stored).withColumn("run_error", error)
 
-    endpoints, wording = [COINS], replace(ERROR_CODES, http=None)
-    rules = Rules(
-        endpoints, lambda raw: decode_polls(raw, watchlist, endpoints, wording), {SECONDARY: route}
-    )
-    return load_polls(store, polls, rules)
+    wording = replace(ERROR_CODES, http=None)
+    decode = partial(decode_polls, watchlist=watchlist, endpoints=[COINS], wording=wording)
+    return load_polls(store, polls, Rules([COINS], decode, {SECONDARY: route}))
 
 
 def single_symbol_report(load: Load, rows_before: int) -> DataFrame:

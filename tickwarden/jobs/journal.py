@@ -7,14 +7,16 @@ that finds an unfinished journal completes it as decided, and then passes over t
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
-from tickwarden.jobs.loads import append_new_ticks, stamped
+from tickwarden.jobs.loads import append_new_ticks, rivals, stamped
 from tickwarden.operators.gate import reject_records
 from tickwarden.operators.polls import normalize_ticks
+from tickwarden.plans.parallel import together
 from tickwarden.schemas import (
     FAILED,
     INSERTED,
@@ -74,12 +76,13 @@ class Rules:
 
     ``decode`` turns raw polls into decoded ones. Each of the ``routes`` is given one feed's ticks
     and the stored ticks that they could collide with, and adds an ``outcome``. It may also add a
-    ``run_error``, which fails the tick's run.
+    ``run_error``, which fails the tick's run. ``prepare`` runs while the polls are decoded.
     """
 
     endpoints: Sequence[str]
     decode: Callable[[DataFrame], DataFrame]
     routes: dict[str, Callable[[DataFrame, DataFrame], DataFrame]]
+    prepare: Callable[[], object] = lambda: None
 
 
 @dataclass(frozen=True)
@@ -110,29 +113,27 @@ def load_polls(
     """
     finish_interrupted_load(store)
     polls = _not_closed(store, polls.where(F.col("endpoint").isin(*rules.endpoints)))
-    days = store.primary.days_of(polls.select(F.col("fetched_at").alias("observed_at")))
-    if not days:
-        tables = (store.table(JOURNAL_POLLS), store.table(JOURNAL_TICKS), store.run_log)
-        return Load(*(table.read_days([]) for table in tables))
-
-    store.run_log.append(_opened_runs(polls))
-    decoded = store.table(JOURNAL_POLLS).replace(rules.decode(polls))
-    ticks = normalize_ticks(decoded)
-    routed, *others = (
-        route(ticks.where(F.col("source") == feed), store.prices(feed).read_days(days))
-        for feed, route in rules.routes.items()
+    journal_polls, journal_ticks = store.table(JOURNAL_POLLS), store.table(JOURNAL_TICKS)
+    if polls.isEmpty():
+        return Load(*(it.read_days([]) for it in (journal_polls, journal_ticks, store.run_log)))
+
+    decoded, *_ = together(
+        store.spark,
+        lambda: journal_polls.replace(rules.decode(polls)),
+        lambda: store.run_log.append(_opened_runs(polls)),
+        rules.prepare,
     )
-    for other in others:
-        routed = routed.unionByName(other, allowMissingColumns=True)
-    has_verdicts = "reject_reason" in routed.columns
-    routed = store.table(JOURNAL_TICKS).replace(routed)
-
+    decided = _route(store, normalize_ticks(decoded), rules)
+    routed = journal_ticks.replace(decided)
     step = _journal_step(store)
-    for feed in rules.routes:
+
+    def store_ticks(feed: str) -> None:
         store.prices(feed).append(stamped(_inserted(routed, feed)), step)
+
+    together(store.spark, *(partial(store_ticks, feed) for feed in rules.routes))
     if after_ticks:
         after_ticks()
-    if has_verdicts:
+    if "reject_reason" in decided.columns:
         store.rejects.append(stamped(reject_records(routed)), step)
     return Load(decoded, routed, store.run_log.append(_closed_runs(decoded, routed), step))
 
@@ -153,6 +154,15 @@ def finish_interrupted_load(store: Store) -> bool:
     return True
 
 
+def _route(store: Store, ticks: DataFrame, rules: Rules) -> DataFrame:
+    def route(feed: str) -> DataFrame:
+        own = ticks.where(F.col("source") == feed)
+        return rules.routes[feed](own, rivals(store.prices(feed), own))
+
+    feeds = together(store.spark, *(partial(route, feed) for feed in rules.routes))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+
+
 def _journal_step(store: Store) -> Step:
     return Step(_WRITER, store.table(JOURNAL_TICKS).version)
 
@@ -163,7 +173,7 @@ def _inserted(routed: DataFrame, feed: str) -> DataFrame:
 
 def _not_closed(store: Store, polls: DataFrame) -> DataFrame:
     log = store.run_log
-    if not log.version:
+    if not log.has_files:
         return polls
     closed = log.read_days(log.days_of(_runs(polls))).where(F.col("status") != RUNNING)
     return polls.join(closed.select(F.col("id").alias("poll_id")), "poll_id", "left_anti")

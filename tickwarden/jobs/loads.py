@@ -1,5 +1,6 @@
 """Loading ticks that are already decoded, under each of the policies for a key conflict."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,6 +11,8 @@ from tickwarden import schemas
 from tickwarden.jobs.baselines import current_baselines
 from tickwarden.operators import gate, keys
 from tickwarden.operators.conform import conform_prices
+from tickwarden.plans.footprint import Footprint
+from tickwarden.plans.parallel import together
 from tickwarden.plans.scratch import pin
 from tickwarden.schemas import ARRIVAL, INSERTED, INSTANT, LONG, PRICE, STRING, TICK_KEY, columns
 from tickwarden.sources.store import Store
@@ -48,14 +51,24 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("created_at", F.current_timestamp())
 
 
-def append_new_ticks(table: Table, ticks: DataFrame, step: Step | None = None) -> DataFrame:
+def rivals(table: Table, ticks: DataFrame) -> DataFrame:
+    """The stored ticks that these could collide with. Only the days they touch are read."""
+    if not table.has_files:
+        return table.read()
+    footprint = Footprint.of(ticks)
+    return footprint.narrow(table.read_days(footprint.days))
+
+
+def append_new_ticks(
+    table: Table, ticks: DataFrame, step: Step | None = None, key: Sequence[str] = TICK_KEY
+) -> DataFrame:
     """Store the first tick of each key that the table lacks, and return the ticks added."""
-    stored = table.read_days(table.days_of(ticks))
-    return table.append(stamped(keys.new_ticks(ticks, stored)), step)
+    return table.append(stamped(keys.new_ticks(ticks, rivals(table, ticks), key)), step)
 
 
 def insert_ignore(table: Table, ticks: DataFrame) -> Counts:
     """Load ticks, skipping keys that exist. The first write wins, so loading again is safe."""
+    ticks = pin(ticks)
     inserted = append_new_ticks(table, ticks).count()
     offered = ticks.count()
     return Counts(offered, inserted, offered - inserted)
@@ -63,26 +76,33 @@ def insert_ignore(table: Table, ticks: DataFrame) -> Counts:
 
 def insert_strict(table: Table, ticks: DataFrame) -> Counts:
     """Load all the ticks, or raise :class:`LoadAborted` and load none."""
-    conflicts = pin(keys.key_conflicts(ticks, table.read_days(table.days_of(ticks))))
+    ticks = pin(ticks)
+    conflicts = pin(keys.key_conflicts(ticks, rivals(table, ticks)))
     if not conflicts.isEmpty():
         raise LoadAborted(table.spec.name, conflicts)
     inserted = table.append(stamped(ticks)).count()
     return Counts(inserted, inserted, 0)
 
 
+def write_rejects(table: Table, judged: DataFrame) -> DataFrame:
+    """Record the refused ticks that are not recorded yet, and return the rows added."""
+    rejects = gate.reject_records(judged)
+    unrecorded = rejects.join(rivals(table, rejects), [*ARRIVAL, *TICK_KEY], "left_anti")
+    return table.append(stamped(unrecorded))
+
+
 def route_ticks(store: Store, ticks: DataFrame, watchlist: DataFrame) -> tuple[DataFrame, Counts]:
     """Load primary ticks through the gate as one run. Returns each tick's outcome and the counts.
 
     Rejects are written first. They do not affect verdicts, so a run that stops between its two
     writes decides the same again.
     """
-    days = store.primary.days_of(ticks)
-    judged = gate.validate_prices(ticks, current_baselines(store), watchlist)
-    routed = pin(keys.with_outcome(judged, store.primary.read_days(days)))
-    unrecorded = gate.reject_records(routed).join(
-        store.rejects.read_days(days), [*ARRIVAL, *TICK_KEY], "left_anti"
+    judged = pin(gate.validate_prices(ticks, current_baselines(store), watchlist))
+    routed, _ = together(
+        store.spark,
+        lambda: pin(keys.with_outcome(judged, rivals(store.primary, judged))),
+        lambda: write_rejects(store.rejects, judged),
     )
-    store.rejects.append(stamped(unrecorded))
     store.primary.append(stamped(routed.where(F.col("outcome") == INSERTED)))
     return routed, Counts(*gate.run_counters(routed).first())
 

@@ -24,13 +24,12 @@ def daily_bars(pooled: DataFrame, zone: str = "UTC") -> DataFrame:
     The pass over the ticks groups by source too. Its state is then a few numbers per group, so it
     runs as a compiled hash aggregate, and only its small result needs sets for ``sources``.
     """
-    per_source = pooled.groupBy(
-        "symbol", day_of("observed_at", zone).alias("trade_date"), "source"
-    ).agg(
-        F.min(tick_order()).alias("opened"),
-        F.max(tick_order()).alias("closed"),
-        F.min_by("price", tick_order()).alias("open_price"),
-        F.max_by("price", tick_order()).alias("close_price"),
+    order, trade_date = tick_order(), day_of("observed_at", zone).alias("trade_date")
+    per_source = pooled.groupBy("symbol", trade_date, "source").agg(
+        F.min(order).alias("opened"),
+        F.max(order).alias("closed"),
+        F.min_by("price", order).alias("open_price"),
+        F.max_by("price", order).alias("close_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.sum("price").alias("price_sum"),

@@ -1,6 +1,6 @@
 """Checking one feed against the other."""
 
-from decimal import Decimal
+from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickwarden.functions.decimals import percent
 from tickwarden.functions.times import micros_between
 from tickwarden.operators.feeds import latest_prices
+from tickwarden.plans.scratch import pin
 from tickwarden.plans.series import Series
-from tickwarden.schemas import PRIMARY, SECONDARY
+from tickwarden.schemas import PERCENT, PRIMARY, SECONDARY
 
 # The feeds disagree when they are more than this many percent apart.
 LIMIT_PCT = Decimal(1)
@@ -20,6 +21,13 @@ def diff_pct(price: Column, other: Column) -> Column:
     return percent(F.abs(price - other), price)
 
 
+def are_apart(price: Column, other: Column, limit_pct: Decimal = LIMIT_PCT) -> Column:
+    """Whether :func:`diff_pct` of a positive ``price`` is above the limit, without dividing."""
+    step = Decimal(1).scaleb(-PERCENT.scale)
+    least_above = Decimal(limit_pct).quantize(step, ROUND_FLOOR) + step / 2
+    return F.abs(price - other) >= price * F.lit(least_above / 100)
+
+
 def source_divergence(
     primary: DataFrame, secondary: DataFrame, source: str | None = PRIMARY
 ) -> DataFrame:
@@ -54,7 +62,7 @@ def divergence_history(
             F.col("price").alias("primary_price"),
             F.col("standing.observed_at").alias("secondary_at"),
             F.col("standing.price").alias("secondary_price"),
-            "diff_pct",
+            diff_pct(F.col("price"), F.col("standing.price")).alias("diff_pct"),
         ),
         limit_pct,
     )
@@ -64,10 +72,11 @@ def divergence_episodes(
     primary: DataFrame, secondary: DataFrame, limit_pct: Decimal = LIMIT_PCT
 ) -> DataFrame:
     """The unbroken stretches of positive primary ticks that diverged from the secondary feed."""
-    diverges = F.col("diff_pct") > limit_pct
+    prices, diverges = (F.col("price"), F.col("standing.price")), F.col("diverges")
     # The ticks of one episode are exactly those that wait for the same agreeing tick.
     return (
         _against_standing_price(primary.where(F.col("price") > 0), secondary)
+        .with_column("diverges", are_apart(*prices, limit_pct))
         .with_next("resolved_at", F.when(~diverges, F.col("observed_at")))
         .to_frame()
         .where(diverges)
@@ -76,7 +85,7 @@ def divergence_episodes(
             F.min("observed_at").alias("started_at"),
             F.max("observed_at").alias("last_at"),
             F.count("*").alias("ticks"),
-            F.max("diff_pct").alias("max_diff_pct"),
+            F.max(diff_pct(*prices)).alias("max_diff_pct"),
         )
         .select("symbol", "started_at", "last_at", "ticks", "max_diff_pct", "resolved_at")
     )
@@ -117,14 +126,14 @@ def divergence_alerts(ticks: DataFrame, limit_pct: Decimal = LIMIT_PCT) -> DataF
         *(F.max(F.when(F.col("source") == feed, recency())).alias(feed) for feed in feeds)
     )
     steps = (
-        Series.of(per_batch, "symbol", "batch_id")
+        Series.of(pin(per_batch), "symbol", "batch_id")
         .with_greatest_before(**{f"{feed}_before": F.col(feed) for feed in feeds})
         .to_frame()
     )
     before = [F.col(f"{feed}_before.price") for feed in feeds]
     after = [F.greatest(feed, f"{feed}_before")["price"] for feed in feeds]
     was_apart, is_apart = (
-        F.coalesce(diff_pct(*prices) > limit_pct, F.lit(False)) for prices in (before, after)
+        F.coalesce(are_apart(*prices, limit_pct), F.lit(False)) for prices in (before, after)
     )
     return steps.where(was_apart != is_apart).select(
         "symbol",
@@ -167,5 +176,4 @@ def _against_standing_price(primary: DataFrame, secondary: DataFrame) -> Series:
         _interleave(primary.select("symbol", "observed_at", "price"), secondary)
         .with_previous("standing", _secondary_tick())
         .where(F.col("is_checked"))
-        .with_column("diff_pct", diff_pct(F.col("price"), F.col("standing.price")))
     )

@@ -35,7 +35,7 @@ class Replay:
     """Ticks laid out for the gate, so that they can be replayed under several settings.
 
     ``ticks`` need ``batch_id``, ``pos``, ``symbol``, ``price`` and ``observed_at``. Other columns
-    are carried along.
+    are carried along. They are read more than once, so pin them if they are costly to make.
     """
 
     def __init__(self, ticks: DataFrame):

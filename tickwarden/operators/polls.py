@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions import payloads
 from tickwarden.functions.decimals import parse_price
 from tickwarden.operators.watchlist import coin_symbols
+from tickwarden.plans.parallel import spread
 from tickwarden.plans.skew import lookup
 from tickwarden.schemas import (
     ALL_SYMBOLS,
@@ -91,7 +92,7 @@ def decode_polls(
     """
     if endpoints:
         polls = polls.where(F.col("endpoint").isin(*endpoints))
-    items = polls.withColumn("request_error", wording.request_error()).select(
+    items = spread(polls, "poll_id").withColumn("request_error", wording.request_error()).select(
         *_POLL,
         "latency_ms",
         "request_error",
@@ -185,7 +186,7 @@ def _succeeded(decoded: DataFrame) -> DataFrame:
 def _quotes(endpoints: Sequence[str]) -> Column:
     """A response's quotes. An unreadable body reads as one item without a name."""
     read = [F.when(F.col("endpoint") == it, _READERS[it](F.col("body"))) for it in endpoints]
-    unreadable = F.array(payloads.quote(F.lit(None), F.lit(None)))
+    unreadable = F.expr("array(struct(null, null))").cast(payloads.QUOTES)
     return F.when(F.col("request_error").isNull(), F.coalesce(*read, unreadable))
 
 

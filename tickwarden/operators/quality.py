@@ -15,6 +15,8 @@ from tickwarden.operators.feeds import latest_prices
 from tickwarden.operators.gate import replay_gate, with_verdict
 from tickwarden.operators.gate_replay import Replay
 from tickwarden.operators.periods import since_midnight
+from tickwarden.plans.footprint import Footprint
+from tickwarden.plans.parallel import together
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.series import Series
 from tickwarden.schemas import ARRIVAL, TICK_KEY
@@ -106,8 +108,13 @@ def threshold_sweep(
     ticks: DataFrame, stored: DataFrame, thresholds: Sequence[Decimal] = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """Per symbol and threshold: what loading the ticks would do, and the price it would end on."""
-    latest = pin(latest_prices(stored))
-    replay = Replay(ticks)
+    latest, replay, footprint = together(
+        ticks.sparkSession,
+        lambda: pin(latest_prices(stored)),
+        lambda: Replay(ticks),
+        lambda: Footprint.of(ticks),
+    )
+    held = footprint.narrow(stored).select(*TICK_KEY, F.lit(True).alias("is_stored"))
     replays = (replay.with_baselines(latest, default=threshold) for threshold in thresholds)
     accepted = F.col("reject_reason").isNull()
     per_key = (
@@ -118,7 +125,7 @@ def threshold_sweep(
             F.count_if(~accepted).alias("rejected"),
             F.min(F.when(accepted, F.struct(*ARRIVAL, "price")))["price"].alias("price"),
         )
-        .join(stored.select(*TICK_KEY, F.lit(True).alias("is_stored")), TICK_KEY, "left")
+        .join(held, TICK_KEY, "left")
     )
     tick = F.struct("observed_at", "price")
     is_added = (F.col("accepted") > 0) & F.col("is_stored").isNull()

@@ -12,6 +12,7 @@ from tickwarden.functions.decimals import parse_price
 from tickwarden.functions.times import day_of, day_start, hour_of
 from tickwarden.operators.polls import ERROR_CODES
 from tickwarden.operators.watchlist import map_coin_ids
+from tickwarden.plans.parallel import spread
 from tickwarden.schemas import ALL_SYMBOLS, COINS, SINGLE_SYMBOL
 
 # Sketches of 2**15 registers have a standard error of about 0.6%.
@@ -101,7 +102,8 @@ def approx_distinct_symbols(polls: DataFrame) -> DataFrame:
 
 
 def _answered(polls: DataFrame, endpoint: str) -> DataFrame:
-    return polls.where((F.col("endpoint") == endpoint) & ERROR_CODES.request_error().isNull())
+    answered = polls.where((F.col("endpoint") == endpoint) & ERROR_CODES.request_error().isNull())
+    return spread(answered, "poll_id")
 
 
 def _responses(polls: DataFrame, endpoint: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,18 +46,18 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
     """Count the rows of each key, which must not be null. Gives None if no key is hot."""
     settings = rows.sparkSession.conf
-    sizes = rows.groupBy(*key).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if total is None:
-        return None
     most_pieces = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     least_rows = int(settings.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
-    piece_rows = max(least_rows, math.ceil(total / most_pieces))
-    if largest <= piece_rows:
+    sizes = rows.groupBy(*key).count().where(F.col("count") > least_rows)
+    largest = sizes.orderBy(F.desc("count")).take(most_pieces)
+    if not largest:
+        return None
+    piece_rows = max(least_rows, math.ceil(rows.count() / most_pieces))
+    hot = [size.asDict() for size in largest if size["count"] > piece_rows]
+    if not hot:
         return None
-    hot = pin(sizes.where(F.col("count") > piece_rows))
-    hot_rows = hot.agg(F.sum("count")).first()[0]
-    return HotKeys(hot.select(*key), math.ceil(hot_rows / piece_rows))
+    keys = rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot).select(key))
+    return HotKeys(keys, math.ceil(sum(size["count"] for size in hot) / piece_rows))
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str | list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.operators import divergence, gate, keys, quality, watchlist
 from tickwarden.operators.feeds import latest_prices
+from tickwarden.plans.footprint import Footprint
 from tickwarden.plans.scratch import pin
 from tickwarden.queries.snapshot import CLOCK, Snapshot
 from tickwarden.schemas import ARRIVAL, PRIMARY
@@ -69,7 +70,7 @@ def gate_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each symbol's waiting ticks would fare under each standard threshold."""
     data = Snapshot(spark, data_dir)
-    return quality.threshold_sweep(data.waiting_ticks(PRIMARY), data["primary_prices"])
+    return quality.threshold_sweep(pin(data.waiting_ticks(PRIMARY)), data["primary_prices"])
 
 
 def regate_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def regate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys sent with different prices, which a first-write-wins load would hide."""
     data = Snapshot(spark, data_dir)
-    return keys.duplicate_conflicts(data.waiting_ticks(PRIMARY), data["primary_prices"])
+    return keys.duplicate_conflicts(data.waiting_ticks(PRIMARY), _rivals(data))
 
 
 def rejects_today(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +104,13 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(data: Snapshot) -> DataFrame:
     latest = latest_prices(data["primary_prices"])
-    return gate.replay_gate(data.waiting_ticks(PRIMARY), latest, data["watchlist"])
+    return gate.replay_gate(pin(data.waiting_ticks(PRIMARY)), latest, data["watchlist"])
 
 
 def _routed(data: Snapshot) -> DataFrame:
     judged = _replayed(data).select(*_TICK, "observed_at", "last_price", "reject_reason")
-    return keys.with_outcome(pin(judged), data["primary_prices"])
+    return keys.with_outcome(pin(judged), _rivals(data))
+
+
+def _rivals(data: Snapshot) -> DataFrame:
+    return Footprint.of(data["tick_batches"]).narrow(data["primary_prices"])

@@ -11,14 +11,14 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, time
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwarden.functions.times import day_of
+from tickwarden.functions.times import day_of, hour_of
 from tickwarden.schemas import DATE, STRING, columns
 from tickwarden.sources.files import Folder
 
@@ -72,6 +72,11 @@ class Table:
         """The number of commits so far."""
         return self._current().version
 
+    @property
+    def has_files(self) -> bool:
+        current = self._current()
+        return bool(current.adopted or current.loads)
+
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows, or those dated ``since`` that day."""
         return self._scan(self._current(), since)
@@ -89,7 +94,7 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that these rows belong to in this table."""
-        return [row[0] for row in rows.select(self._day()).distinct().collect()]
+        return [row[0] for row in rows.select(self._day).distinct().collect()]
 
     def missing_columns(self) -> list[str]:
         """The declared columns that adopted files lack, and which therefore read as null."""
@@ -119,7 +124,7 @@ class Table:
     def adopt(self, path: str) -> None:
         """Start an empty table from existing Parquet files, which stay where they are."""
         current = self._current()
-        if current.adopted or current.loads:
+        if self.has_files:
             raise ValueError(f"table {self.spec.name} has been written already")
         self._commit(current, adopted=str(path), replaced_at=current.version + 1)
 
@@ -185,7 +190,8 @@ class Table:
             return self._empty()
         rows = reduce(DataFrame.unionByName, parts)
         if since:
-            rows = rows.where(F.col(_DAY).isin(*days) if days else F.col(_DAY) >= since)
+            listed = ", ".join(f"DATE '{day}'" for day in days)
+            rows = rows.where(f"{_DAY} IN ({listed})" if days else f"{_DAY} >= DATE '{since}'")
         if self.spec.upsert_key and len(loads) + bool(commit.adopted) > 1:
             newest_first = Window.partitionBy(*self.spec.upsert_key).orderBy(F.desc(_LOAD))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -201,21 +207,24 @@ class Table:
         if since and not self._is_dated_by_date():
             # These files have no day folders, but Parquet can skip by a bound on the bare column.
             rows = rows.where(F.col(self.spec.dated_by) >= datetime.combine(since, time(), UTC))
-        return rows.withColumns({_LOAD: F.lit(""), _DAY: self._day()})
+        return rows.withColumns({_LOAD: F.lit(""), _DAY: self._day})
 
     def _write(self, rows: DataFrame, current: _Commit) -> tuple[str, list[str]]:
         load = f"{current.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows = self._conform(rows)
-        if self.spec.dated_by:
-            # Rebalancing splits a heavy day over many tasks and gives a light one a single file.
-            by_day = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY)
-            writer = by_day.sortWithinPartitions(_DAY, self.spec.dated_by).write.partitionBy(_DAY)
-        else:
-            writer = rows.write
-        writer.parquet(self._path_of(load))
+        self._writer(self._conform(rows)).parquet(self._path_of(load))
         day_folders = self.folder.names(f"{_LOAD}={load}/{_DAY}=*")
         return load, [name.partition("=")[2] for name in day_folders]
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Lay rows out in time order. Spark splits a heavy hour and merges light ones by size."""
+        dated_by = self.spec.dated_by
+        if dated_by is None:
+            return rows.write
+        period = self._day if self._is_dated_by_date() else hour_of(dated_by)
+        balanced = rows.withColumn("_period", period).hint("rebalance", "_period").drop("_period")
+        by_day = balanced.withColumn(_DAY, self._day).sortWithinPartitions(_DAY, dated_by)
+        return by_day.write.partitionBy(_DAY)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         return rows.selectExpr(
@@ -229,6 +238,7 @@ class Table:
     def _empty(self) -> DataFrame:
         return self._conform(self.spark.range(0).select().limit(0))
 
+    @cached_property
     def _day(self) -> Column:
         if self.spec.dated_by is None:
             return F.lit(None).cast(DATE)

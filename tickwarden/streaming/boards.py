@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
+from tickwarden.jobs.loads import append_new_ticks
 from tickwarden.operators import volatility
 from tickwarden.operators.runs import run_spans, run_states
 from tickwarden.operators.watchlist import filter_watchlist
 from tickwarden.schemas import INSTANT, LONG, PERCENT, PRICE, PRICE_SUM, STRING, columns
 from tickwarden.sources.store import Store
 from tickwarden.sources.table import Step, TableSpec
-from tickwarden.streaming.ingest import UNIQUE_TICKS, append_unique, priced
+from tickwarden.streaming.ingest import FEED_TICK_KEY, UNIQUE_TICKS, priced
 from tickwarden.streaming.runner import start
 
 PRICE_BOARD = TableSpec(
@@ -67,12 +68,12 @@ def stream_hourly_volatility(
 
     New ticks are added to the stored totals of their hours; earlier ticks are not summed again.
     """
-    hours = store.table(HOURLY_VOLATILITY)
+    counted, hours = store.table(COUNTED_TICKS), store.table(HOURLY_VOLATILITY)
 
     def process(batch: DataFrame, step: Step) -> None:
-        added = append_unique(store, COUNTED_TICKS, batch, step)
+        added = append_new_ticks(counted, batch, step, FEED_TICK_KEY)
         totals = volatility.hourly_totals(added)
-        stored = hours.read_days(store.table(COUNTED_TICKS).days_of(added))
+        stored = hours.read_days(counted.days_of(added))
         earlier = stored.join(totals, volatility.HOUR_KEY, "left_semi")
         hours.append(volatility.with_measures(volatility.merge_hourly_totals(totals, earlier)), step)
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwarden.operators.divergence import divergence_alerts, recency
 from tickwarden.operators.gate import replay_gate
 from tickwarden.operators.keys import TICK, offered_ticks
+from tickwarden.plans.scratch import pin
 from tickwarden.schemas import (
     BOOLEAN,
     INSTANT,
@@ -56,7 +57,7 @@ def stream_gate(
     verdicts, state = store.table(GATE_VERDICTS), store.table(GATE_STATE)
 
     def process(batch: DataFrame, step: Step) -> None:
-        judged = replay_gate(offered_ticks(batch, PRIMARY), state.read(), watchlist)
+        judged = replay_gate(pin(offered_ticks(batch, PRIMARY)), state.read(), watchlist)
         written = verdicts.append(
             judged.withColumn("accepted", F.col("reject_reason").isNull()), step
         )

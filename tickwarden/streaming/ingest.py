@@ -7,16 +7,18 @@ rather than in a watermarked state store that would forget old keys and drop lat
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.jobs.ingest import ingest_gated, ingest_ungated
-from tickwarden.jobs.loads import stamped
+from tickwarden.jobs.loads import append_new_ticks
 from tickwarden.jobs.summary import pooled_days, touched_bars, upsert_bars
 from tickwarden.operators.bars import daily_bars
-from tickwarden.operators.keys import TICK, new_ticks
+from tickwarden.operators.keys import TICK
+from tickwarden.plans.parallel import together
 from tickwarden.schemas import (
     BAR_KEY,
     INSTANT,
@@ -33,6 +35,7 @@ from tickwarden.sources.store import Store
 from tickwarden.sources.table import Step, TableSpec
 from tickwarden.streaming.runner import start
 
+FEED_TICK_KEY = ["source", *TICK_KEY]
 UNIQUE_TICKS = TableSpec(
     "unique_ticks",
     columns(source=STRING, symbol=STRING, observed_at=INSTANT, price=PRICE, batch_id=LONG, pos=INT),
@@ -62,7 +65,7 @@ def stream_dedup(store: Store, batches: DataFrame, every: str | None = None) ->
     """Keep the first tick of every feed, symbol and time in ``unique_ticks``."""
 
     def process(batch: DataFrame, step: Step) -> None:
-        append_unique(store, UNIQUE_TICKS, batch, step)
+        append_new_ticks(store.table(UNIQUE_TICKS), batch, step, FEED_TICK_KEY)
 
     return start(store, "dedup", priced(batches), process, every)
 
@@ -80,28 +83,20 @@ def refresh_daily_summary(
     """
 
     def process(batch: DataFrame, step: Step) -> None:
-        days = store.primary.days_of(batch)
-
         def add(feed: str) -> DataFrame:
-            table, offered = store.prices(feed), batch.where(F.col("source") == feed)
-            return table.append(stamped(new_ticks(offered, table.read_days(days))), step)
+            return append_new_ticks(store.prices(feed), batch.where(F.col("source") == feed), step)
 
-        touched = touched_bars(add(PRIMARY).unionByName(add(SECONDARY)))
+        primary, secondary = together(store.spark, partial(add, PRIMARY), partial(add, SECONDARY))
         if after_ticks:
             after_ticks()
-        bars = daily_bars(pooled_days(store, days)).join(touched, BAR_KEY, "left_semi")
+        added = primary.unionByName(secondary)
+        days = store.primary.days_of(added)
+        bars = daily_bars(pooled_days(store, days)).join(touched_bars(added), BAR_KEY, "left_semi")
         upsert_bars(store, bars, datetime.now(UTC), days)
 
     return start(store, "daily_summary", priced(batches), process, every)
 
 
-def append_unique(store: Store, spec: TableSpec, batch: DataFrame, step: Step) -> DataFrame:
-    """Add the ticks whose feed, symbol and time are new to the table, and return them."""
-    table = store.table(spec)
-    stored = table.read_days(table.days_of(batch))
-    return table.append(new_ticks(batch, stored, ["source", *TICK_KEY]), step)
-
-
 def priced(batches: DataFrame) -> DataFrame:
     """The arriving ticks that have a price, copies included."""
     return batches.where(F.col("price").isNotNull()).select(*TICK)
