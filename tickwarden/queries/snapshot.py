@@ -10,7 +10,7 @@ from tickwarden.operators.feeds import pool
 from tickwarden.operators.keys import offered_ticks
 from tickwarden.plans.scratch import new_folder
 from tickwarden.sources.inputs import read_input
-from tickwarden.sources.store import CORE_TABLES, Store
+from tickwarden.sources.store import Store
 
 # When the stored tables were captured, and the zone of the reports that are not in UTC.
 CLOCK = Clock(datetime(2025, 11, 5, 14, 30, tzinfo=UTC))
@@ -42,7 +42,6 @@ class Snapshot:
     def new_store(self, *names: str) -> Store:
         """A scratch store in which the named tables start as the snapshot's."""
         store = Store(self.spark, new_folder(self.spark, "store"))
-        for spec in CORE_TABLES:
-            if spec.name in names:
-                store.table(spec).adopt(self.path(spec.name))
+        for name in names:
+            store.core_table(name).adopt(self.path(name))
         return store

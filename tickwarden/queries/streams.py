@@ -15,7 +15,7 @@ from tickwarden.operators.runs import audit_runs
 from tickwarden.queries.snapshot import Snapshot
 from tickwarden.schemas import ARRIVAL, BAR_COLUMNS, BAR_KEY, TICK_KEY
 from tickwarden.sources.store import Store
-from tickwarden.streaming import boards, checks, ingest
+from tickwarden.streaming import boards, checks, loading
 from tickwarden.streaming.replay import await_planned_stop, deliveries, stop_on_purpose
 
 _ARRIVAL_ORDER = {"raw_polls": "poll_id", "tick_batches": "batch_id", "run_events": "event_id"}
@@ -26,7 +26,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = data.new_store("primary_prices", "secondary_prices")
     before = store.primary.version, store.secondary.version
-    _replay(data, "raw_polls", ingest.stream_ingest, store, data["watchlist"])
+    _replay(data, "raw_polls", loading.stream_ingest, store, data["watchlist"])
     added = store.primary.read_added(before[0]).unionByName(store.secondary.read_added(before[1]))
     return added.select("source", *TICK_KEY, "price", F.col("batch_id").alias("poll_id"))
 
@@ -38,11 +38,11 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, polls in enumerate(deliveries(data["raw_polls"], "poll_id")):
         if number == 1:
             await_planned_stop(
-                ingest.stream_ingest(
+                loading.stream_ingest(
                     store, polls, watchlist, both_feeds=False, after_ticks=stop_on_purpose
                 )
             )
-        ingest.stream_ingest(store, polls, watchlist, both_feeds=False).awaitTermination()
+        loading.stream_ingest(store, polls, watchlist, both_feeds=False).awaitTermination()
     return audit_runs(store.run_log.read(), store.primary.read(), store.rejects.read())
 
 
@@ -64,8 +64,8 @@ def stream_divergence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first arriving tick of each feed, symbol and time; the ticks kept."""
     data = Snapshot(spark, data_dir)
-    store = _replay(data, "tick_batches", ingest.stream_dedup, data.new_store())
-    return store.table(ingest.UNIQUE_TICKS).read()
+    store = _replay(data, "tick_batches", loading.stream_dedup, data.new_store())
+    return store.table(loading.UNIQUE_TICKS).read()
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = data.new_store("primary_prices", "secondary_prices", "daily_summary")
     before = store.summary.version
-    _replay(data, "tick_batches", ingest.refresh_daily_summary, store)
+    _replay(data, "tick_batches", loading.refresh_daily_summary, store)
     rebuilt = store.summary.read_added(before).select(*BAR_KEY, F.lit(True).alias("refreshed"))
     table = with_joined_sources(store.summary.read().select(*BAR_COLUMNS))
     return table.join(rebuilt, BAR_KEY, "left").fillna(False)

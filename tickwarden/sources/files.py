@@ -18,6 +18,11 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._locate().getFileSystem(self._settings)
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, so that it means the same from any working directory."""
+        return self._system.makeQualified(self._locate()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._locate(name))
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from tickwarden import schemas
 from tickwarden.schemas import INT, LONG, columns
+from tickwarden.sources.files import Folder
 from tickwarden.sources.table import Table, TableSpec
 
 # Rows taken over from elsewhere keep their id. New ones name the batch or poll that brought them.
@@ -19,7 +20,7 @@ RUN_LOG = TableSpec(
     upsert_key=("id",),
 )
 DAILY_SUMMARY = TableSpec(
-    "daily_summary", schemas.DAILY_SUMMARY, dated_by="trade_date", upsert_key=(*schemas.BAR_KEY,)
+    "daily_summary", schemas.DAILY_SUMMARY, dated_by="trade_date", upsert_key=schemas.BAR_KEY
 )
 CORE_TABLES = (PRIMARY_PRICES, SECONDARY_PRICES, REJECTS, RUN_LOG, DAILY_SUMMARY)
 
@@ -38,6 +39,15 @@ class Store:
             self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
         return self._tables[spec.name]
 
+    def core_table(self, name: str) -> Table:
+        """One of the ``CORE_TABLES``, by name."""
+        return self.table({spec.name: spec for spec in CORE_TABLES}[name])
+
+    def existing_tables(self) -> list[Table]:
+        """Every table that has been created or written, whichever job declares it."""
+        paths = (f"{self.root}/{name}" for name in Folder(self.spark, self.root).names("*"))
+        return [table for path in paths if (table := Table.open(self.spark, path))]
+
     def prices(self, feed: str) -> Table:
         """The price table of the ``primary`` or the ``secondary`` feed."""
         specs = {schemas.PRIMARY: PRIMARY_PRICES, schemas.SECONDARY: SECONDARY_PRICES}

@@ -8,11 +8,11 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, time
 from functools import cached_property, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class TableSpec:
     name: str
     schema: StructType
     dated_by: str | None = None
-    upsert_key: tuple[str, ...] = ()
+    upsert_key: Sequence[str] = ()
 
 
 class Step(NamedTuple):
@@ -67,6 +67,15 @@ class Table:
         self.folder = Folder(spark, path)
         self._known = _Commit()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table at ``path`` as it describes itself; None if there is none."""
+        folder = Folder(spark, path)
+        if not folder.exists(_commit_file(1)):
+            return None
+        spec = _last_record(folder)["spec"]
+        return cls(spark, path, TableSpec(**spec | {"schema": StructType.fromDDL(spec["schema"])}))
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -126,7 +135,10 @@ class Table:
         current = self._current()
         if self.has_files:
             raise ValueError(f"table {self.spec.name} has been written already")
-        self._commit(current, adopted=str(path), replaced_at=current.version + 1)
+        files = Folder(self.spark, path)
+        if not files.exists():
+            raise FileNotFoundError(path)
+        self._commit(current, adopted=files.qualified_path, replaced_at=current.version + 1)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Add rows and return them as stored. Declared columns that they lack are null.
@@ -162,9 +174,13 @@ class Table:
         return self._current().steps.get(writer, (0, ""))[0]
 
     def compact(self) -> int:
-        """Merge the loads written since the last compaction into one. Returns their number."""
+        """Merge the loads written since the last compaction into one. Returns their number.
+
+        An undated table with an upsert key is merged whole, because every read sees all its loads.
+        """
         current = self._current()
-        recent = _loads_after(current, current.compacted_at)
+        merges_whole = self.spec.upsert_key and not self.spec.dated_by
+        recent = _loads_after(current, 0 if merges_whole else current.compacted_at)
         if len(recent) < 2:
             return 0
         load, days = self._write(self._scan(_Commit(loads=recent)), current)
@@ -252,13 +268,13 @@ class Table:
 
     def _current(self) -> _Commit:
         if self.folder.exists(_commit_file(self._known.version + 1)):
-            newest = self.folder.last_name("_commits/*.json")
-            self._known = _Commit(**json.loads(self.folder.read(f"_commits/{newest}"))["state"])
+            self._known = _Commit(**_last_record(self.folder)["state"])
         return self._known
 
     def _commit(self, current: _Commit, **changes) -> None:
         commit = _Commit(**asdict(current) | changes | {"version": current.version + 1})
-        record = {"schema": self.spec.schema.simpleString(), "state": asdict(commit)}
+        spec = vars(self.spec) | {"schema": self.spec.schema.simpleString()}
+        record = {"spec": spec, "state": asdict(commit)}
         self.folder.create(_commit_file(commit.version), json.dumps(record))
         self._known = commit
 
@@ -267,6 +283,10 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _last_record(folder: Folder) -> dict:
+    return json.loads(folder.read("_commits/" + folder.last_name("_commits/*.json")))
+
+
 def _loads_after(commit: _Commit, version: int) -> dict[str, list[str]]:
     return {
         load: days for load, days in commit.loads.items() if int(load.partition("-")[0]) > version

@@ -9,10 +9,11 @@ from tickwarden.jobs.loads import append_new_ticks
 from tickwarden.operators import volatility
 from tickwarden.operators.runs import run_spans, run_states
 from tickwarden.operators.watchlist import filter_watchlist
+from tickwarden.plans.scratch import pin
 from tickwarden.schemas import INSTANT, LONG, PERCENT, PRICE, PRICE_SUM, STRING, columns
 from tickwarden.sources.store import Store
 from tickwarden.sources.table import Step, TableSpec
-from tickwarden.streaming.ingest import FEED_TICK_KEY, UNIQUE_TICKS, priced
+from tickwarden.streaming.loading import FEED_TICK_KEY, UNIQUE_TICKS, priced
 from tickwarden.streaming.runner import start
 
 PRICE_BOARD = TableSpec(
@@ -34,7 +35,7 @@ HOURLY_VOLATILITY = TableSpec(
         price_sum=PRICE_SUM,
     ),
     dated_by="hour_start",
-    upsert_key=(*volatility.HOUR_KEY,),
+    upsert_key=volatility.HOUR_KEY,
 )
 COUNTED_TICKS = TableSpec("counted_ticks", UNIQUE_TICKS.schema, UNIQUE_TICKS.dated_by)
 RUN_MONITOR = TableSpec(
@@ -53,12 +54,18 @@ def stream_latest_prices(
     """
     precedence = F.struct("observed_at", "source", F.bitwise_not("batch_id"), F.bitwise_not("pos"))
     newest = (
-        filter_watchlist(priced(batches), watchlist)
+        priced(batches)
         .groupBy("symbol")
         .agg(F.max_by(F.struct(*PRICE_BOARD.schema.names), precedence).alias("tick"))
         .select("tick.*")
     )
-    return start(store, "price_board", newest, store.table(PRICE_BOARD).append, every)
+
+    def process(changed: DataFrame, _: Step) -> None:
+        # Spark saves the state only if the batch is read in full, also on a retry. Writing the
+        # same rows twice does no harm to an upsert.
+        store.table(PRICE_BOARD).append(filter_watchlist(pin(changed), watchlist))
+
+    return start(store, "price_board", newest, process, every)
 
 
 def stream_hourly_volatility(
@@ -89,7 +96,10 @@ def stream_run_monitor(store: Store, events: DataFrame, every: str | None = None
 
     def process(batch: DataFrame, step: Step) -> None:
         arrived = run_states(batch)
-        earlier = monitor.read().join(arrived, "run_id", "left_semi")
+        # Run ids grow with time, so their range lets Parquet skip the files of old runs.
+        least, greatest = batch.agg(F.min("run_id"), F.max("run_id")).first()
+        nearby = monitor.read().where(F.col("run_id").between(least, greatest))
+        earlier = nearby.join(arrived, "run_id", "left_semi")
         monitor.append(run_states(arrived.unionByName(earlier)), step)
 
     return start(store, "run_monitor", run_spans(events), process, every)
