@@ -26,8 +26,9 @@ WATCHLIST = [
     ("NEW", 2, "new", "1.5"),
     ("SILENT", 3, "silent", "0.2"),
 ]
-SYMBOLS = ["HOT"] * 7 + ["CALM", "WILD", "Ž霧", "\U0001f680", "ＨＯＴ", "hot", " HOT", "", '#a,"b"\r\nc']
-USUAL_PRICES = ["100", "100", "100.5", "101", "101.00005", "99", "85", "115", "116.15", "130", "140"]
+UNWATCHED = ["ＨＯＴ", "hot", " HOT", "", '#a,"b"\r\nc']
+SYMBOLS = ["HOT"] * 7 + ["CALM", "WILD", "Ž霧", "\U0001f680", *UNWATCHED]
+USUAL_PRICES = "100 100 100.5 101 101.00005 99 85 115 116.15 130 140".split()
 ODD_PRICES = [
     *("0", "-1", "-0.001", "0.00000001", "0.005", "0.125", "2.675", "84.99999999", "115.00000001"),
     *("9999999999.99999999", "9999999999.99999998", "-9999999999.99999999", "1234567.895"),
@@ -230,7 +231,8 @@ class _Maker(random.Random):
         ]
 
     def _run_result(self):
-        errors = ["API_TIMEOUT", "API timeout", "APIxTIMEOUT", "HTTP_429", "HTTP error: 5", " HTTP_"]
+        timeouts = ["API_TIMEOUT", "API timeout", "APIxTIMEOUT"]
+        errors = [*timeouts, "HTTP_429", "HTTP error: 5", " HTTP_"]
         return dict(
             records_processed=self._mostly(5, None, 2**31 - 1),
             records_inserted=self._mostly(4, None),
@@ -243,7 +245,8 @@ class _Maker(random.Random):
         return self._mostly(usual, *map(json.dumps, ODD_NUMBER_TEXTS), *ODD_JSON_VALUES)
 
     def _json_object(self, fields):
-        return "{" + ",".join(f'"{name}"{self._mostly(":", " :\n ")}{it}' for name, it in fields) + "}"
+        members = (f'"{name}"' + self._mostly(":", " :\n ") + value for name, value in fields)
+        return "{" + ",".join(members) + "}"
 
     def _ticker(self):
         name = self.choice([*SYMBOLS, "NEW", "x" * 21])
@@ -257,8 +260,10 @@ class _Maker(random.Random):
         if endpoint == "single":
             body = self._ticker()
         elif endpoint == "coins":
-            coins = self.choices(["hot", "shared", "fog", "new", "Hot", "other"], k=self.randint(1, 3))
-            entries = (self._json_object([("eur", "1"), ("usd", self._json_price())]) for _ in coins)
+            coin_ids = ["hot", "shared", "fog", "new", "Hot", "other"]
+            coins = self.choices(coin_ids, k=self.randint(1, 3))
+            fields = ([("eur", "1"), ("usd", self._json_price())] for _ in coins)
+            entries = map(self._json_object, fields)
             body = self._json_object(zip(coins, (self._mostly(it, "{}", "3") for it in entries)))
         else:
             body = "[" + ",".join(self._ticker() for _ in range(self.randint(1, 6))) + "]"

@@ -76,7 +76,8 @@ class PriceTable:
         if (tick.symbol, tick.observed_at) in self.prices:
             return False
         self.prices[tick.symbol, tick.observed_at] = tick.price
-        self.newest[tick.symbol] = max(tick.observed_at, self.newest.get(tick.symbol, tick.observed_at))
+        newest = self.newest.get(tick.symbol, tick.observed_at)
+        self.newest[tick.symbol] = max(newest, tick.observed_at)
         return True
 
     def last_price(self, symbol):
@@ -181,7 +182,10 @@ class Inputs:
             return None
         source = "secondary" if poll.endpoint == "coins" else "primary"
         shared = dict(batch_id=poll.poll_id, observed_at=poll.fetched_at, source=source)
-        ticks = [Record(pos=pos, symbol=name, price=to_price(it), **shared) for pos, name, it in found]
+        ticks = [
+            Record(pos=pos, symbol=symbol, price=to_price(value), **shared)
+            for pos, symbol, value in found
+        ]
         return None if any(None in (it.symbol, it.price) for it in ticks) else ticks
 
     def runs(self, *endpoints):
@@ -283,7 +287,8 @@ class Expected(Inputs):
     def unwatched_symbols(self):
         for symbol, quotes in grouped(self.quotes(), lambda it: symbol_of(it[2])).items():
             if symbol is not None and symbol not in self.watched:
-                polls, lists, times = zip(*((p.poll_id, p.list_id, p.fetched_at) for p, *_ in quotes))
+                seen = ((poll.poll_id, poll.list_id, poll.fetched_at) for poll, *_ in quotes)
+                polls, lists, times = zip(*seen)
                 yield symbol, len(set(polls)), len(set(lists)), min(times), max(times)
 
     def ingest_gated(self):
@@ -295,10 +300,12 @@ class Expected(Inputs):
         for poll, (status, code, _), ticks in self.runs("all"):
             if code is None:
                 counts = count_outcomes(table.run(ticks))[:2]
-                yield poll.poll_id, status, None, len(ticks), *counts, len(self.lacking(poll, ticks))
+                missing = len(self.lacking(poll, ticks))
+                yield poll.poll_id, status, None, len(ticks), *counts, missing
                 continue
             kind, detail = code.split("_", 1)
-            label = "Network" if poll.error_kind == "network" else kind.replace("ERROR", "Unexpected")
+            failure = "Network" if poll.error_kind == "network" else "Unexpected"
+            label = kind.replace("ERROR", failure)
             error = "API timeout after 15 seconds" if kind == "API" else f"{label} error: {detail}"
             yield poll.poll_id, status, error, 0, 0, 0, 0
 
@@ -319,7 +326,8 @@ class Expected(Inputs):
             for it in results:
                 if it.reason:
                     limits = to_price(it.low), to_price(it.high)
-                    yield it.batch_id, it.pos, it.symbol, it.price, it.observed_at, it.reason, *limits
+                    tick = it.batch_id, it.pos, it.symbol, it.price, it.observed_at
+                    yield *tick, it.reason, *limits
 
     def polls_to_daily_bars(self):
         tables = {"primary": PriceTable(), "secondary": PriceTable()}
@@ -400,7 +408,11 @@ class Expected(Inputs):
                 "observed_at": AS_OF if row.observed_at is None else instant(row.observed_at),
                 "source": "primary" if row.source is None else row.source,
             }
-            broken = [k for k, it in typed.items() if it is None or isinstance(it, str) and len(it) > 20]
+            broken = [
+                name
+                for name, value in typed.items()
+                if value is None or (isinstance(value, str) and len(value) > 20)
+            ]
             yield row.row_id, *typed.values(), ",".join(broken)
 
     def report_lines(self):
@@ -408,10 +420,12 @@ class Expected(Inputs):
             return f"${float(amount or 0):,.2f}"
 
         for symbol, ours, theirs, _, pct in tuples(self.run_sql("source_divergence")):
-            line = f"{symbol}: Primary={money(ours)} | Secondary={money(theirs)} | Diff={pct or 0:.4f}%"
+            prices = f"Primary={money(ours)} | Secondary={money(theirs)}"
+            line = f"{symbol}: {prices} | Diff={pct or 0:.4f}%"
             yield "comparison", symbol, line
         for symbol, hour, _, _, average, _, pct in tuples(self.run_sql("hourly_volatility")):
-            yield "volatility", symbol, f"{symbol} @ {hour}: Avg={money(average)} | Vol={pct or 0:.4f}%"
+            line = f"{symbol} @ {hour}: Avg={money(average)} | Vol={pct or 0:.4f}%"
+            yield "volatility", symbol, line
         for symbol, price, reason, _ in tuples(self.run_sql("rejects_today")):
             yield "reject", symbol, f"{symbol}: {money(price)} | Reason: {reason}"
         for symbol, price, _ in tuples(self.run_sql("latest_prices")):

@@ -77,7 +77,8 @@ def crashing_at(monkeypatch, method: str, table: str, job) -> None:
     ],
 )
 def test_divergence_is_relative_to_the_primary_price(spark, primary, secondary, expected):
-    compared = divergence.source_divergence(ticks(spark, (1, 0, primary)), ticks(spark, (1, 0, secondary)))
+    feeds = ticks(spark, (1, 0, primary)), ticks(spark, (1, 0, secondary))
+    compared = divergence.source_divergence(*feeds)
     found = rows(divergence.flag_divergence(compared), "price_diff", "diff_pct", "flagged")
     assert found == [(Decimal(expected[0]), Decimal(expected[1]), expected[2])]
 
@@ -101,7 +102,8 @@ def test_the_volatility_window_leaves_out_its_first_instant(one_day):
 )
 def test_a_day_is_summarized_by_the_calendar_of_the_zone(one_day, zone, day, expected):
     summary.summarize_day(one_day, Clock(MAY_25, zone), date(2026, 5, day))
-    assert rows(one_day.summary.read(), *BAR) == [(*map(Decimal, expected), ["primary", "secondary"])]
+    both = ["primary", "secondary"]
+    assert rows(one_day.summary.read(), *BAR) == [(*map(Decimal, expected), both)]
 
 
 def test_a_late_tick_updates_its_bar_but_not_the_time_it_was_created(spark, one_day):
@@ -109,7 +111,8 @@ def test_a_late_tick_updates_its_bar_but_not_the_time_it_was_created(spark, one_
     summary.summarize_day(one_day, Clock(MAY_25), MAY_24.date())
     one_day.primary.append(prices(spark, "primary", (13, 120)))
     for _ in range(2):
-        assert rows(summary.summarize_day(one_day, Clock(later), MAY_24.date()), "action") == [("updated",)]
+        upserted = summary.summarize_day(one_day, Clock(later), MAY_24.date())
+        assert rows(upserted, "action") == [("updated",)]
         stored = rows(one_day.summary.read(), "high_price", "avg_price", "created_at", "updated_at")
         assert stored == [(120, Decimal("105.07142857"), MAY_25, later)]
 
@@ -118,7 +121,8 @@ def test_the_analytics_job_reports_each_of_its_steps(one_day, tmp_path):
     report = analytics.run_analytics(one_day, str(tmp_path), Clock(MAY_25))
     comparison = "AAA: Primary=$106.00 | Secondary=$104.00 | Diff=1.8868%\n"
     assert joined_parts(report.comparison_path) == comparison
-    assert report.volatility_lines[1] == "AAA @ 2026-05-24 23:00:00+00:00: Avg=$104.75 | Vol=1.4423%"
+    late_hour = "AAA @ 2026-05-24 23:00:00+00:00: Avg=$104.75 | Vol=1.4423%"
+    assert report.volatility_lines[1] == late_hour
     assert (report.bars_upserted, report.export.rows) == (1, 1)
     assert joined_parts(tmp_path / "daily_summary_20260525") == (
         "Symbol,Date,Open,High,Low,Close,Avg,Records,Sources\r\n"

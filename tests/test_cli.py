@@ -24,10 +24,11 @@ def test_from_setup_to_export(run, store, tmp_path, capsys):
     run("adopt --table primary_prices --input @legacy_prices")
     assert "added source to primary_prices" in run("migrate")
     summary = run("ingest --input @raw_polls --watchlist @watchlist")
-    assert "Reason: PRICE_" in summary and "Current prices:" in summary
+    assert "_ANOMALY | Last known: $" in summary and "Current prices:" in summary
     assert run("ingest --input @raw_polls --watchlist @watchlist").startswith("runs=0,")
     run(f"analytics --out {tmp_path} --as-of 2025-11-05T23:30:00Z --zone +03:00")
-    assert (tmp_path / "daily_summary_20251106" / "part-00000.csv").read_text().startswith("Symbol,")
+    exported = tmp_path / "daily_summary_20251106" / "part-00000.csv"
+    assert exported.read_text().startswith("Symbol,")
     assert "/etl_logs/load=" in run("compact")
     assert main(["sql", "SELECT DISTINCT source FROM unified_prices", "--store", store.root]) == 0
     assert "|primary|" in capsys.readouterr().out

@@ -21,13 +21,14 @@ A, B = "a", "b"
 
 def evaluate(spark, function, kinds, arguments):
     names = (A, B)[: len(kinds)]
-    table = frame(spark, columns(**dict(zip(names, kinds))), [dict(zip(names, it)) for it in arguments])
+    schema = columns(**dict(zip(names, kinds)))
+    table = frame(spark, schema, [dict(zip(names, values)) for values in arguments])
     return [row[0] for row in rows(table.select(function(*map(F.col, names))))]
 
 
 def some_prices(count):
     chance = random.Random(0)
-    drawn = (chance.randint(-(10**digits) + 1, 10**digits - 1) for digits in [*range(1, 19)] * count)
+    drawn = (chance.randrange(1 - 10**digits, 10**digits) for digits in [*range(1, 19)] * count)
     return [Decimal(it) for it in ODD_PRICES] + [Decimal(it).scaleb(-8) for it in drawn]
 
 
@@ -85,7 +86,8 @@ def test_plain_prices_have_no_exponent(any_mode):
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Helsinki", "Asia/Kathmandu", "America/St_Johns"])
 def test_days_and_hours_follow_the_named_zone_and_not_the_session(spark, zone):
     start = datetime(2025, 10, 25, tzinfo=UTC)
-    instants = [start + timedelta(minutes=15 * step, microseconds=-(step % 2)) for step in range(900)]
+    offsets = (timedelta(minutes=15 * step, microseconds=-(step % 2)) for step in range(900))
+    instants = [start + offset for offset in offsets]
     local = [instant.astimezone(ZoneInfo(zone)) for instant in instants]
     hours = [it.replace(minute=0, second=0, microsecond=0) for it in local]
 

@@ -42,9 +42,11 @@ def test_prices_on_a_limit_pass_and_those_just_beyond_do_not(spark):
         ("0", "1", SPIKE, 0),
         ("-100", "1", SPIKE, -85),
     ]
-    schema = schemas.columns(last_price=schemas.PRICE, price=schemas.PRICE, threshold=schemas.THRESHOLD)
+    schema = schemas.columns(
+        last_price=schemas.PRICE, price=schemas.PRICE, threshold=schemas.THRESHOLD
+    )
     records = [
-        {"last_price": last and Decimal(last), "price": Decimal(price), "threshold": Decimal("0.15")}
+        dict(last_price=last and Decimal(last), price=Decimal(price), threshold=Decimal("0.15"))
         for last, price, *_ in cases
     ]
     judged = gate.with_verdict(frame(spark, schema, records))
@@ -91,8 +93,8 @@ def test_the_fold_agrees_with_run_after_run_wherever_its_input_is_split(specs, s
 SERIES = {
     "steady": lambda number, chance: (number, 100 + chance.randint(-3, 3)),
     "locked out for good": lambda number, chance: (number, 100 if number < 50 else 300),
-    "frozen by a tick from the future": lambda number, chance: (3000 if number == 9 else number, 100),
-    "two levels that never meet": lambda number, chance: (number, chance.choice([100, 101, 200, 201])),
+    "frozen by a future tick": lambda number, chance: (3000 if number == 9 else number, 100),
+    "two separate levels": lambda number, chance: (number, chance.choice([100, 101, 200, 201])),
     "chaotic": lambda number, chance: (number + chance.randint(-9, 9), chance.randint(20, 400)),
 }
 

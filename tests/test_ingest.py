@@ -28,7 +28,12 @@ def polls(spark, *records):
 
 
 # Made-up responses; the third is cut off on purpose.
-RUNS = [poll(1, quoting(AAA=100)), poll(2, quoting(AAA=130)), poll(3, '[{"sym'), poll(4, quoting(AAA=114))]
+RUNS = [
+    poll(1, quoting(AAA=100)),
+    poll(2, quoting(AAA=130)),
+    poll(3, '[{"sym'),
+    poll(4, quoting(AAA=114)),
+]
 LOGGED = [
     (1, "SUCCESS", None, 1, 0, 0),
     (2, "SUCCESS", None, 0, 0, 1),
@@ -41,7 +46,8 @@ def assert_loaded_once(store):
     counters = (f"records_{name}" for name in ("inserted", "skipped", "rejected"))
     log, rejects = store.run_log.read(), store.rejects.read()
     assert sorted(rows(log, "id", "status", "error_message", *counters)) == LOGGED
-    assert sorted(rows(store.primary.read(), "price", "source")) == [(100, "primary"), (114, "primary")]
+    stored = sorted(rows(store.primary.read(), "price", "source"))
+    assert stored == [(100, "primary"), (114, "primary")]
     limits = ("expected_range_min", "expected_range_max")
     assert rows(rejects, "price", "reject_reason", *limits) == [(130, SPIKE, 85, 115)]
     assert log.where("run_end IS NULL").isEmpty() and rejects.where("created_at IS NULL").isEmpty()
@@ -50,7 +56,8 @@ def assert_loaded_once(store):
 def test_polls_that_are_offered_again_are_passed_over(spark, store):
     watched = watchlist(spark, "AAA")
     offers = (RUNS[:1], RUNS, RUNS)
-    runs = [ingest.ingest_gated(store, polls(spark, *it), watched).totals()["runs"] for it in offers]
+    done = (ingest.ingest_gated(store, polls(spark, *offer), watched) for offer in offers)
+    runs = [load.totals()["runs"] for load in done]
     assert runs == [1, 3, 0]
     assert_loaded_once(store)
 
@@ -97,7 +104,8 @@ def test_the_ungated_job_loads_any_price_and_warns_of_missing_symbols(spark, sto
 
 def test_a_refused_single_symbol_response_stores_nothing(spark, store):
     bodies = [{"symbol": "X" * 21, "price": 1}, {"symbol": "ANY", "price": "77089.98000000"}]
-    offered = polls(spark, *(poll(number, json.dumps(it), "single") for number, it in enumerate(bodies)))
+    records = (poll(number, json.dumps(body), "single") for number, body in enumerate(bodies))
+    offered = polls(spark, *records)
     for _ in range(2):
         ingest.ingest_single_symbol(store, offered)
     assert rows(store.primary.read(), "symbol", "price") == [("ANY", Decimal("77089.98"))]
@@ -105,7 +113,8 @@ def test_a_refused_single_symbol_response_stores_nothing(spark, store):
 
 def test_an_aborted_secondary_response_frees_its_keys_for_the_next(spark, store):
     chain = ["ab", "bc", "cd", "de", "ef"]
-    offered = polls(spark, *(poll(number, coins(*it), "coins", at=0) for number, it in enumerate(chain)))
+    records = (poll(number, coins(*names), "coins", at=0) for number, names in enumerate(chain))
+    offered = polls(spark, *records)
     load = ingest.seed_secondary_feed(store, offered, watchlist(spark, *"ABCDEF"))
     report = rows(ingest.seed_report(load).orderBy("poll_id"), "outcome", "conflicts")
     assert report == [("loaded", 0), ("aborted", 1)] * 2 + [("loaded", 0)]
@@ -148,7 +157,8 @@ def test_a_routed_run_reports_what_its_tables_hold_and_repeats_no_row(spark, sto
 def test_run_messages_are_paired_across_calls_and_may_come_again(spark, store):
     def apply(event_id, kind, at, status=None):
         event = {"event_id": event_id, "run_id": 7, "list_id": 1, "kind": kind, "status": status}
-        apply_run_events(store, frame(spark, schemas.RUN_EVENTS, [event | {"event_at": minute(at)}]))
+        event["event_at"] = minute(at)
+        apply_run_events(store, frame(spark, schemas.RUN_EVENTS, [event]))
         return rows(store.run_log.read(), "run_start", "run_end", "status")
 
     closed = [(minute(0), minute(2), "SUCCESS")]

@@ -39,13 +39,18 @@ def test_held_out_rejects_outscore_accepted_ticks_and_do_not_train_the_model(dat
 def test_the_forecast_beats_yesterday_and_never_looks_ahead(data):
     bars, changed_from = data["daily_summary"], FORECAST_CUTOFF + timedelta(days=2)
     result = rows(forecast.volatility_forecast(bars, FORECAST_CUTOFF))
-    model_error, naive_error = (fmean(abs(row[2] - row[guess]) for row in result) for guess in (4, 3))
+    model_error = fmean(abs(actual - predicted) for *_, actual, _, predicted in result)
+    naive_error = fmean(abs(actual - previous) for *_, actual, previous, _ in result)
     assert model_error < naive_error
 
     high = F.col("high_price")
     doubled = F.when(F.col("trade_date") >= changed_from, high * 2).otherwise(high)
-    changed = rows(forecast.volatility_forecast(bars.withColumn("high_price", doubled), FORECAST_CUTOFF))
-    before, after = ({it[:2]: it[4] for it in run if it[1] <= changed_from} for run in (result, changed))
+    altered = bars.withColumn("high_price", doubled)
+    changed = rows(forecast.volatility_forecast(altered, FORECAST_CUTOFF))
+    before, after = (
+        {(symbol, day): predicted for symbol, day, *_, predicted in run if day <= changed_from}
+        for run in (result, changed)
+    )
     assert before == after
 
 
@@ -73,7 +78,8 @@ def test_tiers_come_close_to_the_best_clustering(spark, shape):
 
 
 def one_busy_day(spark, units):
-    return frame(spark, schemas.columns(units=schemas.LONG), [{"units": it} for it in units]).select(
+    prices = frame(spark, schemas.columns(units=schemas.LONG), [{"units": it} for it in units])
+    return prices.select(
         F.lit("AAA").alias("symbol"),
         F.lit(T0).alias("observed_at"),
         from_units(F.col("units")).alias("price"),

@@ -15,7 +15,11 @@ def plan_of(spark, data_root):
 
 @pytest.mark.parametrize(
     ("name", "column"),
-    [("hourly_volatility", "observed_at"), ("rejects_today", "created_at"), ("run_health", "run_start")],
+    [
+        ("hourly_volatility", "observed_at"),
+        ("rejects_today", "created_at"),
+        ("run_health", "run_start"),
+    ],
 )
 def test_time_bounds_reach_the_scan(plan_of, name, column):
     assert re.search(rf"PushedFilters: \[[^\]]*GreaterThan\({column}", plan_of(name))
@@ -37,7 +41,13 @@ def test_each_body_is_parsed_once(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["classify_polls", "validate_prices", "divergence_episodes", "confirm_rejects", "recent_summary"],
+    [
+        "classify_polls",
+        "validate_prices",
+        "divergence_episodes",
+        "confirm_rejects",
+        "recent_summary",
+    ],
 )
 def test_work_stays_in_the_jvm_and_is_neither_paired_up_nor_gathered(plan_of, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(name))

@@ -58,7 +58,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_partition(spark, skewed)
 
 
 @pytest.mark.parametrize(("most_keys", "whole_days"), [(0, 2), (1, 1), (100, 0)])
-def test_a_footprint_keeps_every_rival_and_whole_days_beyond_its_bound(spark, most_keys, whole_days):
+def test_a_footprint_keeps_all_rivals_and_beyond_its_bound_whole_days(spark, most_keys, whole_days):
     per_day, day = 50, 24 * 60
     stored = ticks(spark, *((0, -days * day + at, 1) for days in range(3) for at in range(per_day)))
     minutes = [-day, *random.Random(0).sample(range(per_day), 10)]

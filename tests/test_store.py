@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import T0, frame, rows, ticks
 from tickwarden import Store
@@ -43,9 +42,9 @@ def test_a_later_row_replaces_the_one_with_its_key_but_not_in_earlier_reads(spar
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     table = store.table(NOTES)
     table.append(notes(spark, a="kept"))
-    doomed = spark.range(9).select(F.col("id").alias("key"), F.raise_error("lost").alias("text"))
+    doomed = notes(spark, a="lost", b="keyless").replace(ord("b"), None, "key")
     for write in (table.append, table.replace):
-        with pytest.raises(PySparkException, match="lost"):
+        with pytest.raises(PySparkException, match="notes.key must not be null"):
             write(doomed)
     assert (texts(table), table.version) == (["kept"], 1)
 

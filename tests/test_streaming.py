@@ -19,7 +19,18 @@ from tickwarden.streaming.replay import PlannedStop, await_planned_stop, deliver
 JOBS = {
     "gate, between its writes": (checks.stream_gate, checks.GATE_VERDICTS, "gate_verdicts", True),
     "gate, after both": (checks.stream_gate, checks.GATE_VERDICTS, "gate_state", True),
-    "alerts": (checks.stream_divergence_alerts, checks.DIVERGENCE_ALERTS, "divergence_state", False),
+    "alerts, between its writes": (
+        checks.stream_divergence_alerts,
+        checks.DIVERGENCE_ALERTS,
+        "divergence_alerts",
+        False,
+    ),
+    "alerts, after both": (
+        checks.stream_divergence_alerts,
+        checks.DIVERGENCE_ALERTS,
+        "divergence_state",
+        False,
+    ),
     "dedup": (loading.stream_dedup, loading.UNIQUE_TICKS, "unique_ticks", False),
     "daily summary": (loading.refresh_daily_summary, DAILY_SUMMARY, "primary_prices", False),
     "volatility, between its writes": (

@@ -25,6 +25,10 @@ def is_quantile(ordered, value, quantile, slack, margin=0) -> bool:
     return first <= last and first <= target + allowed and last >= target - allowed
 
 
+def hour_of(instant):
+    return instant.replace(minute=0, second=0, microsecond=0)
+
+
 def squared_error(groups) -> float:
     return sum(np.var(group) * len(group) for group in groups)
 
@@ -59,7 +63,7 @@ def profile_payloads(inputs: Inputs, result):
 
 def approx_distinct_symbols(inputs: Inputs, result):
     quotes = [
-        (period, poll.fetched_at.replace(minute=0, second=0, microsecond=0, **start), symbol_of(item))
+        (period, hour_of(poll.fetched_at).replace(**start), symbol_of(item))
         for poll, _, item in inputs.quotes()
         for period, start in (("hour", {}), ("day", {"hour": 0}))
         if symbol_of(item) is not None
@@ -84,7 +88,7 @@ def approx_latency_percentiles(inputs: Inputs, result):
     runs = [it for it in inputs.table("etl_logs") if it.status == "SUCCESS"]
     hours = grouped(
         (run for run in runs if run.api_latency_ms is not None),
-        lambda run: run.run_start.replace(minute=0, second=0, microsecond=0),
+        lambda run: hour_of(run.run_start),
     )
     assert_same_rows([row[:2] for row in result], [(hour, len(it)) for hour, it in hours.items()])
     for hour, _, *found in result:
@@ -141,7 +145,11 @@ def anomaly_scores(inputs: Inputs, result):
 
 def volatility_forecast(inputs: Inputs, result):
     ranges, one_day = bar_ranges(inputs), timedelta(days=1)
-    expected = [(it, day) for it, day in ranges if day >= FORECAST_CUTOFF and (it, day - one_day) in ranges]
+    expected = [
+        (symbol, day)
+        for symbol, day in ranges
+        if day >= FORECAST_CUTOFF and (symbol, day - one_day) in ranges
+    ]
     assert_same_rows([row[:2] for row in result], expected)
     for symbol, day, actual, previous, forecast in result:
         assert actual == pytest.approx(ranges[symbol, day], rel=1e-9)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden.clock import Clock
 from tickwarden.jobs import analytics, ingest, loads, maintenance, run_log
 from tickwarden.operators import reports
-from tickwarden.operators.gate import reject_records
 from tickwarden.operators.keys import offered_ticks
 from tickwarden.operators.polls import current_prices
 from tickwarden.queries.catalog import QUERIES
@@ -116,7 +115,7 @@ def _ingest(call: Call) -> None:
         load = jobs[mode](call.store, polls, call.watchlist)
     totals = load.totals()
     print(", ".join(f"{name}={count}" for name, count in totals.items()))
-    _show_lines("Rejected", reports.reject_lines(reject_records(load.ticks)))
+    _show_lines("Rejected", reports.verdict_lines(load.ticks))
     _show_lines("Current prices", reports.price_lines(current_prices(load.polls)))
     if totals["runs"] and totals["failed_runs"] == totals["runs"]:
         raise CommandFailed("every run failed; the run log has the errors")

@@ -59,7 +59,9 @@ def _mixed_coins(text: Column) -> Column:
     # Values are read as text. Pad the strings that open with a brace, so that only objects do.
     padded = F.regexp_replace(text, r'(:\s*")(?=\{|\\u007[bB])', "$1 ")
     values = _parse_whole(padded, "map<string,string>", seal='{"":"%d"}', unseal=lambda it: it[""])
-    return F.transform_values(values, lambda _, it: F.when(it.startswith("{"), F.from_json(it, _COIN)))
+    return F.transform_values(
+        values, lambda _, value: F.when(value.startswith("{"), F.from_json(value, _COIN))
+    )
 
 
 def _last_entries(coins: Column) -> Column:

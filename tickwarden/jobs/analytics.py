@@ -16,6 +16,7 @@ from tickwarden.operators.divergence import source_divergence
 from tickwarden.operators.feeds import pool
 from tickwarden.operators.periods import REPORT_DAYS, REPORT_HOURS
 from tickwarden.operators.volatility import hourly_volatility, volatility_head
+from tickwarden.plans.parallel import together
 from tickwarden.sources.exports import publish_lines
 from tickwarden.sources.store import Store
 
@@ -62,27 +63,19 @@ def export_summary(store: Store, folder: str, clock: Clock, days: int = REPORT_D
 
 
 def run_analytics(store: Store, folder: str, clock: Clock) -> AnalyticsReport:
-    """Compare the feeds, report volatility, upsert yesterday's bars and export the last week.
-
-    The comparison has a line for every symbol, so it goes to files beside the export.
-    """
-    comparison_path = f"{folder}/feed_comparison_{clock.today:%Y%m%d}"
-    compared = source_divergence(store.primary.read(), store.secondary.read())
-    lines = reports.comparison_lines(compared).orderBy("symbol").select("line")
-    publish_lines(lines, comparison_path, ".txt")
+    """Compare the feeds, report volatility, upsert yesterday's bars and export the last week."""
+    yesterday = clock.days_ago(1)
+    comparison_path, volatility, upserted = together(
+        store.spark,
+        lambda: _report_comparison(store, folder, clock),
+        lambda: _report_volatility(store, clock),
+        lambda: summarize_day(store, clock, yesterday).count(),
+    )
     logger.info("wrote the feed comparison to %s", comparison_path)
-
-    since = clock.hours_ago(REPORT_HOURS).date()
-    recent = pool(store.primary.read(since), store.secondary.read(since))
-    head = reports.volatility_lines(volatility_head(hourly_volatility(recent, clock)), clock.zone)
-    volatility = [row.line for row in sorted(head.select("line_no", "line").collect())]
     logger.info("hourly volatility:\n%s", "\n".join(volatility))
-
-    upserted = summarize_day(store, clock, clock.days_ago(1)).count()
-    logger.info("upserted %d bars for %s", upserted, clock.days_ago(1))
-    return AnalyticsReport(
-        comparison_path, volatility, upserted, export_summary(store, folder, clock)
-    )
+    logger.info("upserted %d bars for %s", upserted, yesterday)
+    export = export_summary(store, folder, clock)
+    return AnalyticsReport(comparison_path, volatility, upserted, export)
 
 
 def polls_to_daily_bars(
@@ -96,5 +89,20 @@ def polls_to_daily_bars(
     return export_summary(store, folder, clock)
 
 
+def _report_comparison(store: Store, folder: str, clock: Clock) -> str:
+    """The comparison has a line for every symbol, so it goes to files beside the export."""
+    path = f"{folder}/feed_comparison_{clock.today:%Y%m%d}"
+    compared = source_divergence(store.primary.read(), store.secondary.read())
+    publish_lines(reports.comparison_lines(compared).orderBy("symbol").select("line"), path, ".txt")
+    return path
+
+
+def _report_volatility(store: Store, clock: Clock) -> list[str]:
+    since = clock.hours_ago(REPORT_HOURS).date()
+    recent = pool(store.primary.read(since), store.secondary.read(since))
+    head = reports.volatility_lines(volatility_head(hourly_volatility(recent, clock)), clock.zone)
+    return [row.line for row in sorted(head.select("line_no", "line").collect())]
+
+
 def _header(bars: DataFrame) -> DataFrame:
     return bars.sparkSession.range(0, 1, 1, 1).select(F.lit(reports.CSV_HEADER).alias("line"))

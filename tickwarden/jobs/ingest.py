@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden import schemas
 from tickwarden.jobs.baselines import current_baselines
 from tickwarden.jobs.journal import Load, Rules, load_polls
 from tickwarden.operators import keys
@@ -35,7 +34,10 @@ from tickwarden.schemas import (
     PRIMARY,
     SECONDARY,
     SINGLE_SYMBOL,
+    SKIPPED,
+    WATCHLIST,
 )
+from tickwarden.sources.inputs import no_rows
 from tickwarden.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -58,7 +60,7 @@ def ingest_gated(
 
     def route(ticks: DataFrame, stored: DataFrame) -> DataFrame:
         judged = pin(replay_gate(ticks, current_baselines(store), watchlist))
-        return keys.with_outcome(judged, stored)
+        return keys.changes(judged, stored)
 
     endpoints, routes = _feeds(route, both_feeds)
     decode = partial(decode_polls, watchlist=watchlist, endpoints=endpoints)
@@ -74,7 +76,7 @@ def ingest_ungated(
     after_ticks: Callable[[], None] | None = None,
 ) -> Load:
     """Load every watched price, log errors in prose and warn of symbols that a response lacks."""
-    endpoints, routes = _feeds(keys.with_outcome, both_feeds)
+    endpoints, routes = _feeds(keys.changes, both_feeds)
 
     def decode(raw: DataFrame) -> DataFrame:
         decoded = decode_polls(raw, watchlist, endpoints, ERROR_PROSE)
@@ -87,15 +89,15 @@ def ingest_ungated(
 
 def ingest_single_symbol(store: Store, polls: DataFrame) -> Load:
     """Load single-symbol responses without watchlist or gate. Overlong symbols are refused."""
-    no_watchlist = store.spark.createDataFrame([], schemas.WATCHLIST).limit(0)
+    no_watchlist = no_rows(store.spark, WATCHLIST)
 
     def route(ticks: DataFrame, stored: DataFrame) -> DataFrame:
         fits = F.length("symbol") <= MAX_LABEL_LENGTH
         refused = ticks.where(~fits).withColumns(
             {"outcome": F.lit(REFUSED), "run_error": F.lit("ERROR_SYMBOL_TOO_LONG")}
         )
-        routed = keys.with_outcome(ticks.where(fits), stored)
-        return routed.unionByName(refused, allowMissingColumns=True)
+        added = keys.changes(ticks.where(fits), stored)
+        return added.unionByName(refused, allowMissingColumns=True)
 
     decode = partial(decode_polls, watchlist=no_watchlist, endpoints=[SINGLE_SYMBOL])
     return load_polls(store, polls, Rules([SINGLE_SYMBOL], decode, {PRIMARY: route}))
@@ -115,13 +117,15 @@ def seed_secondary_feed(store: Store, polls: DataFrame, watchlist: DataFrame) ->
 
 def single_symbol_report(load: Load, rows_before: int) -> DataFrame:
     """Per single-symbol poll: its outcome, its tick and the size of the price table after it."""
-    ticks = load.ticks.select(F.col("batch_id").alias("poll_id"), "outcome", "symbol", "price")
-    polls = load.polls.select("endpoint", "poll_id").join(ticks, "poll_id", "left")
+    outcomes = load.ticks.select(F.col("batch_id").alias("poll_id"), "outcome")
+    offered = load.polls.select("endpoint", "poll_id", F.inline_outer("ticks"))
+    polls = offered.join(outcomes, "poll_id", "left")
+    unchanged = F.when(F.col("symbol").isNull(), "failed").otherwise(SKIPPED)
     inserted = F.col("outcome").eqNullSafe(INSERTED)
     counted = Series.of(polls, "endpoint", "poll_id").with_count_before("earlier", inserted)
     return counted.to_frame().select(
         "poll_id",
-        F.coalesce("outcome", F.lit("failed")).alias("outcome"),
+        F.coalesce("outcome", unchanged).alias("outcome"),
         "symbol",
         "price",
         (rows_before + F.col("earlier") + inserted.cast("long")).alias("total_rows"),
@@ -146,7 +150,7 @@ def seed_report(load: Load) -> DataFrame:
 
 def _feeds(primary_route: Callable, both_feeds: bool) -> tuple[list[str], dict[str, Callable]]:
     if both_feeds:
-        return [ALL_SYMBOLS, COINS], {PRIMARY: primary_route, SECONDARY: keys.with_outcome}
+        return [ALL_SYMBOLS, COINS], {PRIMARY: primary_route, SECONDARY: keys.changes}
     return [ALL_SYMBOLS], {PRIMARY: primary_route}
 
 

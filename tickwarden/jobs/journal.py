@@ -17,6 +17,7 @@ from tickwarden.jobs.loads import append_new_ticks, rivals, stamped
 from tickwarden.operators.gate import reject_records
 from tickwarden.operators.polls import normalize_ticks
 from tickwarden.plans.parallel import together
+from tickwarden.plans.skew import lookup
 from tickwarden.schemas import (
     FAILED,
     INSERTED,
@@ -75,8 +76,9 @@ class Rules:
     """What sets one ingest job apart from the others.
 
     ``decode`` turns raw polls into decoded ones. Each of the ``routes`` is given one feed's ticks
-    and the stored ticks that they could collide with, and adds an ``outcome``. It may also add a
-    ``run_error``, which fails the tick's run. ``prepare`` runs while the polls are decoded.
+    and the stored ticks that they could collide with. It returns those that it does not skip, with
+    an ``outcome`` and perhaps a ``run_error``, which fails the tick's run. ``prepare`` runs while
+    the polls are decoded.
     """
 
     endpoints: Sequence[str]
@@ -87,7 +89,7 @@ class Rules:
 
 @dataclass(frozen=True)
 class Load:
-    """What one call of an ingest job did: its decoded polls, routed ticks and closed log rows."""
+    """What one call of an ingest job did: its polls, unskipped ticks and closed log rows."""
 
     polls: DataFrame
     ticks: DataFrame
@@ -176,7 +178,7 @@ def _not_closed(store: Store, polls: DataFrame) -> DataFrame:
     if not log.has_files:
         return polls
     closed = log.read_days(log.days_of(_runs(polls))).where(F.col("status") != RUNNING)
-    return polls.join(closed.select(F.col("id").alias("poll_id")), "poll_id", "left_anti")
+    return lookup(polls, closed.select(F.col("id").alias("poll_id")), "poll_id", "left_anti")
 
 
 def _runs(polls: DataFrame, *others: str) -> DataFrame:
@@ -192,20 +194,24 @@ def _opened_runs(polls: DataFrame) -> DataFrame:
 
 
 def _closed_runs(decoded: DataFrame, routed: DataFrame) -> DataFrame:
-    counters = {"records_processed": F.count("*")} | {
-        f"records_{outcome}": F.count_if(F.col("outcome") == outcome)
-        for outcome in (INSERTED, SKIPPED, REJECTED)
-    }
     counted = routed.groupBy(F.col("batch_id").alias("id")).agg(
-        F.max("run_error").alias("run_error"), *(it.alias(name) for name, it in counters.items())
+        F.count("*").alias("routed"),
+        F.count_if(F.col("outcome") == INSERTED).alias("records_inserted"),
+        F.count_if(F.col("outcome") == REJECTED).alias("records_rejected"),
+        F.max("run_error").alias("run_error"),
     )
     error = F.coalesce("error_message", "run_error")
-    runs = _runs(decoded, "status", "error_message", "api_latency_ms", "symbols_missing")
-    return runs.join(counted, "id", "left").withColumns(
-        {
-            "run_end": F.current_timestamp(),
-            "status": F.when(error.isNotNull(), FAILED).otherwise(F.col("status")),
-            "error_message": error,
-            **{name: F.zeroifnull(name) for name in counters},
-        }
+    runs = _runs(decoded, "status", "error_message", "api_latency_ms", "symbols_missing", "ticks")
+    return (
+        runs.withColumn("records_processed", F.size("ticks"))
+        .join(counted, "id", "left")
+        .fillna(0, ["routed", "records_inserted", "records_rejected"])
+        .withColumns(
+            {
+                "run_end": F.current_timestamp(),
+                "status": F.when(error.isNotNull(), FAILED).otherwise(F.col("status")),
+                "error_message": error,
+                "records_skipped": F.col("records_processed") - F.col("routed"),
+            }
+        )
     )

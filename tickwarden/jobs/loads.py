@@ -112,7 +112,8 @@ def import_prices(store: Store, rows: DataFrame, now: datetime) -> tuple[DataFra
 
     A violating row keeps the text that was offered, so that it can be corrected and sent again.
     """
-    conformed = conform_prices(rows.withColumn("offered", F.struct(*schemas.PRICE_IMPORTS.names)), now)
+    offered = F.struct(*schemas.PRICE_IMPORTS.names)
+    conformed = conform_prices(rows.withColumn("offered", offered), now)
     conforms = F.col("violations") == ""
     return (
         store.table(IMPORTED_PRICES).append(conformed.where(conforms)),

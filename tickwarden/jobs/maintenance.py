@@ -14,6 +14,7 @@ from tickwarden.operators.feeds import pool, unified_prices
 from tickwarden.plans.scratch import pin
 from tickwarden.schemas import BAR_KEY, DATE, PRIMARY, SECONDARY, TICK_KEY, columns
 from tickwarden.sources.files import Folder
+from tickwarden.sources.inputs import no_rows
 from tickwarden.sources.store import CORE_TABLES, PRIMARY_PRICES, Store
 
 UNIFIED_VIEW = "unified_prices"
@@ -21,7 +22,7 @@ _MONTH = "month_start"
 
 
 def migrate_store(store: Store) -> list[str]:
-    """Create missing tables, add ``source`` to price tables without it, and define the views.
+    """Create missing tables, add ``source`` to price tables without it, and define the view.
 
     Returns what was changed, which is nothing for a store that is up to date.
     """
@@ -31,7 +32,7 @@ def migrate_store(store: Store) -> list[str]:
         if "source" in table.missing_columns():
             table.replace(table.read().fillna({"source": feed}))
             changes.append(f"added source to {table.spec.name}")
-    register_views(store)
+    _define_unified_view(store)
     return changes
 
 
@@ -39,8 +40,7 @@ def register_views(store: Store) -> None:
     """Make the tables as they are now, and ``unified_prices``, available to ``spark.sql``."""
     for spec in CORE_TABLES:
         store.table(spec).read().createOrReplaceTempView(spec.name)
-    both = unified_prices(store.primary.read(), store.secondary.read())
-    both.createOrReplaceTempView(UNIFIED_VIEW)
+    _define_unified_view(store)
 
 
 def backfill_legacy_prices(store: Store, legacy: DataFrame, now: datetime) -> DataFrame:
@@ -84,5 +84,10 @@ def read_archive(store: Store, archive: str) -> DataFrame:
     """The archived ticks with their ``month_start``; empty if nothing was archived yet."""
     schema = columns(*PRIMARY_PRICES.schema, **{_MONTH: DATE})
     if not Folder(store.spark, archive).exists():
-        return store.spark.createDataFrame([], schema).limit(0)
+        return no_rows(store.spark, schema)
     return store.spark.read.schema(schema).parquet(archive)
+
+
+def _define_unified_view(store: Store) -> None:
+    both = unified_prices(store.primary.read(), store.secondary.read())
+    both.createOrReplaceTempView(UNIFIED_VIEW)

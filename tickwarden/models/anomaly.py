@@ -38,7 +38,7 @@ def labelled_examples(prices: DataFrame, rejects: DataFrame) -> DataFrame:
     price = F.col("price")
     is_history = F.col("stored") & (price > 0)
     with_history = (
-        Series.of(ticks, "symbol", "observed_at", "stored")
+        Series.of(ticks, "symbol", "observed_at", "stored", "id")
         .with_previous("last", F.when(is_history, price))
         .with_previous("second_last", F.when(is_history, F.col("last")))
         .to_frame()

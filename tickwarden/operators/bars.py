@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.decimals import mean_price, percent
+from tickwarden.functions.decimals import mean_price, percent, to_units
 from tickwarden.functions.times import day_of
 from tickwarden.operators.feeds import tick_order
 from tickwarden.plans.series import Series
@@ -85,7 +85,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 
 def reconcile_bars(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Stored bars against bars rebuilt from ticks: ``missing``, ``no_ticks``, ``stale``, ``equal``."""
+    """Stored bars against those rebuilt from ticks, with a ``finding`` for each symbol and day."""
 
     def content(bars: DataFrame, name: str) -> DataFrame:
         measures = F.struct(*BAR_PRICES, "record_count", _as_set(F.col("sources")).alias("sources"))
@@ -133,10 +133,9 @@ def with_joined_sources(bars: DataFrame) -> DataFrame:
 
 def percent_ranges(bars: DataFrame) -> DataFrame:
     """The ``range_pct`` of each bar with a positive low, as a double."""
-    spread = (F.col("high_price") - F.col("low_price")).cast("double")
-    return bars.where(F.col("low_price") > 0).select(
-        *BAR_KEY, (spread / F.col("low_price").cast("double") * 100).alias("range_pct")
-    )
+    low = F.col("low_price")
+    share = to_units(F.col("high_price") - low) / to_units(low)
+    return bars.where(low > 0).select(*BAR_KEY, (share * 100).alias("range_pct"))
 
 
 def _merged_prices(opened: str, closed: str) -> list[Column]:

@@ -96,7 +96,7 @@ def confirm_rejects(
 ) -> DataFrame:
     """Each reject beside the secondary tick nearest in time. Agreement means a real move."""
     around = (
-        _interleave(rejects.select("id", "symbol", "observed_at", "price"), secondary)
+        _interleave(rejects.select("id", "symbol", "observed_at", "price"), secondary, "id")
         .with_previous("before", _secondary_tick())
         .with_next("after", _secondary_tick())
         .to_frame()
@@ -155,16 +155,17 @@ def recency() -> Column:
     )
 
 
-def _interleave(checked: DataFrame, secondary: DataFrame) -> Series:
+def _interleave(checked: DataFrame, secondary: DataFrame, *tie_breakers: str) -> Series:
     """Rows to check and secondary ticks on one time line, the secondary first on ties.
 
     Looking along this line is an as-of join that never pairs a row with more than one tick.
+    With ``tie_breakers``, a crowd of rows at one instant can be cut into pieces too.
     """
     ticks = secondary.select("symbol", "observed_at", "price", F.lit(False).alias("is_checked"))
     line = checked.withColumn("is_checked", F.lit(True)).unionByName(
         ticks, allowMissingColumns=True
     )
-    return Series.of(line, "symbol", "observed_at", "is_checked")
+    return Series.of(line, "symbol", "observed_at", "is_checked", *tie_breakers)
 
 
 def _secondary_tick() -> Column:

@@ -66,7 +66,8 @@ def hourly_price_grid(pooled: DataFrame, first: datetime, last: datetime) -> Dat
     """
     step = SECONDS_PER_HOUR * MICROS_PER_SECOND
     last_point = int((last.timestamp() - first.timestamp()) // SECONDS_PER_HOUR)
-    since_first = F.greatest(micros_between(F.lit(first), "observed_at"), F.lit(0))
+    origin = F.unix_micros(F.lit(first))
+    since_first = F.greatest(F.unix_micros("observed_at") - origin, F.lit(0))
     reached = (
         pooled.where(F.col("observed_at") <= last)
         .withColumn("point", F.ceil(since_first / step))
@@ -81,7 +82,7 @@ def hourly_price_grid(pooled: DataFrame, first: datetime, last: datetime) -> Dat
         .withColumn("point", F.explode(F.sequence("point", "until")))
         .select(
             "symbol",
-            F.timestamp_micros(F.unix_micros(F.lit(first)) + F.col("point") * step).alias("grid_at"),
+            F.timestamp_micros(origin + F.col("point") * step).alias("grid_at"),
             "price",
             "observed_at",
             "source",

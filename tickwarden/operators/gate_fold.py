@@ -118,7 +118,8 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
         stretches = []
         for head, start, end in zip(heads, starts, ends):
             if head["symbol"] != symbol:
-                symbol, gate = head["symbol"], SymbolGate(head["threshold_bp"], _state(head["entry"]))
+                symbol = head["symbol"]
+                gate = SymbolGate(head["threshold_bp"], _state(head["entry"]))
             stretches.append((head, gate, gate.feed(zip(*(it[start:end] for it in ticks)))))
         yield batch, stretches
 

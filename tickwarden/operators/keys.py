@@ -6,7 +6,7 @@ no more than the same number of different keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.plans.scratch import pin
@@ -32,12 +32,24 @@ def new_ticks(ticks: DataFrame, stored: DataFrame, key: Sequence[str] = TICK_KEY
     return firsts.join(stored.select(*key), list(key), "left_anti").select(*key, "first.*")
 
 
+def changes(ticks: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ticks that a first-write-wins load inserts or rejects, with that ``outcome``.
+
+    This is all that a load needs, and leaving out the skipped ticks saves joining the rest back.
+    """
+    refused = _is_refused(ticks)
+    added = new_ticks(ticks.where(~refused).select(*TICK), stored)
+    return added.withColumn("outcome", F.lit(INSERTED)).unionByName(
+        ticks.where(refused).withColumn("outcome", F.lit(REJECTED)), allowMissingColumns=True
+    )
+
+
 def with_outcome(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``outcome``: whether a first-write-wins load inserts, skips or rejects each tick.
 
     Ticks with a ``reject_reason`` are rejected and leave their key free. ``ticks`` is read twice.
     """
-    refused = F.col("reject_reason").isNotNull() if "reject_reason" in ticks.columns else F.lit(False)
+    refused = _is_refused(ticks)
     added = new_ticks(ticks.where(~refused).select(*ARRIVAL, *TICK_KEY), stored)
     marked = ticks.join(added.select(*ARRIVAL, F.lit(INSERTED).alias("outcome")), ARRIVAL, "left")
     return marked.withColumn(
@@ -71,7 +83,8 @@ def key_conflicts(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     offered = ticks.groupBy(*TICK_KEY).agg(
         F.count("*").alias("offered"), F.min("batch_id").alias("first_batch_id")
     )
-    return offered.join(_stored_prices(stored), TICK_KEY, "left").where(
+    held = stored.select(*TICK_KEY, F.col("price").alias("stored_price"))
+    return offered.join(held, TICK_KEY, "left").where(
         (F.col("offered") > 1) | F.col("stored_price").isNotNull()
     )
 
@@ -97,8 +110,9 @@ def duplicate_conflicts(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _stored_prices(stored: DataFrame) -> DataFrame:
-    return stored.select(*TICK_KEY, F.col("price").alias("stored_price"))
+def _is_refused(ticks: DataFrame) -> Column:
+    """Whether the gate refused a tick. Ticks that have not been through it are never refused."""
+    return F.col("reject_reason").isNotNull() if "reject_reason" in ticks.columns else F.lit(False)
 
 
 def _grant_in_order(claims: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def decode_polls(
         *_POLL,
         "latency_ms",
         "request_error",
-        F.posexplode_outer(_quotes(endpoints or _READERS)).alias("pos", "quote"),
+        F.posexplode_outer(_quotes(*(endpoints or _READERS))).alias("pos", "quote"),
     )
     name, symbol = F.col("name"), F.col("symbol")
     named = (
@@ -183,7 +184,8 @@ def _succeeded(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == SUCCESS)
 
 
-def _quotes(endpoints: Sequence[str]) -> Column:
+@cache
+def _quotes(*endpoints: str) -> Column:
     """A response's quotes. An unreadable body reads as one item without a name."""
     read = [F.when(F.col("endpoint") == it, _READERS[it](F.col("body"))) for it in endpoints]
     unreadable = F.expr("array(struct(null, null))").cast(payloads.QUOTES)

@@ -38,6 +38,13 @@ def reject_lines(rejects: DataFrame) -> DataFrame:
     return _with_line(rejects, "%s: %s | Reason: %s", money("price"), F.col("reject_reason"))
 
 
+def verdict_lines(judged: DataFrame) -> DataFrame:
+    """The lines of the ticks that the gate refused, each with the price it was compared with."""
+    lines = reject_lines(judged.where(F.col("reject_reason").isNotNull()))
+    last_known = F.when(F.col("last_price").isNotNull(), money("last_price"))
+    return lines.withColumn("line", F.concat_ws(" | Last known: ", "line", last_known))
+
+
 def price_lines(prices: DataFrame) -> DataFrame:
     """Add a ``line`` to each price."""
     return _with_line(prices, "%s: %s", money("price"))

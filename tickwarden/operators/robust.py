@@ -14,6 +14,7 @@ from tickwarden.schemas import BAR_KEY
 _SKETCH_SIZE = 1024
 # Prices are squared in two halves, since whole squares would overflow Spark's widest sum.
 _HALF_BITS = 30
+_DAY_SCHEMA = "symbol string, trade_date date"
 
 
 def approx_price_quantiles(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -29,7 +30,7 @@ def approx_price_quantiles(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
         .groupBy(*BAR_KEY)
         .agg(
             F.count("*").alias("ticks"),
-            F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(quantiles.values()))).alias("found"),
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit([*quantiles.values()])).alias("found"),
         )
     )
     prices = (from_units(F.col("found")[index]).alias(name) for index, name in enumerate(quantiles))
@@ -91,9 +92,9 @@ def _clip_spread(prices: DataFrame) -> DataFrame:
             else:
                 narrowed.append((*day, max(low, least), min(high, greatest)))
         if not narrowed:
-            schema = f"symbol string, trade_date date, ticks long, result {clipping_rule.RESULT}"
+            schema = f"{_DAY_SCHEMA}, ticks long, result {clipping_rule.RESULT}"
             return spark.createDataFrame(finished, schema)
-        ranges = spark.createDataFrame(narrowed, "symbol string, trade_date date, low long, high long")
+        ranges = spark.createDataFrame(narrowed, f"{_DAY_SCHEMA}, low long, high long")
         remaining = histogram.join(F.broadcast(ranges), BAR_KEY).where(
             F.col("units").between(F.col("low"), F.col("high"))
         )

@@ -60,11 +60,13 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
     return HotKeys(keys, math.ceil(sum(size["count"] for size in hot) / piece_rows))
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str | list[str]) -> DataFrame:
-    """Left-join a table that has one row per key and may grow with the data.
+def lookup(
+    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "left"
+) -> DataFrame:
+    """Join a table that has one row per key and may grow with the data.
 
     Spark broadcasts it only while its size is under the broadcast threshold. Beyond that, both
     sides are shuffled and adaptive execution splits the hot keys' partitions. It cannot split a
     join that reads straight from an aggregate, so the table is given a shuffle of its own.
     """
-    return rows.join(per_key.hint("rebalance"), key, "left")
+    return rows.join(per_key.hint("rebalance"), key, how)

@@ -27,6 +27,7 @@ def load(name: str) -> str:
 
 
 def _quotient(numerator: str, denominator: str, factor: int, places: int) -> str:
-    top, bottom = (f"(({it})::DECIMAL(38,8) * 100000000)::HUGEINT" for it in (numerator, denominator))
-    size = f"(abs({top}) * {2 * factor * 10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    units = "(({})::DECIMAL(38,8) * 100000000)::HUGEINT"
+    top, bottom, scale = units.format(numerator), units.format(denominator), factor * 10**places
+    size = f"(abs({top}) * {2 * scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"((sign({top}) * sign({bottom}) * ({size}))::DECIMAL(28,0) * {10**-places:.{places}f})"

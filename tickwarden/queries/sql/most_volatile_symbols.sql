@@ -7,7 +7,8 @@ WITH days AS (
     GROUP BY 1, 2
 )
 SELECT trade_date,
-    (row_number() OVER (PARTITION BY trade_date ORDER BY volatility_pct DESC, symbol))::INT AS place,
+    (row_number() OVER (PARTITION BY trade_date ORDER BY volatility_pct DESC, symbol))::INT
+        AS place,
     symbol, min_price, max_price, volatility_pct
 FROM days
 QUALIFY place <= 10

@@ -9,7 +9,7 @@ SELECT symbol, period, date_trunc(period, trade_date)::DATE AS period_start,
     arg_max(close_price, trade_date) AS close_price,
     MEAN[sum(avg_price::DECIMAL(28,8) * weight); sum(weight)] AS avg_price,
     sum(record_count)::BIGINT AS record_count,
-    coalesce(list_aggregate(list_sort(list_distinct(flatten(list(sources)))), 'string_agg', ','), '')
+    coalesce(list_aggr(list_sort(list_distinct(flatten(list(sources)))), 'string_agg', ','), '')
         AS sources,
     count(*) AS bars
 FROM days

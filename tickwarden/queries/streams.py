@@ -102,8 +102,8 @@ def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(
-    data: Snapshot, name: str, job: Callable[..., StreamingQuery], store: Store, *settings: DataFrame
+    data: Snapshot, name: str, job: Callable[..., StreamingQuery], store: Store, *extras: DataFrame
 ) -> Store:
     for stream in deliveries(data[name], _ARRIVAL_ORDER[name]):
-        job(store, stream, *settings).awaitTermination()
+        job(store, stream, *extras).awaitTermination()
     return store

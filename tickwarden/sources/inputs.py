@@ -1,6 +1,7 @@
 """Reading plain Parquet input with its declared types, as a table or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickwarden import schemas
 
@@ -24,6 +25,12 @@ def read_input(spark: SparkSession, kind: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[kind]).parquet(str(path))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def stream_input(
     spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,18 +1,27 @@
 """A store: the folder that holds the price, reject, log and summary tables."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tickwarden import schemas
 from tickwarden.schemas import INT, LONG, columns
 from tickwarden.sources.files import Folder
 from tickwarden.sources.table import Table, TableSpec
 
-# Rows taken over from elsewhere keep their id. New ones name the batch or poll that brought them.
-_LINEAGE = {"batch_id": LONG, "pos": INT}
 
-PRIMARY_PRICES = TableSpec("primary_prices", columns(*schemas.PRICES, **_LINEAGE), "observed_at")
-SECONDARY_PRICES = TableSpec("secondary_prices", PRIMARY_PRICES.schema, "observed_at")
-REJECTS = TableSpec("quality_rejects", columns(*schemas.REJECTS, **_LINEAGE), "observed_at")
+def _tick_table(name: str, schema: StructType, *also_required: str) -> TableSpec:
+    """Adopted ticks keep their ``id``. New ones name the batch or poll that brought them."""
+    return TableSpec(
+        name,
+        columns(*schema, batch_id=LONG, pos=INT),
+        dated_by="observed_at",
+        required=("symbol", "price", *also_required),
+    )
+
+
+PRIMARY_PRICES = _tick_table("primary_prices", schemas.PRICES)
+SECONDARY_PRICES = _tick_table("secondary_prices", schemas.PRICES)
+REJECTS = _tick_table("quality_rejects", schemas.REJECTS, "reject_reason")
 RUN_LOG = TableSpec(
     "etl_logs",
     columns(*schemas.RUN_LOG, records_skipped=INT, records_rejected=INT, symbols_missing=LONG),
@@ -20,7 +29,11 @@ RUN_LOG = TableSpec(
     upsert_key=("id",),
 )
 DAILY_SUMMARY = TableSpec(
-    "daily_summary", schemas.DAILY_SUMMARY, dated_by="trade_date", upsert_key=schemas.BAR_KEY
+    "daily_summary",
+    schemas.DAILY_SUMMARY,
+    dated_by="trade_date",
+    upsert_key=schemas.BAR_KEY,
+    required=schemas.BAR_COLUMNS,
 )
 CORE_TABLES = (PRIMARY_PRICES, SECONDARY_PRICES, REJECTS, RUN_LOG, DAILY_SUMMARY)
 

@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from tickwarden.functions.times import day_of, hour_of
 from tickwarden.schemas import DATE, STRING, columns
 from tickwarden.sources.files import Folder
+from tickwarden.sources.inputs import no_rows
 
-_LOAD, _DAY = "load", "day"
+_LOAD, _DAY, _PERIOD = "load", "day", "_period"
 
 
 @dataclass(frozen=True)
@@ -30,13 +31,15 @@ class TableSpec:
     """A table's name, columns and layout.
 
     ``dated_by`` is the date or UTC instant that picks a row's day folder. With an ``upsert_key``,
-    a row replaces the one with the same key in an earlier load, which must have the same day.
+    a row replaces the one with the same key in an earlier load, which must have the same day. A
+    write fails if it has a null in any of those columns or in a ``required`` one.
     """
 
     name: str
     schema: StructType
     dated_by: str | None = None
     upsert_key: Sequence[str] = ()
+    required: Sequence[str] = ()
 
 
 class Step(NamedTuple):
@@ -232,27 +235,30 @@ class Table:
         return load, [name.partition("=")[2] for name in day_folders]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Lay rows out in time order. Spark splits a heavy hour and merges light ones by size."""
-        dated_by = self.spec.dated_by
-        if dated_by is None:
+        """Lay rows out by hour and then symbol, so that Parquet can skip by either.
+
+        Rebalancing spreads a heavy hour over many tasks and gathers light ones in one file.
+        """
+        if self.spec.dated_by is None:
             return rows.write
-        period = self._day if self._is_dated_by_date() else hour_of(dated_by)
-        balanced = rows.withColumn("_period", period).hint("rebalance", "_period").drop("_period")
-        by_day = balanced.withColumn(_DAY, self._day).sortWithinPartitions(_DAY, dated_by)
-        return by_day.write.partitionBy(_DAY)
+        period = self._day if self._is_dated_by_date() else hour_of(self.spec.dated_by)
+        balanced = rows.withColumns({_DAY: self._day, _PERIOD: period}).hint("rebalance", _PERIOD)
+        order = [_DAY, _PERIOD, "symbol"] if "symbol" in rows.columns else [_DAY, _PERIOD]
+        return balanced.sortWithinPartitions(*order).drop(_PERIOD).write.partitionBy(_DAY)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({it.name if it.name in present else 'NULL'} AS {it.dataType.simpleString()})"
-                f" AS {it.name}"
-                for it in self.spec.schema
-            )
-        )
+        spec, present = self.spec, set(rows.columns)
+
+        def typed(name: str) -> str:
+            value = name if name in present else "NULL"
+            if name in (spec.dated_by, *spec.upsert_key, *spec.required):
+                value = f"coalesce({value}, raise_error('{spec.name}.{name} must not be null'))"
+            return f"CAST({value} AS {spec.schema[name].dataType.simpleString()}) AS {name}"
+
+        return rows.selectExpr(*map(typed, spec.schema.names))
 
     def _empty(self) -> DataFrame:
-        return self._conform(self.spark.range(0).select().limit(0))
+        return no_rows(self.spark, self.spec.schema)
 
     @cached_property
     def _day(self) -> Column:

@@ -82,7 +82,8 @@ def stream_hourly_volatility(
         totals = volatility.hourly_totals(added)
         stored = hours.read_days(counted.days_of(added))
         earlier = stored.join(totals, volatility.HOUR_KEY, "left_semi")
-        hours.append(volatility.with_measures(volatility.merge_hourly_totals(totals, earlier)), step)
+        merged = volatility.merge_hourly_totals(totals, earlier)
+        hours.append(volatility.with_measures(merged), step)
 
     return start(store, "hourly_volatility", priced(batches), process, every)
 

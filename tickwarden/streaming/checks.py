@@ -85,5 +85,6 @@ def stream_divergence_alerts(
 def _remember_newest(state: Table, ticks: DataFrame) -> None:
     """Keep the newest tick of each symbol and feed. Doing so twice changes nothing."""
     known = state.read().unionByName(ticks.select(*TICK))
-    newest = known.groupBy("symbol", "source").agg(F.max_by(F.struct(*TICK), recency()).alias("tick"))
+    tick = F.max_by(F.struct(*TICK), recency()).alias("tick")
+    newest = known.groupBy("symbol", "source").agg(tick)
     state.replace(newest.select("tick.*"))

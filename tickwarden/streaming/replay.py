@@ -1,6 +1,6 @@
 """Feeding recorded input to a continuous job, for backfills and recovery drills."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -21,10 +21,10 @@ def deliveries(recorded: DataFrame, arrival: str, count: int = 2) -> Iterator[Da
     """
     spark = recorded.sparkSession
     landing = new_folder(spark, "landing")
-    shares = [part / count for part in range(1, count)]
-    cuts = recorded.approxQuantile(arrival, shares, 0.01) if shares else []
-    part_of_row = sum(((F.col(arrival) > int(cut)).cast("int") for cut in cuts), F.lit(0))
-    for part in range(len(cuts) + 1):
+    shares = [(part + 1) / count for part in range(count)]
+    ends = recorded.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    part_of_row = sum(((F.col(arrival) > end).cast("int") for end in ends[:-1]), F.lit(0))
+    for part in range(count):
         recorded.where(part_of_row == part).write.parquet(landing, "append")
         yield spark.readStream.schema(recorded.schema).parquet(landing)
 
