@@ -154,6 +154,16 @@ def test_a_routed_run_reports_what_its_tables_hold_and_repeats_no_row(spark, sto
     assert (store.primary.read().count(), store.rejects.read().count()) == (2, 1)
 
 
+def test_an_import_sets_violations_aside_with_their_text_and_repeats_no_row(spark, store):
+    offered = [dict(row_id=1, symbol="AAA", price=" 1e2 "), dict(row_id=2, price="12,50")]
+    for _ in range(2):
+        loads.import_prices(store, frame(spark, schemas.PRICE_IMPORTS, offered), minute(0))
+    imported = store.table(loads.IMPORTED_PRICES).read()
+    assert rows(imported) == [(1, "AAA", 100, minute(0), "primary")]
+    violations = store.table(loads.IMPORT_VIOLATIONS).read()
+    assert rows(violations, "violations", "offered.price") == [("symbol,price", "12,50")]
+
+
 def test_run_messages_are_paired_across_calls_and_may_come_again(spark, store):
     def apply(event_id, kind, at, status=None):
         event = {"event_id": event_id, "run_id": 7, "list_id": 1, "kind": kind, "status": status}

@@ -11,7 +11,7 @@ from tickwarden.queries.snapshot import Snapshot
 from tickwarden.sources.inputs import stream_input
 from tickwarden.sources.store import DAILY_SUMMARY
 from tickwarden.sources.table import Table
-from tickwarden.streaming import boards, checks, loading
+from tickwarden.streaming import boards, checks, loading, runner
 from tickwarden.streaming.replay import PlannedStop, await_planned_stop, deliveries
 
 # Each job with its output table, the table after whose second write it is made to crash, and
@@ -55,7 +55,7 @@ def content(store, spec):
 
 
 @pytest.mark.parametrize("case", JOBS)
-def test_three_deliveries_with_a_crash_equal_one_without(
+def test_three_deliveries_with_a_crash_and_compactions_equal_one_without(
     spark, awkward_dir, tmp_path, monkeypatch, case
 ):
     job, output, crashing_table, takes_watchlist = JOBS[case]
@@ -74,6 +74,7 @@ def test_three_deliveries_with_a_crash_equal_one_without(
             raise PlannedStop
 
     monkeypatch.setattr(Table, "_commit", commit_and_crash)
+    monkeypatch.setattr(runner, "LOADS_PER_COMPACTION", 2)
     for stream in deliveries(data["tick_batches"], "batch_id", count=3):
         await_planned_stop(job(Store(spark, troubled.root), stream, *extras))
 

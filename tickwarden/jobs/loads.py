@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden import schemas
@@ -111,11 +111,14 @@ def import_prices(store: Store, rows: DataFrame, now: datetime) -> tuple[DataFra
     """Type rows of text. Stores and returns those that conform and, apart, those that do not.
 
     A violating row keeps the text that was offered, so that it can be corrected and sent again.
+    Rows that an earlier import stored are passed over.
     """
     offered = F.struct(*schemas.PRICE_IMPORTS.names)
     conformed = conform_prices(rows.withColumn("offered", offered), now)
     conforms = F.col("violations") == ""
-    return (
-        store.table(IMPORTED_PRICES).append(conformed.where(conforms)),
-        store.table(IMPORT_VIOLATIONS).append(conformed.where(~conforms)),
-    )
+
+    def add(spec: TableSpec, belongs: Column) -> DataFrame:
+        table, own = store.table(spec), conformed.where(belongs).select(*spec.schema.names)
+        return table.append(own.subtract(table.read()) if table.has_files else own)
+
+    return add(IMPORTED_PRICES, conforms), add(IMPORT_VIOLATIONS, ~conforms)

@@ -63,7 +63,8 @@ def with_batch_outcome(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     A batch is aborted if one of its keys is stored by then. Such ticks are a ``conflict`` and the
     batch's others are ``withheld``. No batch may hold a key twice. ``ticks`` is read repeatedly.
     """
-    held = pin(stored.select(*TICK_KEY).join(ticks, TICK_KEY, "left_semi"))
+    offered = ticks.select(*TICK_KEY).distinct()
+    held = pin(offered.join(stored, TICK_KEY, "left_semi"))
     blocked = ticks.join(held, TICK_KEY, "left_semi")
     claims = ticks.select("batch_id", *TICK_KEY).join(blocked, "batch_id", "left_anti")
     owners = _grant_in_order(claims)

@@ -61,6 +61,10 @@ class Store:
         paths = (f"{self.root}/{name}" for name in Folder(self.spark, self.root).names("*"))
         return [table for path in paths if (table := Table.open(self.spark, path))]
 
+    def written_tables(self) -> list[Table]:
+        """The tables that have been changed through this object."""
+        return [table for table in self._tables.values() if table.was_written]
+
     def prices(self, feed: str) -> Table:
         """The price table of the ``primary`` or the ``secondary`` feed."""
         specs = {schemas.PRIMARY: PRIMARY_PRICES, schemas.SECONDARY: SECONDARY_PRICES}

@@ -68,6 +68,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
+        self.was_written = False
         self._known = _Commit()
 
     @classmethod
@@ -176,7 +177,7 @@ class Table:
         """The number of the writer's last step, or 0 if it has taken none."""
         return self._current().steps.get(writer, (0, ""))[0]
 
-    def compact(self) -> int:
+    def compact(self, least_loads: int = 2) -> int:
         """Merge the loads written since the last compaction into one. Returns their number.
 
         An undated table with an upsert key is merged whole, because every read sees all its loads.
@@ -184,7 +185,7 @@ class Table:
         current = self._current()
         merges_whole = self.spec.upsert_key and not self.spec.dated_by
         recent = _loads_after(current, 0 if merges_whole else current.compacted_at)
-        if len(recent) < 2:
+        if len(recent) < least_loads:
             return 0
         load, days = self._write(self._scan(_Commit(loads=recent)), current)
         older = {name: held for name, held in current.loads.items() if name not in recent}
@@ -235,16 +236,12 @@ class Table:
         return load, [name.partition("=")[2] for name in day_folders]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Lay rows out by hour and then symbol, so that Parquet can skip by either.
-
-        Rebalancing spreads a heavy hour over many tasks and gathers light ones in one file.
-        """
+        """Group rows by time: a heavy hour is spread over many files, light ones share one."""
         if self.spec.dated_by is None:
             return rows.write
         period = self._day if self._is_dated_by_date() else hour_of(self.spec.dated_by)
         balanced = rows.withColumns({_DAY: self._day, _PERIOD: period}).hint("rebalance", _PERIOD)
-        order = [_DAY, _PERIOD, "symbol"] if "symbol" in rows.columns else [_DAY, _PERIOD]
-        return balanced.sortWithinPartitions(*order).drop(_PERIOD).write.partitionBy(_DAY)
+        return balanced.drop(_PERIOD).write.partitionBy(_DAY)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         spec, present = self.spec, set(rows.columns)
@@ -282,7 +279,7 @@ class Table:
         spec = vars(self.spec) | {"schema": self.spec.schema.simpleString()}
         record = {"spec": spec, "state": asdict(commit)}
         self.folder.create(_commit_file(commit.version), json.dumps(record))
-        self._known = commit
+        self._known, self.was_written = commit, True
 
 
 def _commit_file(version: int) -> str:

@@ -10,6 +10,9 @@ from tickwarden.sources.files import Folder
 from tickwarden.sources.store import Store
 from tickwarden.sources.table import Step
 
+# Every micro-batch adds a folder to each table it writes. This many are merged into one.
+LOADS_PER_COMPACTION = 60
+
 
 def start(
     store: Store,
@@ -22,7 +25,8 @@ def start(
 
     Progress is saved in the store under the job's ``name``, so starting it again resumes it. A
     micro-batch that was interrupted comes again with the same rows and the same step, which the
-    store's tables use to take each write once.
+    store's tables use to take each write once. The job compacts what is written through
+    ``store``, so jobs that run at the same time each need a ``Store`` object of their own.
     """
     progress = Folder(store.spark, f"{store.root}/_streams/{name}")
 
@@ -30,6 +34,8 @@ def start(
         # Batch numbers start over with new progress files, and those have a new query id.
         query_id = json.loads(progress.read("metadata"))["id"]
         process(batch, Step(f"{name} {query_id}", number))
+        for table in store.written_tables():
+            table.compact(LOADS_PER_COMPACTION)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
