@@ -186,3 +186,18 @@ def test_an_interrupted_archiving_loses_and_repeats_no_row(awkward_store, tmp_pa
     assert_same_rows(rows(archived) + rows(awkward_store.primary.read()), before)
     months = sorted(folder.name for folder in archive.iterdir() if folder.is_dir())
     assert months == ["month_start=2025-09-01", "month_start=2025-10-01"]
+
+
+def test_archiving_fails_rather_than_drop_a_tick_stored_meanwhile(
+    spark, awkward_store, tmp_path, monkeypatch
+):
+    read_archive, before = maintenance.read_archive, awkward_store.primary.read().count()
+
+    def read_while_a_tick_arrives(*arguments):
+        awkward_store.primary.append(prices(spark, "primary", (0, 100)))
+        return read_archive(*arguments)
+
+    monkeypatch.setattr(maintenance, "read_archive", read_while_a_tick_arrives)
+    with pytest.raises(FileExistsError, match="another job"):
+        maintenance.archive_old_prices(awkward_store, str(tmp_path / "archive"), CLOCK)
+    assert awkward_store.primary.read().count() == before + 1

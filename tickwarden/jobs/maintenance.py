@@ -30,7 +30,8 @@ def migrate_store(store: Store) -> list[str]:
     for feed in (PRIMARY, SECONDARY):
         table = store.prices(feed)
         if "source" in table.missing_columns():
-            table.replace(table.read().fillna({"source": feed}))
+            version, rows = table.version, table.read()
+            table.replace(rows.fillna({"source": feed}), read_at=version)
             changes.append(f"added source to {table.spec.name}")
     _define_unified_view(store)
     return changes
@@ -67,7 +68,7 @@ def archive_old_prices(store: Store, archive: str, clock: Clock) -> None:
     are added to it, so the job can be stopped anywhere and run again.
     """
     cutoff, _ = clock.bounds(clock.today.replace(day=1))
-    live = store.primary.read()
+    version, live = store.primary.version, store.primary.read()
     old = live.where(F.col("created_at") < cutoff).withColumn(
         _MONTH, F.trunc(day_of("created_at", clock.zone), "month")
     )
@@ -77,7 +78,7 @@ def archive_old_prices(store: Store, archive: str, clock: Clock) -> None:
     archived = read_archive(store, archive).where(F.col(_MONTH).isin(months))
     unarchived = old.join(archived, [*TICK_KEY, "created_at"], "left_anti")
     unarchived.hint("rebalance", _MONTH).write.parquet(archive, "append", partitionBy=_MONTH)
-    store.primary.replace(live.where(F.col("created_at") >= cutoff))
+    store.primary.replace(live.where(F.col("created_at") >= cutoff), read_at=version)
 
 
 def read_archive(store: Store, archive: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,7 +45,8 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a small file appear whole. Fails if the name is taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        # The draft lies beside its target, since HDFS does not rename into a missing folder.
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())

@@ -112,7 +112,9 @@ class Table:
     def missing_columns(self) -> list[str]:
         """The declared columns that adopted files lack, and which therefore read as null."""
         adopted = self._current().adopted
-        present = self.spark.read.parquet(adopted).columns if adopted else self.spec.schema.names
+        if adopted is None:
+            return []
+        present = self.spark.read.parquet(adopted, mergeSchema=True).columns
         return [name for name in self.spec.schema.names if name not in present]
 
     def unused_folders(self) -> list[str]:
@@ -159,9 +161,17 @@ class Table:
         self._commit(current, loads=current.loads | {load: days}, steps=current.steps | steps)
         return self._scan(_Commit(loads={load: days}))
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
-        """Make these rows the whole table and return them. They may be derived from it."""
+    def replace(
+        self, rows: DataFrame, step: Step | None = None, read_at: int | None = None
+    ) -> DataFrame:
+        """Make these rows the whole table and return them.
+
+        If they derive from the table, pass the version that they were ``read_at``. The write then
+        fails rather than dropping what another job has added since.
+        """
         current = self._current()
+        if read_at not in (None, current.version):
+            raise FileExistsError(f"table {self.spec.name} was written by another job")
         load, days = self._write(rows, current)
         self._commit(
             current,
