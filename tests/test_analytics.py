@@ -16,7 +16,7 @@ from tickwarden.operators.volatility import hourly_volatility
 from tickwarden.queries.snapshot import CLOCK
 from tickwarden.sources.store import CORE_TABLES
 from tickwarden.sources.table import Table
-from tickwarden.streaming.replay import PlannedStop, stop_on_purpose
+from tickwarden.streaming.replay import PlannedStop
 
 MAY_24 = datetime(2026, 5, 24, tzinfo=UTC)
 MAY_25 = datetime(2026, 5, 25, tzinfo=UTC)
@@ -59,8 +59,10 @@ def joined_parts(folder: str) -> str:
 def crashing_at(monkeypatch, method: str, table: str, job) -> None:
     original = getattr(Table, method)
 
-    def crash(self, *arguments):
-        return stop_on_purpose() if self.spec.name == table else original(self, *arguments)
+    def crash(self, *arguments, **options):
+        if self.spec.name == table:
+            raise PlannedStop
+        return original(self, *arguments, **options)
 
     with monkeypatch.context() as patched, pytest.raises(PlannedStop):
         patched.setattr(Table, method, crash)

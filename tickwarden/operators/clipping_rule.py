@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A price is an outlier beyond three deviations; the margin keeps one that lies right on them.
 _DEVIATIONS = 3 * (1 + Fraction(1, 10**9))
+# Spark squares prices in two halves of this many bits; whole squares would overflow its sums.
+HALF_BITS = 30
 _RESULT = pa.struct(dict.fromkeys(("kept", "rounds", "low", "high", "mean"), pa.int64()))
 RESULT = "struct<kept:bigint,rounds:bigint,low:bigint,high:bigint,mean:bigint>"
 
@@ -27,9 +29,19 @@ def inlier_range(count: int, total: int, squares: int) -> tuple[int, int]:
     return -((reach - total) // count), (total + reach) // count
 
 
-def rounded_mean(count: int, total: int) -> int:
-    """The mean of positive prices, rounded half up."""
-    return (2 * total + count) // (2 * count)
+def inlier_ranges(counts: pa.Array, sums: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
+    """:func:`inlier_range` of each group, as a pair that lies within the group's extremes.
+
+    A group's ``sums`` are those of its prices and of the three products of their halves.
+    """
+    ranges = []
+    groups = zip(*(column.to_pylist() for column in (counts, sums, lows, highs)))
+    for count, parts, low, high in groups:
+        total, uppers, mixed, lowers = map(int, parts)
+        squares = (uppers << 2 * HALF_BITS) + (2 * mixed << HALF_BITS) + lowers
+        least, greatest = inlier_range(count, total, squares)
+        ranges.append([max(least, low), min(greatest, high)])
+    return pa.array(ranges, pa.list_(pa.int64()))
 
 
 def clip(prices: list[int]) -> tuple[int, int, int, int, int]:
@@ -43,7 +55,7 @@ def clip(prices: list[int]) -> tuple[int, int, int, int, int]:
         outliers = prices[first:new_first] + prices[new_end:end]
         if not outliers:
             kept = end - first
-            return kept, rounds, prices[first], prices[end - 1], rounded_mean(kept, total)
+            return kept, rounds, prices[first], prices[end - 1], (2 * total + kept) // (2 * kept)
         total, squares = total - sum(outliers), squares - math.sumprod(outliers, outliers)
         first, end, rounds = new_first, new_end, rounds + 1
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,7 +115,10 @@ def threshold_sweep(
         lambda: Footprint.of(ticks),
     )
     held = footprint.narrow(stored).select(*TICK_KEY, F.lit(True).alias("is_stored"))
-    replays = (replay.with_baselines(latest, default=threshold) for threshold in thresholds)
+    replays = together(
+        ticks.sparkSession,
+        *(partial(replay.with_baselines, latest, default=threshold) for threshold in thresholds),
+    )
     accepted = F.col("reject_reason").isNull()
     per_key = (
         with_verdict(reduce(DataFrame.unionByName, replays))

@@ -1,5 +1,7 @@
 """Daily price statistics that a few bad ticks from unchecked loads cannot distort."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,13 @@ from tickwarden.functions.decimals import from_units, to_units
 from tickwarden.functions.times import day_of
 from tickwarden.operators import clipping_rule
 from tickwarden.plans.scratch import pin
-from tickwarden.plans.skew import find_hot_keys
+from tickwarden.plans.skew import lookup, min_piece_rows
 from tickwarden.schemas import BAR_KEY
 
 # A KLL sketch of this size is exact up to as many prices, and beyond off by about 0.3% in rank.
 _SKETCH_SIZE = 1024
-# Prices are squared in two halves, since whole squares would overflow Spark's widest sum.
-_HALF_BITS = 30
-_DAY_SCHEMA = "symbol string, trade_date date"
+# A day is clipped inside one task if it is no larger than this many of the smallest pieces.
+_PIECES_GATHERED = 10
 
 
 def approx_price_quantiles(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -40,15 +41,19 @@ def approx_price_quantiles(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
 def clipped_daily_bars(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
     """Low, high and mean of each symbol's positive prices per day, after repeated sigma clipping.
 
-    A day of ordinary size is clipped to the end inside one task. A hot one is never gathered: it
-    is clipped by one distributed aggregation per step.
+    A day of bounded size is gathered and clipped to the end inside one task. A larger one is never
+    gathered: it is clipped by one distributed aggregation per step.
     """
     prices = _daily_units(ticks.where(F.col("price") > 0), zone)
-    hot = find_hot_keys(prices, *BAR_KEY)
-    if hot is None:
-        clipped = _clip_in_tasks(prices)
+    most_gathered = _PIECES_GATHERED * min_piece_rows(ticks.sparkSession)
+    sizes = prices.groupBy(*BAR_KEY).agg(F.count("*").alias("ticks"))
+    large = pin(sizes.where(F.col("ticks") > most_gathered))
+    if counted := large.count():
+        clipped = _clip_gathered(lookup(prices, large, BAR_KEY, "left_anti", counted)).unionByName(
+            _clip_spread(lookup(prices, large, BAR_KEY, "inner", counted))
+        )
     else:
-        clipped = _clip_in_tasks(hot.outside(prices)).unionByName(_clip_spread(hot.within(prices)))
+        clipped = _clip_gathered(prices)
     return clipped.select(
         *BAR_KEY,
         "result.kept",
@@ -68,7 +73,7 @@ def _daily_units(ticks: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def _clip_in_tasks(prices: DataFrame) -> DataFrame:
+def _clip_gathered(prices: DataFrame) -> DataFrame:
     clip = F.arrow_udf(clipping_rule.clip_each, clipping_rule.RESULT)
     days = prices.groupBy(*BAR_KEY).agg(F.sort_array(F.collect_list("units")).alias("prices"))
     return days.select(
@@ -77,44 +82,36 @@ def _clip_in_tasks(prices: DataFrame) -> DataFrame:
 
 
 def _clip_spread(prices: DataFrame) -> DataFrame:
-    """Clip the hot days. Only their moments, one row a day, are collected at each step."""
-    spark = prices.sparkSession
-    histogram = pin(prices.groupBy(*BAR_KEY, "units").agg(F.count("*").alias("weight")))
-    remaining, ticks, finished, rounds = histogram, {}, [], 0
+    """Clip days by narrowing each one's range of inliers until it holds all that remain."""
+    inlier_range = F.arrow_udf(clipping_rule.inlier_ranges, "array<bigint>")
+    least_inlier, greatest_inlier = F.col("inliers")[0], F.col("inliers")[1]
+    is_settled = (least_inlier == F.col("low")) & (greatest_inlier == F.col("high"))
+    mean = F.expr("(2 * sums[0] + kept) div (2 * kept) AS mean")
+
+    histogram = pin(prices.groupBy(*BAR_KEY, "ticks", "units").agg(F.count("*").alias("weight")))
+    remaining, settled = histogram, []
     while True:
-        narrowed = []
-        for *day, count, total, squares, least, greatest in _moments(remaining):
-            ticks.setdefault(tuple(day), count)
-            low, high = clipping_rule.inlier_range(count, total, squares)
-            if low <= least and greatest <= high:
-                result = (count, rounds, least, greatest, clipping_rule.rounded_mean(count, total))
-                finished.append((*day, ticks[tuple(day)], result))
-            else:
-                narrowed.append((*day, max(low, least), min(high, greatest)))
-        if not narrowed:
-            schema = f"{_DAY_SCHEMA}, ticks long, result {clipping_rule.RESULT}"
-            return spark.createDataFrame(finished, schema)
-        ranges = spark.createDataFrame(narrowed, f"{_DAY_SCHEMA}, low long, high long")
-        remaining = histogram.join(F.broadcast(ranges), BAR_KEY).where(
-            F.col("units").between(F.col("low"), F.col("high"))
+        inliers = inlier_range("kept", "sums", "low", "high")
+        days = pin(_moments(remaining).withColumn("inliers", inliers))
+        result = F.struct("kept", F.lit(len(settled)).alias("rounds"), "low", "high", mean)
+        settled.append(days.where(is_settled).select(*BAR_KEY, "ticks", result.alias("result")))
+        unsettled = days.where(~is_settled).select(*BAR_KEY, "inliers")
+        if not (counted := unsettled.count()):
+            return reduce(DataFrame.unionByName, settled)
+        remaining = lookup(histogram, unsettled, BAR_KEY, "inner", counted).where(
+            F.col("units").between(least_inlier, greatest_inlier)
         )
-        rounds += 1
 
 
-def _moments(histogram: DataFrame) -> list[tuple]:
-    """Each day's key, count, sum, sum of squares, least and greatest price, all exact."""
-    upper = F.shiftright("units", _HALF_BITS)
-    lower = F.col("units").bitwiseAND(2**_HALF_BITS - 1)
+def _moments(histogram: DataFrame) -> DataFrame:
+    """Each day's count and extremes, and the exact ``sums`` that the clipping rule needs."""
+    upper = F.shiftright("units", clipping_rule.HALF_BITS)
+    lower = F.col("units").bitwiseAND(2**clipping_rule.HALF_BITS - 1)
     terms = (F.col("units"), upper * upper, upper * lower, lower * lower)
-    rows = histogram.groupBy(*BAR_KEY).agg(
-        F.sum("weight"),
-        F.array(*(F.sum(term * F.col("weight").cast("decimal(17,0)")) for term in terms)),
-        F.min("units"),
-        F.max("units"),
+    weight = F.col("weight").cast("decimal(17,0)")
+    return histogram.groupBy(*BAR_KEY, "ticks").agg(
+        F.sum("weight").alias("kept"),
+        F.array(*(F.sum(term * weight) for term in terms)).alias("sums"),
+        F.min("units").alias("low"),
+        F.max("units").alias("high"),
     )
-    moments = []
-    for *day, count, sums, least, greatest in rows.collect():
-        total, uppers, mixed, lowers = map(int, sums)
-        squares = (uppers << 2 * _HALF_BITS) + (2 * mixed << _HALF_BITS) + lowers
-        moments.append((*day, count, total, squares, least, greatest))
-    return moments

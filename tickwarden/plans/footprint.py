@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import day_of
+from tickwarden.plans.skew import MOST_BROADCAST_KEYS
 from tickwarden.schemas import TICK_KEY
 
-_MOST_BROADCAST_KEYS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Footprint:
@@ -33,7 +32,7 @@ class Footprint:
     def days(self) -> list[date]:
         return list(self.sizes)
 
-    def narrow(self, stored: DataFrame, most_keys: int = _MOST_BROADCAST_KEYS) -> DataFrame:
+    def narrow(self, stored: DataFrame, most_keys: int = MOST_BROADCAST_KEYS) -> DataFrame:
         """The stored ticks that may share a key with an arriving one; certainly all that do.
 
         The days with the fewest arrivals are filtered where they are read, by a broadcast of at

@@ -4,13 +4,13 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.plans.scratch import pin
 
 PIECE = "_piece"
-# Session setting: a key with no more rows than this is never worth splitting.
+MOST_BROADCAST_KEYS = 1_000_000
 MIN_PIECE_ROWS = "spark.tickwarden.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 50_000
 _PIECES_PER_PARTITION = 2
@@ -43,11 +43,16 @@ class HotKeys:
         return pin(ranges.withColumn(PIECE, F.spark_partition_id()))
 
 
+def min_piece_rows(spark: SparkSession) -> int:
+    """The size up to which a key is never worth splitting."""
+    return int(spark.conf.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
     """Count the rows of each key, which must not be null. Gives None if no key is hot."""
-    settings = rows.sparkSession.conf
-    most_pieces = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    least_rows = int(settings.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
+    spark = rows.sparkSession
+    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least_rows = min_piece_rows(spark)
     sizes = rows.groupBy(*key).count().where(F.col("count") > least_rows)
     largest = sizes.orderBy(F.desc("count")).take(most_pieces)
     if not largest:
@@ -56,17 +61,23 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
     hot = [size.asDict() for size in largest if size["count"] > piece_rows]
     if not hot:
         return None
-    keys = rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot).select(key))
+    keys = spark.createDataFrame(pa.Table.from_pylist(hot).select(key))
     return HotKeys(keys, math.ceil(sum(size["count"] for size in hot) / piece_rows))
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "left"
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str | list[str],
+    how: str = "left",
+    counted: int | None = None,
 ) -> DataFrame:
     """Join a table that has one row per key and may grow with the data.
 
-    Spark broadcasts it only while its size is under the broadcast threshold. Beyond that, both
-    sides are shuffled and adaptive execution splits the hot keys' partitions. It cannot split a
-    join that reads straight from an aggregate, so the table is given a shuffle of its own.
+    It is broadcast if its keys were ``counted`` and are few, or if Spark finds its size under the
+    broadcast threshold. Otherwise both sides are shuffled and adaptive execution splits the hot
+    keys' partitions. It cannot split a join that reads straight from an aggregate, so the table is
+    given a shuffle of its own.
     """
-    return rows.join(per_key.hint("rebalance"), key, how)
+    is_few = counted is not None and counted <= MOST_BROADCAST_KEYS
+    return rows.join(per_key.hint("broadcast" if is_few else "rebalance"), key, how)
