@@ -9,12 +9,17 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickwarden import schemas
+from tickwarden.plans.joins import MAX_BROADCAST_KEYS
 from tickwarden.plans.skew import MIN_PIECE_ROWS
 
 T0 = datetime(2025, 11, 5, 10, tzinfo=UTC)
 
-# Makes small input take the paths of very large input: hot keys are cut, nothing is broadcast.
-LIKE_A_CLUSTER = {MIN_PIECE_ROWS: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes small input take the paths of very large input: hot keys are cut and lookups shuffled.
+LIKE_A_CLUSTER = {
+    MIN_PIECE_ROWS: "1",
+    MAX_BROADCAST_KEYS: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @contextmanager

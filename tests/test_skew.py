@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import LIKE_A_CLUSTER, T0, executed_plan, rows, settings, ticks
 from tickwarden.plans.footprint import Footprint
+from tickwarden.plans.joins import MAX_BROADCAST_KEYS, lookup
 from tickwarden.plans.series import Series
-from tickwarden.plans.skew import PIECE, find_hot_keys, lookup
+from tickwarden.plans.skew import PIECE, find_hot_keys
 
 ROWS = 6000
 
@@ -47,6 +48,13 @@ def test_a_cut_series_gives_what_a_plain_window_gives(skewed):
     assert everything(cut) == everything(Series(skewed, "key", ("at", "id"), is_cut=False))
 
 
+def test_a_lookup_is_broadcast_up_to_its_counted_bound(spark, skewed):
+    sizes = skewed.groupBy("key").count()
+    for bound, is_broadcast in [(sizes.count(), True), (sizes.count() - 1, False)]:
+        with settings(spark, {MAX_BROADCAST_KEYS: str(bound)}):
+            assert ("Broadcast" in executed_plan(lookup(skewed, sizes, "key"))) == is_broadcast
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_partition(spark, skewed):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -63,6 +71,7 @@ def test_a_footprint_keeps_all_rivals_and_beyond_its_bound_whole_days(spark, mos
     stored = ticks(spark, *((0, -days * day + at, 1) for days in range(3) for at in range(per_day)))
     minutes = [-day, *random.Random(0).sample(range(per_day), 10)]
     footprint = Footprint.of(ticks(spark, *((1, at, 2) for at in minutes)))
-    kept = {row[0] for row in rows(footprint.narrow(stored, most_keys), "observed_at")}
+    with settings(spark, {MAX_BROADCAST_KEYS: str(most_keys)}):
+        kept = {row[0] for row in rows(footprint.narrow(stored), "observed_at")}
     assert kept >= {T0 + timedelta(minutes=at) for at in minutes}
     assert len(kept) == [11, per_day + 1, 2 * per_day][whole_days]

@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, DecimalType
 from tickwarden.jobs.loads import append_new_ticks, rivals, stamped
 from tickwarden.operators.gate import reject_records
 from tickwarden.operators.polls import normalize_ticks
+from tickwarden.plans.joins import lookup
 from tickwarden.plans.parallel import together
-from tickwarden.plans.skew import lookup
 from tickwarden.schemas import (
     FAILED,
     INSERTED,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.bands import band, reject_reason
 from tickwarden.operators.gate_replay import Replay
 from tickwarden.operators.watchlist import attach_threshold
-from tickwarden.plans.skew import lookup
+from tickwarden.plans.joins import lookup
 from tickwarden.schemas import ARRIVAL, INSERTED, PRICE, REJECTED, SKIPPED
 
 

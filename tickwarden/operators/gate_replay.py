@@ -13,7 +13,9 @@ that are folded side by side, which needs the state in which each piece is enter
 The prediction only decides how many passes it takes, usually one. The result is exact.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.bands import DEFAULT_THRESHOLD, threshold_or
 from tickwarden.functions.decimals import from_units, to_units
 from tickwarden.operators import gate_fold
+from tickwarden.plans.joins import for_lookup
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.skew import PIECE, find_hot_keys
 from tickwarden.schemas import ARRIVAL, LONG, THRESHOLD
@@ -59,12 +62,12 @@ class Replay:
 
         ``latest`` has each symbol's newest stored ``price`` and its ``observed_at``.
         """
+        with_settings = _settings(latest, thresholds, default)
         # Joining after the shuffle adds no second one: the symbols are already together.
-        whole = _with_settings(self._whole.repartition("symbol"), latest, thresholds, default)
-        folded = self._fold(whole)
+        folded = self._fold(with_settings(self._whole.repartition("symbol")))
         if self._cut is None:
             return folded
-        pieces = _with_settings(_landmarks(self._cut), latest, thresholds, default)
+        pieces = with_settings(_landmarks(self._cut))
         return folded.unionByName(self._fold(self._entered(self._prove_entries(pieces))))
 
     def _fold(self, ticks: DataFrame) -> DataFrame:
@@ -107,27 +110,29 @@ class Replay:
             )
 
 
-def _with_settings(
-    rows: DataFrame, latest: DataFrame, thresholds: DataFrame | None, default: Decimal
-) -> DataFrame:
-    """Add each symbol's ``threshold_bp``, and its stored state as ``entry``."""
+def _settings(
+    latest: DataFrame, thresholds: DataFrame | None, default: Decimal
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each symbol's ``threshold_bp``, and its stored state as ``entry``."""
     stored = F.struct(
         F.unix_micros("observed_at").alias("at"), to_units(F.col("price")).alias("units")
     )
-    no_history = F.struct(
-        F.lit(gate_fold.BEFORE_ALL_TIME).alias("at"), F.lit(None).cast(LONG).alias("units")
-    )
-    joined = rows.join(latest.select("symbol", stored.alias("entry")), "symbol", "left")
-    if thresholds is None:
-        joined = joined.withColumn("threshold", F.lit(None).cast(THRESHOLD))
-    else:
-        joined = joined.join(thresholds.select("symbol", "threshold"), "symbol", "left")
-    threshold_bp = (threshold_or("threshold", default) * gate_fold.BASIS_POINTS).cast("int")
-    return joined.select(
-        *rows.columns,
-        threshold_bp.alias("threshold_bp"),
-        F.coalesce("entry", no_history).alias("entry"),
-    )
+    no_history = F.struct(F.lit(gate_fold.BEFORE_ALL_TIME), F.lit(None)).cast(_STATE)
+    tables = [for_lookup(latest.select("symbol", stored.alias("entry")))]
+    threshold = F.lit(default)
+    if thresholds is not None:
+        tables.append(for_lookup(thresholds.select("symbol", "threshold")))
+        threshold = threshold_or("threshold", default)
+
+    def add(rows: DataFrame) -> DataFrame:
+        joined = reduce(lambda left, right: left.join(right, "symbol", "left"), tables, rows)
+        return joined.select(
+            *rows.columns,
+            (threshold * gate_fold.BASIS_POINTS).cast("int").alias("threshold_bp"),
+            F.coalesce("entry", no_history).alias("entry"),
+        )
+
+    return add
 
 
 def _landmarks(cut: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.plans.joins import lookup
 from tickwarden.plans.scratch import pin
-from tickwarden.plans.skew import lookup
 from tickwarden.schemas import ARRIVAL, INSERTED, REJECTED, SKIPPED, TICK_KEY
 
 # What an all-or-nothing load does with the ticks of a batch that it aborts.

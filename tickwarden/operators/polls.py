@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickwarden.functions import payloads
 from tickwarden.functions.decimals import parse_price
 from tickwarden.operators.watchlist import coin_symbols
+from tickwarden.plans.joins import lookup
 from tickwarden.plans.parallel import spread
-from tickwarden.plans.skew import lookup
 from tickwarden.schemas import (
     ALL_SYMBOLS,
     COINS,
@@ -101,8 +101,7 @@ def decode_polls(
     )
     name, symbol = F.col("name"), F.col("symbol")
     named = (
-        items.withColumn("name", F.col("quote.name"))
-        .join(_watched_names(watchlist), ["endpoint", "name"], "left")
+        lookup(items.select("*", "quote.name"), _watched_names(watchlist), ["endpoint", "name"])
         .withColumn("symbol", F.when(F.col("endpoint") == SINGLE_SYMBOL, name).otherwise(symbol))
         # The first item stands for its poll when nothing in it is watched.
         .where(symbol.isNotNull() | name.isNull() | (F.col("pos") == 0))
@@ -145,7 +144,7 @@ def missing_symbols(decoded: DataFrame, watchlist: DataFrame) -> DataFrame:
         "poll_id", "list_id", "fetched_at", F.col("ticks.symbol").alias("present")
     )
     return (
-        answered.join(watchlist, "list_id")
+        lookup(answered, watchlist.select("list_id", "symbol"), "list_id", "inner")
         .where(~F.array_contains("present", F.col("symbol")))
         .select("poll_id", "symbol", "list_id", "fetched_at")
     )

@@ -132,13 +132,16 @@ def threshold_sweep(
     )
     tick = F.struct("observed_at", "price")
     is_added = (F.col("accepted") > 0) & F.col("is_stored").isNull()
+    added_at = F.when(is_added, F.col("observed_at"))
     return (
         per_key.groupBy("symbol", "threshold")
         .agg(
             F.count_if(is_added).alias("inserted"),
             (F.sum("accepted") - F.count_if(is_added)).alias("skipped"),
             F.sum("rejected").alias("rejected"),
-            F.max(F.when(is_added, tick)).alias("newest_added"),
+            F.struct(
+                F.max(added_at).alias("observed_at"), F.max_by("price", added_at).alias("price")
+            ).alias("newest_added"),
         )
         .join(latest.select("symbol", tick.alias("newest_stored")), "symbol", "left")
         .withColumn("final_price", F.greatest("newest_added", "newest_stored")["price"])

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickwarden.functions.decimals import from_units, to_units
 from tickwarden.functions.times import day_of
 from tickwarden.operators import clipping_rule
+from tickwarden.plans.joins import lookup
 from tickwarden.plans.scratch import pin
-from tickwarden.plans.skew import lookup, min_piece_rows
+from tickwarden.plans.skew import min_piece_rows
 from tickwarden.schemas import BAR_KEY
 
 # A KLL sketch of this size is exact up to as many prices, and beyond off by about 0.3% in rank.
@@ -48,12 +49,11 @@ def clipped_daily_bars(ticks: DataFrame, zone: str = "UTC") -> DataFrame:
     most_gathered = _PIECES_GATHERED * min_piece_rows(ticks.sparkSession)
     sizes = prices.groupBy(*BAR_KEY).agg(F.count("*").alias("ticks"))
     large = pin(sizes.where(F.col("ticks") > most_gathered))
-    if counted := large.count():
-        clipped = _clip_gathered(lookup(prices, large, BAR_KEY, "left_anti", counted)).unionByName(
-            _clip_spread(lookup(prices, large, BAR_KEY, "inner", counted))
-        )
-    else:
+    if large.isEmpty():
         clipped = _clip_gathered(prices)
+    else:
+        spread = _clip_spread(lookup(prices, large, BAR_KEY, "inner"))
+        clipped = _clip_gathered(lookup(prices, large, BAR_KEY, "left_anti")).unionByName(spread)
     return clipped.select(
         *BAR_KEY,
         "result.kept",
@@ -96,9 +96,9 @@ def _clip_spread(prices: DataFrame) -> DataFrame:
         result = F.struct("kept", F.lit(len(settled)).alias("rounds"), "low", "high", mean)
         settled.append(days.where(is_settled).select(*BAR_KEY, "ticks", result.alias("result")))
         unsettled = days.where(~is_settled).select(*BAR_KEY, "inliers")
-        if not (counted := unsettled.count()):
+        if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        remaining = lookup(histogram, unsettled, BAR_KEY, "inner", counted).where(
+        remaining = lookup(histogram, unsettled, BAR_KEY, "inner").where(
             F.col("units").between(least_inlier, greatest_inlier)
         )
 

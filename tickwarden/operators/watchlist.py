@@ -1,7 +1,4 @@
-"""Applying the watchlist: which symbols count, what the secondary feed calls them, their bands.
-
-The watchlist grows with the number of collectors, so nothing here forces a broadcast.
-"""
+"""Applying the watchlist: which symbols count, what the secondary feed calls them, their bands."""
 
 from decimal import Decimal
 
@@ -9,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.bands import DEFAULT_THRESHOLD, threshold_or
-from tickwarden.plans.skew import lookup
+from tickwarden.plans.joins import lookup
 
 
 def filter_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows of watched symbols. Case, spaces and Unicode form all matter."""
-    return rows.join(watchlist.select("symbol"), "symbol", "left_semi").select(*rows.columns)
+    return lookup(rows, watchlist.select("symbol"), "symbol", "left_semi").select(*rows.columns)
 
 
 def attach_threshold(
     rows: DataFrame, watchlist: DataFrame, default: Decimal = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Add each symbol's ``threshold``, or the default if it has none or is not watched."""
-    listed = rows.join(watchlist.select("symbol", "threshold"), "symbol", "left")
+    listed = lookup(rows, watchlist.select("symbol", "threshold"), "symbol")
     return listed.withColumn("threshold", threshold_or("threshold", default))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import day_of
-from tickwarden.plans.skew import MOST_BROADCAST_KEYS
+from tickwarden.plans.joins import max_broadcast_keys
 from tickwarden.schemas import TICK_KEY
 
 
@@ -32,12 +32,13 @@ class Footprint:
     def days(self) -> list[date]:
         return list(self.sizes)
 
-    def narrow(self, stored: DataFrame, most_keys: int = MOST_BROADCAST_KEYS) -> DataFrame:
+    def narrow(self, stored: DataFrame) -> DataFrame:
         """The stored ticks that may share a key with an arriving one; certainly all that do.
 
-        The days with the fewest arrivals are filtered where they are read, by a broadcast of at
-        most ``most_keys`` key hashes. The other days touched are kept whole.
+        The days with the fewest arrivals are filtered where they are read, by a broadcast of key
+        hashes, for as long as that stays within its bound. The other days touched are kept whole.
         """
+        most_keys = max_broadcast_keys(stored.sparkSession)
         by_size = sorted(self.sizes, key=self.sizes.get)
         light = sum(total <= most_keys for total in accumulate(map(self.sizes.get, by_size)))
         day, key = day_of("observed_at"), F.xxhash64(*TICK_KEY)

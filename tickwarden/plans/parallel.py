@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwarden.plans.joins import estimated_bytes
+
 # Spark does not cut input files into smaller splits than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
@@ -14,8 +16,8 @@ _LEAST_SPLIT_BYTES = 4 * 2**20
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores before costly work per row. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, key) if size < cores * _LEAST_SPLIT_BYTES else rows
+    is_small = estimated_bytes(rows) < cores * _LEAST_SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tickwarden.plans.scratch import pin
 
 PIECE = "_piece"
-MOST_BROADCAST_KEYS = 1_000_000
 MIN_PIECE_ROWS = "spark.tickwarden.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 50_000
 _PIECES_PER_PARTITION = 2
@@ -63,21 +62,3 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
         return None
     keys = spark.createDataFrame(pa.Table.from_pylist(hot).select(key))
     return HotKeys(keys, math.ceil(sum(size["count"] for size in hot) / piece_rows))
-
-
-def lookup(
-    rows: DataFrame,
-    per_key: DataFrame,
-    key: str | list[str],
-    how: str = "left",
-    counted: int | None = None,
-) -> DataFrame:
-    """Join a table that has one row per key and may grow with the data.
-
-    It is broadcast if its keys were ``counted`` and are few, or if Spark finds its size under the
-    broadcast threshold. Otherwise both sides are shuffled and adaptive execution splits the hot
-    keys' partitions. It cannot split a join that reads straight from an aggregate, so the table is
-    given a shuffle of its own.
-    """
-    is_few = counted is not None and counted <= MOST_BROADCAST_KEYS
-    return rows.join(per_key.hint("broadcast" if is_few else "rebalance"), key, how)
