@@ -3,8 +3,8 @@
 import random
 from decimal import Decimal
 
+import hypothesis
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.brute_force import PriceTable, Record
@@ -80,7 +80,8 @@ def test_repeated_and_late_ticks_never_move_the_baseline(spark):
     ]
 
 
-@given(
+@hypothesis.settings(deadline=None, database=None, max_examples=500)
+@hypothesis.given(
     st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9), st.integers(-2, 40)), max_size=30),
     st.integers(0, 30),
 )
