@@ -1,5 +1,7 @@
 """Every ready-made query against SQL, a row-by-row version or its stated bound."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import tolerances
@@ -8,6 +10,11 @@ from tests.support import LIKE_A_CLUSTER, assert_same_rows, rows, settings, tupl
 from tickwarden.queries import sql
 from tickwarden.queries.catalog import QUERIES
 
+SETTINGS = {
+    "sample": {},
+    "odd rows": LIKE_A_CLUSTER | {"spark.sql.session.timeZone": "America/St_Johns"},
+}
+
 
 def check_query(spark, name, folder):
     result, expected = QUERIES[name](spark, str(folder)), Expected(folder)
@@ -21,12 +28,23 @@ def check_query(spark, name, folder):
         getattr(tolerances, name)(expected, rows(result))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_root, name):
-    check_query(spark, name, data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, awkward_dir):
+    """The selected cases, run a few at a time, since one small query leaves most cores idle."""
+    folders = {"sample": data_root / "sf0.01", "odd rows": awkward_dir}
+
+    def check(tables, name):
+        session = spark.newSession()
+        with settings(session, SETTINGS[tables]):
+            check_query(session, name, folders[tables])
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_with_hot_keys_cut_in_a_foreign_time_zone(spark, awkward_dir, name):
-    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.session.timeZone": "America/St_Johns"}):
-        check_query(spark, name, awkward_dir)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query(request, checks, tables, name):
+    checks[request.node.name].result()

@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, settings
 from tickwarden.plans.scratch import new_folder, pin
+from tickwarden.queries.catalog import QUERIES
 
 
 def test_new_folders_lie_in_the_configured_one(spark):
@@ -31,3 +33,13 @@ def test_pinned_rows_are_computed_once(spark):
 
     pinned = pin(spark.range(100).mapInArrow(counting, "id long"))
     assert (pinned.count(), pinned.count(), computed.value) == (100, 100, 100)
+
+
+@pytest.mark.parametrize("name", ["regate_history", "divergence_episodes"])
+def test_cut_keys_give_the_same_rows_after_all_shuffle_output_is_lost(spark, awkward_dir, name):
+    with settings(spark, LIKE_A_CLUSTER):
+        result = QUERIES[name](spark, str(awkward_dir))
+        before = result.collect()
+        executor = spark._jvm.org.apache.spark.SparkEnv.get()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        assert_same_rows(result.collect(), before)

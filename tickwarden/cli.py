@@ -235,7 +235,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "--store", "--input", "--watchlist", *pace)
     stream.add_argument("job", choices=_STREAMS)
     query = add("query", _query, "--input", "--save")
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28}{function.__doc__}" for name, function in QUERIES.items())
     add("sql", _sql, "--store", "--save").add_argument("statement")
     return parser
 

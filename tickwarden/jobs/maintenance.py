@@ -11,8 +11,9 @@ from tickwarden.jobs.summary import touched_bars, upsert_bars
 from tickwarden.operators.bars import daily_bars
 from tickwarden.operators.conform import add_source_column
 from tickwarden.operators.feeds import pool, unified_prices
+from tickwarden.operators.keys import new_ticks
 from tickwarden.plans.scratch import pin
-from tickwarden.schemas import BAR_KEY, DATE, PRIMARY, SECONDARY, TICK_KEY, columns
+from tickwarden.schemas import ARRIVAL, BAR_KEY, DATE, PRIMARY, SECONDARY, TICK_KEY, columns
 from tickwarden.sources.files import Folder
 from tickwarden.sources.inputs import no_rows
 from tickwarden.sources.store import CORE_TABLES, PRIMARY_PRICES, Store
@@ -52,7 +53,8 @@ def backfill_legacy_prices(store: Store, legacy: DataFrame, now: datetime) -> Da
     """
     days = store.primary.days_of(legacy)
     stored = store.primary.read_days(days)
-    added = pin(add_source_column(legacy).join(stored, TICK_KEY, "left_anti"))
+    in_id_order = add_source_column(legacy).withColumns({"batch_id": F.col("id"), "pos": F.lit(0)})
+    added = pin(new_ticks(in_id_order, stored).drop(*ARRIVAL))
     enlarged = stored.unionByName(added, allowMissingColumns=True)
     touched = touched_bars(added)
     bars = daily_bars(pool(enlarged, store.secondary.read_days(days)))

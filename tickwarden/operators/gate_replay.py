@@ -47,10 +47,9 @@ class Replay:
             {"at": F.unix_micros("observed_at"), "units": to_units(F.col("price"))}
         ).drop("observed_at", "price")
         self._cut = None
-        self._hot = find_hot_keys(ticks, "symbol")
-        if self._hot:
-            self._cut = self._hot.cut(self._whole, "batch_id").withColumnRenamed(PIECE, "piece")
-            self._whole = self._hot.outside(self._whole)
+        if hot := find_hot_keys(ticks, "symbol"):
+            self._cut = hot.cut(self._whole, "batch_id").withColumnRenamed(PIECE, "piece")
+            self._whole = hot.outside(self._whole)
 
     def with_baselines(
         self,
