@@ -12,6 +12,7 @@ from tickwarden import Clock, schemas
 from tickwarden.jobs import analytics, maintenance, summary
 from tickwarden.operators import divergence
 from tickwarden.operators.feeds import pool
+from tickwarden.operators.quality import rejects_today
 from tickwarden.operators.volatility import hourly_volatility
 from tickwarden.queries.snapshot import CLOCK
 from tickwarden.sources.store import CORE_TABLES
@@ -85,6 +86,13 @@ def test_divergence_is_relative_to_the_primary_price(spark, primary, secondary,
     assert found == [(Decimal(expected[0]), Decimal(expected[1]), expected[2])]
 
 
+def test_a_reject_recorded_exactly_at_midnight_is_not_of_today(spark):
+    times = [MAY_25, MAY_25 + timedelta(microseconds=1)]
+    rejects = frame(spark, schemas.REJECTS, [{"created_at": it} for it in times])
+    today = rejects_today(rejects, Clock(MAY_25 + timedelta(hours=9)))
+    assert rows(today, "created_at") == [(times[1],)]
+
+
 def test_the_volatility_window_leaves_out_its_first_instant(one_day):
     hours = hourly_volatility(pool(one_day.primary.read(), one_day.secondary.read()), Clock(MAY_25))
     assert rows(hours.orderBy("hour_start"), "avg_price", "volatility_pct") == [

@@ -1,9 +1,13 @@
 """The command line, driven the way an operator would."""
 
+import json
+from datetime import datetime
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, poll
+from tests.support import arrow_table, poll, rows
 from tickwarden import schemas
 from tickwarden.cli import main
 
@@ -40,6 +44,29 @@ def test_a_stream_runs_until_its_input_is_used_up(run, store, awkward_dir, tmp_p
     assert [table.spec.name for table in store.existing_tables()] == ["run_monitor"]
 
 
+def test_json_lines_and_csv_are_read_with_their_declared_types(run, store, tmp_path):
+    landing, watched = tmp_path / "landing", tmp_path / "watchlist.csv"
+    landing.mkdir()
+    landed = poll(1, '[{"symbol":"A,B","price":"0.00003412"}]', at=0.0000001)
+    (landing / "polls").write_text(json.dumps(landed, default=datetime.isoformat))
+    watched.write_text('symbol,list_id,coin_id,threshold\n"A,B",1,,0.2\n')
+    run(f"stream ingest --input {landing} --format json --watchlist {watched}")
+    stored = rows(store.primary.read(), "symbol", "price", "observed_at")
+    assert stored == [("A,B", Decimal("0.00003412"), landed["fetched_at"])]
+
+
+def test_the_other_commands_run_on_one_store(run, store, awkward_dir, tmp_path):
+    assert "rejected=0" not in run("route --input @tick_batches --watchlist @watchlist")
+    assert "inserted=0" not in run("load --input @tick_batches --feed secondary")
+    assert "violating=0" not in run("import --input @price_imports")
+    assert run("log-runs --input @run_events") == f"runs={store.run_log.read().count()}\n"
+    assert run("backfill --input @legacy_prices") == f"bars={store.summary.read().count()}\n"
+    run(f"export --out {tmp_path} --as-of 2025-11-05T00:00:00Z")
+    run(f"archive --out {tmp_path / 'archive'} --as-of 2025-11-05T00:00:00Z")
+    assert main(f"query row_count --input {awkward_dir} --save {tmp_path / 'count'}".split()) == 0
+    assert {"daily_summary_20251105", "archive", "count"} < {it.name for it in tmp_path.iterdir()}
+
+
 def test_failures_are_reported_in_the_exit_code(run, tmp_path):
     timeouts = tmp_path / "timeouts.parquet"
     pq.write_table(arrow_table(schemas.RAW_POLLS, [poll(1, None, error_kind="timeout")]), timeouts)

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, ticks, watchlist
 from tickwarden import Store
 from tickwarden.queries.snapshot import Snapshot
 from tickwarden.sources.inputs import stream_input
@@ -82,6 +82,13 @@ def test_three_deliveries_with_a_crash_and_compactions_equal_one_without(
     assert_same_rows(content(troubled, output), content(calm, output))
 
 
+def test_on_the_board_a_tie_goes_to_the_secondary_feed_and_then_to_the_first_sent(spark, store):
+    secondary = ticks(spark, (2, 5, 101), (3, 5, 102), (4, 0, 103), source="secondary")
+    for stream in deliveries(ticks(spark, (1, 5, 100)).unionByName(secondary), "batch_id"):
+        boards.stream_latest_prices(store, stream, watchlist(spark, "AAA")).awaitTermination()
+    assert rows(store.table(boards.PRICE_BOARD).read(), "price", "source") == [(101, "secondary")]
+
+
 def test_a_job_on_a_timer_takes_files_as_they_land(spark, store, awkward_dir, tmp_path):
     events, landing = pq.read_table(awkward_dir / "run_events.parquet"), tmp_path / "landing"
     landing.mkdir()

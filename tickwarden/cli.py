@@ -17,7 +17,7 @@ from tickwarden.operators.polls import current_prices
 from tickwarden.queries.catalog import QUERIES
 from tickwarden.schemas import PRIMARY, SECONDARY
 from tickwarden.session import build_session
-from tickwarden.sources.inputs import read_input, stream_input
+from tickwarden.sources.inputs import FORMATS, read_input, stream_input
 from tickwarden.sources.store import CORE_TABLES, Store
 from tickwarden.streaming import boards, checks, loading
 
@@ -26,9 +26,10 @@ logger = logging.getLogger(__name__)
 _SHOWN_ROWS = 20
 _OPTIONS = {
     "--store": {"required": True, "help": "the store's folder"},
-    "--input": {"required": True, "help": "the Parquet file or folder to read"},
+    "--input": {"required": True, "help": "the file or folder to read"},
+    "--format": {"choices": FORMATS, "help": "of the input; default: by its suffix, else parquet"},
     "--out": {"required": True, "help": "the folder to write to"},
-    "--watchlist": {"help": "the watchlist as Parquet"},
+    "--watchlist": {"help": "the watchlist: Parquet, or a .json or .csv file"},
     "--as-of": {"type": datetime.fromisoformat, "help": "an ISO time with offset; default: now"},
     "--zone": {"default": "UTC", "help": "the reporting time zone; default: UTC"},
     "--feed": {"choices": (PRIMARY, SECONDARY), "default": PRIMARY},
@@ -82,7 +83,7 @@ class Call:
         return read_input(self.spark, "watchlist", self.args.watchlist)
 
     def input(self, kind: str) -> DataFrame:
-        return read_input(self.spark, kind, self.args.input)
+        return read_input(self.spark, kind, self.args.input, self.args.format)
 
     def deliver(self, result: DataFrame) -> None:
         if self.args.save:
@@ -182,10 +183,11 @@ def _compact(call: Call) -> None:
 
 def _stream(call: Call) -> None:
     """Run a continuous job over a landing folder, resuming where it last stopped."""
-    job, kind, needs_watchlist = _STREAMS[call.args.job]
-    rows = stream_input(call.spark, kind, call.args.input, call.args.files_per_batch)
+    args = call.args
+    job, kind, needs_watchlist = _STREAMS[args.job]
+    rows = stream_input(call.spark, kind, args.input, args.format, args.files_per_batch)
     settings = [call.watchlist] if needs_watchlist else []
-    job(call.store, rows, *settings, every=call.args.every).awaitTermination()
+    job(call.store, rows, *settings, every=args.every).awaitTermination()
 
 
 def _query(call: Call) -> None:
@@ -217,22 +219,22 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    clock = ("--as-of", "--zone")
+    loads_input, clock = ("--store", "--input", "--format"), ("--as-of", "--zone")
     add("adopt", _adopt, "--store", "--table", "--input")
     add("migrate", _migrate, "--store")
-    add("ingest", _ingest, "--store", "--input", "--watchlist", "--mode")
-    add("load", _load, "--store", "--input", "--feed", "--strict")
-    add("route", _route, "--store", "--input", "--watchlist")
-    add("import", _import, "--store", "--input", "--as-of")
-    add("log-runs", _log_runs, "--store", "--input")
+    add("ingest", _ingest, *loads_input, "--watchlist", "--mode")
+    add("load", _load, *loads_input, "--feed", "--strict")
+    add("route", _route, *loads_input, "--watchlist")
+    add("import", _import, *loads_input, "--as-of")
+    add("log-runs", _log_runs, *loads_input)
     add("analytics", _analytics, "--store", "--out", *clock)
     add("export", _export, "--store", "--out", *clock)
-    add("full-run", _full_run, "--store", "--input", "--watchlist", "--out", *clock)
-    add("backfill", _backfill, "--store", "--input", "--as-of")
+    add("full-run", _full_run, *loads_input, "--watchlist", "--out", *clock)
+    add("backfill", _backfill, *loads_input, "--as-of")
     add("archive", _archive, "--store", "--out", *clock)
     add("compact", _compact, "--store")
     pace = ("--every", "--files-per-batch")
-    stream = add("stream", _stream, "--store", "--input", "--watchlist", *pace)
+    stream = add("stream", _stream, *loads_input, "--watchlist", *pace)
     stream.add_argument("job", choices=_STREAMS)
     query = add("query", _query, "--input", "--save")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

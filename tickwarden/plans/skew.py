@@ -38,8 +38,10 @@ class HotKeys:
         A key's pieces ascend with ``order``, and rows that tie in it stay together. Each piece is
         one partition of the result, which is pinned so that a retried task sees the same cuts.
         """
-        ranges = self.within(rows).repartitionByRange(self.pieces, *self.keys.columns, *order)
-        return pin(ranges.withColumn(PIECE, F.spark_partition_id()))
+        order = (*self.keys.columns, *order)
+        ranges = self.within(rows).repartitionByRange(self.pieces, *order)
+        # Sorted once here, the rows cost little to sort again in each pass over them.
+        return pin(ranges.sortWithinPartitions(*order).withColumn(PIECE, F.spark_partition_id()))
 
 
 def min_piece_rows(spark: SparkSession) -> int:

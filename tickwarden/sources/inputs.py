@@ -1,6 +1,7 @@
-"""Reading plain Parquet input with its declared types, as a table or as a stream."""
+"""Reading landed files with their declared types, as a table or as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickwarden import schemas
@@ -18,28 +19,52 @@ SCHEMAS = {
     "etl_logs": schemas.RUN_LOG,
     "daily_summary": schemas.DAILY_SUMMARY,
 }
+# Text is read strictly: a record that does not fit its types fails the job rather than vanish.
+_TEXT = {"mode": "FAILFAST", "timeZone": "UTC"}
+FORMATS = {
+    "parquet": {},
+    "json": _TEXT,
+    "csv": _TEXT | {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'},
+}
 
 
-def read_input(spark: SparkSession, kind: str, path: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, which holds rows of one of the ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[kind]).parquet(str(path))
-
+def read_input(
+    spark: SparkSession, kind: str, path: str, file_format: str | None = None
+) -> DataFrame:
+    """The file or folder at ``path``, which holds rows of one of the ``SCHEMAS``.
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in schema)
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    Without a ``file_format``, the path's suffix decides, and anything unknown is Parquet.
+    """
+    return _load(spark.read, kind, path, file_format)
 
 
 def stream_input(
-    spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    kind: str,
+    path: str,
+    file_format: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that land in the folder at ``path``, oldest first.
+    """The files that land in the folder at ``path``, oldest first.
 
     Jobs that depend on the order of arrival need it kept between micro-batches: a file holds
     whole polls or batches, and later ones do not land before earlier ones.
     """
-    reader = spark.readStream.schema(SCHEMAS[kind])
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(path))
+    return _load(reader, kind, path, file_format)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    nulls = (f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, kind: str, path: str, file_format: str | None
+) -> DataFrame:
+    suffix = str(path).rpartition(".")[2]
+    file_format = file_format or (suffix if suffix in FORMATS else "parquet")
+    return reader.load(str(path), file_format, SCHEMAS[kind], **FORMATS[file_format])
