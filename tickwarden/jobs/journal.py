@@ -111,7 +111,7 @@ def load_polls(
 ) -> Load:
     """Run the polls that the log has not closed yet, each as one run.
 
-    ``after_ticks`` is called when the ticks are stored and the other tables are still to write.
+    ``after_ticks`` is called when the ticks are stored but their rejects and log rows are not.
     """
     finish_interrupted_load(store)
     polls = _not_closed(store, polls.where(F.col("endpoint").isin(*rules.endpoints)))
@@ -127,17 +127,20 @@ def load_polls(
     )
     decided = _route(store, normalize_ticks(decoded), rules)
     routed = journal_ticks.replace(decided)
-    step = _journal_step(store)
-
-    def store_ticks(feed: str) -> None:
-        store.prices(feed).append(stamped(_inserted(routed, feed)), step)
+    writes = [(store.prices(feed), stamped(_inserted(routed, feed))) for feed in rules.routes]
+    if "reject_reason" in decided.columns:
+        writes.append((store.rejects, stamped(reject_records(routed))))
+    writes.append((store.run_log, _closed_runs(decoded, routed)))
 
-    together(store.spark, *(partial(store_ticks, feed) for feed in rules.routes))
+    step = _journal_step(store)
+    staging = (partial(table.stage, rows, step) for table, rows in writes)
+    *commits, close_runs = together(store.spark, *staging)
     if after_ticks:
-        after_ticks()
-    if "reject_reason" in decided.columns:
-        store.rejects.append(stamped(reject_records(routed)), step)
-    return Load(decoded, routed, store.run_log.append(_closed_runs(decoded, routed), step))
+        commits.insert(len(rules.routes), after_ticks)
+    for commit in commits:
+        commit()
+    # The log comes last: its step is what marks the journal as finished.
+    return Load(decoded, routed, close_runs())
 
 
 def finish_interrupted_load(store: Store) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.decimals import from_units, to_units
 from tickwarden.functions.times import day_of
 from tickwarden.operators import clipping_rule
-from tickwarden.plans.joins import lookup
+from tickwarden.plans.joins import broadcast_if_few, lookup
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.skew import min_piece_rows
 from tickwarden.schemas import BAR_KEY
@@ -96,9 +96,9 @@ def _clip_spread(prices: DataFrame) -> DataFrame:
         result = F.struct("kept", F.lit(len(settled)).alias("rounds"), "low", "high", mean)
         settled.append(days.where(is_settled).select(*BAR_KEY, "ticks", result.alias("result")))
         unsettled = days.where(~is_settled).select(*BAR_KEY, "inliers")
-        if unsettled.isEmpty():
+        if not (count := unsettled.count()):
             return reduce(DataFrame.unionByName, settled)
-        remaining = lookup(histogram, unsettled, BAR_KEY, "inner").where(
+        remaining = histogram.join(broadcast_if_few(unsettled, count), BAR_KEY).where(
             F.col("units").between(least_inlier, greatest_inlier)
         )
 

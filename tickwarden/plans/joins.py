@@ -22,12 +22,15 @@ def for_lookup(keys: DataFrame) -> DataFrame:
     bound, a join shuffles both sides and adaptive execution splits the hot keys' partitions. That
     needs the table pinned too: a join that reads straight from an aggregate cannot be split.
     """
-    most_keys = max_broadcast_keys(keys.sparkSession)
-    if estimated_bytes(keys) > most_keys * _BYTES_PER_KEY:
-        keys = pin(keys)
-        if keys.count() > most_keys:
-            return keys
-    return F.broadcast(keys)
+    if estimated_bytes(keys) <= max_broadcast_keys(keys.sparkSession) * _BYTES_PER_KEY:
+        return F.broadcast(keys)
+    keys = pin(keys)
+    return broadcast_if_few(keys, keys.count())
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` rows for broadcast, unless that is beyond the bound."""
+    return F.broadcast(keys) if count <= max_broadcast_keys(keys.sparkSession) else keys
 
 
 def max_broadcast_keys(spark: SparkSession) -> int:

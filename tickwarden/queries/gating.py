@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickwarden.operators import divergence, gate, keys, quality, watchlist
 from tickwarden.operators.feeds import latest_prices
 from tickwarden.plans.footprint import Footprint
+from tickwarden.plans.parallel import together
 from tickwarden.plans.scratch import pin
 from tickwarden.queries.snapshot import CLOCK, Snapshot
 from tickwarden.schemas import ARRIVAL, PRIMARY
@@ -108,8 +109,11 @@ def _replayed(data: Snapshot) -> DataFrame:
 
 
 def _routed(data: Snapshot) -> DataFrame:
-    judged = _replayed(data).select(*_TICK, "observed_at", "last_price", "reject_reason")
-    return keys.with_outcome(pin(judged), _rivals(data))
+    verdict = [*_TICK, "observed_at", "last_price", "reject_reason"]
+    judged, stored = together(
+        data.spark, lambda: pin(_replayed(data).select(*verdict)), lambda: _rivals(data)
+    )
+    return keys.with_outcome(judged, stored)
 
 
 def _rivals(data: Snapshot) -> DataFrame:

@@ -8,7 +8,7 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, time
 from functools import cached_property, reduce
@@ -60,6 +60,14 @@ class _Commit:
     # Each writer's last step number, with the load that the step wrote.
     steps: dict[str, tuple[int, str]] = field(default_factory=dict)
 
+    def steps_with(self, step: Step | None, load: str) -> dict[str, tuple[int, str]]:
+        return self.steps | ({step.writer: (step.number, load)} if step else {})
+
+    def loads_after(self, version: int) -> dict[str, list[str]]:
+        """A load's name begins with the version that added it."""
+        loads = self.loads.items()
+        return {load: days for load, days in loads if int(load.partition("-")[0]) > version}
+
 
 class Table:
     """One stored table. It reads as empty until something is written."""
@@ -103,7 +111,7 @@ class Table:
         current = self._current()
         if current.replaced_at > version:
             return None
-        return self._scan(_Commit(loads=_loads_after(current, version)))
+        return self._scan(_Commit(loads=current.loads_after(version)))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that these rows belong to in this table."""
@@ -152,14 +160,25 @@ class Table:
         When a writer repeats its last ``step``, nothing is added and the rows of the first
         attempt are returned.
         """
+        return self.stage(rows, step)()
+
+    def stage(self, rows: DataFrame, step: Step | None = None) -> Callable[[], DataFrame]:
+        """Do the slow part of :meth:`append`. The rows count once the result is called.
+
+        A job can so write to several tables side by side and still commit them in a safe order.
+        """
         current = self._current()
         if step and self.has(step):
             number, load = current.steps[step.writer]
-            return self._scan(_Commit(loads={load: []} if number == step.number else {}))
+            return lambda: self._scan(_Commit(loads={load: []} if number == step.number else {}))
         load, days = self._write(rows, current)
-        steps = {step.writer: (step.number, load)} if step else {}
-        self._commit(current, loads=current.loads | {load: days}, steps=current.steps | steps)
-        return self._scan(_Commit(loads={load: days}))
+
+        def commit() -> DataFrame:
+            loads = current.loads | {load: days}
+            self._commit(current, loads=loads, steps=current.steps_with(step, load))
+            return self._scan(_Commit(loads={load: days}))
+
+        return commit
 
     def replace(
         self, rows: DataFrame, step: Step | None = None, read_at: int | None = None
@@ -179,7 +198,7 @@ class Table:
             loads={load: days},
             replaced_at=current.version + 1,
             compacted_at=current.version + 1,
-            steps=current.steps | ({step.writer: (step.number, load)} if step else {}),
+            steps=current.steps_with(step, load),
         )
         return self.read()
 
@@ -194,7 +213,7 @@ class Table:
         """
         current = self._current()
         merges_whole = self.spec.upsert_key and not self.spec.dated_by
-        recent = _loads_after(current, 0 if merges_whole else current.compacted_at)
+        recent = current.loads_after(0 if merges_whole else current.compacted_at)
         if len(recent) < least_loads:
             return 0
         load, days = self._write(self._scan(_Commit(loads=recent)), current)
@@ -298,9 +317,3 @@ def _commit_file(version: int) -> str:
 
 def _last_record(folder: Folder) -> dict:
     return json.loads(folder.read("_commits/" + folder.last_name("_commits/*.json")))
-
-
-def _loads_after(commit: _Commit, version: int) -> dict[str, list[str]]:
-    return {
-        load: days for load, days in commit.loads.items() if int(load.partition("-")[0]) > version
-    }
