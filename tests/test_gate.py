@@ -2,10 +2,12 @@
 
 import random
 from decimal import Decimal
+from unittest.mock import Mock
 
 import hypothesis
 import pytest
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.brute_force import PriceTable, Record
 from tests.support import LIKE_A_CLUSTER, frame, minute, rows, settings, ticks, watchlist
@@ -16,18 +18,19 @@ from tickwarden.operators.feeds import latest_prices
 from tickwarden.operators.gate_fold import BEFORE_ALL_TIME, SymbolGate
 
 
-def replay(spark, specs, stored=()):
+def replay(spark, specs, stored=(), threshold="0.15"):
     history = ticks(spark, *stored)
-    judged = gate.replay_gate(ticks(spark, *specs), latest_prices(history), watchlist(spark))
+    watched = watchlist(spark, "AAA").withColumn("threshold", F.lit(Decimal(threshold)))
+    judged = gate.replay_gate(ticks(spark, *specs), latest_prices(history), watched)
     return keys.with_outcome(judged, history).orderBy(*schemas.ARRIVAL)
 
 
-def baselines_one_by_one(specs):
+def baselines_one_by_one(specs, threshold="0.15"):
     records = [
         Record(batch_id=batch, symbol="AAA", observed_at=minute(at), price=Decimal(str(price)))
         for batch, at, price in specs
     ]
-    return [it.last for it in PriceTable().replay(records, lambda _: Decimal("0.15"))]
+    return [it.last for it in PriceTable().replay(records, lambda _: Decimal(threshold))]
 
 
 def test_prices_on_a_limit_pass_and_those_just_beyond_do_not(spark):
@@ -91,25 +94,27 @@ def test_the_fold_agrees_with_run_after_run_wherever_its_input_is_split(specs, s
     assert fold.feed(specs[:split]) + fold.feed(specs[split:]) == baselines_one_by_one(specs)
 
 
+# Each series as its threshold and the time and price of its n-th tick.
 SERIES = {
-    "steady": lambda number, chance: (number, 100 + chance.randint(-3, 3)),
-    "locked out for good": lambda number, chance: (number, 100 if number < 50 else 300),
-    "frozen by a future tick": lambda number, chance: (3000 if number == 9 else number, 100),
-    "two separate levels": lambda number, chance: (number, chance.choice([100, 101, 200, 201])),
-    "chaotic": lambda number, chance: (number + chance.randint(-9, 9), chance.randint(20, 400)),
+    "steady": ("0.15", lambda n, chance: (n, 100 + chance.randint(-3, 3))),
+    "locked out for good": ("0.15", lambda n, chance: (n, 100 if n < 50 else 300)),
+    "frozen by a future tick": ("0.15", lambda n, chance: (3000 if n == 9 else n, 100)),
+    "two separate levels": ("0.15", lambda n, chance: (n, chance.choice([100, 101, 200, 201]))),
+    "drifting in a narrow band": ("0.0005", lambda n, chance: (n, 10_000 + n)),
+    "chaotic": ("0.15", lambda n, chance: (n + chance.randint(-9, 9), chance.randint(20, 400))),
 }
+MOST_PASSES = {"drifting in a narrow band": 2, "chaotic": 7}
 
 
 @pytest.mark.parametrize("shape", SERIES)
 def test_a_hot_symbol_folded_in_pieces_gives_the_sequential_result(spark, monkeypatch, shape):
-    chance = random.Random(3)
-    specs = [(number // 2, *SERIES[shape](number, chance)) for number in range(4000)]
-    full_folds = []
-    in_order = gate_replay._in_order
-    monkeypatch.setattr(gate_replay, "_in_order", lambda it: full_folds.append(it) or in_order(it))
+    (threshold, tick), chance = SERIES[shape], random.Random(3)
+    specs = [(number // 2, *tick(number, chance)) for number in range(4000)]
+    predictions = Mock(wraps=gate_replay._chain)
+    monkeypatch.setattr(gate_replay, "_chain", predictions)
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
     with settings(spark, LIKE_A_CLUSTER | small_batches):
-        found = rows(replay(spark, specs), "last_price")
-    assert [row[0] for row in found] == baselines_one_by_one(specs)
-    proving_passes = len(full_folds) - 2
-    assert proving_passes == 1 or (shape == "chaotic" and proving_passes < 8)
+        found = rows(replay(spark, specs, threshold=threshold), "last_price")
+    assert [row[0] for row in found] == baselines_one_by_one(specs, threshold)
+    proving_passes = predictions.call_count - 1
+    assert 1 <= proving_passes <= MOST_PASSES.get(shape, 1)

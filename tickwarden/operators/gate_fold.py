@@ -6,6 +6,7 @@ and must not import the rest of the package.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ class SymbolGate:
 
     def __init__(self, threshold_bp: int, state: State):
         self.threshold_bp = threshold_bp
-        self.state = state
+        self.entry = self.state = state
         self._batch = self._baseline = None
 
     def feed(self, ticks: Iterable[tuple[int, int, int]]) -> list[int | None]:
@@ -64,7 +65,7 @@ def add_baselines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give ``(symbol, piece, exit)``: the state in which each symbol leaves a sorted piece."""
+    """Give the ``entry`` and ``exit`` state of each symbol in a sorted piece."""
     gates = {
         (head["symbol"], head["piece"]): gate
         for _, stretches in _fold(batches)
@@ -74,34 +75,33 @@ def find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         {
             "symbol": pa.array([symbol for symbol, _ in gates], pa.string()),
             "piece": pa.array([piece for _, piece in gates], pa.int32()),
+            "entry": pa.array([gate.entry for gate in gates.values()], STATE),
             "exit": pa.array([gate.state for gate in gates.values()], STATE),
         }
     )
 
 
-def chain_entries(pieces: pa.Table) -> pa.Table:
-    """Walk one symbol's piece summaries and give each piece its most likely ``entry`` state.
+def chain_entries(pieces: pa.Table, runs: pa.Table, least_bp: int) -> pa.Table:
+    """Walk one symbol's pieces from its stored state and give each its most likely ``entry``.
 
-    A piece that has been ``tried`` from that very state is ``proven``, and its exit is exact.
-    Otherwise the exit is estimated from the piece's landmarks. If they lead where they led from a
-    state already tried, the two runs have probably merged, and that run's exit is taken instead.
+    A piece that one of the ``runs`` entered in that very state is ``proven``, and its exit exact.
+    Otherwise the exit is estimated from its landmarks, with a band of at least ``least_bp``. If
+    they lead where they led for a run, the two have probably merged, and that run's exit is taken.
     """
+    exits = defaultdict(dict)
+    for run in runs.to_pylist():
+        exits[run["piece"]][_state(run["entry"])] = _state(run["exit"])
     pieces = pieces.sort_by("piece")
-    rows = pieces.to_pylist()
-    state = _state(rows[0]["entry"])
+    state = _state(pieces["entry"][0].as_py())
+    band_bp = max(pieces["threshold_bp"][0].as_py(), least_bp)
     entries, proven = [], []
-    for row in rows:
-        tried = {_state(run["entry"]): _state(run["exit"]) for run in row["tried"]}
+    for piece, landmarks in zip(pieces["piece"].to_pylist(), pieces["landmarks"]):
+        known = exits[piece]
         entries.append(state)
-        proven.append(state in tried)
-        if state in tried:
-            state = tried[state]
-        else:
-            estimate = _estimate_exit(row, state)
-            merged = (end for start, end in tried.items() if _estimate_exit(row, start) == estimate)
-            state = next(merged, estimate)
+        proven.append(state in known)
+        state = known.get(state) or _likely_exit(landmarks.as_py(), band_bp, state, known)
     return (
-        pieces.select(["symbol", "piece"])
+        pieces.select(["symbol", "piece", "threshold_bp"])
         .append_column("entry", pa.array(entries, STATE))
         .append_column("proven", pa.array(proven))
     )
@@ -124,10 +124,14 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
         yield batch, stretches
 
 
-def _estimate_exit(piece: dict, entry: State) -> State:
-    gate = SymbolGate(piece["threshold_bp"], entry)
-    gate.feed((it["batch_id"], it["at"], it["units"]) for it in piece["landmarks"])
-    return gate.state
+def _likely_exit(landmarks: list[dict], band_bp: int, entry: State, known: dict) -> State:
+    def estimate(start: State) -> State:
+        gate = SymbolGate(band_bp, start)
+        gate.feed((tick["batch_id"], tick["at"], tick["units"]) for tick in landmarks)
+        return gate.state
+
+    own = estimate(entry)
+    return next((end for start, end in known.items() if estimate(start) == own), own)
 
 
 def _state(struct: dict) -> State:

@@ -16,6 +16,7 @@ The prediction only decides how many passes it takes, usually one. The result is
 from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,17 @@ from tickwarden.operators import gate_fold
 from tickwarden.plans.joins import for_lookup
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.skew import PIECE, find_hot_keys
-from tickwarden.schemas import ARRIVAL, LONG, THRESHOLD
+from tickwarden.schemas import ARRIVAL, BOOLEAN, INT, LONG, STRING, THRESHOLD, columns
+from tickwarden.sources.inputs import no_rows
 
-# Neighbouring price levels differ by this factor, far less than any band is wide.
+# Neighbouring price levels differ by this factor, far less than a usual band is wide.
 _LEVEL_STEP = 1.01
-_STATE = "struct<at:bigint,units:bigint>"
+# A narrower band than this cannot get from one level's landmark to the next, though it may follow
+# the ticks between them. So every other pass predicts as if the band were this wide.
+_WIDE_BAND_BP = 300
+_STATE = columns(at=LONG, units=LONG)
+_RUN = columns(symbol=STRING, piece=INT, entry=_STATE, exit=_STATE)
+_ENTRY = columns(symbol=STRING, piece=INT, threshold_bp=INT, entry=_STATE, proven=BOOLEAN)
 _PIECE_KEY = ["symbol", "piece"]
 
 
@@ -87,26 +94,15 @@ class Replay:
         return self._cut.join(F.broadcast(entries), _PIECE_KEY)
 
     def _prove_entries(self, pieces: DataFrame) -> DataFrame:
-        """Give every piece its true ``entry``. At first, all hold their symbol's stored state."""
-        run = f"struct<entry:{_STATE},exit:{_STATE}>"
-        pieces = pin(pieces.withColumn("tried", F.array().cast(f"array<{run}>")))
-        while True:
-            chained = pieces.groupBy("symbol").applyInArrow(
-                gate_fold.chain_entries, f"symbol string, piece int, entry {_STATE}, proven boolean"
-            )
-            pieces = pin(pieces.drop("entry", "proven").join(chained, _PIECE_KEY))
-            unproven = pieces.where(~F.col("proven"))
+        """Give every piece its true ``entry``. The ``pieces`` hold their symbol's stored state."""
+        pieces, runs = pin(pieces), no_rows(pieces.sparkSession, _RUN)
+        for number in count():
+            entries = pin(_chain(pieces, runs, least_bp=_WIDE_BAND_BP * (number % 2)))
+            unproven = entries.where(~F.col("proven"))
             if unproven.isEmpty():
-                return pieces
-            exits = _in_order(self._entered(unproven)).mapInArrow(
-                gate_fold.find_exits, f"symbol string, piece int, exit {_STATE}"
-            )
-            tried = F.when(F.col("proven"), F.col("tried")).otherwise(
-                F.concat("tried", F.array(F.struct("entry", "exit")))
-            )
-            pieces = pin(
-                pieces.join(exits, _PIECE_KEY, "left").withColumn("tried", tried).drop("exit")
-            )
+                return entries
+            exits = _in_order(self._entered(unproven)).mapInArrow(gate_fold.find_exits, _RUN)
+            runs = pin(runs.unionByName(exits).repartition("symbol"))
 
 
 def _settings(
@@ -148,5 +144,13 @@ def _landmarks(cut: DataFrame) -> DataFrame:
     )
 
 
+def _chain(pieces: DataFrame, runs: DataFrame, least_bp: int) -> DataFrame:
+    """Predict entries. A task gets one symbol's summaries, one per piece, and none of its ticks."""
+    by_symbol = pieces.groupBy("symbol").cogroup(runs.groupBy("symbol"))
+    return by_symbol.applyInArrow(
+        lambda own, own_runs: gate_fold.chain_entries(own, own_runs, least_bp), _ENTRY
+    )
+
+
 def _in_order(ticks: DataFrame) -> DataFrame:
     return ticks.sortWithinPartitions("symbol", *ARRIVAL)
