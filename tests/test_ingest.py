@@ -12,7 +12,8 @@ from tickwarden.jobs import ingest, loads
 from tickwarden.jobs.baselines import current_baselines
 from tickwarden.jobs.run_log import apply_run_events
 from tickwarden.sources.table import Table
-from tickwarden.streaming.replay import PlannedStop, stop_on_purpose
+from tickwarden.streaming.loading import stream_ingest
+from tickwarden.streaming.replay import PlannedStop, deliveries, stop_on_purpose
 
 
 def quoting(**prices):
@@ -102,6 +103,14 @@ def test_the_ungated_job_loads_any_price_and_warns_of_missing_symbols(spark, sto
     assert "BBB in poll 1" in caplog.text
 
 
+def test_the_continuous_ingest_can_run_without_the_gate(spark, store):
+    landed = polls(spark, *RUNS, poll(5, coins("aaa"), "coins"))
+    for stream in deliveries(landed, "poll_id"):
+        stream_ingest(store, stream, watchlist(spark, "AAA"), gated=False).awaitTermination()
+    assert sorted(rows(store.primary.read(), "price")) == [(100,), (114,), (130,)]
+    assert (store.secondary.read().count(), store.run_log.read().count()) == (1, 5)
+
+
 def test_a_refused_single_symbol_response_stores_nothing(spark, store):
     bodies = [{"symbol": "X" * 21, "price": 1}, {"symbol": "ANY", "price": "77089.98000000"}]
     records = (poll(number, json.dumps(body), "single") for number, body in enumerate(bodies))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.series import Series
 
-FEATURES = ["non_positive", "last_move", "least_move"]
+FEATURES = ["non_positive", "last_move", "least_move", "earlier_move"]
 # Moves below this fraction are noise, and all look alike to the model.
 _QUIET_MOVE = 0.01
+_CELL_WIDTH = 0.25
 _RIDGE = 1e-4
 
 
@@ -29,7 +30,8 @@ def labelled_examples(prices: DataFrame, rejects: DataFrame) -> DataFrame:
     """Stored and rejected ticks with ``FEATURES`` that use only strictly earlier stored prices.
 
     ``least_move`` is the smaller move from the last two prices. It stays low for a sound price
-    that follows a bad one which an unchecked load let in.
+    that follows a bad one which an unchecked load let in. ``earlier_move``, between those two
+    prices, tells a symbol that jumps all the time from one that has just jumped.
     """
     columns = ["id", "symbol", "observed_at", "price"]
     ticks = prices.select(*columns, F.lit(True).alias("stored")).unionByName(
@@ -44,8 +46,8 @@ def labelled_examples(prices: DataFrame, rejects: DataFrame) -> DataFrame:
         .to_frame()
     )
 
-    def move(earlier: str) -> Column:
-        return F.log1p(F.abs(F.log(price) - F.log(earlier)) / _QUIET_MOVE)
+    def move(start: str, end: str = "price") -> Column:
+        return F.log1p(F.abs(F.log(end) - F.log(start)) / _QUIET_MOVE)
 
     return with_history.select(
         (~F.col("stored")).alias("rejected"),
@@ -55,16 +57,17 @@ def labelled_examples(prices: DataFrame, rejects: DataFrame) -> DataFrame:
         (price <= 0).cast("double").alias("non_positive"),
         F.zeroifnull(move("last")).alias("last_move"),
         F.zeroifnull(F.least(move("last"), move("second_last"))).alias("least_move"),
+        F.zeroifnull(move("second_last", "last")).alias("earlier_move"),
     )
 
 
 def fit_score(examples: DataFrame) -> Column:
     """Fit a logistic regression and return it as an expression over ``FEATURES``.
 
-    Examples are first counted per tenth of each feature. The price type bounds that grid to a few
-    thousand cells, so the solver's many passes run over the cells rather than over the ticks.
+    Examples are first counted on a grid of the features, which the price type bounds to some
+    40,000 cells. The solver's many passes then run over the cells rather than over the ticks.
     """
-    grid = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in FEATURES]
+    grid = [(F.rint(F.col(name) / _CELL_WIDTH) * _CELL_WIDTH).alias(name) for name in FEATURES]
     counted = examples.groupBy(F.col("rejected").cast("double").alias("label"), *grid).count()
     # One sorted partition makes the solver's sums, and so the model, repeatable.
     cells = pin(counted.repartition(1).sortWithinPartitions("label", *FEATURES))
