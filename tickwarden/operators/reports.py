@@ -10,12 +10,19 @@ from tickwarden.schemas import BAR_KEY, BAR_PRICES
 # The column names that dashboards expect in the export.
 CSV_HEADER = "Symbol,Date,Open,High,Low,Close,Avg,Records,Sources"
 
+# The formats of the report's lines, each beginning with the symbol.
+_COMPARISON_LINE = "%s: Primary=%s | Secondary=%s | Diff=%s"
+_VOLATILITY_LINE = "%s @ %s: Avg=%s | Vol=%s"
+_REJECT_LINE = "%s: %s | Reason: %s"
+_LAST_KNOWN = " | Last known: "
+_PRICE_LINE = "%s: %s"
+
 
 def comparison_lines(compared: DataFrame) -> DataFrame:
     """Add a ``line`` to each feed comparison. A missing secondary price shows as zero."""
     return _with_line(
         compared,
-        "%s: Primary=%s | Secondary=%s | Diff=%s",
+        _COMPARISON_LINE,
         money("primary_price"),
         money("secondary_price"),
         percent_text("diff_pct"),
@@ -26,7 +33,7 @@ def volatility_lines(volatility: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add a ``line`` to each hour of volatility."""
     return _with_line(
         volatility,
-        "%s @ %s: Avg=%s | Vol=%s",
+        _VOLATILITY_LINE,
         wall_clock_text("hour_start", zone),
         money("avg_price"),
         percent_text("volatility_pct"),
@@ -35,19 +42,19 @@ def volatility_lines(volatility: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def reject_lines(rejects: DataFrame) -> DataFrame:
     """Add a ``line`` to each refused price."""
-    return _with_line(rejects, "%s: %s | Reason: %s", money("price"), F.col("reject_reason"))
+    return _with_line(rejects, _REJECT_LINE, money("price"), F.col("reject_reason"))
 
 
 def verdict_lines(judged: DataFrame) -> DataFrame:
     """The lines of the ticks that the gate refused, each with the price it was compared with."""
     lines = reject_lines(judged.where(F.col("reject_reason").isNotNull()))
     last_known = F.when(F.col("last_price").isNotNull(), money("last_price"))
-    return lines.withColumn("line", F.concat_ws(" | Last known: ", "line", last_known))
+    return lines.withColumn("line", F.concat_ws(_LAST_KNOWN, "line", last_known))
 
 
 def price_lines(prices: DataFrame) -> DataFrame:
     """Add a ``line`` to each price."""
-    return _with_line(prices, "%s: %s", money("price"))
+    return _with_line(prices, _PRICE_LINE, money("price"))
 
 
 def csv_lines(bars: DataFrame) -> DataFrame:
