@@ -5,12 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, minute, poll, rows, ticks, watchlist
+from tests.support import frame, minute, poll, rows, settings, ticks, watchlist
 from tickwarden import Store, schemas
 from tickwarden.functions.bands import SPIKE
 from tickwarden.jobs import ingest, loads
 from tickwarden.jobs.baselines import current_baselines
 from tickwarden.jobs.run_log import apply_run_events
+from tickwarden.plans.skew import MIN_PIECE_ROWS
 from tickwarden.sources.table import Table
 from tickwarden.streaming.loading import stream_ingest
 from tickwarden.streaming.replay import PlannedStop, deliveries, stop_on_purpose
@@ -120,11 +121,13 @@ def test_a_refused_single_symbol_response_stores_nothing(spark, store):
     assert rows(store.primary.read(), "symbol", "price") == [("ANY", Decimal("77089.98"))]
 
 
-def test_an_aborted_secondary_response_frees_its_keys_for_the_next(spark, store):
+@pytest.mark.parametrize("piece_rows", ["1", "60", "1000"], ids=["passes", "mixed", "one task"])
+def test_an_aborted_secondary_response_frees_its_keys_for_the_next(spark, store, piece_rows):
     chain = ["ab", "bc", "cd", "de", "ef"]
     records = (poll(number, coins(*names), "coins", at=0) for number, names in enumerate(chain))
     offered = polls(spark, *records)
-    load = ingest.seed_secondary_feed(store, offered, watchlist(spark, *"ABCDEF"))
+    with settings(spark, {MIN_PIECE_ROWS: piece_rows}):
+        load = ingest.seed_secondary_feed(store, offered, watchlist(spark, *"ABCDEF"))
     report = rows(ingest.seed_report(load).orderBy("poll_id"), "outcome", "conflicts")
     assert report == [("loaded", 0), ("aborted", 1)] * 2 + [("loaded", 0)]
     stored = sorted(rows(store.secondary.read(), "symbol", "batch_id"))

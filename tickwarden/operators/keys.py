@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tickwarden.plans.joins import lookup
 from tickwarden.plans.scratch import pin
+from tickwarden.plans.skew import min_piece_rows
 from tickwarden.schemas import ARRIVAL, INSERTED, REJECTED, SKIPPED, TICK_KEY
 
 # What an all-or-nothing load does with the ticks of a batch that it aborts.
 CONFLICT, WITHHELD = "conflict", "withheld"
 TICK = [*ARRIVAL, "symbol", "price", "observed_at", "source"]
+# Settling an instant's claims inside a task is quadratic, so a claim counts as this many rows.
+_CLAIM_COST = 10
 
 
 def offered_ticks(batches: DataFrame, source: str | None = None) -> DataFrame:
@@ -61,7 +64,8 @@ def with_batch_outcome(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``outcome`` for a load that takes batches in order, each whole or not at all.
 
     A batch is aborted if one of its keys is stored by then. Such ticks are a ``conflict`` and the
-    batch's others are ``withheld``. No batch may hold a key twice. ``ticks`` is read repeatedly.
+    batch's others are ``withheld``. A batch must be of one instant and hold no symbol twice, as a
+    poll of the secondary feed does. ``ticks`` is read repeatedly.
     """
     offered = ticks.select(*TICK_KEY).distinct()
     held = pin(offered.join(stored, TICK_KEY, "left_semi"))
@@ -119,17 +123,37 @@ def _is_refused(ticks: DataFrame) -> Column:
 def _grant_in_order(claims: DataFrame) -> DataFrame:
     """The claims of the batches that get all their keys when batches take turns.
 
-    An aborted batch frees its other keys for later ones, so this cannot be settled key by key.
-    Each pass grants every batch that is first in line for all its keys, and drops the batches that
-    needed one of them. Passes are only repeated for chains of overlapping batches.
+    An aborted batch frees its other keys for later ones, so this cannot be settled key by key. But
+    only batches of the same instant compete. While an instant is too crowded for one task, a
+    distributed pass grants every batch that is first in line for all its keys, and drops the
+    batches that needed one of them.
     """
-    granted = claims.limit(0)
-    waiting = pin(claims)
-    while not waiting.isEmpty():
+    most_gathered = min_piece_rows(claims.sparkSession) // _CLAIM_COST
+    granted, waiting = claims.limit(0), pin(claims)
+    while waiting.groupBy("observed_at").count().where(F.col("count") > most_gathered).take(1):
         first_in_line = waiting.groupBy(*TICK_KEY).agg(F.min("batch_id").alias("batch_id"))
         behind = waiting.join(first_in_line, ["batch_id", *TICK_KEY], "left_anti")
         served = pin(waiting.join(behind, "batch_id", "left_anti"))
         settled = waiting.join(served, TICK_KEY, "left_semi")
         waiting = pin(waiting.join(settled, "batch_id", "left_anti"))
         granted = granted.unionByName(served)
-    return granted
+    return granted.unionByName(_grant_per_instant(waiting))
+
+
+def _grant_per_instant(claims: DataFrame) -> DataFrame:
+    """Gather each instant's batches and go through them in order."""
+
+    def take_turn(granted: Column, batch: Column) -> Column:
+        is_blocked = F.arrays_overlap(granted["symbol"], batch["symbol"])
+        return F.when(is_blocked, granted).otherwise(F.concat(granted, batch))
+
+    nothing = F.array().cast("array<struct<batch_id:bigint,symbol:string>>")
+    in_order = F.sort_array(F.collect_list("batch"))
+    return (
+        claims.repartition("observed_at")
+        .groupBy("observed_at", "batch_id")
+        .agg(F.collect_list(F.struct("batch_id", "symbol")).alias("batch"))
+        .groupBy("observed_at")
+        .agg(F.aggregate(in_order, nothing, take_turn).alias("granted"))
+        .select("observed_at", F.inline("granted"))
+    )
