@@ -117,6 +117,9 @@ def test_json_is_read_strictly_and_numbers_as_written(spark):
         " [ ] ": [],
         '[{"symbol":"A"}] and more': None,
         '[{"symbol":"A"}],[{"price":"0"}]]': None,
+        '[]],"sealed":[[],[{"symbol":"A"}]': None,
+        '[{"symbol":"A\t,"price":"1"}]': None,
+        '[{"symbol":"A","price":"1\n}]': None,
         '[{"symbol":"A"},null]': None,
         '[{"symbol":"A","price":01}]': None,
         '[{"symbol":"A","price":1.}]': None,

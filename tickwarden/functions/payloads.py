@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 QUOTES = "array<struct<name:string,price:string>>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CORRUPT = "corrupt"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
 _TICKER = "struct<symbol:string,price:string>"
 _COIN = "struct<usd:string>"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -22,7 +27,7 @@ def ticker_array(body: Column) -> Column:
     tickers = _parse_whole(
         _ticker_text(body),
         f"array<{_TICKER}>",
-        seal='[{"price":"%d"}]',
+        seal='[{"price":"#"}]',
         unseal=lambda value: F.get(value, 0)["price"],
     )
     return _let(tickers, lambda it: F.when(F.forall(it, F.isnotnull), it)).cast(QUOTES)
@@ -31,7 +36,7 @@ def ticker_array(body: Column) -> Column:
 def ticker_object(body: Column) -> Column:
     """The one quote of ``{"symbol": ..., "price": ...}``."""
     ticker = _parse_whole(
-        _ticker_text(body), _TICKER, seal='{"price":"%d"}', unseal=lambda value: value["price"]
+        _ticker_text(body), _TICKER, seal='{"price":"#"}', unseal=lambda value: value["price"]
     )
     return _let(ticker, lambda it: F.when(it.isNotNull(), F.array(it))).cast(QUOTES)
 
@@ -43,7 +48,7 @@ def price_map(body: Column, only_objects: bool = False) -> Column:
     """
     text = _quote_numbers(body, "usd")
     usual = _parse_whole(
-        text, f"map<string,{_COIN}>", seal='{"":{"usd":"%d"}}', unseal=lambda it: it[""]["usd"]
+        text, f"map<string,{_COIN}>", seal='{"":{"usd":"#"}}', unseal=lambda it: it[""]["usd"]
     )
 
     def quotes(entries: Column) -> Column:
@@ -58,7 +63,7 @@ def _mixed_coins(text: Column) -> Column:
     """Read a map value by value, giving null for those that are not objects. This is slower."""
     # Values are read as text. Pad the strings that open with a brace, so that only objects do.
     padded = F.regexp_replace(text, r'(:\s*")(?=\{|\\u007[bB])', "$1 ")
-    values = _parse_whole(padded, "map<string,string>", seal='{"":"%d"}', unseal=lambda it: it[""])
+    values = _parse_whole(padded, "map<string,string>", seal='{"":"#"}', unseal=lambda it: it[""])
     return F.transform_values(
         values, lambda _, value: F.when(value.startswith("{"), F.from_json(value, _COIN))
     )
@@ -103,18 +108,25 @@ def _field_start(field: str) -> str:
 def _parse_whole(text: Column, kind: str, seal: str, unseal: Callable[[Column], Column]) -> Column:
     """Parse text that must be one JSON value and nothing else.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
-    element of an array whose second is a ``seal`` of the same type that holds the text's hash.
-    The seal is found in second place only if the text ended where its value did.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an array,
+    between two copies of a ``seal`` of the same type that holds the text's hash. Both are found in
+    place only if the text ended where its value did. ``from_json`` also reads on after some syntax
+    errors, which only its corrupt-record field reveals.
     """
+    schema = f"sealed array<{kind}>, {_CORRUPT} string"
 
     def parse(whole: Column) -> Column:
-        mark = F.xxhash64(whole)
-        sealed = F.concat(F.lit("["), whole, F.format_string(f",{seal}]", mark))
-        return _let(
-            F.from_json(sealed, f"array<{kind}>", _STRICT),
-            lambda pair: F.when(unseal(F.get(pair, 1)) == mark.cast("string"), F.get(pair, 0)),
-        )
+        mark = F.xxhash64(whole).cast("string")
+        own_seal = F.replace(F.lit(seal), F.lit("#"), mark)
+        sealed = F.concat_ws(",", own_seal, F.coalesce(whole, F.lit("null")), own_seal)
+
+        def value_if_sound(parsed: Column) -> Column:
+            first, value, last = (F.get(parsed["sealed"], index) for index in range(3))
+            is_sealed = (unseal(first) == mark) & (unseal(last) == mark)
+            return F.when(is_sealed & parsed[_CORRUPT].isNull(), value)
+
+        document = F.concat(F.lit('{"sealed":['), sealed, F.lit("]}"))
+        return _let(F.from_json(document, schema, _STRICT), value_if_sound)
 
     return _let(text, parse)
 
