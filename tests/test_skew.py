@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LIKE_A_CLUSTER, T0, executed_plan, rows, settings, ticks
+from tests.support import LIKE_A_CLUSTER, T0, assert_same_rows, executed_plan, rows, settings, ticks
 from tickwarden.plans.footprint import Footprint
 from tickwarden.plans.joins import MAX_BROADCAST_KEYS, lookup
 from tickwarden.plans.series import Series
@@ -52,7 +52,18 @@ def test_a_lookup_is_broadcast_up_to_its_counted_bound(spark, skewed):
     sizes = skewed.groupBy("key").count()
     for bound, is_broadcast in [(sizes.count(), True), (sizes.count() - 1, False)]:
         with settings(spark, {MAX_BROADCAST_KEYS: str(bound)}):
-            assert ("Broadcast" in executed_plan(lookup(skewed, sizes, "key"))) == is_broadcast
+            plan = executed_plan(lookup(skewed, sizes, "key"))
+        assert ("hashpartitioning" not in plan) == is_broadcast
+
+
+def test_beyond_the_bound_only_a_hot_keys_entry_is_broadcast_and_its_rows_stay(spark, skewed):
+    sizes = skewed.groupBy("key").count()
+    no_help = {MAX_BROADCAST_KEYS: "10", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, no_help):
+        joined = lookup(skewed, sizes, "key")
+        by_task = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+        assert_same_rows(rows(joined), rows(skewed.join(sizes, "key")))
+    assert max(by_task) < ROWS / 4
 
 
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_partition(spark, skewed):

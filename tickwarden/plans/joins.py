@@ -1,18 +1,50 @@
 """Joining ticks with tables that are far smaller but still grow with the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.plans.scratch import pin
+from tickwarden.plans.skew import find_hot_keys
 
 MAX_BROADCAST_KEYS = "spark.tickwarden.maxBroadcastKeys"
 _DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
+# What a narrow row takes in compressed files, and in an executor's memory.
 _BYTES_PER_KEY = 8
+_MEMORY_PER_KEY = 64
 
 
 def lookup(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join a narrow table of keys, such as the watchlist or each symbol's newest price."""
-    return rows.join(for_lookup(keys), on, how)
+    if rows.isStreaming or _is_plainly_small(keys):
+        return rows.join(for_lookup(keys), on, how)
+    return measured_lookup(rows, pin(keys), on, how)
+
+
+def measured_lookup(
+    rows: DataFrame,
+    keys: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    extra_bytes: Column | None = None,
+) -> DataFrame:
+    """Join a pinned table by the plan that its measured size allows.
+
+    Within the broadcast bound, ``rows`` stay where they are. Beyond it, only the entries of their
+    hot keys are broadcast and the other rows are shuffled, so no session setting is needed to keep
+    a hot key out of one task. ``extra_bytes`` is the size of a row's texts and arrays, if any.
+    """
+    weight = F.lit(1) if extra_bytes is None else 1 + F.zeroifnull(extra_bytes) / _MEMORY_PER_KEY
+
+    def fits(table: DataFrame) -> bool:
+        return (table.agg(F.sum(weight)).first()[0] or 0) <= max_broadcast_keys(rows.sparkSession)
+
+    if fits(keys):
+        return rows.join(F.broadcast(keys), on, how)
+    hot = find_hot_keys(rows, *([on] if isinstance(on, str) else on))
+    if hot is None or not fits(hot.within(keys)):
+        return rows.join(keys, on, how)
+    in_place = hot.within(rows).join(F.broadcast(hot.within(keys)), on, how)
+    return in_place.unionByName(hot.outside(rows).join(keys, on, how))
 
 
 def for_lookup(keys: DataFrame) -> DataFrame:
@@ -22,7 +54,7 @@ def for_lookup(keys: DataFrame) -> DataFrame:
     bound, a join shuffles both sides and adaptive execution splits the hot keys' partitions. That
     needs the table pinned too: a join that reads straight from an aggregate cannot be split.
     """
-    if estimated_bytes(keys) <= max_broadcast_keys(keys.sparkSession) * _BYTES_PER_KEY:
+    if _is_plainly_small(keys):
         return F.broadcast(keys)
     keys = pin(keys)
     return broadcast_if_few(keys, keys.count())
@@ -41,3 +73,7 @@ def max_broadcast_keys(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which follows from the size of the files to be read."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _is_plainly_small(keys: DataFrame) -> bool:
+    return estimated_bytes(keys) <= max_broadcast_keys(keys.sparkSession) * _BYTES_PER_KEY

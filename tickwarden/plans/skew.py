@@ -3,7 +3,6 @@
 import math
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ PIECE = "_piece"
 MIN_PIECE_ROWS = "spark.tickwarden.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 50_000
 _PIECES_PER_PARTITION = 2
+_SIZE = "_size"
 
 
 @dataclass(frozen=True)
@@ -49,18 +49,24 @@ def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
     """Count the rows of each key, which must not be null. Gives None if no key is hot."""
     spark = rows.sparkSession
-    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     least_rows = min_piece_rows(spark)
-    sizes = rows.groupBy(*key).count().where(F.col("count") > least_rows)
-    largest = sizes.orderBy(F.desc("count")).take(most_pieces)
-    if not largest:
+    sizes = rows.groupBy(*key).agg(F.count("*").alias(_SIZE)).where(F.col(_SIZE) > least_rows)
+    largest = pin(sizes.orderBy(F.desc(_SIZE)).limit(most_pieces))
+    large_sizes = [size for (size,) in largest.select(_SIZE).collect()]
+    if not large_sizes:
         return None
     piece_rows = max(least_rows, math.ceil(rows.count() / most_pieces))
-    hot = [size.asDict() for size in largest if size["count"] > piece_rows]
-    if not hot:
+    hot_rows = sum(size for size in large_sizes if size > piece_rows)
+    if not hot_rows:
         return None
-    keys = spark.createDataFrame(pa.Table.from_pylist(hot).select(key))
-    return HotKeys(keys, math.ceil(sum(size["count"] for size in hot) / piece_rows))
+    keys = largest.where(F.col(_SIZE) > piece_rows).drop(_SIZE)
+    return HotKeys(keys, math.ceil(hot_rows / piece_rows))

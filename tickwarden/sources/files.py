@@ -43,13 +43,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a small file appear whole. Fails if the name is taken."""
         # The draft lies beside its target, since HDFS does not rename into a missing folder.
         draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists(name) or not self._system.rename(self._locate(draft), self._locate(name)):
