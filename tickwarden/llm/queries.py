@@ -5,19 +5,49 @@
 The ``*_SQL`` constants state the same results in DuckDB SQL, for the tests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm import chat, exact_dedup, sharding
+from tickwarden.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    sharding,
+    token_files,
+    toxicity,
+    warc,
+)
+from tickwarden.llm.minhash import Similarity
 from tickwarden.llm.rows import text_or_empty
+from tickwarden.plans.scratch import new_folder
 
 SHARDS = 24
+TOKENIZER_FILE = "word_bpe_49k.json"
+PACKING_END_ID = 1
+TOKEN_FILE_END_ID = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The queries' tokenizer, in ``folder`` or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, whether it holds a benchmark item, and the tiles of its worst leak."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.mark_contaminated(docs, table(spark, data_dir, "benchmark")).drop("text")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text as read back from the output."""
     examples = chat.render(chat.format_turns(turns)).withColumns(
@@ -51,6 +81,109 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def is_held_out() -> Column:
+    """Whether a document's label is kept from training, to measure the model by."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out third of the labels."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity.train(docs, table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
+    return toxicity.with_scores(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents have."""
+    cleaned = line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+REPEATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(split) AS line, generate_subscripts(split, 1) AS number
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS split FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum in place of its ids."""
+    pieces = packing.cut_pieces(docs, tokenizer_path(), PACKING_END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens, one row for each piece."""
+    return packing_plan(table(spark, data_dir, "documents"))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files in the shared folder, and report what is read back."""
+    folder = new_folder(spark, "tokens")
+    docs = table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, folder, tokenizer_path(), TOKEN_FILE_END_ID)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and report each capture as it is read back."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    records = warc.read_archives(spark, folder).select(
+        "record_id", "type", "concurrent_to", "refers_to", "fields", "payload_bytes", "payload_sha1"
+    )
+    captures = warc.assemble_captures(records).select(
+        "capture_id",
+        "part",
+        F.get("metadata", 0)["fields"]["page-id"].cast("long").alias("page_id"),
+        F.size("requests").alias("n_requests"),
+        *(f"response.{name}" for name in ("type", "refers_to", "payload_bytes", "payload_sha1")),
+    )
+    wanted = ("page_id", "payload_bytes", "payload_sha1")
+    return warc.resolve_revisits(captures, F.col("refers_to"), *wanted).select(
+        "page_id",
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_sha1", "payload_sha1").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("original.page_id").alias("refers_to"),
+        "n_requests",
+    )
+
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * i + 1, 5))::INT + 1]
+           FOR i IN range(32)], '') AS payload_digest,
+       CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(original, page_id) AS refers_to, 1 AS n_requests
+FROM payloads
+"""
+
+
 def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, and the shard that it would have if one were added."""
     content = text_or_empty().cast("binary")
@@ -62,3 +195,9 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grown = sharding.shard_of(F.col("doc_id"), [1] * (SHARDS + 1))
     return sharding.assign_shards(records, [1] * SHARDS).withColumn("grown_shard", grown)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by shingles of four words that are 80% alike."""
+    docs = table(spark, data_dir, "documents")
+    return near_dedup.find_near_duplicates(docs, Similarity(shingle_words=4, percent=80))
