@@ -51,7 +51,8 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
     def take(self, rows: np.ndarray) -> Self:
-        places = ranges(self.offsets.take(rows), self.lengths.take(rows))
+        starts = self.offsets.take(rows)
+        places = ranges(starts, self.offsets[1:].take(rows) - starts)
         return type(self)(self.values.take(places.values), places.offsets)
 
     def to_binary(self) -> pa.Array:

@@ -22,12 +22,15 @@ MAX_BLOCK_IDS = 2**14
 _TOTAL_BITS = 20
 # Orders 1 and 2 leave order 0 at least one unit for each of its counts.
 _MOST_WEIGHT = 2**_TOTAL_BITS - 4 * MAX_BLOCK_IDS
+_LEAST_WEIGHT = MAX_BLOCK_IDS // 2
 _FIRST_WEIGHT = 2**_TOTAL_BITS // 8
-_LEARNING_SHIFT = 5
+_LEARNING_PERIOD = 8
+_LEARNING_SHIFT = 3
 _GAIN_BITS = 10
 _FIRST_RECOUNT = 64
 _PAIR_MULTIPLIER = 40503
 _WORD_BITS = 32
+_LANES_PER_PASS = 64
 # CRC-32 of the rest of the block and of its ids, number of ids and of distinct ids, bytes per id.
 _HEADER = struct.Struct("<IIHHB")
 
@@ -45,13 +48,13 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
     if not blocks:
         return []
     symbols, alphabets = _to_symbols(blocks)
-    model, coder = _Model(*symbols.shape), _Encoder(*symbols.shape)
+    model, coder = _Model(*symbols.shape, max(map(len, alphabets))), _Encoder(len(blocks))
     for step, row in enumerate(symbols):
         if step == len(blocks[-1]):
-            coder.close(slice(-1, None))
+            coder.close_from(len(blocks) - 1)
         model.predict()
         coder.put(*model.observe(row))
-    return [_pack(*parts) for parts in zip(blocks, alphabets, coder.finish())]
+    return [_pack(*parts) for parts in zip(blocks, alphabets, coder.finish().rows())]
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
@@ -59,13 +62,18 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     if not blocks:
         return np.zeros(0, "<u4")
     checksums, sizes, alphabets, streams = zip(*map(_unpack, blocks))
-    model = _Model(max(sizes), len(blocks))
+    model = _Model(max(sizes), len(blocks), max(map(len, alphabets)))
     coder = _Decoder(Ragged.of_lengths(np.concatenate(streams), list(map(len, streams))))
-    for _ in range(max(sizes)):
+    by_size = np.argsort(sizes)
+    for ended in np.searchsorted(sizes, np.arange(max(sizes)), "right", by_size):
         model.predict()
-        coder.advance(*model.observe(model.symbol_at(coder.target())))
+        symbols = model.symbol_at(coder.target())
+        # The lanes of shorter blocks idle on their first id.
+        symbols[by_size[:ended]] = 1
+        coder.advance(*model.observe(symbols))
     ids = Ragged.of_lengths(np.empty(sum(sizes), "<u4"), sizes)
-    for block, places, alphabet, checksum in zip(ids.rows(), model.history.T, alphabets, checksums):
+    decoded = zip(ids.rows(), _transposed(model.history), alphabets, checksums)
+    for block, places, alphabet, checksum in decoded:
         block[:] = alphabet.take(places[: len(block)] - 1, mode="clip")
         if zlib.crc32(block) != checksum:
             raise CorruptBlock("the decoded ids do not match their checksum")
@@ -75,75 +83,68 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
 class _Model:
     """The mixed prediction of every lane, as intervals of ``2**_TOTAL_BITS``."""
 
-    def __init__(self, steps: int, lanes: int):
+    def __init__(self, steps: int, lanes: int, most_distinct: int):
         self.history = np.zeros((steps, lanes), np.uint16)
-        self._step = 0
-        self._lanes = np.arange(lanes)
+        self._step = self._counted = self._next_recount = 0
         self._distinct = np.zeros(lanes, np.uint16)
         self._last = self._before_last = self._distinct.copy()
-        self._pair_slots = 1 << (steps - 1).bit_length()
-        self._after_one = np.zeros(lanes * (steps + 1), np.uint16)
+        # Each table has a row for each lane. Rows are kept short, since lookups miss the cache.
+        width, self._pair_slots = most_distinct + 2, 1 << (steps // 2).bit_length()
+        self._rows, self._pair_rows = np.arange(lanes) * [[width], [self._pair_slots]]
+        self._counts = np.zeros((lanes, width - 1), np.uint16)
+        self._below = np.zeros(lanes * width, np.uint16)
+        self._after_one = np.zeros(lanes * width, np.uint16)
         self._after_two = np.zeros(lanes * self._pair_slots, np.uint16)
-        self._one_rows, self._two_rows = self._lanes * (steps + 1), self._lanes * self._pair_slots
-        self._weight_sets = np.full((2, lanes * 4), _FIRST_WEIGHT, np.int32)
-        self._set_rows = self._lanes * 4
         self._guesses = np.empty((2, lanes), np.uint16)
-        self._counts = np.zeros((lanes, 0), np.uint16)
-        self._counted = self._next_recount = 0
+        self._weights = np.full((2, lanes), _FIRST_WEIGHT, np.int32)
 
     def predict(self) -> None:
-        """Look up both contexts, and choose weights by whether order 2 knows and order 1 agrees."""
+        """Look up both contexts, and spread the weight that they leave over the counts."""
         if self._step == self._next_recount:
             self._recount()
+        if self._step % _LEARNING_PERIOD == 0:
+            counts = self._counts_of_known + (self._distinct + _LEARNING_PERIOD)
+            self._unit = (2**_TOTAL_BITS - self._weights[0] - self._weights[1]) // counts
         pair = self._before_last * _PAIR_MULTIPLIER + self._last
         pair &= self._pair_slots - 1
-        self._one, self._two = self._one_rows + self._last, self._two_rows + pair
-        first, second = self._guesses
-        self._after_one.take(self._one, out=first, mode="clip")
-        self._after_two.take(self._two, out=second, mode="clip")
-        knows, agrees = (second != 0).view(np.uint8), (first == second).view(np.uint8)
-        self._set = self._set_rows + (knows + knows + agrees)
-        self._weights = self._weight_sets.take(self._set, axis=1, mode="clip")
-        self._unit = (2**_TOTAL_BITS - self._weights[0] - self._weights[1]) // self._total
+        self._one, self._two = self._rows + self._last, self._pair_rows + pair
+        self._after_one.take(self._one, out=self._guesses[0], mode="clip")
+        self._after_two.take(self._two, out=self._guesses[1], mode="clip")
 
     def symbol_at(self, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``target``: cut out both guesses, then ask order 0."""
         if self._owners is None:
-            marks = np.zeros((len(self._lanes), int(self._below[:, -1].max()) + 1), np.uint16)
-            self._owner_rows = self._lanes * marks.shape[1]
-            marks.ravel()[self._below[:, 1:] + self._owner_rows[:, None]] = 1
-            self._owners = np.cumsum(marks, axis=1, dtype=np.uint16, out=marks)
+            self._invert_counts()
         first_is_later = self._guesses[0] > self._guesses[1]
-        into = target - self._unit * self._below.take(self._below_rows + self._guesses, mode="clip")
+        into = target - self._unit * self._below.take(self._rows + self._guesses, mode="clip")
         into[0] -= self._weights[1] * first_is_later
         into[1] -= self._weights[0] * ~first_is_later
-        np.minimum(np.maximum(into, 0, out=into), self._weights, out=into)
-        count = np.minimum((target - into[0] - into[1]) // self._unit, self._total - 1)
+        into &= ~(into >> 31)
+        np.minimum(into, self._weights, out=into)
+        count = (target - into[0] - into[1]) // self._unit
         return self._owners.take(self._owner_rows + count, mode="clip")
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's symbol, and give the start and size that its interval had."""
-        place = self._below_rows + symbol
+        place = self._rows + symbol
         below = self._below.take(place, mode="clip")
-        count = self._below.ravel()[1:].take(place, mode="clip") - below
+        count = self._below[1:].take(place, mode="clip") - below
         earned = self._weights * (self._guesses == symbol)
         passed = self._weights * (self._guesses < symbol)
         start = self._unit * below + passed[0] + passed[1]
         size = self._unit * count + earned[0] + earned[1]
 
-        earned *= (_MOST_WEIGHT << _GAIN_BITS) // size
-        earned >>= _GAIN_BITS + _LEARNING_SHIFT
-        earned += self._weights - (self._weights >> _LEARNING_SHIFT)
-        self._weight_sets[0][self._set], self._weight_sets[1][self._set] = earned
-
         is_new = (symbol == 0).astype(np.uint16)
         self._distinct += is_new
-        self._total += is_new
         known = np.add(symbol, is_new * self._distinct, out=self.history[self._step])
         self._after_one[self._one] = known
         self._after_two[self._two] = known
         self._before_last, self._last = self._last, known
         self._step += 1
+        if self._step % _LEARNING_PERIOD == 0:
+            # Each weight moves toward its share in the probability that this symbol was given.
+            share = earned * ((_MOST_WEIGHT << _GAIN_BITS) // size) >> _GAIN_BITS
+            self._weights += (share + _LEAST_WEIGHT - self._weights) >> _LEARNING_SHIFT
         return start, size
 
     def _recount(self) -> None:
@@ -152,67 +153,73 @@ class _Model:
         Ids that first appear before the next renewal count once. A new id is expected about half
         as often as it has come so far.
         """
-        steps, lanes = self.history.shape
-        self._next_recount = min(max(2 * self._step, _FIRST_RECOUNT), steps)
+        lanes, symbols = self._counts.shape
         seen = int(self._distinct.max()) + 1
-        counts = np.zeros((lanes, seen + self._next_recount - self._step), np.uint16)
-        counts[:, : min(seen, self._counts.shape[1])] = self._counts[:, :seen]
-        for first in range(0, lanes, 64):
-            recent = self.history[self._counted : self._step, first : first + 64]
+        for first in range(0, lanes, _LANES_PER_PASS):
+            chosen = slice(first, first + _LANES_PER_PASS)
+            recent = self.history[self._counted : self._step, chosen]
             cells = recent + np.arange(recent.shape[1]) * seen
             added = np.bincount(cells.ravel(), minlength=recent.shape[1] * seen)
-            counts[first : first + 64, :seen] += added.reshape(-1, seen).astype(np.uint16)
-        counts[:, 0] = self._distinct // 2 + (_FIRST_RECOUNT // 2 if self._step == 0 else 1)
-        self._counts, self._counted = counts, self._step
-        self._below = np.zeros((lanes, counts.shape[1] + 1), np.uint16)
-        np.cumsum(np.maximum(counts, 1), axis=1, dtype=np.uint16, out=self._below[:, 1:])
-        self._below_rows = self._lanes * self._below.shape[1]
-        self._total = counts[:, 0].astype(np.int32) + self._step
+            self._counts[chosen, :seen] += added.reshape(-1, seen).astype(np.uint16)
+        self._counts[:, 0] = self._distinct // 2 + (1 if self._step else _FIRST_RECOUNT // 2)
+        self._counted, self._next_recount = self._step, max(2 * self._step, _FIRST_RECOUNT)
+        self._in_reach = min(symbols, seen + self._next_recount - self._step)
+        below = self._below.reshape(lanes, -1)[:, 1 : self._in_reach + 1]
+        counts = self._counts[:, : self._in_reach]
+        np.cumsum(counts + (counts == 0), axis=1, dtype=np.uint16, out=below)
+        self._counts_of_known = self._counts[:, 0].astype(np.int32) + self._step - self._distinct
         self._owners = None
 
+    def _invert_counts(self) -> None:
+        """The symbol that each cumulative count belongs to."""
+        ends = self._below.reshape(len(self._rows), -1)[:, 1 : self._in_reach + 1]
+        marks = np.zeros((len(ends), int(ends[:, -1].max()) + 1), np.uint16)
+        self._owner_rows = np.arange(len(ends)) * marks.shape[1]
+        marks.ravel()[ends + self._owner_rows[:, None]] = 1
+        self._owners = np.cumsum(marks, axis=1, dtype=np.uint16, out=marks)
+
 
 class _Encoder:
     """A 64-bit range for each lane, which gives up 32 bits whenever it gets narrow."""
 
-    def __init__(self, steps: int, lanes: int):
+    def __init__(self, lanes: int):
         self._low = np.zeros(lanes, np.uint64)
-        self._floor = self._low.copy()
         self._range = ~self._low
-        self._words = np.zeros((lanes, steps * (_TOTAL_BITS + 1) // _WORD_BITS + 6), np.uint32)
-        self._begin = np.arange(lanes) * self._words.shape[1]
-        self._next = self._begin.copy()
-        self._end = np.zeros(lanes, np.int64)
+        self._open_lanes = lanes
+        self._shifted_lanes, self._shifted_lows = [], []
 
     def put(self, start: np.ndarray, size: np.ndarray) -> None:
         self._range >>= _TOTAL_BITS
         self._low += self._range * start.view(np.uint32)
         self._range *= size.view(np.uint32)
-        narrow = np.flatnonzero(self._range < 2**_WORD_BITS)
+        narrow = (self._range[: self._open_lanes] < 2**_WORD_BITS).nonzero()[0]
         self._shift(narrow)
         self._range[narrow] <<= _WORD_BITS
 
-    def close(self, lanes) -> None:
-        """End some lanes' streams. What they are given afterwards is not kept."""
-        self._shift(lanes)
-        self._shift(lanes)
-        self._end[lanes] = self._next[lanes]
-
-    def finish(self) -> list[np.ndarray]:
-        self.close(np.flatnonzero(self._end == 0))
-        words = self._words.ravel()
-        return [words[begin:end] for begin, end in zip(self._begin.tolist(), self._end.tolist())]
-
-    def _shift(self, lanes) -> None:
-        words, low, at = self._words.ravel(), self._low[lanes], self._next[lanes]
+    def close_from(self, lane: int) -> None:
+        """End the streams of this lane and those after it. They ignore what they are given later."""
+        for _ in range(2):
+            self._shift(np.arange(lane, self._open_lanes))
+        self._open_lanes = lane
+
+    def finish(self) -> Ragged:
+        """Each lane's words."""
+        self.close_from(0)
+        lanes = np.concatenate(self._shifted_lanes).astype(np.min_scalar_type(len(self._low)))
+        lows = np.concatenate(self._shifted_lows)[np.argsort(lanes, kind="stable")]
+        words = Ragged.of_lengths((lows >> _WORD_BITS).astype("<u4"), np.bincount(lanes))
         # A low end that has wrapped around since the last word carries into the words before it.
-        carry = at[low < self._floor[lanes]]
+        carry = np.flatnonzero(lows[1:] < lows[:-1] << _WORD_BITS)
         while len(carry):
-            carry -= 1
-            words[carry] += 1
-            carry = carry[words[carry] == 0]
-        words[at] = low >> _WORD_BITS
-        self._next[lanes] = at + 1
-        self._low[lanes] = self._floor[lanes] = low << _WORD_BITS
+            words.values[carry] += 1
+            carry = carry[words.values[carry] == 0] - 1
+        return words
+
+    def _shift(self, lanes: np.ndarray) -> None:
+        low = self._low[lanes]
+        self._shifted_lanes.append(lanes)
+        self._shifted_lows.append(low)
+        self._low[lanes] = low << _WORD_BITS
 
 
 class _Decoder:
@@ -227,13 +234,12 @@ class _Decoder:
 
     def target(self) -> np.ndarray:
         self._range >>= _TOTAL_BITS
-        # The mask matters only to lanes that are past the end of a shorter block.
-        return (self._code // self._range).astype(np.int32) & (2**_TOTAL_BITS - 1)
+        return (self._code // self._range).astype(np.int32)
 
     def advance(self, start: np.ndarray, size: np.ndarray) -> None:
         self._code -= self._range * start.view(np.uint32)
         self._range *= size.view(np.uint32)
-        narrow = np.flatnonzero(self._range < 2**_WORD_BITS)
+        narrow = (self._range < 2**_WORD_BITS).nonzero()[0]
         at = self._next[narrow]
         self._code[narrow] = (self._code[narrow] << _WORD_BITS) | self._words.take(at, mode="clip")
         self._range[narrow] <<= _WORD_BITS
@@ -257,13 +263,21 @@ def _to_symbols(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]
         table.take(entries, out=row[: len(block)], mode="clip")
         row[firsts] = 0
         alphabets.append(block[firsts])
-    return np.ascontiguousarray(symbols.T), alphabets
+    return _transposed(symbols), alphabets
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that stay in the cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), _LANES_PER_PASS):
+        result[:, first : first + _LANES_PER_PASS] = matrix[first : first + _LANES_PER_PASS].T
+    return result
 
 
 def _pack(ids: np.ndarray, alphabet: np.ndarray, stream: np.ndarray) -> bytes:
     width = 2 if alphabet.max() < 2**16 else 4
     header = _HEADER.pack(0, zlib.crc32(ids), len(ids), len(alphabet), width)
-    rest = header[4:] + alphabet.astype(f"<u{width}").tobytes() + stream.astype("<u4").tobytes()
+    rest = header[4:] + alphabet.astype(f"<u{width}").tobytes() + stream.tobytes()
     return zlib.crc32(rest).to_bytes(4, "little") + rest
 
 

@@ -3,8 +3,12 @@
 import json
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from functools import reduce
+from itertools import batched, chain
+from operator import attrgetter
+from string import whitespace
 from typing import Self
 
 import numpy as np
@@ -15,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickwarden.llm.ragged import Ragged
-from tickwarden.llm.words import is_between, is_space, lower_where
+from tickwarden.llm.words import hash_ranges, is_between, is_space, lower_where
 
 # The steps of a tokenizer that drops white space and case, and so encodes each word on its own.
 _WORD_NORMALIZERS = [
@@ -31,10 +35,9 @@ _WORD_SPLITTERS = [
 # Lower-case ASCII and Latin-1 letters, which those steps neither change nor split.
 _PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 # Text per call: enough for words to repeat, and little enough to keep a worker small.
-ENCODE_BYTES = 6 * 2**20
-_MOST_REMEMBERED_BYTES = 12 * 2**20
-_TEXTS_PER_CALL = 256
-_WORDS_PER_GATHER = 2**16
+ENCODE_BYTES = 2**21
+_REMEMBERED_WORDS = 1_250_000
+_TEXTS_PER_CALL = 64
 
 _encoder_of_job: dict[str, "Encoder"] = {}
 
@@ -90,60 +93,84 @@ class WordEncoder(Encoder):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged.of_lists([], np.uint32)
-        self._uses = np.zeros(0, np.int32)
+        self._memory = _WordMemory()
 
     def _encode(self, texts: pa.Array) -> Ragged:
-        words, offsets = _cut_words(texts)
+        content = Ragged.of_bytes(texts).values.tobytes()
+        present = [token for token in self._added if token.encode() in content]
+        if not present:
+            return self._encode_by_word(texts)
+        # Added tokens are matched before anything is cut or lowered.
+        has_added = reduce(pc.or_, (pc.match_substring(texts, token) for token in present))
+        return _either(texts, has_added, super()._encode, self._encode_by_word)
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
+        words, firsts = _cut_words(texts)
         coded = words.dictionary_encode()
-        if any(pc.any(pc.match_substring(coded.dictionary, it)).as_py() for it in self._added):
-            # Added tokens are matched before case is dropped.
-            words, offsets = _cut_words(texts, lower=False)
-            coded = words.dictionary_encode()
-        known = self._recall(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        cuts = range(0, len(codes) + _WORDS_PER_GATHER + 1, _WORDS_PER_GATHER)
-        ids = Ragged.concat([known.take(codes[start:end]) for start, end in pairwise(cuts)])
-        return Ragged(ids.values, ids.offsets[offsets])
-
-    def _recall(self, words: pa.Array) -> Ragged:
-        """The ids of distinct words, encoding those that are not remembered."""
-        self._make_room()
-        found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        used = np.flatnonzero(found >= 0)
-        self._uses[used] += 1
-        entries = np.full(len(words), -1)
-        entries[found[used]] = used
-        new = np.flatnonzero(entries < 0)
-        texts = words.take(new).cast(pa.string())
-        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain, other = texts.filter(is_plain), texts.filter(~is_plain)
-        new = np.concatenate([new[is_plain], new[~is_plain]])
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = Ragged.concat([self._ids, self._merge_only(plain), super()._encode(other)])
-        self._uses = np.concatenate([self._uses, np.ones(len(new), np.int32)])
-        return self._ids.take(entries)
+        ids = self._memory.recall(coded.dictionary, self._encode_words).take(coded.indices.to_numpy())
+        return Ragged(ids.values, ids.offsets[firsts])
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        return _either(words, is_plain, self._merge_only, super()._encode)
 
     def _merge_only(self, words: pa.Array) -> Ragged:
         """Hand words that need no normalizing or splitting straight to the tokenizer's model."""
-        raw = Ragged.of_bytes(words)
-        spelled = raw.values.tobytes().decode("latin-1").translate(_BYTE_ALPHABET)
-        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
-        for start, end in pairwise(raw.offsets.tolist()):
-            ids += [token.id for token in tokenize(spelled[start:end])]
-            offsets.append(len(ids))
-        return Ragged(np.array(ids, np.uint32), np.array(offsets))
-
-    def _make_room(self) -> None:
-        """Once the memory is full, keep the most used words that fill half of it."""
-        if self._words.nbytes > _MOST_REMEMBERED_BYTES:
-            by_use = np.argsort(-self._uses, kind="stable")
-            filled = np.cumsum(Ragged.of_bytes(self._words).lengths[by_use] + 4)
-            kept = by_use[filled <= _MOST_REMEMBERED_BYTES // 2]
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
-            self._uses = (self._uses[kept] + 1) // 2
+        data, offsets = Ragged.of_bytes(words)
+        spelled = np.insert(_BYTE_ALPHABET.take(data), offsets[1:], ord(" "))
+        ids, lengths = [], []
+        for call in batched(spelled.tobytes().decode("utf-16-le").split(), _TEXTS_PER_CALL):
+            tokens = list(map(self._tokenizer.model.tokenize, call))
+            lengths += map(len, tokens)
+            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        return Ragged.of_lengths(np.array(ids, np.uint32), np.array(lengths, np.int64))
+
+
+class _WordMemory:
+    """Words and their ids in buffers of a fixed size, which start over when they are full.
+
+    A word's hash leads to one entry, and that entry counts only if it has the word's very bytes.
+    Entry zero is the empty word, which unused slots lead to.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(4 * _REMEMBERED_WORDS, np.int32)
+        offsets = np.zeros((2, _REMEMBERED_WORDS + 1), np.int64)
+        self._words = Ragged(np.empty(12 * _REMEMBERED_WORDS, np.uint8), offsets[0])
+        self._ids = Ragged(np.empty(5 * _REMEMBERED_WORDS, np.uint32), offsets[1])
+        self._entries = 1
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids of distinct words. Those that are not remembered are given to ``encode``."""
+        spelled = Ragged.of_bytes(words)
+        hashes = hash_ranges(spelled.values, spelled.offsets[:-1], spelled.lengths)
+        slots = (hashes % len(self._slots)).view(np.int64)
+        entries = self._slots.take(slots)
+        is_known = pc.equal(self._stored_words().take(entries).cast(pa.binary()), words)
+        is_known = is_known.to_numpy(zero_copy_only=False)
+        new_words = words.filter(~is_known)
+        new_ids = encode(new_words)
+        ids = _interleave(is_known, self._ids.take(entries[is_known]), new_ids)
+        self._remember(slots[~is_known], Ragged.of_bytes(new_words), new_ids)
+        return ids
+
+    def _stored_words(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._words.offsets), pa.py_buffer(self._words.values)]
+        return pa.Array.from_buffers(pa.large_binary(), self._entries, buffers)
+
+    def _remember(self, slots: np.ndarray, words: Ragged, ids: Ragged) -> None:
+        first, end = self._entries, self._entries + len(slots)
+        pairs = (self._words, words), (self._ids, ids)
+        if end > _REMEMBERED_WORDS or any(
+            held.offsets[first] + len(new.values) > len(held.values) for held, new in pairs
+        ):
+            self._slots[:], self._entries = 0, 1
+            return
+        for held, new in pairs:
+            held.offsets[first : end + 1] = held.offsets[first] + new.offsets
+            held.values[held.offsets[first] : held.offsets[end]] = new.values
+        self._slots[slots], self._entries = np.arange(first, end), end
 
 
 def make_encoder(definition: str) -> Encoder:
@@ -153,47 +180,59 @@ def make_encoder(definition: str) -> Encoder:
         steps["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
         and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
         and not steps["model"].get("dropout")
-        and all(_stays_whole(token) for token in steps["added_tokens"])
+        and all(_cannot_be_a_word(token) for token in steps["added_tokens"])
     )
     return (WordEncoder if works_by_word else Encoder)(Tokenizer.from_str(definition))
 
 
-def _stays_whole(added_token: dict) -> bool:
-    content = added_token["content"]
-    words, _ = _cut_words(pa.array([content]))
-    is_free_standing = not added_token["single_word"] and content[0] not in ".,"
-    return is_free_standing and words.to_pylist() == [content.encode()]
+def _cannot_be_a_word(added_token: dict) -> bool:
+    """Whether it shows in a text as it is, and lowering a word could not produce it."""
+    words, _ = _cut_words(pa.array([added_token["content"]]))
+    return len(words) > 1 and not added_token["normalized"]
+
+
+def _either(texts: pa.Array, is_first: pa.Array, first: Callable, second: Callable) -> Ragged:
+    """Encode each text in one of two ways."""
+    is_first = is_first.to_numpy(zero_copy_only=False)
+    return _interleave(is_first, first(texts.filter(is_first)), second(texts.filter(~is_first)))
+
+
+def _interleave(is_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
+    firsts = np.cumsum(is_first)
+    seconds = len(first.lengths) + np.arange(len(is_first)) - firsts
+    return Ragged.concat([first, second]).take(np.where(is_first, firsts - 1, seconds))
 
 
 def _cut_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """The texts' words and each text's first word, in a form that leaves their ids unchanged.
 
-    To make more words alike, a point or comma after a letter starts a word of its own, and ASCII
-    capitals are lowered unless a combining mark could follow.
+    To make more words alike, an ASCII digit or sign after a letter starts a word of its own, and
+    ASCII and Latin-1 capitals are lowered unless a combining mark could follow.
     """
     data, bounds = Ragged.of_bytes(texts)
-    space, capital = is_space(data), is_between(data, "A", "Z")
-    letter = capital | is_between(data, "a", "z")
-    letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
-    opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = space[:-1] | (letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
-    opens[bounds] = True
+    space, small = is_space(data), data | 0x20
+    letter = is_between(small, "a", "z")
+    # A Latin-1 letter is 0xC3 and a byte that has the same case bit; two such pairs are signs.
+    letter[1:] |= (data[:-1] == 0xC3) & (small[1:] != 0xB7)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = space[:-1] | space[1:] | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+    is_cut[bounds] = True
     if lower:
-        capital[:-1] &= data[1:] <= 0xC3
-        data = lower_where(data, capital)
+        letter[:-1] &= data[1:] <= 0xC3
+        data = lower_where(data, letter & (data != "ß".encode()[1]))
     solid = ~space
-    opens = opens[:-1] & solid
-    counts = [np.count_nonzero(opens[start:end]) for start, end in pairwise(bounds.tolist())]
-    packed = pa.array(data).filter(pa.array(solid)).to_numpy()
-    starts = pc.indices_nonzero(pa.array(opens).filter(pa.array(solid))).to_numpy().view(np.int64)
-    words = Ragged(packed, np.append(starts, len(packed))).to_binary()
-    return words, np.cumsum([0, *counts])
+    starts, ends = np.flatnonzero(solid & is_cut[:-1]), np.flatnonzero(solid & is_cut[1:]) + 1
+    packed = np.frombuffer(data.tobytes().translate(None, whitespace.encode()), np.uint8)
+    words = Ragged.of_lengths(packed, ends - starts)
+    return words.to_binary(), np.searchsorted(starts, bounds)
 
 
-def _byte_alphabet() -> dict[int, int]:
+def _byte_alphabet() -> np.ndarray:
     """Byte-level BPE spells unprintable bytes as the characters from 256 on, and others as is."""
+    alphabet = np.arange(256, dtype="<u2")
     unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    return {byte: 256 + place for place, byte in enumerate(unprintable)}
+    alphabet[unprintable] = 256 + np.arange(len(unprintable))
+    return alphabet
 
 
 _BYTE_ALPHABET = _byte_alphabet()
