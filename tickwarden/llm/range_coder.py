@@ -31,8 +31,9 @@ _FIRST_RECOUNT = 64
 _PAIR_MULTIPLIER = 40503
 _WORD_BITS = 32
 _LANES_PER_PASS = 64
-# CRC-32 of the rest of the block and of its ids, number of ids and of distinct ids, bytes per id.
-_HEADER = struct.Struct("<IIHHB")
+# CRC-32 of the rest of the block and of its ids, number of ids and of distinct ids, bytes per
+# listed id, and bits in the hash of an order-2 context.
+_HEADER = struct.Struct("<IIHHBB")
 
 
 class CorruptBlock(ValueError):
@@ -48,21 +49,22 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
     if not blocks:
         return []
     symbols, alphabets = _to_symbols(blocks)
-    model, coder = _Model(*symbols.shape, max(map(len, alphabets))), _Encoder(len(blocks))
+    pair_bits = (block_ids - 1).bit_length()
+    model, coder = _Model(*symbols.shape, max(map(len, alphabets)), pair_bits), _Encoder(len(blocks))
     for step, row in enumerate(symbols):
         if step == len(blocks[-1]):
             coder.close_from(len(blocks) - 1)
         model.predict()
         coder.put(*model.observe(row))
-    return [_pack(*parts) for parts in zip(blocks, alphabets, coder.finish().rows())]
+    return [_pack(*parts, pair_bits) for parts in zip(blocks, alphabets, coder.finish().rows())]
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
-    """The ids of any blocks, one after another. Raises :class:`CorruptBlock` on damage."""
+    """The ids of any blocks coded with one ``block_ids``. Raises :class:`CorruptBlock` on damage."""
     if not blocks:
         return np.zeros(0, "<u4")
-    checksums, sizes, alphabets, streams = zip(*map(_unpack, blocks))
-    model = _Model(max(sizes), len(blocks), max(map(len, alphabets)))
+    checksums, sizes, alphabets, streams, pair_bits = zip(*map(_unpack, blocks))
+    model = _Model(max(sizes), len(blocks), max(map(len, alphabets)), pair_bits[0])
     coder = _Decoder(Ragged.of_lengths(np.concatenate(streams), list(map(len, streams))))
     by_size = np.argsort(sizes)
     for ended in np.searchsorted(sizes, np.arange(max(sizes)), "right", by_size):
@@ -83,13 +85,13 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
 class _Model:
     """The mixed prediction of every lane, as intervals of ``2**_TOTAL_BITS``."""
 
-    def __init__(self, steps: int, lanes: int, most_distinct: int):
+    def __init__(self, steps: int, lanes: int, most_distinct: int, pair_bits: int):
         self.history = np.zeros((steps, lanes), np.uint16)
         self._step = self._counted = self._next_recount = 0
         self._distinct = np.zeros(lanes, np.uint16)
         self._last = self._before_last = self._distinct.copy()
         # Each table has a row for each lane. Rows are kept short, since lookups miss the cache.
-        width, self._pair_slots = most_distinct + 2, 1 << (steps // 2).bit_length()
+        width, self._pair_slots = most_distinct + 2, 2**pair_bits
         self._rows, self._pair_rows = np.arange(lanes) * [[width], [self._pair_slots]]
         self._counts = np.zeros((lanes, width - 1), np.uint16)
         self._below = np.zeros(lanes * width, np.uint16)
@@ -274,16 +276,17 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
     return result
 
 
-def _pack(ids: np.ndarray, alphabet: np.ndarray, stream: np.ndarray) -> bytes:
+def _pack(ids: np.ndarray, alphabet: np.ndarray, stream: np.ndarray, pair_bits: int) -> bytes:
     width = 2 if alphabet.max() < 2**16 else 4
-    header = _HEADER.pack(0, zlib.crc32(ids), len(ids), len(alphabet), width)
+    header = _HEADER.pack(0, zlib.crc32(ids), len(ids), len(alphabet), width, pair_bits)
     rest = header[4:] + alphabet.astype(f"<u{width}").tobytes() + stream.tobytes()
     return zlib.crc32(rest).to_bytes(4, "little") + rest
 
 
-def _unpack(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
+def _unpack(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray, int]:
     if len(block) < _HEADER.size or zlib.crc32(block[4:]) != int.from_bytes(block[:4], "little"):
         raise CorruptBlock("the block's bytes do not match their checksum")
-    _, checksum, size, distinct, width = _HEADER.unpack_from(block)
+    _, checksum, size, distinct, width, pair_bits = _HEADER.unpack_from(block)
     alphabet = np.frombuffer(block, f"<u{width}", distinct, _HEADER.size)
-    return checksum, size, alphabet, np.frombuffer(block, "<u4", -1, _HEADER.size + alphabet.nbytes)
+    stream = np.frombuffer(block, "<u4", offset=_HEADER.size + alphabet.nbytes)
+    return checksum, size, alphabet, stream, pair_bits
