@@ -34,7 +34,7 @@ _BATCHES_PER_MERGE = 64
 
 @dataclass(frozen=True)
 class Membership:
-    """A filter of at most 32 MB, to broadcast. Beyond some 20 million hashes it lets more through."""
+    """A filter of at most 32 MB, to broadcast. Past 20 million hashes it lets more through."""
 
     words: np.ndarray
 
@@ -73,9 +73,11 @@ def _word(size: int) -> Column:
 
 
 def _mask() -> Column:
-    places = (F.shiftright("hash", 4 * quarter).bitwiseAND(15) + 16 * quarter for quarter in _QUARTERS)
-    one = F.lit(1).cast("long")
-    return sum(F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    def bit(quarter: int) -> Column:
+        place = F.shiftright("hash", 4 * quarter).bitwiseAND(15) + 16 * quarter
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+    return sum(map(bit, _QUARTERS))
 
 
 def _masks(hashes: np.ndarray) -> np.ndarray:
@@ -85,8 +87,8 @@ def _masks(hashes: np.ndarray) -> np.ndarray:
 def _fill(batches: Batches, size: int, words_per_slice: int) -> Batches:
     for group in batched(batches, _BATCHES_PER_MERGE):
         hashes = np.concatenate([batch["hash"].to_numpy() for batch in group]).view(np.uint64)
-        entries = np.column_stack([(hashes >> _MASK_BITS) % size, _masks(hashes), hashes & 0])
-        entries = _merge(entries)
+        words, once, twice = (hashes >> _MASK_BITS) % size, _masks(hashes), np.zeros_like(hashes)
+        entries = _merge(np.column_stack([words, once, twice]))
         slices, counts = np.unique(entries[:, 0] // words_per_slice, return_counts=True)
         packed = Ragged.of_lengths(entries.ravel(), 3 * counts).to_binary()
         yield pa.record_batch({"slice": slices.view(np.int64), "entries": packed})
@@ -106,7 +108,8 @@ def _whole_slices(batches: Batches) -> Iterator[np.ndarray]:
     for batch in batches:
         packed = Ragged.of_bytes(batch["entries"])
         entries = np.concatenate([held, packed.values.view(np.uint64).reshape(-1, 3)])
-        slices = np.repeat([held_slice, *batch["slice"].to_numpy()], [len(held), *packed.lengths // 24])
+        sizes = np.append(len(held), packed.lengths // entries.strides[0])
+        slices = np.repeat(np.append(held_slice, batch["slice"]), sizes)
         held_slice = slices[-1]
         held = _merge(entries[slices == held_slice])
         yield _merge(entries[slices != held_slice])

@@ -88,9 +88,9 @@ DEFAULT_TEMPLATE = ChatTemplate()
 def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Run the machine over rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Each row gives ``conv_id``, ``position`` (from zero), ``role``, ``segments`` (each a ``text`` and
-    a ``loss`` flag), ``in_order`` (no forbidden move so far) and ``accepting`` (it could end here).
-    Turns out of order are flagged and still formatted. A very long conversation is split over tasks.
+    Each row gives ``conv_id``, ``position`` (from zero), ``role``, ``segments`` (each a ``text``
+    and a ``loss`` flag), ``in_order`` (no forbidden move so far) and ``accepting`` (it could end
+    here). Turns out of order are flagged and still formatted. A long conversation spans tasks.
 
     Null roles and texts are empty. Null turns come last, ties go by role and then text, repeated
     rows all stay, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -125,8 +125,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
 def render(formatted: DataFrame, turns_per_row: int | None = None) -> DataFrame:
     """Gather formatted turns into training examples.
 
-    Gives ``conv_id``, ``part``, the whole ``text``, its ``segments``, and the machine's ``in_order``
-    and ``accepting`` after the last turn. A conversation is one row, so it has to fit in memory,
+    Gives ``conv_id``, ``part``, the whole ``text``, its ``segments``, and ``in_order`` and
+    ``accepting`` after the last turn. A conversation is one row, so it has to fit in memory,
     unless ``turns_per_row`` cuts it into numbered parts.
     """
     part = F.lit(0) if turns_per_row is None else F.floor(F.col("position") / turns_per_row)
@@ -143,9 +143,10 @@ def parse(text: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
     """Read a rendered text back as an array of ``role`` and ``text``."""
 
     def read_turn(turn: Column) -> Column:
-        role = F.substring_index(turn, template.role_end, 1)
-        body = F.substring_index(F.substring_index(turn, template.turn_end, 1), template.role_end, -1)
-        return F.struct(template.unescaped(role).alias("role"), template.unescaped(body).alias("text"))
+        inside = F.substring_index(turn, template.turn_end, 1)
+        role = template.unescaped(F.substring_index(inside, template.role_end, 1))
+        body = template.unescaped(F.substring_index(inside, template.role_end, -1))
+        return F.struct(role.alias("role"), body.alias("text"))
 
     pieces = F.split(text, re.escape(template.turn_start))
     return F.transform(F.filter(pieces, lambda _, index: index > 0), read_turn)

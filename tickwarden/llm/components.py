@@ -61,7 +61,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each id's link to its smallest neighbour, and hand that neighbour the other lower ones."""
+    """Keep each id's link to its smallest neighbour, and hand that one its other lower links."""
     joined = measured_lookup(links, _smallest_neighbours(links, "high"), "high")
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return pin(joined.select(high.alias("high"), F.col("smallest").alias("low")).distinct())

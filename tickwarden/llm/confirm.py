@@ -29,7 +29,7 @@ _TILE = ["group", "left_block", "right_block"]
 def link_sides(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the left documents of each group with its right ones, and link their components.
 
-    ``sides`` is pinned and has ``group``, ``is_left``, ``doc_id``, ``component`` and ``n_shingles``.
+    The pinned ``sides`` have ``group``, ``is_left``, ``doc_id``, ``component`` and ``n_shingles``.
     Each side is cut into blocks, and a left block meets a right one in a task of its own. Pairs are
     never rows: a tile gives just enough links to connect what it has found to be alike.
     """
@@ -40,7 +40,9 @@ def link_sides(sides: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     def blocks(on_side):
         return F.least(F.ceil(F.sum(F.when(on_side, weight)) / block_size), F.count_if(on_side))
 
-    cut = sides.groupBy("group").agg(blocks(is_left).alias("lefts"), blocks(~is_left).alias("rights"))
+    cut = sides.groupBy("group").agg(
+        blocks(is_left).alias("lefts"), blocks(~is_left).alias("rights")
+    )
     cut = pin(cut.where(F.col("lefts") * F.col("rights") > 1))
     own = F.pmod(F.xxhash64("doc_id"), F.when(is_left, F.col("lefts")).otherwise(F.col("rights")))
     others = F.when(is_left, F.col("rights")).otherwise(F.col("lefts"))

@@ -58,8 +58,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     pairs = _candidates(texts, items, rule)
 
     part = F.floor(F.row_number().over(Window.partitionBy("doc").orderBy("item")) / _ITEMS_PER_ROW)
+    pairs = pairs.withColumn("part", part)
     wanted = (
-        measured_lookup(pairs.withColumn("part", part), items, "item", "inner", F.octet_length("text"))
+        measured_lookup(pairs, items, "item", "inner", F.octet_length("text"))
         .groupBy("doc", "part")
         .agg(
             F.collect_list(F.struct("item_id", "text")).alias("items"),
@@ -75,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Add ``contaminated``, ``n_items``, and ``item_id``, ``coverage`` and ``tiles`` of the worst leak.
+    """Add ``contaminated``, ``n_items`` and the worst leak's ``item_id``, ``coverage``, ``tiles``.
 
     Every row comes back, whatever its id and however long its text; the last three are null for a
     clean one. Of equally covered items, the smallest id is shown. Columns with the added names are
@@ -139,14 +140,16 @@ def _item_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
     is_stock, position = F.col("sharers").isNotNull(), F.col("position")
     by_item = Window.partitionBy("item")
     earlier = by_item.orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    step = F.least(position - F.max(F.when(is_stock, position)).over(earlier), F.lit(rule.min_match))
+    since_last = position - F.max(F.when(is_stock, position)).over(earlier)
+    step = F.least(since_last, F.lit(rule.min_match))
     least = F.floor(F.col("n_words") * rule.min_coverage)
     can_skip = F.col("assumed") < least
+    needed = F.when(can_skip, least - F.col("assumed")).otherwise(least)
     return (
         seeds.withColumn("step", F.when(is_stock, step).otherwise(0))
         .withColumn("assumed", F.sum("step").over(by_item))
         .where(~(is_stock & can_skip))
-        .groupBy("item", "hash", (least - F.when(can_skip, F.col("assumed")).otherwise(0)).alias("needed"))
+        .groupBy("item", "hash", needed.alias("needed"))
         .agg((F.count("*") * rule.min_match).alias("reach"))
     )
 

@@ -38,7 +38,9 @@ def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         pairs = pin(_pair_up(named))
         identity = F.struct(F.lit(level).alias("level"), F.col("value.left").alias("name"))
         is_finished = F.col("width") == 1
-        finished.append(pairs.where(is_finished).select("doc", "n_rows", identity.alias("identity")))
+        finished.append(
+            pairs.where(is_finished).select("doc", "n_rows", identity.alias("identity"))
+        )
         unfinished = pairs.where(~is_finished)
         if unfinished.isEmpty():
             return reduce(DataFrame.unionByName, finished)

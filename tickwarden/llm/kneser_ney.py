@@ -11,7 +11,7 @@ _TIE_BREAK = 0.02
 
 
 def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """From ``counts[class, previous, token]``, each class's log-probability of token after previous.
+    """From ``counts[class, previous, token]``, the log-probability of each such bigram.
 
     A class gives its own bigrams their discounted counts. The rest goes to a backoff that both
     classes share: in how many contexts a token was seen by either. A rare expression that one class

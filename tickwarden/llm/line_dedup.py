@@ -84,7 +84,9 @@ def _with_line_numbers(
     listed = lines.groupBy(F.col("doc").alias(key)).agg(
         F.sort_array(F.collect_set("number")).alias(numbers)
     )
-    return measured_lookup(docs.withColumn(key, row_key()), pin(listed), key, how, 4 * F.size(numbers))
+    return measured_lookup(
+        docs.withColumn(key, row_key()), pin(listed), key, how, 4 * F.size(numbers)
+    )
 
 
 def _without(lines: Column, numbers: Column) -> Column:

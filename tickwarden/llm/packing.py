@@ -73,9 +73,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     number, seat = F.col(number), F.col(seat)
     is_seated = (seat["first_number"] <= number) & (number < seat["end_number"])
     place = number - seat["first_number"]
+    sequence = seat["first_sequence"] + F.call_function("div", place, seat["copies"])
     return numbered.join(seats, (F.col("length") == seat["length"]) & is_seated).select(
         *carried,
-        (seat["first_sequence"] + F.call_function("div", place, seat["copies"])).alias("sequence_id"),
+        sequence.alias("sequence_id"),
         (seat["first_offset"] + place % seat["copies"] * seat["length"]).alias("offset"),
     )
 
@@ -83,12 +84,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -49,7 +49,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text as read back from the output."""
+    """Format conversations, and digest the turns and trained text as read back from the output."""
     examples = chat.render(chat.format_turns(turns)).withColumns(
         {"turns": chat.parse(F.col("text")), "trained": chat.loss_text(F.col("segments"))}
     )
@@ -99,7 +99,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents have."""
     cleaned = line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 REPEATED_LINES_SQL = r"""

@@ -53,8 +53,9 @@ def rank_values(rows: DataFrame, weight: Callable[[Column], Column]) -> DataFram
         .withColumn("run", F.min("place").over(Window.partitionBy("value", "salt")))
     )
     opens_salted_run = F.col("salt").isNotNull() & (F.col("place") == F.col("run"))
+    kept_value = F.when(opens_salted_run, F.col("value")).alias("value")
     # Ranges are drawn from a sample, so only a pinned result has places that a retry cannot move.
-    runs = pin(placed.select(*others, "run", F.when(opens_salted_run, F.col("value")).alias("value")))
+    runs = pin(placed.select(*others, "run", kept_value))
 
     first_run = F.min("run").over(Window.partitionBy("value")).alias("first_run")
     joined_up = runs.where(F.col("value").isNotNull()).select("run", first_run)
@@ -71,7 +72,9 @@ def rank_values(rows: DataFrame, weight: Callable[[Column], Column]) -> DataFram
     )
 
 
-def _salt_counts(hashed: DataFrame, weight: Callable[[Column], Column], partitions: int) -> DataFrame:
+def _salt_counts(
+    hashed: DataFrame, weight: Callable[[Column], Column], partitions: int
+) -> DataFrame:
     """How many runs each heavy hash is spread over. At most ``2 * partitions`` hashes are heavy."""
     loads = hashed.groupBy("hash").agg(F.sum(weight(F.col("value"))).alias("load"))
     share = F.col("load") / loads.agg(F.sum("load")).scalar()

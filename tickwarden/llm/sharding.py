@@ -16,7 +16,7 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 
     A shard scores ``-weight / ln(u)``, where ``u`` is uniform and depends only on the key and that
     shard. So shards receive keys in proportion to their weights, a new shard takes keys only for
-    itself, and a shard retired with weight zero gives up only its own. Null is a key like any other.
+    itself, and a shard retired with weight zero gives up only its own. Null is a key too.
     """
     if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("weights must be finite, not negative and not all zero")

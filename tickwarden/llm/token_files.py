@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwarden.llm.ragged import Ragged
 from tickwarden.llm.range_coder import CorruptBlock, decode_blocks, encode_blocks
@@ -35,7 +36,11 @@ FILE_IDS = 2**23
 _MAGIC = b"TWTOK\x00\x00\x01"
 _HEADER = struct.Struct("<8sII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_ids", "<i8")])
-_INDEX = "partition int, name string, first long, n_ids long, n_docs long, n_bytes long"
+# "first" is the number of ids that the same partition wrote into earlier files.
+_INDEX = pa.schema(
+    {"partition": pa.int32(), "name": pa.string()}
+    | dict.fromkeys(["first", "n_ids", "n_docs", "n_bytes"], pa.int64())
+)
 
 
 def write_token_files(
@@ -76,14 +81,13 @@ def write_token_files(
             content = encode_file(doc_ids, ids, block_ids)
             with system.open_output_stream(f"{root}/{name}") as file:
                 file.write(content)
-            sizes = {"n_ids": [len(ids.values)], "n_docs": [len(doc_ids)], "n_bytes": [len(content)]}
-            place = {"partition": pa.array([partition], pa.int32()), "name": [name], "first": [first]}
-            yield pa.record_batch(place | sizes)
+            listed = partition, name, first, len(ids.values), len(doc_ids), len(content)
+            yield pa.record_batch([[value] for value in listed], _INDEX)
             first += len(ids.values)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     ordered = texts.orderBy("doc_id", F.xxhash64("text"))
-    map_batches(ordered, write, _INDEX).write.parquet(f"{folder}/index")
+    map_batches(ordered, write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +106,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             documents = pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
             yield from slices([documents], "ids")
 
-    index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
+    index = spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
     size = F.sum("n_ids")
     earlier = F.sum(size).over(Window.orderBy("partition")) - size
     # One row for each partition that wrote.

@@ -107,7 +107,8 @@ class WordEncoder(Encoder):
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         words, firsts = _cut_words(texts)
         coded = words.dictionary_encode()
-        ids = self._memory.recall(coded.dictionary, self._encode_words).take(coded.indices.to_numpy())
+        by_word = self._memory.recall(coded.dictionary, self._encode_words)
+        ids = by_word.take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[firsts])
 
     def _encode_words(self, words: pa.Array) -> Ragged:

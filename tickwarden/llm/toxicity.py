@@ -125,11 +125,12 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     )
     by_class = (known.where(F.col("toxic") == label) for label in (0, 1))
     ordinary, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(most) for rows in by_class)
-    sample = docs.select("doc_id", text_or_empty()).join(F.broadcast(ordinary.union(toxic)), "doc_id")
+    sampled_ids = F.broadcast(ordinary.union(toxic))
+    sample = docs.select("doc_id", text_or_empty()).join(sampled_ids, "doc_id")
     sketch = map_texts(docs.sparkSession, _least_shingle, "long")
     marks = {"doc": row_key(), "sketch": sketch("text"), "row": F.monotonically_increasing_id()}
     sample = pin(sample.withColumns(marks))
-    chosen = sample.groupBy("sketch", "toxic").agg(F.min_by("row", "doc").alias("row")).select("row")
+    chosen = sample.groupBy("sketch", "toxic").agg(F.min_by("row", "doc").alias("row"))
     fold = F.pmod("sketch", _FOLDS).alias("fold")
     return measured_lookup(sample, pin(chosen), "row", "left_semi").select("text", "toxic", fold)
 
@@ -137,7 +138,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 def _choose_vocabulary(
     examples: DataFrame, sizes: dict[int, int], most: int, min_evidence: float
 ) -> Vocabulary:
-    """Test the stems that are most common in toxic documents for a difference between the classes."""
+    """Test the commonest stems of toxic documents for a difference between the classes."""
     candidates = pin(
         _document_counts(examples.where("toxic = 1"), "toxic")
         .where(F.col("toxic") >= _LEAST_TOXIC_DOCUMENTS)
@@ -182,7 +183,9 @@ def _g_statistic(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int)
     """The likelihood-ratio test of "as common in toxic documents as in ordinary ones"."""
 
     def fit(hits: Column, total: int) -> Column:
-        return sum(F.when(it > 0, it * F.log(it / total)).otherwise(0) for it in (hits, total - hits))
+        return sum(
+            F.when(it > 0, it * F.log(it / total)).otherwise(0) for it in (hits, total - hits)
+        )
 
     apart = fit(toxic, n_toxic) + fit(ordinary, n_ordinary)
     return 2 * (apart - fit(toxic + ordinary, n_toxic + n_ordinary))
@@ -207,7 +210,7 @@ def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _calibrate(examples: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> Calibration:
-    """Give each example the margin of models that have not counted it, and fit the curve to those."""
+    """Give each example the margin of models that have not counted it, and fit a curve to those."""
     unseen = np.concatenate([_log_ratios(counts.sum(axis=0) - own) for own in counts])
     shared = examples.sparkSession.sparkContext.broadcast(unseen)
 
@@ -235,7 +238,7 @@ def _margins(bigrams: Ragged, log_ratios: np.ndarray) -> np.ndarray:
 
 
 def _stems(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text's words as indices, and for each index the hashes of that word and its beginnings."""
+    """Each text's words as indices, and per index the hashes of that word and its beginnings."""
     words = Words.without_punctuation(texts)
     coded = pa.array(words.hashes().values).dictionary_encode()
     codes = coded.indices.to_numpy()

@@ -79,11 +79,14 @@ def write_archives(
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "capture", "url")).alias("original"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("page_id", "capture", "url")).alias("original"), F.count("*").alias("n")
+        )
         .where("n > 1")
         .drop("n")
     )
-    marked = measured_lookup(rows, pin(originals), "content", "left", F.length("original.url") + 128)
+    size = F.length("content") + F.length("original.capture") + F.octet_length("original.url")
+    marked = measured_lookup(rows, pin(originals), "content", "left", size)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, folder=folder, date=date, file_bytes=file_bytes)
     map_batches(marked.drop("content"), write, _INDEX).write.parquet(f"{folder}/_index/files")
@@ -92,9 +95,9 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record in a folder's archives, which are streamed and may be of any size.
 
-    Without an ``_index``, all ``.warc`` and ``.warc.gz`` files below ``path`` are read. HTTP messages
-    are split into ``head`` and ``payload``, and metadata is parsed into ``fields``. ``payload_sha1``
-    is computed here for main records. A damaged archive fails the read with its name.
+    Without an ``_index``, all ``.warc`` and ``.warc.gz`` files below ``path`` are read. HTTP
+    messages are split into ``head`` and ``payload``, and metadata is parsed into ``fields``. Main
+    records get the ``payload_sha1`` of what was read. A damaged archive fails with its name.
     """
     folder = Folder(spark, path)
     if folder.exists("_index"):
@@ -124,7 +127,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     owned = owned.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
     crowded = owned.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
     is_main, is_request = F.col("type").isin(*_MAIN_TYPES), F.col("type") == "request"
-    part = F.when(is_main, 0).otherwise(F.pmod(F.xxhash64("record_id"), F.ifnull("parts", F.lit(1))))
+    part = F.zeroifnull(F.when(~is_main, F.pmod(F.xxhash64("record_id"), "parts")))
 
     def listed(is_wanted: Column) -> Column:
         found = F.collect_list(F.when(is_wanted, F.col("record")))
@@ -145,7 +148,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
 
 
 def resolve_revisits(captures: DataFrame, refers_to: Column, *wanted: Column | str) -> DataFrame:
-    """Add ``original``: the ``wanted`` narrow columns of the capture that a row refers to, or null."""
+    """Add ``original``: the ``wanted`` narrow columns of the capture referred to, or null."""
     captures = pin(captures.drop("original").withColumn("original_id", refers_to))
     referring = captures.where(F.col("original_id").isNotNull())
     referred = pin(referring.select(F.col("original_id").alias("capture_id")).distinct())

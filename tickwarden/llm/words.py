@@ -33,7 +33,7 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Self:
-        """Lower-case words of any script. ASCII, Latin-1, general and CJK punctuation parts them."""
+        """Lower-case words of any script, parted by ASCII, Latin-1, general or CJK punctuation."""
         data, bounds = Ragged.of_bytes(pc.utf8_lower(texts))
         inside = is_between(data, "a", "z") | is_between(data, "0", "9") | (data >= 0x80)
         latin = np.flatnonzero(data == 0xC2)
