@@ -54,7 +54,7 @@ def parse_fields(text: bytes) -> dict[str, str]:
             name = name.strip().lower()
         else:
             continue
-        fields[name] = f"{fields[name]} {value.strip()}" if name in fields else value.strip()
+        fields[name] = f"{fields.get(name, '')} {value.strip()}".strip()
     return fields
 
 
