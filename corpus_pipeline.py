@@ -29,7 +29,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     is_blank = F.btrim("text", F.lit(line_dedup.WHITE_SPACE)) == ""
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        changed = changed.withField(
+            "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
+        )
     row = F.when(is_unchanged, F.col("row")).otherwise(changed)
     return cleaned.where(is_unchanged | ~is_blank).select(row.alias("row")).select("row.*")
 
