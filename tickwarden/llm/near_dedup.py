@@ -3,7 +3,8 @@
 Documents that share a bucket of any table are candidates, but a bucket may hold a third of the
 corpus, so its pairs are never listed. Each candidate pair is settled in one of three ways.
 
-1. Every document is compared with the leaders of its buckets, which connects most true copies.
+1. Every document is compared with the leaders of its buckets. That settles all buckets of two,
+   and connects most true copies in the larger ones.
 2. In buckets that still span several components, a document is cleared if too few of its shingles
    occur in other components. That clears documents which merely share a passage.
 3. Those that remain are compared block by block with everything they could still be linked to.
@@ -43,9 +44,13 @@ def find_near_duplicates(
     originals, copies = _collapse_equal_sets(linkable)
 
     members = _bucket_members(originals)
+    # The corpus is searched once for the candidates' texts, which three steps need.
+    candidates = pin(members.select("doc_id").distinct())
+    texts = pin(measured_lookup(texts, candidates, "doc_id", "left_semi"))
     components = connected_components(link_sides(_around_leaders(members), texts, similarity))
     links = copies.union(components)
-    if (leftovers := _leftovers(members, components, texts, similarity)) is not None:
+    leftovers = _leftovers(members.where("size > 2"), components, texts, similarity)
+    if leftovers is not None:
         links = links.union(link_sides(leftovers, texts, similarity))
 
     labelled = _with_component(signed.select(*_MEMBER), connected_components(links))
@@ -69,7 +74,7 @@ def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of each bucket of two or more, with its ``key``, ``leader`` and ``tables``.
+    """The members of each bucket of two or more, with ``key``, ``leader``, ``size``, ``tables``.
 
     A half that no other document has cannot be part of a shared key, so it goes before the halves
     are paired. Buckets with the same members in several tables are listed once.
@@ -89,17 +94,20 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         .groupBy("leader", "size", "membership")
         .agg(F.min("key").alias("key"), F.count("*").alias("tables"))
     )
-    return pin(measured_lookup(keyed, pin(buckets.select("key", "leader", "tables")), "key", "inner"))
+    return pin(measured_lookup(keyed, pin(buckets.drop("membership")), "key", "inner"))
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
-    """Put each member opposite two of its leaders: the smallest, and the one it meets most often."""
-    met = members.groupBy(*_MEMBER, "leader").agg(F.sum("tables").alias("tables"))
-    is_leader = F.col("leader") == F.col("doc_id")
-    other = F.when(~is_leader, F.col("leader"))
-    closest = F.max_by("leader", F.when(~is_leader, F.struct("tables", F.bitwise_not("leader"))))
-    chosen = met.groupBy(*_MEMBER).agg(
-        F.array_distinct(F.array_compact(F.array(F.min(other), closest))).alias("leaders")
+    """Put each member opposite its partners in buckets of two, its smallest leader and its closest."""
+    met = members.groupBy(*_MEMBER, "leader").agg(
+        F.sum("tables").alias("tables"), F.min("size").alias("size")
+    )
+    partners = F.collect_list(F.when(F.col("size") == 2, F.col("leader")))
+    closest = F.max_by("leader", F.struct("tables", F.bitwise_not("leader")))
+    chosen = (
+        met.where("leader != doc_id")
+        .groupBy(*_MEMBER)
+        .agg(F.array_union(partners, F.array(F.min("leader"), closest)).alias("leaders"))
     )
     right = pin(chosen.select(F.explode("leaders").alias("group"), *_MEMBER))
     # A leader is alone on its side, so its size does not matter.
@@ -158,7 +166,9 @@ def _uncleared(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     held = sets.withColumn("size", F.size("shingles").cast("long")).select(
         "doc_id", "component", "size", F.explode("shingles").alias("shingle")
     )
-    foreign = measured_lookup(held, _spanning(held, "shingle"), "shingle", "left_semi")
+    # Shared shingles grow with the corpus, so this join is always shuffled. Both of its sides come
+    # straight from pinned rows, which lets adaptive execution split a common passage's partitions.
+    foreign = held.join(_spanning(held, "shingle").hint("merge"), "shingle", "left_semi")
     counted = foreign.groupBy("doc_id", "size").count()
     return pin(counted.where(similarity.holds(F.col("count"), F.col("size"))).select("doc_id"))
 
