@@ -55,7 +55,9 @@ def find_near_duplicates(
 
     labelled = _with_component(signed.select(*_MEMBER), connected_components(links))
     is_kept = F.col("component").eqNullSafe(F.col("doc_id"))
-    return labelled.select(*_MEMBER, F.col("component").alias("component_id"), is_kept.alias("kept"))
+    return labelled.select(
+        *_MEMBER, F.col("component").alias("component_id"), is_kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
@@ -66,7 +68,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One document for each distinct set, and links to it from the others."""
-    copied = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copied = signed.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")
+    )
     marked = measured_lookup(signed, pin(copied.where("n > 1").drop("n")), "fingerprint")
     is_first = F.col("doc_id") == F.col("first")
     originals = marked.where(F.col("first").isNull()).union(marked.where(is_first).distinct())
@@ -98,7 +102,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
-    """Put each member opposite its partners in buckets of two, its smallest leader and its closest."""
+    """Put each member opposite its smallest and closest leaders, and those of buckets of two."""
     met = members.groupBy(*_MEMBER, "leader").agg(
         F.sum("tables").alias("tables"), F.min("size").alias("size")
     )
@@ -175,7 +179,9 @@ def _uncleared(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur in more than one component."""
-    ends = rows.groupBy(key).agg(F.min("component").alias("lowest"), F.max("component").alias("top"))
+    ends = rows.groupBy(key).agg(
+        F.min("component").alias("lowest"), F.max("component").alias("top")
+    )
     return pin(ends.where("lowest != top").drop("top"))
 
 
