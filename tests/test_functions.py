@@ -5,7 +5,9 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward_data import ODD_NUMBER_TEXTS, ODD_PRICES
@@ -44,6 +46,23 @@ def test_prices_are_parsed_exactly_or_not_at_all(any_mode):
     assert parsed == [to_price(it) for it in texts]
 
 
+EXPONENTS = st.builds(
+    lambda sign, size, offset: sign * size + offset,
+    st.sampled_from([-1, 1]),
+    st.sampled_from([0, 0, 400, 2**31, 2**32, 10**17]),
+    st.integers(-25, 25),
+)
+MANTISSAS = st.from_regex(r"[+-]?([0-9]{1,12}(\.[0-9]{0,12})?|\.0{0,20}[0-9])", fullmatch=True)
+
+
+@hypothesis.settings(deadline=None, database=None, max_examples=20)
+@hypothesis.given(st.lists(st.builds("{}e{}".format, MANTISSAS, EXPONENTS), min_size=25))
+@hypothesis.example(["1e2147483647", "12e2147483646", "1e-2147483648", "0e2147483647"])
+def test_no_exponent_makes_parsing_fail(spark, texts):
+    parsed = evaluate(spark, decimals.parse_price, [STRING], zip(texts))
+    assert parsed == [to_price(it) for it in texts]
+
+
 def test_a_mean_just_under_a_tie_is_not_rounded_up(any_mode):
     count = 10**12 + 1
     total = count + Decimal(count // 2).scaleb(-8)

@@ -16,12 +16,13 @@ def parse_price(text: Column) -> Column:
 
     A sign, an exponent and surrounding spaces are allowed.
     """
-    # Spark's cast fails on zeros with a large exponent and on exponents far below zero.
-    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).cast("double")
+    # Even try_cast throws on extreme exponents, so it is given only those that could fit.
+    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double")
     vanishes = (exponent < -F.length(text) - PRICE.scale) | text.rlike(r"\A[ +.0-]*[eE]")
+    could_fit = exponent <= F.length(text) + PRICE.precision
     return F.when(text.rlike(rf"\A *{_MANTISSA} *\z"), text.try_cast(PRICE)).when(
         text.rlike(rf"\A *{_MANTISSA}[eE][+-]?\d+ *\z"),
-        F.when(vanishes, F.lit(0).cast(PRICE)).otherwise(text.try_cast(PRICE)),
+        F.when(vanishes, F.lit(0).cast(PRICE)).when(could_fit, text.try_cast(PRICE)),
     )
 
 
