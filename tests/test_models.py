@@ -54,6 +54,21 @@ def test_the_forecast_beats_yesterday_and_never_looks_ahead(data):
     assert before == after
 
 
+@pytest.mark.parametrize("training_rows", [0, 1, 2, 29, 30])
+def test_the_forecast_is_fitted_on_however_few_rows_there_are(spark, caplog, training_rows):
+    """Every symbol's range jumps from 1% to 9%, which only a fitted model can expect."""
+    starts = [FORECAST_CUTOFF - timedelta(days=2)] * training_rows + [FORECAST_CUTOFF]
+    bars = [
+        {"symbol": str(number), "trade_date": start + timedelta(days=day)}
+        | {"low_price": Decimal(100), "high_price": Decimal(high)}
+        for number, start in enumerate(starts)
+        for day, high in enumerate([101, 109])
+    ]
+    found = forecast.volatility_forecast(frame(spark, schemas.DAILY_SUMMARY, bars), FORECAST_CUTOFF)
+    assert rows(found, "forecast_pct") == [(pytest.approx(9 if training_rows else 1, rel=1e-3),)]
+    assert ("no bar to train on" in caplog.text) == (training_rows == 0)
+
+
 RANGES = {
     "one value": [5] * 4,
     "two values": [5, 5, 7],

@@ -1,5 +1,6 @@
 """A graded anomaly score, learned from the prices that were accepted and rejected before."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.series import Series
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ["non_positive", "last_move", "least_move", "earlier_move"]
 # Moves below this fraction are noise, and all look alike to the model.
 _QUIET_MOVE = 0.01
@@ -66,12 +69,14 @@ def fit_score(examples: DataFrame) -> Column:
 
     Examples are first counted on a grid of the features, which the price type bounds to some
     40,000 cells. The solver's many passes then run over the cells rather than over the ticks.
+    Without examples of both classes, every score is one half.
     """
     grid = [(F.rint(F.col(name) / _CELL_WIDTH) * _CELL_WIDTH).alias(name) for name in FEATURES]
     counted = examples.groupBy(F.col("rejected").cast("double").alias("label"), *grid).count()
     # One sorted partition makes the solver's sums, and so the model, repeatable.
     cells = pin(counted.repartition(1).sortWithinPartitions("label", *FEATURES))
     if cells.select("label").distinct().count() < 2:
+        logger.warning("accepted or rejected examples are lacking: every score is 0.5")
         return F.lit(0.5)
     model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4).fit(
         VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cells)

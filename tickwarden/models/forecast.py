@@ -1,5 +1,6 @@
 """Forecasting a symbol's percent range for a day from its earlier bars."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -11,9 +12,10 @@ from tickwarden.operators.bars import percent_ranges
 from tickwarden.plans.scratch import pin
 from tickwarden.schemas import BAR_KEY
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ["day_excess", "week_excess"]
 _WEEK, _MONTH = 7, 28
-_LEAST_TRAINING_BARS = 30
 _RIDGE = 1e-3
 # Weights are cut to this many places, so that the order of Spark's sums does not show in them.
 _WEIGHT_PLACES = 6
@@ -24,7 +26,8 @@ def volatility_forecast(bars: DataFrame, cutoff: date) -> DataFrame:
 
     The model is a heterogeneous autoregression (Corsi, 2009) on log ranges: the last four weeks'
     level, corrected by how far yesterday and the last week stood from it. The level is a median,
-    which the occasional wild bar does not move.
+    which the occasional wild bar does not move. Only if there is no training row at all is the
+    level left uncorrected.
     """
     examples = pin(_examples(bars))
     correction = _fit_correction(examples.where(F.col("trade_date") < cutoff))
@@ -60,7 +63,8 @@ def _examples(bars: DataFrame) -> DataFrame:
 
 
 def _fit_correction(examples: DataFrame) -> Column:
-    if examples.count() < _LEAST_TRAINING_BARS:
+    if examples.isEmpty():
+        logger.warning("no bar to train on: the forecast is the level, uncorrected")
         return F.lit(0.0)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(
         VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
