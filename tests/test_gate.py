@@ -13,7 +13,7 @@ from tests.brute_force import PriceTable, Record
 from tests.support import LIKE_A_CLUSTER, frame, minute, rows, settings, ticks, watchlist
 from tickwarden import schemas
 from tickwarden.functions.bands import DROP, NON_POSITIVE, SPIKE
-from tickwarden.operators import gate, gate_replay, keys
+from tickwarden.operators import gate, gate_replay, keys, recovery
 from tickwarden.operators.feeds import latest_prices
 from tickwarden.operators.gate_fold import BEFORE_ALL_TIME, SymbolGate
 
@@ -118,3 +118,32 @@ def test_a_hot_symbol_folded_in_pieces_gives_the_sequential_result(spark, monkey
     assert [row[0] for row in found] == baselines_one_by_one(specs, threshold)
     proving_passes = predictions.call_count - 1
     assert 1 <= proving_passes <= MOST_PASSES.get(shape, 1)
+
+
+def test_one_huge_batch_is_spread_over_tasks_with_the_same_verdicts(spark):
+    chance = random.Random(4)
+    batches = [*range(50), *[50] * 3800, *range(51, 200)]
+    specs = [
+        (batch, chance.randrange(n + 1), chance.randint(70, 130)) for n, batch in enumerate(batches)
+    ]
+    with settings(spark, LIKE_A_CLUSTER):
+        judged = gate.replay_gate(
+            ticks(spark, *specs), latest_prices(ticks(spark)), watchlist(spark)
+        )
+        sizes = rows(judged.groupBy(F.spark_partition_id()).count(), "count")
+        found = rows(judged.orderBy(*schemas.ARRIVAL), "last_price")
+    assert [row[0] for row in found] == baselines_one_by_one(specs)
+    assert max(sizes)[0] < 500
+
+
+@pytest.mark.parametrize("changes", [{}, LIKE_A_CLUSTER], ids=["whole", "in pieces"])
+def test_a_confirmed_jump_costs_two_ticks_and_an_unconfirmed_one_all(spark, changes):
+    levels = [100] * 300 + [200] * 300 + [100] * 300 + [400] * 100
+    primary = ticks(spark, *((2 * n + 1, n, price) for n, price in enumerate(levels)))
+    confirming = ((2 * n, n, price) for n, price in enumerate(levels[:900]))
+    batches = primary.unionByName(ticks(spark, *confirming, source="secondary"))
+    with settings(spark, changes):
+        found = rows(
+            recovery.recover_lockouts(batches, ticks(spark), ticks(spark), watchlist(spark))
+        )
+    assert found == [("AAA", 896, 0, 104, 2, 298, 2, 100)]

@@ -46,7 +46,9 @@ def replay_gate(ticks: DataFrame, latest: DataFrame, watchlist: DataFrame) -> Da
     A late tick can be accepted but does not move the baseline. After a lasting jump beyond the
     band, every tick is rejected until the price returns.
     """
-    return with_verdict(Replay(ticks).with_baselines(latest, watchlist))
+    replayed = Replay(ticks).with_baselines(latest, watchlist)
+    only_gate = replayed.withColumn("baseline", F.col("baselines")[0])
+    return with_verdict(only_gate.select(*ticks.columns, "baseline.*"))
 
 
 def reject_records(judged: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """The sequential step of the quality gate, as it runs inside tasks on Arrow batches.
 
-Prices are whole units and times are microseconds, so every comparison is exact. A *state* is the
-``(time, price)`` of a symbol's newest accepted tick. This module is sent to the workers by value
-and must not import the rest of the package.
+Prices are whole units and times are microseconds, so every comparison is exact. Each symbol can be
+put through several gates in one pass; their settings and entry states are the columns ``gate_0``,
+``gate_1`` and so on. This module is sent to the workers by value and must not import the rest of
+the package.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,26 +19,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BASIS_POINTS = 10_000
 BEFORE_ALL_TIME = -(2**63)
-STATE = pa.struct({"at": pa.int64(), "units": pa.int64()})
 
-State = tuple[int, int | None]
+
+class State(NamedTuple):
+    """All that a gate remembers between two ticks."""
+
+    # The newest accepted tick.
+    at: int
+    units: int | None
+    # The batch under way, and the price that it is judged by.
+    batch: int | None = None
+    baseline: int | None = None
+    # How many ticks in a row were refused, as far as that matters.
+    refused: int = 0
+
+
+STATE = pa.struct(dict.fromkeys(State._fields, pa.int64()))
+GATE = pa.struct({"threshold_bp": pa.int32(), "patience": pa.int32(), "entry": STATE})
+RUN = pa.schema(
+    {"symbol": pa.string(), "piece": pa.int32(), "gate": pa.string(), "entry": STATE, "exit": STATE}
+)
 
 
 class SymbolGate:
     """One symbol's gate, fed its ticks in order of arrival."""
 
+    TICK = ("batch_id", "at", "units")
+
     def __init__(self, threshold_bp: int, state: State):
         self.threshold_bp = threshold_bp
-        self.entry = self.state = state
-        self._batch = self._baseline = None
+        self.entry = self.state = State(*state)
 
-    def feed(self, ticks: Iterable[tuple[int, int, int]]) -> list[int | None]:
-        """Take ``(batch, time, price)`` ticks; return the baseline that each was judged by.
+    def feed(self, ticks: Iterable[tuple]) -> list[int | None]:
+        """Take tuples of ``TICK``; return the baseline that each was judged by.
 
         The baseline stays fixed within a batch. A tick that is not newer than the state is late
         or repeats a key, and so never becomes the baseline.
         """
-        (newest_at, newest), batch, baseline = self.state, self._batch, self._baseline
+        newest_at, newest, batch, baseline, _ = self.state
         baselines = []
         for batch_id, at, price in ticks:
             if batch_id != batch:
@@ -51,88 +71,139 @@ class SymbolGate:
                 )
             ):
                 newest_at, newest = at, price
-        self.state, self._batch, self._baseline = (newest_at, newest), batch, baseline
+        self.state = State(newest_at, newest, batch, baseline)
+        return baselines
+
+
+class RecoveringGate(SymbolGate):
+    """A gate that ends a lockout: after ``patience`` refusals in a row, it adopts a confirmed tick.
+
+    An adopted tick must be newer than all accepted ones. It is judged by no baseline at all.
+    """
+
+    TICK = (*SymbolGate.TICK, "confirmed")
+
+    def __init__(self, threshold_bp: int, state: State, patience: int):
+        super().__init__(threshold_bp, state)
+        self.patience = patience
+
+    def feed(self, ticks: Iterable[tuple]) -> list[int | None]:
+        newest_at, newest, batch, baseline, refused = self.state
+        baselines = []
+        for batch_id, at, price, confirmed in ticks:
+            if batch_id != batch:
+                batch, baseline = batch_id, newest
+            in_band = (
+                baseline is None
+                or abs(price - baseline) * BASIS_POINTS <= baseline * self.threshold_bp
+            )
+            adopts = confirmed and not in_band and refused >= self.patience and at > newest_at
+            accepts = price > 0 and (in_band or adopts)
+            baselines.append(None if adopts else baseline)
+            refused = 0 if accepts else min(refused + 1, self.patience)
+            if accepts and at > newest_at:
+                newest_at, newest = at, price
+        self.state = State(newest_at, newest, batch, baseline, refused)
         return baselines
 
 
+def gate_names(rows) -> list[str]:
+    """The gates' columns in an Arrow table or a DataFrame."""
+    return [name for name in rows.schema.names if name.startswith("gate_")]
+
+
 def add_baselines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the ``entry`` state of a sorted partition's ticks by each one's ``last_units``."""
+    """In a sorted partition, replace each gate by its ``threshold_bp`` and ``last_units``."""
     for batch, stretches in _fold(batches):
-        baselines = [units for *_, stretch in stretches for units in stretch]
-        yield batch.drop_columns("entry").append_column(
-            "last_units", pa.array(baselines, pa.int64())
-        )
+        for name in gate_names(batch):
+            baselines = [units for *_, judged in stretches for units in judged[name]]
+            fields = [batch[name].field("threshold_bp"), pa.array(baselines, pa.int64())]
+            judged_by = pa.StructArray.from_arrays(fields, ["threshold_bp", "last_units"])
+            batch = batch.drop_columns(name).append_column(name, judged_by)
+        yield batch
 
 
 def find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the ``entry`` and ``exit`` state of each symbol in a sorted piece."""
+    """Give the ``entry`` and ``exit`` state of each symbol's gates in a sorted piece."""
     gates = {
-        (head["symbol"], head["piece"]): gate
+        (head["symbol"], head["piece"], name): gate
         for _, stretches in _fold(batches)
-        for head, gate, _ in stretches
+        for head, own_gates, _ in stretches
+        for name, gate in own_gates.items()
     }
-    yield pa.record_batch(
-        {
-            "symbol": pa.array([symbol for symbol, _ in gates], pa.string()),
-            "piece": pa.array([piece for _, piece in gates], pa.int32()),
-            "entry": pa.array([gate.entry for gate in gates.values()], STATE),
-            "exit": pa.array([gate.state for gate in gates.values()], STATE),
-        }
-    )
+    runs = [(*key, gate.entry, gate.state) for key, gate in gates.items()]
+    yield pa.RecordBatch.from_struct_array(pa.array(runs, pa.struct(RUN)))
 
 
 def chain_entries(pieces: pa.Table, runs: pa.Table, least_bp: int) -> pa.Table:
-    """Walk one symbol's pieces from its stored state and give each its most likely ``entry``.
+    """Walk one symbol's pieces from its stored state and give each gate its most likely ``entry``.
 
-    A piece that one of the ``runs`` entered in that very state is ``proven``, and its exit exact.
-    Otherwise the exit is estimated from its landmarks, with a band of at least ``least_bp``. If
+    A piece that the ``runs`` entered in those very states is ``proven``, and its exits exact.
+    Otherwise an exit is estimated from its landmarks, with a band of at least ``least_bp``. If
     they lead where they led for a run, the two have probably merged, and that run's exit is taken.
     """
     exits = defaultdict(dict)
     for run in runs.to_pylist():
-        exits[run["piece"]][_state(run["entry"])] = _state(run["exit"])
+        exits[run["gate"], run["piece"]][State(**run["entry"])] = State(**run["exit"])
     pieces = pieces.sort_by("piece")
-    state = _state(pieces["entry"][0].as_py())
-    band_bp = max(pieces["threshold_bp"][0].as_py(), least_bp)
-    entries, proven = [], []
-    for piece, landmarks in zip(pieces["piece"].to_pylist(), pieces["landmarks"]):
-        known = exits[piece]
-        entries.append(state)
-        proven.append(state in known)
-        state = known.get(state) or _likely_exit(landmarks.as_py(), band_bp, state, known)
-    return (
-        pieces.select(["symbol", "piece", "threshold_bp"])
-        .append_column("entry", pa.array(entries, STATE))
-        .append_column("proven", pa.array(proven))
-    )
+    starts = pieces.select(["piece", "first_batch"]).to_pylist()
+    entered, proven = pieces.select(["symbol", "piece"]), [True] * len(pieces)
+    for name in gate_names(pieces):
+        gate = pieces[name][0].as_py()
+        state, entries = State(**gate["entry"]), []
+        for index, (start, landmarks) in enumerate(zip(starts, pieces["landmarks"])):
+            if state.batch != start["first_batch"]:
+                state = state._replace(batch=None, baseline=None)
+            known = exits[name, start["piece"]]
+            entries.append(gate | {"entry": state._asdict()})
+            proven[index] &= state in known
+            state = known.get(state) or _likely_exit(
+                landmarks.as_py(), gate, least_bp, state, known
+            )
+        entered = entered.append_column(name, pa.array(entries, GATE))
+    return entered.append_column("proven", pa.array(proven))
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Give each batch with ``(first row, gate, baselines)`` for every stretch of one symbol."""
-    symbol = gate = None
+    """Give each batch with ``(first row, gates, baselines)`` for every stretch of one symbol."""
+    symbol = gates = None
     for batch in batches:
-        ticks = [batch[name].to_numpy().tolist() for name in ("batch_id", "at", "units")]
+        present = (name for name in RecoveringGate.TICK if name in batch.schema.names)
+        ticks = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in present}
         ends = pc.run_end_encode(batch["symbol"]).run_ends.to_pylist()
         starts = [0, *ends][:-1]
         heads = batch.take(pa.array(starts, pa.int64())).to_pylist()
-        stretches = []
+        names, stretches = gate_names(batch), []
         for head, start, end in zip(heads, starts, ends):
             if head["symbol"] != symbol:
-                symbol = head["symbol"]
-                gate = SymbolGate(head["threshold_bp"], _state(head["entry"]))
-            stretches.append((head, gate, gate.feed(zip(*(it[start:end] for it in ticks)))))
+                symbol, gates = head["symbol"], {name: _open(**head[name]) for name in names}
+            baselines = {
+                name: gate.feed(zip(*(ticks[column][start:end] for column in gate.TICK)))
+                for name, gate in gates.items()
+            }
+            stretches.append((head, gates, baselines))
         yield batch, stretches
 
 
-def _likely_exit(landmarks: list[dict], band_bp: int, entry: State, known: dict) -> State:
+def _likely_exit(
+    landmarks: list[dict], gate: dict, least_bp: int, entry: State, known: dict
+) -> State:
+    # Landmarks leave out most refused ticks, so a recovering gate cannot wait to count them.
+    band_bp, patience = max(gate["threshold_bp"], least_bp), gate["patience"] and 0
+
     def estimate(start: State) -> State:
-        gate = SymbolGate(band_bp, start)
-        gate.feed((tick["batch_id"], tick["at"], tick["units"]) for tick in landmarks)
-        return gate.state
+        rough = _open(band_bp, patience, start._asdict())
+        rough.feed(tuple(tick[name] for name in rough.TICK) for tick in landmarks)
+        return rough.state
 
     own = estimate(entry)
-    return next((end for start, end in known.items() if estimate(start) == own), own)
+    for start, end in known.items():
+        if (theirs := estimate(start))[:2] == own[:2]:
+            return end if theirs.baseline == own.baseline else end._replace(baseline=own.baseline)
+    return own
 
 
-def _state(struct: dict) -> State:
-    return struct["at"], struct["units"]
+def _open(threshold_bp: int, patience: int | None, entry: dict) -> SymbolGate:
+    if patience is None:
+        return SymbolGate(threshold_bp, State(**entry))
+    return RecoveringGate(threshold_bp, State(**entry), patience)

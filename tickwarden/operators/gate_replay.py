@@ -10,16 +10,19 @@ that are folded side by side, which needs the state in which each piece is enter
 4. Where an exit differs from the next piece's entry, steps 2 and 3 are repeated for the pieces
    whose entry changes. The first of those starts from a true state, so this always ends.
 
-The prediction only decides how many passes it takes, usually one. The result is exact.
+The prediction only decides how many passes it takes, usually one. The result is exact. A state
+includes the batch under way, so even a single huge batch is spread over pieces.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tickwarden.functions.bands import DEFAULT_THRESHOLD, threshold_or
 from tickwarden.functions.decimals import from_units, to_units
@@ -35,12 +38,23 @@ _LEVEL_STEP = 1.01
 # A narrower band than this cannot get from one level's landmark to the next, though it may follow
 # the ticks between them. So every other pass predicts as if the band were this wide.
 _WIDE_BAND_BP = 300
-_STATE = columns(at=LONG, units=LONG)
-_RUN = columns(symbol=STRING, piece=INT, entry=_STATE, exit=_STATE)
-_ENTRY = columns(symbol=STRING, piece=INT, threshold_bp=INT, entry=_STATE, proven=BOOLEAN)
+_GATE = from_arrow_type(gate_fold.GATE)
+_RUN = from_arrow_schema(gate_fold.RUN)
+_JUDGED_BY = columns(threshold_bp=INT, last_units=LONG)
 _PIECE_KEY = ["symbol", "piece"]
 
 
+class Gate(NamedTuple):
+    """One way to run the gate.
+
+    ``default`` is the threshold of symbols without their own. With ``patience``, a tick that is
+    marked ``confirmed`` is adopted, whatever its price, after that many refusals in a row.
+    """
+
+    default: Decimal = DEFAULT_THRESHOLD
+    patience: int | None = None
+
+
 class Replay:
     """Ticks laid out for the gate, so that they can be replayed under several settings.
 
@@ -55,46 +69,52 @@ class Replay:
         ).drop("observed_at", "price")
         self._cut = None
         if hot := find_hot_keys(ticks, "symbol"):
-            self._cut = hot.cut(self._whole, "batch_id").withColumnRenamed(PIECE, "piece")
+            stretch = F.floor(F.col("pos") / hot.piece_rows)
+            cut = hot.cut(self._whole.withColumn("stretch", stretch), "batch_id", "stretch")
+            self._cut = cut.withColumnRenamed(PIECE, "piece").drop("stretch")
             self._whole = hot.outside(self._whole)
 
     def with_baselines(
         self,
         latest: DataFrame,
         thresholds: DataFrame | None = None,
-        default: Decimal = DEFAULT_THRESHOLD,
+        gates: Sequence[Gate] = (Gate(),),
     ) -> DataFrame:
-        """The ticks with their ``threshold`` and the ``last_price`` when their batch began.
+        """The ticks with ``baselines``: each gate's ``last_price`` and ``threshold`` for them.
 
-        ``latest`` has each symbol's newest stored ``price`` and its ``observed_at``.
+        ``latest`` has each symbol's newest stored ``price`` and its ``observed_at``. All the gates
+        share one shuffle, one sort and one pass through Python.
         """
-        with_settings = _settings(latest, thresholds, default)
+        with_gates = _settings(latest, thresholds, gates)
         # Joining after the shuffle adds no second one: the symbols are already together.
-        folded = self._fold(with_settings(self._whole.repartition("symbol")))
+        folded = self._fold(with_gates(self._whole.repartition("symbol")))
         if self._cut is None:
             return folded
-        pieces = with_settings(_landmarks(self._cut))
+        pieces = with_gates(_landmarks(self._cut))
         return folded.unionByName(self._fold(self._entered(self._prove_entries(pieces))))
 
     def _fold(self, ticks: DataFrame) -> DataFrame:
-        schema = ticks.drop("entry").schema.add("last_units", LONG)
+        names = gate_fold.gate_names(ticks)
+        schema = columns(*ticks.drop(*names).schema, **dict.fromkeys(names, _JUDGED_BY))
         folded = _in_order(ticks).mapInArrow(gate_fold.add_baselines, schema)
         basis_point = F.lit(Decimal(1) / gate_fold.BASIS_POINTS)
+        baselines = [
+            F.struct(
+                from_units(F.col(name)["last_units"]).alias("last_price"),
+                (F.col(name)["threshold_bp"] * basis_point).cast(THRESHOLD).alias("threshold"),
+            )
+            for name in names
+        ]
         return folded.withColumns(
             {"price": from_units(F.col("units")), "observed_at": F.timestamp_micros("at")}
-        ).select(
-            *self._columns,
-            from_units(F.col("last_units")).alias("last_price"),
-            (F.col("threshold_bp") * basis_point).cast(THRESHOLD).alias("threshold"),
-        )
+        ).select(*self._columns, F.array(*baselines).alias("baselines"))
 
     def _entered(self, pieces: DataFrame) -> DataFrame:
-        """The ticks of these pieces with their entry state, still one piece to a partition."""
-        entries = pieces.select(*_PIECE_KEY, "threshold_bp", "entry")
-        return self._cut.join(F.broadcast(entries), _PIECE_KEY)
+        """The ticks of these pieces with their gates' entries, still one piece to a partition."""
+        return self._cut.join(F.broadcast(pieces.drop("proven")), _PIECE_KEY)
 
     def _prove_entries(self, pieces: DataFrame) -> DataFrame:
-        """Give every piece its true ``entry``. The ``pieces`` hold their symbol's stored state."""
+        """Give every piece its true entries. The ``pieces`` hold their symbol's stored state."""
         pieces, runs = pin(pieces), no_rows(pieces.sparkSession, _RUN)
         for number in count():
             entries = pin(_chain(pieces, runs, least_bp=_WIDE_BAND_BP * (number % 2)))
@@ -106,26 +126,24 @@ class Replay:
 
 
 def _settings(
-    latest: DataFrame, thresholds: DataFrame | None, default: Decimal
+    latest: DataFrame, thresholds: DataFrame | None, gates: Sequence[Gate]
 ) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds each symbol's ``threshold_bp``, and its stored state as ``entry``."""
-    stored = F.struct(
-        F.unix_micros("observed_at").alias("at"), to_units(F.col("price")).alias("units")
-    )
-    no_history = F.struct(F.lit(gate_fold.BEFORE_ALL_TIME), F.lit(None)).cast(_STATE)
-    tables = [for_lookup(latest.select("symbol", stored.alias("entry")))]
-    threshold = F.lit(default)
+    """A function that adds a column for each gate, entered in the symbol's stored state."""
+    stored = latest.select("symbol", F.unix_micros("observed_at"), to_units(F.col("price")))
+    tables = [for_lookup(stored.toDF("symbol", "stored_at", "stored"))]
     if thresholds is not None:
         tables.append(for_lookup(thresholds.select("symbol", "threshold")))
-        threshold = threshold_or("threshold", default)
+    entry = f"struct(coalesce(stored_at, {gate_fold.BEFORE_ALL_TIME}), stored, null, null, 0)"
+
+    def described(gate: Gate) -> Column:
+        own = F.lit(gate.default) if thresholds is None else threshold_or("threshold", gate.default)
+        threshold_bp = own * gate_fold.BASIS_POINTS
+        return F.struct(threshold_bp, F.lit(gate.patience), F.expr(entry)).cast(_GATE)
 
     def add(rows: DataFrame) -> DataFrame:
         joined = reduce(lambda left, right: left.join(right, "symbol", "left"), tables, rows)
-        return joined.select(
-            *rows.columns,
-            (threshold * gate_fold.BASIS_POINTS).cast("int").alias("threshold_bp"),
-            F.coalesce("entry", no_history).alias("entry"),
-        )
+        added = (described(gate).alias(f"gate_{number}") for number, gate in enumerate(gates))
+        return joined.select(*rows.columns, *added)
 
     return add
 
@@ -133,22 +151,27 @@ def _settings(
 def _landmarks(cut: DataFrame) -> DataFrame:
     """One row per piece, with its landmarks in order: a few thousand at most, by the price type."""
     level = F.floor(F.log(_LEVEL_STEP, F.col("units")))
+    rest = [name for name in ("at", "units", "confirmed") if name in cut.columns]
     newest = cut.groupBy(*_PIECE_KEY, level).agg(
+        F.min("batch_id").alias("first_batch"),
         F.max_by(
-            F.struct(*ARRIVAL, "at", "units"),
+            F.struct(*ARRIVAL, *rest),
             F.struct("at", F.bitwise_not("batch_id"), F.bitwise_not("pos")),
-        ).alias("landmark")
+        ).alias("landmark"),
     )
     return newest.groupBy(*_PIECE_KEY).agg(
-        F.sort_array(F.collect_list("landmark")).alias("landmarks")
+        F.min("first_batch").alias("first_batch"),
+        F.sort_array(F.collect_list("landmark")).alias("landmarks"),
     )
 
 
 def _chain(pieces: DataFrame, runs: DataFrame, least_bp: int) -> DataFrame:
     """Predict entries. A task gets one symbol's summaries, one per piece, and none of its ticks."""
+    gates = dict.fromkeys(gate_fold.gate_names(pieces), _GATE)
     by_symbol = pieces.groupBy("symbol").cogroup(runs.groupBy("symbol"))
     return by_symbol.applyInArrow(
-        lambda own, own_runs: gate_fold.chain_entries(own, own_runs, least_bp), _ENTRY
+        lambda own, own_runs: gate_fold.chain_entries(own, own_runs, least_bp),
+        columns(symbol=STRING, piece=INT, **gates, proven=BOOLEAN),
     )
 
 

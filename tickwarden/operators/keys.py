@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.plans.joins import lookup
+from tickwarden.plans.joins import lookup, measured_lookup
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.skew import min_piece_rows
 from tickwarden.schemas import ARRIVAL, INSERTED, REJECTED, SKIPPED, TICK_KEY
@@ -50,14 +50,26 @@ def changes(ticks: DataFrame, stored: DataFrame) -> DataFrame:
 def with_outcome(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``outcome``: whether a first-write-wins load inserts, skips or rejects each tick.
 
-    Ticks with a ``reject_reason`` are rejected and leave their key free. ``ticks`` is read twice.
+    Ticks with a ``reject_reason`` are rejected and leave their key free. Only the keys that skip a
+    tick are joined back, so ``ticks`` is read twice but shuffled once.
     """
     refused = _is_refused(ticks)
-    added = new_ticks(ticks.where(~refused).select(*ARRIVAL, *TICK_KEY), stored)
-    marked = ticks.join(added.select(*ARRIVAL, F.lit(INSERTED).alias("outcome")), ARRIVAL, "left")
-    return marked.withColumn(
-        "outcome", F.when(refused, REJECTED).otherwise(F.coalesce("outcome", F.lit(SKIPPED)))
+    # One number rather than a struct, so that finding the least needs no sort.
+    arrival = F.col("batch_id").cast("decimal(20,0)") * 2**32 + F.col("pos")
+    is_stored = F.col("is_stored").isNotNull()
+    contested = (
+        ticks.where(~refused)
+        .groupBy(*TICK_KEY)
+        .agg(F.min(arrival).alias("first"), F.count("*").alias("claims"))
+        .join(stored.select(*TICK_KEY, F.lit(True).alias("is_stored")), TICK_KEY, "left")
+        .where(is_stored | (F.col("claims") > 1))
+        .select(*TICK_KEY, F.struct(F.when(~is_stored, F.col("first")).alias("by")).alias("taken"))
+        .distinct()
     )
+    gets_key = F.col("taken").isNull() | (F.col("taken.by") == arrival)
+    outcome = F.when(refused, REJECTED).when(gets_key, INSERTED).otherwise(SKIPPED)
+    marked = measured_lookup(ticks, pin(contested), TICK_KEY)
+    return marked.select(*ticks.columns, outcome.alias("outcome"))
 
 
 def with_batch_outcome(ticks: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tickwarden.functions.decimals import percent
 from tickwarden.functions.times import day_of
 from tickwarden.operators.feeds import latest_prices
 from tickwarden.operators.gate import replay_gate, with_verdict
-from tickwarden.operators.gate_replay import Replay
+from tickwarden.operators.gate_replay import Gate, Replay
 from tickwarden.operators.periods import since_midnight
 from tickwarden.plans.footprint import Footprint
 from tickwarden.plans.parallel import together
@@ -115,13 +114,10 @@ def threshold_sweep(
         lambda: Footprint.of(ticks),
     )
     held = footprint.narrow(stored).select(*TICK_KEY, F.lit(True).alias("is_stored"))
-    replays = together(
-        ticks.sparkSession,
-        *(partial(replay.with_baselines, latest, default=threshold) for threshold in thresholds),
-    )
+    replayed = replay.with_baselines(latest, gates=[Gate(threshold) for threshold in thresholds])
     accepted = F.col("reject_reason").isNull()
     per_key = (
-        with_verdict(reduce(DataFrame.unionByName, replays))
+        with_verdict(replayed.select(*ticks.columns, F.inline("baselines")))
         .groupBy(*TICK_KEY, "threshold")
         .agg(
             F.count_if(accepted).alias("accepted"),

@@ -25,6 +25,7 @@ class HotKeys:
 
     keys: DataFrame
     pieces: int
+    piece_rows: int
 
     def within(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
@@ -60,13 +61,12 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys | None:
     most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     least_rows = min_piece_rows(spark)
     sizes = rows.groupBy(*key).agg(F.count("*").alias(_SIZE)).where(F.col(_SIZE) > least_rows)
-    largest = pin(sizes.orderBy(F.desc(_SIZE)).limit(most_pieces))
-    large_sizes = [size for (size,) in largest.select(_SIZE).collect()]
+    large_sizes = [size for (size,) in sizes.select(_SIZE).orderBy(F.desc(_SIZE)).take(most_pieces)]
     if not large_sizes:
         return None
     piece_rows = max(least_rows, math.ceil(rows.count() / most_pieces))
     hot_rows = sum(size for size in large_sizes if size > piece_rows)
     if not hot_rows:
         return None
-    keys = largest.where(F.col(_SIZE) > piece_rows).drop(_SIZE)
-    return HotKeys(keys, math.ceil(hot_rows / piece_rows))
+    keys = pin(sizes.where(F.col(_SIZE) > piece_rows).drop(_SIZE))
+    return HotKeys(keys, math.ceil(hot_rows / piece_rows), piece_rows)
