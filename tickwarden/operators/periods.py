@@ -35,3 +35,25 @@ def on_day(rows: DataFrame, instant: str, clock: Clock, day: date) -> DataFrame:
 def last_days(rows: DataFrame, day: str, clock: Clock, days: int = REPORT_DAYS) -> DataFrame:
     """Rows whose date is at most ``days`` before the clock's."""
     return rows.where(F.col(day) >= clock.days_ago(days))
+
+
+def count_by_period(ticks: DataFrame, clock: Clock) -> DataFrame:
+    """Each symbol's ``ticks`` in each ``period`` above, from one scan of the longest."""
+    at = F.col("observed_at")
+    week_start, _ = clock.bounds(clock.days_ago(REPORT_DAYS))
+    yesterday, midnight = clock.bounds(clock.days_ago(1))
+    periods = {
+        "today": at > midnight,
+        "yesterday": (at >= yesterday) & (at < midnight),
+        "last_24_hours": at > clock.hours_ago(REPORT_HOURS),
+        "last_week": at >= week_start,
+    }
+    counts = (F.count_if(is_inside).alias(name) for name, is_inside in periods.items())
+    return (
+        ticks.where(at >= week_start)
+        .groupBy("symbol")
+        .agg(*counts)
+        .unpivot("symbol", list(periods), "period", "ticks")
+        .where(F.col("ticks") > 0)
+        .select("period", "symbol", "ticks")
+    )

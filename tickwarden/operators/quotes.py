@@ -12,7 +12,9 @@ from tickwarden.functions.decimals import parse_price
 from tickwarden.functions.times import day_of, day_start, hour_of
 from tickwarden.operators.polls import ERROR_CODES
 from tickwarden.operators.watchlist import map_coin_ids
+from tickwarden.plans.joins import lookup
 from tickwarden.plans.parallel import spread
+from tickwarden.plans.scratch import pin
 from tickwarden.schemas import ALL_SYMBOLS, COINS, SINGLE_SYMBOL
 
 # Sketches of 2**15 registers have a standard error of about 0.6%.
@@ -57,9 +59,13 @@ def profile_payloads(polls: DataFrame, symbols: int = 5, items: int = 3) -> Data
 
 def unwatched_symbols(polls: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Quoted symbols that the watchlist drops, with how often and when they were quoted."""
-    names = F.array_distinct(payloads.ticker_array(F.col("body"))["name"])
+    names = F.array_distinct(F.array_compact(_quoted_names()))
+    quotes = _answered(polls, ALL_SYMBOLS).select(
+        "poll_id", "list_id", "fetched_at", F.explode(names).alias("symbol")
+    )
     per_list = (
-        _names(polls, names)
+        lookup(quotes, watchlist.select("symbol"), "symbol", "left_anti")
+        .distinct()
         .groupBy("symbol", "list_id")
         .agg(
             F.count("*").alias("polls"),
@@ -67,28 +73,30 @@ def unwatched_symbols(polls: DataFrame, watchlist: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen"),
         )
     )
-    quoted = per_list.groupBy("symbol").agg(
+    return per_list.groupBy("symbol").agg(
         F.sum("polls").alias("polls"),
         F.count("*").alias("lists"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    return quoted.join(watchlist, "symbol", "left_anti")
 
 
 def approx_distinct_symbols(polls: DataFrame) -> DataFrame:
     """The number of quotes, and an estimate of their distinct symbols, per UTC hour and day.
 
     The responses are read once: a day's estimate is the union of its hours' HyperLogLog sketches.
+    Copies do not change a sketch, so they are removed only from the counts.
     """
+    # Hashed, because the sketch would pass over an empty string.
+    hashes = F.transform(F.array_compact(_quoted_names()), lambda name: F.xxhash64(name))
+    hour = hour_of("fetched_at").alias("hour")
+    parsed = pin(_answered(polls, ALL_SYMBOLS).select("poll_id", hour, hashes.alias("hashes")))
+    counts = parsed.select("poll_id", "hour", F.array_size("hashes").alias("quotes")).distinct()
     hourly = (
-        _names(polls, payloads.ticker_array(F.col("body"))["name"])
-        .groupBy(hour_of("fetched_at").alias("hour"))
-        .agg(
-            F.count("*").alias("quotes"),
-            # Hashed, because the sketch would pass over an empty string.
-            F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_SIZE_LOG2).alias("sketch"),
-        )
+        parsed.select("hour", F.explode("hashes").alias("hash"))
+        .groupBy("hour")
+        .agg(F.hll_sketch_agg("hash", _SKETCH_SIZE_LOG2).alias("sketch"))
+        .join(counts.groupBy("hour").agg(F.sum("quotes").alias("quotes")), "hour")
     )
     periods = F.create_map(F.lit("hour"), "hour", F.lit("day"), day_start(day_of("hour")))
     return (
@@ -107,7 +115,8 @@ def _answered(polls: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _responses(polls: DataFrame, endpoint: str) -> DataFrame:
-    return _answered(polls, endpoint).select("poll_id", "list_id", "fetched_at", "body").distinct()
+    responses = _answered(polls, endpoint).select("poll_id", "fetched_at", "body")
+    return responses.dropDuplicates(["poll_id"])
 
 
 def _items(polls: DataFrame, endpoint: str, quotes: Column) -> DataFrame:
@@ -121,6 +130,5 @@ def _items(polls: DataFrame, endpoint: str, quotes: Column) -> DataFrame:
     )
 
 
-def _names(polls: DataFrame, names: Column) -> DataFrame:
-    quoted = _responses(polls, ALL_SYMBOLS).select("*", F.explode(names).alias("symbol"))
-    return quoted.where(F.col("symbol").isNotNull())
+def _quoted_names() -> Column:
+    return payloads.ticker_array(F.col("body"))["name"]

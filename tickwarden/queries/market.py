@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import day_of
 from tickwarden.jobs.maintenance import UNIFIED_VIEW
 from tickwarden.operators import bars, divergence, feeds, periods, reports, robust, volatility
 from tickwarden.operators.watchlist import filter_watchlist
@@ -26,15 +25,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ticks of each symbol lie in each of the time ranges that the reports cover."""
-    ticks = Snapshot(spark, data_dir).pooled().withColumn("day", day_of("observed_at", CLOCK.zone))
-    ranges = {
-        "today": periods.since_midnight(ticks, "observed_at", CLOCK),
-        "yesterday": periods.on_day(ticks, "observed_at", CLOCK, CLOCK.days_ago(1)),
-        "last_24_hours": periods.last_hours(ticks, "observed_at", CLOCK),
-        "last_week": periods.last_days(ticks, "day", CLOCK),
-    }
-    labelled = _labelled(ranges, "period", "symbol")
-    return labelled.groupBy("period", "symbol").agg(F.count("*").alias("ticks"))
+    return periods.count_by_period(Snapshot(spark, data_dir).pooled(), CLOCK)
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
