@@ -15,7 +15,9 @@ from tickwarden.operators.feeds import pool
 from tickwarden.operators.quality import rejects_today
 from tickwarden.operators.volatility import hourly_volatility
 from tickwarden.queries.snapshot import CLOCK
-from tickwarden.sources.store import CORE_TABLES
+from tickwarden.sources.exports import IncompleteExport
+from tickwarden.sources.files import Folder
+from tickwarden.sources.store import CORE_TABLES, CalendarConflict
 from tickwarden.sources.table import Table
 from tickwarden.streaming.replay import PlannedStop
 
@@ -157,6 +159,33 @@ def test_an_export_in_many_parts_keeps_its_order_and_is_replaced_by_the_next(
     assert (folder / "notes.txt").exists() and not list(folder.glob("_*"))
 
 
+def test_an_interrupted_export_cannot_pass_for_a_whole_one(
+    spark, awkward_store, awkward_dir, tmp_path, monkeypatch
+):
+    publish = Folder.publish
+
+    def stop_at_the_second_part(self, draft, name):
+        if name == "part-00001.csv":
+            raise PlannedStop
+        publish(self, draft, name)
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export = analytics.export_summary(awkward_store, str(tmp_path), CLOCK)
+        assert_same_rows(rows(export.lines()), list(Expected(awkward_dir).export_summary_csv()))
+        monkeypatch.setattr(Folder, "publish", stop_at_the_second_part)
+        with pytest.raises(PlannedStop):
+            analytics.export_summary(awkward_store, str(tmp_path), CLOCK)
+    with pytest.raises(IncompleteExport):
+        export.lines()
+
+
+def test_a_summary_never_mixes_two_calendars(one_day, tmp_path):
+    summary.summarize_day(one_day, Clock(MAY_25, "Europe/Helsinki"), MAY_24.date())
+    with pytest.raises(CalendarConflict, match="Europe/Helsinki"):
+        analytics.run_analytics(one_day, str(tmp_path), Clock(MAY_25))
+    assert (one_day.zone, one_day.summary.version) == ("Europe/Helsinki", 1)
+
+
 def test_a_second_migration_changes_nothing(spark, store, awkward_dir):
     store.primary.adopt(awkward_dir / "legacy_prices.parquet")
     assert "added source to primary_prices" in maintenance.migrate_store(store)

@@ -58,9 +58,11 @@ def test_json_lines_and_csv_are_read_with_their_declared_types(run, store, tmp_p
 def test_the_other_commands_run_on_one_store(run, store, awkward_dir, tmp_path):
     assert "rejected=0" not in run("route --input @tick_batches --watchlist @watchlist")
     assert "inserted=0" not in run("load --input @tick_batches --feed secondary")
-    assert "violating=0" not in run("import --input @price_imports")
+    assert "violating=0" not in run("check-import --input @price_imports")
     assert run("log-runs --input @run_events") == f"runs={store.run_log.read().count()}\n"
     assert run("backfill --input @legacy_prices") == f"bars={store.summary.read().count()}\n"
+    assert "inserted=0" not in run("import --input @price_imports")
+    assert "primary_prices.unique_key: 0 of" in run("audit --watchlist @watchlist", 1)
     run(f"export --out {tmp_path} --as-of 2025-11-05T00:00:00Z")
     run(f"archive --out {tmp_path / 'archive'} --as-of 2025-11-05T00:00:00Z")
     assert main(f"query row_count --input {awkward_dir} --save {tmp_path / 'count'}".split()) == 0
@@ -71,5 +73,9 @@ def test_failures_are_reported_in_the_exit_code(run, tmp_path):
     timeouts = tmp_path / "timeouts.parquet"
     pq.write_table(arrow_table(schemas.RAW_POLLS, [poll(1, None, error_kind="timeout")]), timeouts)
     assert "failed_runs=1" in run(f"ingest --input {timeouts} --watchlist @watchlist", 1)
+    assert "API_TIMEOUT" in run("incidents")
+    run("audit --watchlist @watchlist")
+    run("migrate --zone Europe/Helsinki")
+    run("migrate --zone UTC", 1)
     run("ingest --input @raw_polls", 1)
     run("load --input @tick_batches --feed secondary --strict", 1)

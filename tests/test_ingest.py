@@ -1,15 +1,19 @@
 """What the ingest jobs and the tick loads leave in the store, also when repeated or interrupted."""
 
 import json
+from datetime import timedelta
 from decimal import Decimal
+from itertools import count
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import frame, minute, poll, rows, settings, ticks, watchlist
 from tickwarden import Store, schemas
 from tickwarden.functions.bands import SPIKE
-from tickwarden.jobs import ingest, loads
-from tickwarden.jobs.baselines import current_baselines
+from tickwarden.jobs import imports, ingest, loads
+from tickwarden.jobs.baselines import BASELINES, current_baselines
+from tickwarden.jobs.incidents import list_incidents
 from tickwarden.jobs.run_log import apply_run_events
 from tickwarden.plans.skew import MIN_PIECE_ROWS
 from tickwarden.sources.table import Table
@@ -96,12 +100,62 @@ def test_baselines_follow_the_price_table_whoever_writes_it(spark, store):
     assert rows(current_baselines(store), "price") == [(100,)]
 
 
-def test_the_ungated_job_loads_any_price_and_warns_of_missing_symbols(spark, store, caplog):
-    offered = polls(spark, poll(1, quoting(AAA=-1)))
-    load = ingest.ingest_ungated(store, offered, watchlist(spark, "AAA", "BBB"))
-    assert rows(load.runs, "status", "symbols_missing") == [("SUCCESS", 1)]
+def test_a_load_writes_the_baselines_of_its_own_symbols_only(spark, store):
+    loads.insert_ignore(store.primary, ticks(spark, (1, 0, 7), symbol="BBB"))
+    current_baselines(store)
+    before = store.table(BASELINES).version
+    loads.insert_ignore(store.primary, ticks(spark, (2, 0, 100)))
+    assert sorted(rows(current_baselines(store), "symbol", "price")) == [("AAA", 100), ("BBB", 7)]
+    assert rows(store.table(BASELINES).read_added(before), "symbol") == [("AAA",)]
+
+
+def test_the_ungated_job_loads_any_price_and_stores_every_missing_symbol(spark, store, caplog):
+    offered, absent = polls(spark, poll(1, quoting(AAA=-1))), [f"B{number}" for number in range(9)]
+    load = ingest.ingest_ungated(store, offered, watchlist(spark, "AAA", *absent))
+    assert rows(load.runs, "status", "symbols_missing", "records_skipped") == [("SUCCESS", 9, 0)]
     assert rows(store.primary.read(), "price") == [(-1,)]
-    assert "BBB in poll 1" in caplog.text
+    assert "table missing_symbols" in caplog.text
+    ingest.ingest_ungated(store, offered, watchlist(spark, "AAA", *absent))
+    stored = sorted(rows(list_incidents(store), "kind", "poll_id", "detail"))
+    assert stored == [("missing", 1, symbol) for symbol in absent]
+
+
+@pytest.mark.parametrize("continuous", [False, True], ids=["batch", "stream"])
+def test_an_enormous_exponent_fails_only_its_own_poll(spark, store, continuous):
+    offered = polls(spark, *RUNS[:2], poll(3, quoting(AAA="1e2147483647")), RUNS[3])
+    if continuous:
+        (stream,) = deliveries(offered, "poll_id", count=1)
+        stream_ingest(store, stream, watchlist(spark, "AAA")).awaitTermination()
+    else:
+        ingest.ingest_gated(store, offered, watchlist(spark, "AAA"))
+    assert_loaded_once(store)
+
+
+def test_polls_and_other_collectors_runs_may_share_their_ids(spark, store):
+    theirs = [
+        dict(id=1, status="SUCCESS"), dict(id=2, status="FAILED"), dict(id=4, status="RUNNING")
+    ]
+    logged = [run | {"list_id": 9, "run_start": minute(0)} for run in theirs]
+    store.run_log.append(frame(spark, schemas.RUN_LOG, logged))
+    ingest.ingest_gated(store, polls(spark, *RUNS), watchlist(spark, "AAA"))
+    finish = dict(
+        event_id=1, run_id=4, list_id=9, kind="finish", event_at=minute(1), status="FAILED"
+    )
+    apply_run_events(store, frame(spark, schemas.RUN_EVENTS, [finish]))
+    log = store.run_log.read()
+    others = [(1, "SUCCESS"), (2, "FAILED"), (4, "FAILED")]
+    assert sorted(rows(log.where("poll_id IS NULL"), "id", "status")) == others
+    assert sorted(rows(log.where("list_id = 1"), "poll_id", "status")) == [it[:2] for it in LOGGED]
+    assert store.primary.read().count() == 2
+
+
+def test_a_run_starts_and_ends_on_one_clock_however_late_it_is_loaded(spark, tmp_path):
+    readings = (minute(10**6) + timedelta(seconds=seconds) for seconds in count(0, 3))
+    store = Store(spark, tmp_path, now=lambda: next(readings))
+    ingest.ingest_gated(store, polls(spark, RUNS[0]), watchlist(spark, "AAA"))
+    ((start, end),) = rows(store.run_log.read(), "run_start", "run_end")
+    assert (start, end - start) == (minute(1), timedelta(seconds=3))
+    assert rows(store.primary.read(), "created_at") == [(minute(10**6) + timedelta(seconds=3),)]
 
 
 def test_the_continuous_ingest_can_run_without_the_gate(spark, store):
@@ -140,6 +194,9 @@ def test_another_ingest_job_first_completes_an_interrupted_one(spark, store):
         ingest.ingest_gated(store, polls(spark, *RUNS), watched, after_ticks=stop_on_purpose)
     ingest.seed_secondary_feed(store, polls(spark), watched)
     assert_loaded_once(store)
+    assert sorted(rows(list_incidents(store), "kind", "poll_id")) == [
+        ("crash", None), ("failed", 3)
+    ]
 
 
 def test_the_first_write_wins_and_a_second_load_inserts_nothing(spark, store):
@@ -158,6 +215,14 @@ def test_a_strict_load_stores_everything_or_nothing(spark, store):
     assert rows(store.secondary.read(), "price") == [(100,)]
 
 
+@pytest.mark.parametrize("insert", [loads.insert_ignore, loads.insert_strict])
+def test_a_load_can_refuse_overlong_labels(spark, store, insert):
+    offered = ticks(spark, (1, 0, 100)).unionByName(ticks(spark, (2, 0, 100), symbol="X" * 21))
+    with pytest.raises(PySparkException, match="symbol is longer than 20"):
+        insert(store.primary, offered, check_labels=True)
+    assert store.primary.read().isEmpty() and insert(store.primary, offered).inserted == 2
+
+
 def test_a_routed_run_reports_what_its_tables_hold_and_repeats_no_row(spark, store):
     loads.insert_ignore(store.primary, ticks(spark, (0, 0, 100)))
     offered = ticks(spark, (1, 0, 101), (1, 1, 200), (1, 1, 102))
@@ -169,13 +234,24 @@ def test_a_routed_run_reports_what_its_tables_hold_and_repeats_no_row(spark, sto
 def test_an_import_sets_violations_aside_with_their_text_and_repeats_no_row(spark, store):
     offered = [dict(row_id=1, symbol="AAA", price=" 1e2 "), dict(row_id=2, price="12,50")]
     for _ in range(2):
-        loads.import_prices(store, frame(spark, schemas.PRICE_IMPORTS, offered), minute(0))
-    imported = store.table(loads.IMPORTED_PRICES).read()
+        imports.check_imports(store, frame(spark, schemas.PRICE_IMPORTS, offered), minute(0))
+    imported = store.table(imports.IMPORTED_PRICES).read()
     assert rows(imported) == [(1, "AAA", 100, minute(0), "primary")]
-    violations = store.table(loads.IMPORT_VIOLATIONS).read()
+    violations = store.table(imports.IMPORT_VIOLATIONS).read()
     assert rows(violations, "violations", "offered.price") == [("symbol,price", "12,50")]
 
 
+def test_imported_rows_reach_the_price_table_and_the_bars_once(spark, store):
+    prices = ["100", "junk", "101"]
+    offered = [dict(row_id=number, symbol="AAA", price=it) for number, it in enumerate(prices)]
+    offered = frame(spark, schemas.PRICE_IMPORTS, offered)
+    counts = [imports.import_prices(store, offered, minute(0))[1] for _ in range(2)]
+    assert counts == [loads.Counts(3, 1, 1, 1), loads.Counts(3, 0, 2, 1)]
+    assert rows(store.primary.read(), "price", "source") == [(100, "primary")]
+    assert rows(store.summary.read(), "close_price", "written_by") == [(100, "import")]
+    assert store.table(imports.IMPORT_VIOLATIONS).read().count() == 1
+
+
 def test_run_messages_are_paired_across_calls_and_may_come_again(spark, store):
     def apply(event_id, kind, at, status=None):
         event = {"event_id": event_id, "run_id": 7, "list_id": 1, "kind": kind, "status": status}

@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter on large input."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tests.support import executed_plan
+from tests.support import executed_plan, settings
+from tickwarden.plans import parallel
 from tickwarden.queries.catalog import QUERIES
 
 
@@ -25,6 +27,33 @@ def test_time_bounds_reach_the_scan(plan_of, name, column):
     assert re.search(rf"PushedFilters: \[[^\]]*GreaterThan\({column}", plan_of(name))
 
 
+def test_the_report_periods_take_one_bounded_scan_of_each_table(plan_of):
+    scans = re.findall("FileScan.*", plan_of("filter_time"))
+    assert len(scans) == 2 and all("GreaterThanOrEqual(observed_at" in scan for scan in scans)
+
+
+def test_both_ends_of_the_days_wanted_reach_adopted_files(spark, store, data_root):
+    store.primary.adopt(data_root / "sf0.001" / "primary_prices.parquet")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(store.primary.read_days([date(2025, 10, 25), date(2025, 10, 27)]))
+    assert "GreaterThanOrEqual(observed_at" in plan and "LessThanOrEqual(observed_at" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "moves_bodies"),
+    [("approx_distinct_symbols", False), ("unwatched_symbols", False), ("decode_price_map", True)],
+)
+def test_on_large_input_a_body_is_never_a_shuffle_key(plan_of, monkeypatch, name, moves_bodies):
+    monkeypatch.setattr(parallel, "_LEAST_SPLIT_BYTES", 0)
+    plan = plan_of(name)
+    assert not re.search("Exchange.*body|REPARTITION", plan)
+    assert bool(re.search("Aggregate.*body", plan)) == moves_bodies
+
+
+def test_a_sweep_of_thresholds_folds_once(plan_of):
+    assert plan_of("threshold_sweep").count("MapInArrow") == 1
+
+
 def test_bars_read_only_their_columns_and_sort_nothing(plan_of):
     plan = plan_of("daily_ohlc")
     assert "created_at" not in plan and "Sort" not in plan

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import T0, frame, rows, ticks
+from tests.support import T0, executed_plan, frame, rows, ticks
 from tickwarden import Store
 from tickwarden.schemas import DATE, LONG, STRING, columns
 from tickwarden.sources.store import PRIMARY_PRICES
@@ -90,6 +90,34 @@ def test_compaction_keeps_the_rows_and_names_the_folders_it_replaced(spark, stor
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True] * 3
 
 
+def test_what_was_added_stays_exact_unless_compaction_mixed_it_with_older_rows(spark, store):
+    for batch in range(3):
+        store.primary.append(ticks(spark, (batch, batch, 100)))
+    store.primary.compact()
+    store.primary.append(ticks(spark, (3, 3, 100)))
+    reopened = Store(spark, store.root).primary
+    assert reopened.version == 5 and rows(reopened.read_added(3, exact=True), "batch_id") == [(3,)]
+    assert reopened.read_added(2, exact=True) is None and reopened.read_added(2).count() == 4
+
+
+def test_a_small_change_to_a_large_keyed_table_shuffles_and_rewrites_only_itself(spark, store):
+    table = store.table(TableSpec("states", columns(key=LONG, text=STRING), upsert_key=["key"]))
+    table.replace(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS text"))
+    large = set(table.read().inputFiles())
+    for text in ("changed", "changed again"):
+        table.append(notes(spark, a=text))
+    matching = table.read_matching(notes(spark, a="").select("key"))
+    plan = executed_plan(matching)
+    assert rows(matching, "text") == [("changed again",)]
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert table.compact() == 2 and large < set(table.read().inputFiles())
+
+    for text in ("and again", "once more"):
+        table.append(notes(spark, a=text))
+    assert (table.compact(), table.load_count, table.read().count()) == (3, 2, 50_000)
+    assert rows(table.read().where("key = 97"), "text") == [("once more",)]
+
+
 def test_only_an_empty_table_can_adopt_files_and_only_files_that_exist(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         store.primary.adopt(tmp_path / "old")

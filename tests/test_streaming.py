@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows, ticks, watchlist
 from tickwarden import Store
+from tickwarden.queries import streams
 from tickwarden.queries.snapshot import Snapshot
 from tickwarden.sources.inputs import stream_input
 from tickwarden.sources.store import DAILY_SUMMARY
@@ -17,6 +18,7 @@ from tickwarden.streaming.replay import PlannedStop, await_planned_stop, deliver
 # Each job with its output table, the table after whose second write it is made to crash, and
 # whether it takes the watchlist.
 JOBS = {
+    "gate, after admission": (checks.stream_gate, checks.GATE_VERDICTS, "gate_batches", True),
     "gate, between its writes": (checks.stream_gate, checks.GATE_VERDICTS, "gate_verdicts", True),
     "gate, after both": (checks.stream_gate, checks.GATE_VERDICTS, "gate_state", True),
     "alerts, between its writes": (
@@ -32,7 +34,10 @@ JOBS = {
         False,
     ),
     "dedup": (loading.stream_dedup, loading.UNIQUE_TICKS, "unique_ticks", False),
-    "daily summary": (loading.refresh_daily_summary, DAILY_SUMMARY, "primary_prices", False),
+    "bars, after the ticks": (
+        loading.refresh_daily_summary, DAILY_SUMMARY, "primary_prices", False
+    ),
+    "bars, after the totals": (loading.refresh_daily_summary, DAILY_SUMMARY, "bar_totals", False),
     "volatility, between its writes": (
         boards.stream_hourly_volatility,
         boards.HOURLY_VOLATILITY,
@@ -82,6 +87,49 @@ def test_three_deliveries_with_a_crash_and_compactions_equal_one_without(
     assert_same_rows(content(troubled, output), content(calm, output))
 
 
+@pytest.mark.parametrize("name", ["gate", "divergence"])
+def test_a_second_landing_changes_nothing_and_a_straggler_is_set_aside(
+    spark, store, tmp_path, caplog, name
+):
+    prices = {1: 100, 2: 112, 3: 125, 4: 500, 5: 140, 6: 141}
+    primary = ticks(spark, *((batch, batch, price) for batch, price in prices.items()))
+    both = primary.unionByName(ticks(spark, (0, 0, 100), (6, 6, 141), source="secondary"))
+    output = checks.GATE_VERDICTS if name == "gate" else checks.DIVERGENCE_ALERTS
+
+    def land_and_run(into, *deliveries):
+        for batches in deliveries:
+            landed = both.where(both.batch_id.isin(*batches)).coalesce(1)
+            landed.write.parquet(f"{into.root}/_landing", "append")
+        stream = stream_input(spark, "tick_batches", f"{into.root}/_landing", files_per_batch=1)
+        if name == "gate":
+            checks.stream_gate(into, stream, watchlist(spark)).awaitTermination()
+        else:
+            checks.stream_divergence_alerts(into, stream).awaitTermination()
+
+    calm = Store(spark, tmp_path / "calm")
+    land_and_run(calm, [0, 1, 2, 3, 5, 6])
+    land_and_run(store, [0, 1, 2, 3, 5], [0, 1, 2])
+    land_and_run(Store(spark, store.root), [1, 2, 4, 5, 6])
+    assert_same_rows(content(store, output), content(calm, output))
+    assert rows(Table.open(spark, f"{store.root}/{name}_late_ticks").read(), "price") == [(500,)]
+    assert f"{name}_late_ticks" in caplog.text
+
+
+def test_the_gates_state_is_written_only_for_symbols_whose_baseline_moves(spark, store):
+    others = ticks(spark, (1, 1, 7), (2, 0, 7), symbol="BBB")
+    for stream in deliveries(
+        ticks(spark, (1, 0, 100), (2, 1, 101)).unionByName(others), "batch_id"
+    ):
+        checks.stream_gate(store, stream, watchlist(spark)).awaitTermination()
+    assert rows(store.table(checks.GATE_STATE).read_added(1), "symbol", "price") == [("AAA", 101)]
+
+
+def test_the_restart_drill_fails_if_its_stop_does_not_happen(spark, data_root, monkeypatch):
+    monkeypatch.setattr(streams, "stop_on_purpose", lambda: None)
+    with pytest.raises(RuntimeError, match="planned stop"):
+        streams.stream_ingest_restart(spark, str(data_root / "sf0.001"))
+
+
 def test_on_the_board_a_tie_goes_to_the_secondary_feed_and_then_to_the_first_sent(spark, store):
     secondary = ticks(spark, (2, 5, 101), (3, 5, 102), (4, 0, 103), source="secondary")
     for stream in deliveries(ticks(spark, (1, 5, 100)).unionByName(secondary), "batch_id"):

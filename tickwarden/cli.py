@@ -10,7 +10,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.clock import Clock
-from tickwarden.jobs import analytics, ingest, loads, maintenance, run_log
+from tickwarden.jobs import (
+    analytics,
+    audit,
+    imports,
+    incidents,
+    ingest,
+    loads,
+    maintenance,
+    run_log,
+)
 from tickwarden.operators import reports
 from tickwarden.operators.keys import offered_ticks
 from tickwarden.operators.polls import current_prices
@@ -18,7 +27,7 @@ from tickwarden.queries.catalog import QUERIES
 from tickwarden.schemas import PRIMARY, SECONDARY
 from tickwarden.session import build_session
 from tickwarden.sources.inputs import FORMATS, read_input, stream_input
-from tickwarden.sources.store import CORE_TABLES, Store
+from tickwarden.sources.store import CORE_TABLES, CalendarConflict, Store
 from tickwarden.streaming import boards, checks, loading
 
 logger = logging.getLogger(__name__)
@@ -31,11 +40,12 @@ _OPTIONS = {
     "--out": {"required": True, "help": "the folder to write to"},
     "--watchlist": {"help": "the watchlist: Parquet, or a .json or .csv file"},
     "--as-of": {"type": datetime.fromisoformat, "help": "an ISO time with offset; default: now"},
-    "--zone": {"default": "UTC", "help": "the reporting time zone; default: UTC"},
+    "--zone": {"help": "the reporting time zone; default: the store's, or else UTC"},
     "--feed": {"choices": (PRIMARY, SECONDARY), "default": PRIMARY},
     "--table": {"required": True, "choices": [spec.name for spec in CORE_TABLES]},
     "--mode": {"choices": ("gated", "ungated", "single", "secondary"), "default": "gated"},
     "--strict": {"action": "store_true", "help": "abort on a key conflict instead of skipping"},
+    "--check-labels": {"action": "store_true", "help": "abort on an overlong symbol or source"},
     "--every": {"help": "keep running, such as '1 minute'; default: until the input is used up"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
     "--save": {"help": "write the whole result here as Parquet instead of showing its first rows"},
@@ -74,7 +84,7 @@ class Call:
 
     @property
     def clock(self) -> Clock:
-        return Clock(self.now, self.args.zone)
+        return Clock(self.now, self.args.zone or self.store.zone)
 
     @property
     def watchlist(self) -> DataFrame:
@@ -98,7 +108,9 @@ def _adopt(call: Call) -> None:
 
 
 def _migrate(call: Call) -> None:
-    """Create missing tables and upgrade older ones."""
+    """Create missing tables, upgrade older ones and, if one is given, record the reporting zone."""
+    if call.args.zone:
+        call.store.settle_zone(call.args.zone)
     print("\n".join(maintenance.migrate_store(call.store)) or "up to date")
 
 
@@ -126,7 +138,7 @@ def _load(call: Call) -> None:
     """Load one feed's decoded ticks without the gate."""
     insert = loads.insert_strict if call.args.strict else loads.insert_ignore
     ticks = offered_ticks(call.input("tick_batches"), call.args.feed)
-    print(insert(call.store.prices(call.args.feed), ticks))
+    print(insert(call.store.prices(call.args.feed), ticks, call.args.check_labels))
 
 
 def _route(call: Call) -> None:
@@ -136,11 +148,33 @@ def _route(call: Call) -> None:
 
 
 def _import(call: Call) -> None:
-    """Type price rows given as text, setting aside those that break the table's rules."""
-    conforming, violating = loads.import_prices(call.store, call.input("price_imports"), call.now)
+    """Load price rows given as text and update their bars; set aside those that break a rule."""
+    _, counts = imports.import_prices(call.store, call.input("price_imports"), call.now)
+    print(f"inserted={counts.inserted}, skipped={counts.skipped}, refused={counts.rejected}")
+
+
+def _check_import(call: Call) -> None:
+    """Type price rows given as text and store them for review, without loading any."""
+    conforming, violating = imports.check_imports(call.store, call.input("price_imports"), call.now)
     print(f"conforming={conforming.count()}, violating={violating.count()}")
 
 
+def _incidents(call: Call) -> None:
+    """List the failed fetches, missing symbols and crashes of the ingest, newest first."""
+    call.deliver(incidents.list_incidents(call.store).orderBy("noted_at", ascending=False))
+
+
+def _audit(call: Call) -> None:
+    """Check the stored tables against the data quality rules. Fails if any row breaks one."""
+    rules = audit.audit_store(call.store, call.watchlist).collect()
+    for rule in sorted(rules):
+        print(f"{rule.table_name}.{rule.rule}: {rule.failed} of {rule.checked} rows fail")
+    if broken := sum(rule.failed > 0 for rule in rules):
+        raise CommandFailed(
+            f"{broken} rules are broken; table {audit.VIOLATIONS.name} has the rows"
+        )
+
+
 def _log_runs(call: Call) -> None:
     """Apply start and finish messages to the run log."""
     print(f"runs={run_log.apply_run_events(call.store, call.input('run_events')).count()}")
@@ -221,11 +255,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     loads_input, clock = ("--store", "--input", "--format"), ("--as-of", "--zone")
     add("adopt", _adopt, "--store", "--table", "--input")
-    add("migrate", _migrate, "--store")
+    add("migrate", _migrate, "--store", "--zone")
     add("ingest", _ingest, *loads_input, "--watchlist", "--mode")
-    add("load", _load, *loads_input, "--feed", "--strict")
+    add("load", _load, *loads_input, "--feed", "--strict", "--check-labels")
     add("route", _route, *loads_input, "--watchlist")
     add("import", _import, *loads_input, "--as-of")
+    add("check-import", _check_import, *loads_input, "--as-of")
+    add("incidents", _incidents, "--store", "--save")
+    add("audit", _audit, "--store", "--watchlist")
     add("log-runs", _log_runs, *loads_input)
     add("analytics", _analytics, "--store", "--out", *clock)
     add("export", _export, "--store", "--out", *clock)
@@ -250,7 +287,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tickwarden").setLevel(logging.INFO)
     try:
         args.run(Call(build_session(), args))
-    except (CommandFailed, loads.LoadAborted) as failure:
+    except (CommandFailed, CalendarConflict, loads.LoadAborted) as failure:
         logger.error("%s", failure)
         return 1
     return 0

@@ -6,6 +6,10 @@ from datetime import UTC, date, datetime, time, timedelta, tzinfo
 from zoneinfo import ZoneInfo
 
 
+def wall_time() -> datetime:
+    return datetime.now(UTC)
+
+
 @dataclass(frozen=True)
 class Clock:
     """Stands in for the wall clock, so that a report can be made again for any moment.
@@ -20,10 +24,12 @@ class Clock:
     def __post_init__(self) -> None:
         if self.as_of.utcoffset() is None:
             raise ValueError("as_of must carry a time zone")
+        # An unknown zone fails here, before anything is written for it.
+        self.as_of.astimezone(_tzinfo(self.zone))
 
     @property
     def today(self) -> date:
-        return self.as_of.astimezone(self._tzinfo).date()
+        return self.as_of.astimezone(_tzinfo(self.zone)).date()
 
     def days_ago(self, days: int) -> date:
         return self.today - timedelta(days=days)
@@ -33,11 +39,16 @@ class Clock:
 
     def bounds(self, day: date) -> tuple[datetime, datetime]:
         """The first instants of a local day and of the day after it, in UTC."""
-        start = datetime.combine(day, time(), self._tzinfo)
-        return start.astimezone(UTC), (start + timedelta(days=1)).astimezone(UTC)
+        return day_bounds(day, self.zone)
 
-    @property
-    def _tzinfo(self) -> tzinfo:
-        if re.fullmatch(r"[+-]\d\d:\d\d", self.zone):
-            return datetime.strptime(self.zone, "%z").tzinfo
-        return ZoneInfo(self.zone)
+
+def day_bounds(day: date, zone: str) -> tuple[datetime, datetime]:
+    """The first instants of a day in ``zone`` and of the day after it, in UTC."""
+    start = datetime.combine(day, time(), _tzinfo(zone))
+    return start.astimezone(UTC), (start + timedelta(days=1)).astimezone(UTC)
+
+
+def _tzinfo(zone: str) -> tzinfo:
+    if re.fullmatch(r"[+-]\d\d:\d\d", zone):
+        return datetime.strptime(zone, "%z").tzinfo
+    return ZoneInfo(zone)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = _SECONDS_PER_DAY * MICROS_PER_SECOND
 _WALL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 

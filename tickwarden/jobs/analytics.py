@@ -11,17 +11,18 @@ from tickwarden.jobs.ingest import ingest_gated, seed_secondary_feed
 from tickwarden.jobs.maintenance import migrate_store
 from tickwarden.jobs.summary import summarize_all, summarize_day
 from tickwarden.operators import reports
-from tickwarden.operators.bars import number_newest_first
 from tickwarden.operators.divergence import source_divergence
 from tickwarden.operators.feeds import pool
 from tickwarden.operators.periods import REPORT_DAYS, REPORT_HOURS
 from tickwarden.operators.volatility import hourly_volatility, volatility_head
 from tickwarden.plans.parallel import together
-from tickwarden.sources.exports import publish_lines
+from tickwarden.sources.exports import publish_lines, read_csv_records
 from tickwarden.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+_CSV_LINE_END = "\r\n"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -32,10 +33,8 @@ class Export:
     bars: DataFrame
 
     def lines(self) -> DataFrame:
-        """The records written, header included, with their ``line_no``."""
-        header = _header(self.bars).withColumn("line_no", F.lit(1).cast("long"))
-        records = number_newest_first(reports.csv_lines(self.bars), start=2)
-        return records.select("line_no", "line").unionByName(header)
+        """The records as read back from the files, header included, with their ``line_no``."""
+        return read_csv_records(self.bars.sparkSession, self.path, _CSV_LINE_END)
 
 
 @dataclass(frozen=True)
@@ -57,13 +56,14 @@ def export_summary(store: Store, folder: str, clock: Clock, days: int = REPORT_D
     lines = _header(bars).unionByName(reports.csv_lines(bars), allowMissingColumns=True)
     ordered = lines.orderBy(F.desc_nulls_first("trade_date"), "symbol").select("line")
     export = Export(f"{folder}/daily_summary_{clock.today:%Y%m%d}", bars.count(), bars)
-    publish_lines(ordered, export.path, ".csv", line_end="\r\n")
+    publish_lines(ordered, export.path, ".csv", _CSV_LINE_END)
     logger.info("exported %d rows to %s", export.rows, export.path)
     return export
 
 
 def run_analytics(store: Store, folder: str, clock: Clock) -> AnalyticsReport:
     """Compare the feeds, report volatility, upsert yesterday's bars and export the last week."""
+    store.settle_zone(clock.zone)
     yesterday = clock.days_ago(1)
     comparison_path, volatility, upserted = together(
         store.spark,
@@ -82,6 +82,7 @@ def polls_to_daily_bars(
     store: Store, polls: DataFrame, watchlist: DataFrame, folder: str, clock: Clock
 ) -> Export:
     """Set up the store, load both feeds, summarize every day and export the last week."""
+    store.settle_zone(clock.zone)
     migrate_store(store)
     seed_secondary_feed(store, polls, watchlist)
     ingest_gated(store, polls, watchlist)

@@ -5,24 +5,35 @@ from pyspark.sql import DataFrame
 from tickwarden.operators.feeds import latest_prices
 from tickwarden.schemas import INSTANT, PRICE, STRING, columns
 from tickwarden.sources.store import Store
-from tickwarden.sources.table import Step, TableSpec
+from tickwarden.sources.table import LOADS_PER_COMPACTION, Step, TableSpec
 
-BASELINES = TableSpec("baselines", columns(symbol=STRING, price=PRICE, observed_at=INSTANT))
+BASELINES = TableSpec(
+    "baselines", columns(symbol=STRING, price=PRICE, observed_at=INSTANT), upsert_key=("symbol",)
+)
 _COVERS = "primary version"
 
 
-def current_baselines(store: Store) -> DataFrame:
-    """Each symbol's newest primary price, brought up to date from the ticks added since last time.
+def current_baselines(store: Store, ticks: DataFrame | None = None) -> DataFrame:
+    """The newest primary price of every symbol, or of those that ``ticks`` have."""
+    update_baselines(store)
+    table = store.table(BASELINES)
+    if ticks is None or table.load_count < 2:
+        return table.read()
+    return table.read_matching(ticks.select("symbol").distinct())
+
 
-    It follows the price table's versions, so it is right whichever job wrote those ticks.
+def update_baselines(store: Store) -> None:
+    """Take in the ticks added since last time, writing only their symbols.
+
+    The table follows the price table's versions, so it is right whichever job wrote those ticks.
     """
     table, prices = store.table(BASELINES), store.primary
-    covered, current = table.last_step(_COVERS), prices.version
-    if covered == current:
-        return table.read()
-    added = prices.read_added(covered)
-    if added is None:
-        candidates = prices.read()
-    else:
-        candidates = table.read().unionByName(added.select(*BASELINES.schema.names))
-    return table.replace(latest_prices(candidates), Step(_COVERS, current))
+    covered, step = table.last_step(_COVERS), Step(_COVERS, prices.version)
+    if covered == step.number:
+        return
+    if (added := prices.read_added(covered)) is None:
+        table.replace(latest_prices(prices.read()), step)
+        return
+    earlier = table.read_matching(added.select("symbol").distinct())
+    table.append(latest_prices(earlier.unionByName(added.select(*earlier.columns))), step)
+    table.compact(LOADS_PER_COMPACTION)

@@ -12,17 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.jobs.baselines import current_baselines
+from tickwarden.jobs.baselines import current_baselines, update_baselines
+from tickwarden.jobs.incidents import MISSING_SYMBOLS
 from tickwarden.jobs.journal import Load, Rules, load_polls
 from tickwarden.operators import keys
 from tickwarden.operators.gate import replay_gate
-from tickwarden.operators.polls import (
-    ERROR_CODES,
-    ERROR_PROSE,
-    count_missing_symbols,
-    decode_polls,
-    missing_symbols,
-)
+from tickwarden.operators.polls import ERROR_CODES, ERROR_PROSE, decode_polls, missing_symbols
 from tickwarden.plans.scratch import pin
 from tickwarden.plans.series import Series
 from tickwarden.schemas import (
@@ -32,6 +27,7 @@ from tickwarden.schemas import (
     INSERTED,
     MAX_LABEL_LENGTH,
     PRIMARY,
+    REFUSED,
     SECONDARY,
     SINGLE_SYMBOL,
     SKIPPED,
@@ -42,9 +38,6 @@ from tickwarden.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-REFUSED = "refused"
-_NAMED_IN_WARNING = 5
-
 
 def ingest_gated(
     store: Store,
@@ -59,12 +52,12 @@ def ingest_gated(
     """
 
     def route(ticks: DataFrame, stored: DataFrame) -> DataFrame:
-        judged = pin(replay_gate(ticks, current_baselines(store), watchlist))
+        judged = pin(replay_gate(ticks, current_baselines(store, ticks), watchlist))
         return keys.changes(judged, stored)
 
     endpoints, routes = _feeds(route, both_feeds)
     decode = partial(decode_polls, watchlist=watchlist, endpoints=endpoints)
-    rules = Rules(endpoints, decode, routes, prepare=partial(current_baselines, store))
+    rules = Rules(endpoints, decode, routes, prepare=partial(update_baselines, store))
     return load_polls(store, polls, rules, after_ticks)
 
 
@@ -75,15 +68,18 @@ def ingest_ungated(
     both_feeds: bool = False,
     after_ticks: Callable[[], None] | None = None,
 ) -> Load:
-    """Load every watched price, log errors in prose and warn of symbols that a response lacks."""
+    """Load any watched price, log errors in prose and store every symbol that a response lacks."""
     endpoints, routes = _feeds(keys.changes, both_feeds)
+    decode = partial(decode_polls, watchlist=watchlist, endpoints=endpoints, wording=ERROR_PROSE)
 
-    def decode(raw: DataFrame) -> DataFrame:
-        decoded = decode_polls(raw, watchlist, endpoints, ERROR_PROSE)
-        return count_missing_symbols(decoded, watchlist)
+    def find_missing(decoded: DataFrame) -> DataFrame:
+        return missing_symbols(decoded.where(F.col("endpoint") == ALL_SYMBOLS), watchlist)
 
-    load = load_polls(store, polls, Rules(endpoints, decode, routes), after_ticks)
-    _warn_of_missing_symbols(load.polls.where(F.col("symbols_missing") > 0), watchlist)
+    rules = Rules(endpoints, decode, routes, find_missing=find_missing)
+    load = load_polls(store, polls, rules, after_ticks)
+    if incomplete := load.runs.where(F.col("symbols_missing") > 0).count():
+        table = MISSING_SYMBOLS.name
+        logger.warning("%d responses lack watched symbols; table %s names all", incomplete, table)
     return load
 
 
@@ -152,12 +148,3 @@ def _feeds(primary_route: Callable, both_feeds: bool) -> tuple[list[str], dict[s
     if both_feeds:
         return [ALL_SYMBOLS, COINS], {PRIMARY: primary_route, SECONDARY: keys.changes}
     return [ALL_SYMBOLS], {PRIMARY: primary_route}
-
-
-def _warn_of_missing_symbols(incomplete: DataFrame, watchlist: DataFrame) -> None:
-    if examples := missing_symbols(incomplete, watchlist).take(_NAMED_IN_WARNING):
-        logger.warning(
-            "%d responses lack watched symbols (see symbols_missing in the run log), such as %s",
-            incomplete.count(),
-            ", ".join(f"{row.symbol} in poll {row.poll_id}" for row in examples),
-        )

@@ -1,18 +1,20 @@
 """The part that all ingest jobs share: loading polls exactly once, with a log row for each.
 
-A load changes up to four tables, and storing its ticks changes the history that it was judged
+A load changes up to five tables, and storing its ticks changes the history that it was judged
 against. So its decisions are first written to a journal, and every table is fed from there. A job
 that finds an unfinished journal completes it as decided, and then passes over the closed polls.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
+from tickwarden.jobs.incidents import MISSING, MISSING_SYMBOLS, recording_crashes
 from tickwarden.jobs.loads import append_new_ticks, rivals, stamped
 from tickwarden.operators.gate import reject_records
 from tickwarden.operators.polls import normalize_ticks
@@ -47,8 +49,7 @@ JOURNAL_POLLS = TableSpec(
         status=STRING,
         error_message=STRING,
         api_latency_ms=INT,
-        ticks=ArrayType(columns(pos=INT, symbol=STRING, price=PRICE, list_id=LONG)),
-        symbols_missing=LONG,
+        ticks=ArrayType(columns(pos=INT, symbol=STRING, price=PRICE)),
     ),
 )
 JOURNAL_TICKS = TableSpec(
@@ -66,9 +67,11 @@ JOURNAL_TICKS = TableSpec(
         expected_min=DecimalType(25, 12),
         expected_max=DecimalType(25, 12),
         run_error=STRING,
+        list_id=LONG,
     ),
 )
 _WRITER = "ingest"
+_POLL_AS_BATCH = {"poll_id": "batch_id", "fetched_at": "observed_at"}
 
 
 @dataclass(frozen=True)
@@ -78,13 +81,14 @@ class Rules:
     ``decode`` turns raw polls into decoded ones. Each of the ``routes`` is given one feed's ticks
     and the stored ticks that they could collide with. It returns those that it does not skip, with
     an ``outcome`` and perhaps a ``run_error``, which fails the tick's run. ``prepare`` runs while
-    the polls are decoded.
+    the polls are decoded, and ``find_missing`` names the symbols that decoded polls left out.
     """
 
     endpoints: Sequence[str]
     decode: Callable[[DataFrame], DataFrame]
     routes: dict[str, Callable[[DataFrame, DataFrame], DataFrame]]
     prepare: Callable[[], object] = lambda: None
+    find_missing: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -111,9 +115,36 @@ def load_polls(
 ) -> Load:
     """Run the polls that the log has not closed yet, each as one run.
 
-    ``after_ticks`` is called when the ticks are stored but their rejects and log rows are not.
+    ``after_ticks`` is called when the ticks are stored but their rejects and log rows are not. If
+    the job fails, its runs stay open for the next attempt and the error is kept in the store.
     """
-    finish_interrupted_load(store)
+    with recording_crashes(store):
+        finish_interrupted_load(store)
+        return _load_new_polls(store, polls, rules, after_ticks)
+
+
+def finish_interrupted_load(store: Store) -> bool:
+    """Make the writes that a stopped job had decided on but not made. True if there was one."""
+    step = _journal_step(store)
+    if not step.number or store.run_log.has(step):
+        return False
+    started = store.now()
+    decoded, routed = store.table(JOURNAL_POLLS).read(), store.table(JOURNAL_TICKS).read()
+    for feed in (PRIMARY, SECONDARY):
+        inserted = _inserted(routed, feed)
+        if not store.prices(feed).has(step) and not inserted.isEmpty():
+            # Another job may have stored some of these keys in the meantime.
+            append_new_ticks(store.prices(feed), inserted, step)
+    store.rejects.append(stamped(reject_records(routed), store.now()), step)
+    store.table(MISSING_SYMBOLS).append(_missing(routed), step)
+    store.run_log.append(_closed_runs(decoded, routed, store.now() - started), step)
+    return True
+
+
+def _load_new_polls(
+    store: Store, polls: DataFrame, rules: Rules, after_ticks: Callable[[], None] | None
+) -> Load:
+    started = store.now()
     polls = _not_closed(store, polls.where(F.col("endpoint").isin(*rules.endpoints)))
     journal_polls, journal_ticks = store.table(JOURNAL_POLLS), store.table(JOURNAL_TICKS)
     if polls.isEmpty():
@@ -126,11 +157,16 @@ def load_polls(
         rules.prepare,
     )
     decided = _route(store, normalize_ticks(decoded), rules)
-    routed = journal_ticks.replace(decided)
-    writes = [(store.prices(feed), stamped(_inserted(routed, feed))) for feed in rules.routes]
+    if rules.find_missing:
+        missing = rules.find_missing(decoded).withColumnsRenamed(_POLL_AS_BATCH)
+        decided = decided.unionByName(missing.withColumn("outcome", F.lit(MISSING)), True)
+    routed, now = journal_ticks.replace(decided), store.now()
+    writes = [(store.prices(feed), stamped(_inserted(routed, feed), now)) for feed in rules.routes]
     if "reject_reason" in decided.columns:
-        writes.append((store.rejects, stamped(reject_records(routed))))
-    writes.append((store.run_log, _closed_runs(decoded, routed)))
+        writes.append((store.rejects, stamped(reject_records(routed), now)))
+    if rules.find_missing:
+        writes.append((store.table(MISSING_SYMBOLS), _missing(routed)))
+    writes.append((store.run_log, _closed_runs(decoded, routed, now - started)))
 
     step = _journal_step(store)
     staging = (partial(table.stage, rows, step) for table, rows in writes)
@@ -140,23 +176,7 @@ def load_polls(
     for commit in commits:
         commit()
     # The log comes last: its step is what marks the journal as finished.
-    return Load(decoded, routed, close_runs())
-
-
-def finish_interrupted_load(store: Store) -> bool:
-    """Make the writes that a stopped job had decided on but not made. True if there was one."""
-    step = _journal_step(store)
-    if not step.number or store.run_log.has(step):
-        return False
-    decoded, routed = store.table(JOURNAL_POLLS).read(), store.table(JOURNAL_TICKS).read()
-    for feed in (PRIMARY, SECONDARY):
-        inserted = _inserted(routed, feed)
-        if not store.prices(feed).has(step) and not inserted.isEmpty():
-            # Another job may have stored some of these keys in the meantime.
-            append_new_ticks(store.prices(feed), inserted, step)
-    store.rejects.append(stamped(reject_records(routed)), step)
-    store.run_log.append(_closed_runs(decoded, routed), step)
-    return True
+    return Load(decoded, routed.where(F.col("outcome") != MISSING), close_runs())
 
 
 def _route(store: Store, ticks: DataFrame, rules: Rules) -> DataFrame:
@@ -176,19 +196,23 @@ def _inserted(routed: DataFrame, feed: str) -> DataFrame:
     return routed.where((F.col("outcome") == INSERTED) & (F.col("source") == feed))
 
 
+def _missing(routed: DataFrame) -> DataFrame:
+    as_poll = {batch: poll for poll, batch in _POLL_AS_BATCH.items()}
+    return routed.where(F.col("outcome") == MISSING).withColumnsRenamed(as_poll)
+
+
 def _not_closed(store: Store, polls: DataFrame) -> DataFrame:
     log = store.run_log
     if not log.has_files:
         return polls
     closed = log.read_days(log.days_of(_runs(polls))).where(F.col("status") != RUNNING)
-    return lookup(polls, closed.select(F.col("id").alias("poll_id")), "poll_id", "left_anti")
+    return lookup(polls, closed.select("poll_id").dropna(), "poll_id", "left_anti")
 
 
 def _runs(polls: DataFrame, *others: str) -> DataFrame:
     """Polls under the log's names. A run starts when its response lands."""
-    return polls.select(
-        F.col("poll_id").alias("id"), "list_id", F.col("landed_at").alias("run_start"), *others
-    )
+    run_start = F.col("landed_at").alias("run_start")
+    return polls.select(F.col("poll_id").alias("id"), "poll_id", "list_id", run_start, *others)
 
 
 def _opened_runs(polls: DataFrame) -> DataFrame:
@@ -196,22 +220,24 @@ def _opened_runs(polls: DataFrame) -> DataFrame:
     return _runs(polls).distinct().withColumns({name: F.lit(it) for name, it in opening.items()})
 
 
-def _closed_runs(decoded: DataFrame, routed: DataFrame) -> DataFrame:
+def _closed_runs(decoded: DataFrame, routed: DataFrame, took: timedelta) -> DataFrame:
+    """A run ends, by the clock that it started on, as much later as its load ``took``."""
     counted = routed.groupBy(F.col("batch_id").alias("id")).agg(
-        F.count("*").alias("routed"),
+        F.count_if(F.col("outcome") != MISSING).alias("routed"),
+        F.count_if(F.col("outcome") == MISSING).alias("symbols_missing"),
         F.count_if(F.col("outcome") == INSERTED).alias("records_inserted"),
         F.count_if(F.col("outcome") == REJECTED).alias("records_rejected"),
         F.max("run_error").alias("run_error"),
     )
     error = F.coalesce("error_message", "run_error")
-    runs = _runs(decoded, "status", "error_message", "api_latency_ms", "symbols_missing", "ticks")
+    runs = _runs(decoded, "status", "error_message", "api_latency_ms", "ticks")
     return (
         runs.withColumn("records_processed", F.size("ticks"))
         .join(counted, "id", "left")
-        .fillna(0, ["routed", "records_inserted", "records_rejected"])
+        .fillna(0, ["routed", "symbols_missing", "records_inserted", "records_rejected"])
         .withColumns(
             {
-                "run_end": F.current_timestamp(),
+                "run_end": F.col("run_start") + F.lit(took),
                 "status": F.when(error.isNotNull(), FAILED).otherwise(F.col("status")),
                 "error_message": error,
                 "records_skipped": F.col("records_processed") - F.col("routed"),

@@ -4,28 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden import schemas
 from tickwarden.jobs.baselines import current_baselines
 from tickwarden.operators import gate, keys
-from tickwarden.operators.conform import conform_prices
+from tickwarden.operators.conform import refuse_long_labels
 from tickwarden.plans.footprint import Footprint
 from tickwarden.plans.parallel import together
 from tickwarden.plans.scratch import pin
-from tickwarden.schemas import ARRIVAL, INSERTED, INSTANT, LONG, PRICE, STRING, TICK_KEY, columns
+from tickwarden.schemas import ARRIVAL, INSERTED, TICK_KEY
 from tickwarden.sources.store import Store
-from tickwarden.sources.table import Step, Table, TableSpec
-
-IMPORTED_PRICES = TableSpec(
-    "imported_prices",
-    columns(row_id=LONG, symbol=STRING, price=PRICE, observed_at=INSTANT, source=STRING),
-)
-IMPORT_VIOLATIONS = TableSpec(
-    "import_violations",
-    columns(*IMPORTED_PRICES.schema, violations=STRING, offered=schemas.PRICE_IMPORTS),
-)
+from tickwarden.sources.table import Step, Table
 
 
 @dataclass(frozen=True)
@@ -46,13 +36,13 @@ class LoadAborted(Exception):
         self.conflicts = conflicts
 
 
-def stamped(rows: DataFrame) -> DataFrame:
+def stamped(rows: DataFrame, now: datetime) -> DataFrame:
     """Rows with their insert time."""
-    return rows.withColumn("created_at", F.current_timestamp())
+    return rows.withColumn("created_at", F.lit(now))
 
 
 def rivals(table: Table, ticks: DataFrame) -> DataFrame:
-    """The stored ticks that these could collide with. Only the days they touch are read."""
+    """The stored ticks that these could collide with. Only the pages they touch are read."""
     if not table.has_files:
         return table.read()
     footprint = Footprint.of(ticks)
@@ -63,24 +53,28 @@ def append_new_ticks(
     table: Table, ticks: DataFrame, step: Step | None = None, key: Sequence[str] = TICK_KEY
 ) -> DataFrame:
     """Store the first tick of each key that the table lacks, and return the ticks added."""
-    return table.append(stamped(keys.new_ticks(ticks, rivals(table, ticks), key)), step)
+    added = keys.new_ticks(ticks, rivals(table, ticks), key)
+    return table.append(stamped(added, table.now()), step)
+
 
+def insert_ignore(table: Table, ticks: DataFrame, check_labels: bool = False) -> Counts:
+    """Load ticks, skipping keys that exist. The first write wins, so loading again is safe.
 
-def insert_ignore(table: Table, ticks: DataFrame) -> Counts:
-    """Load ticks, skipping keys that exist. The first write wins, so loading again is safe."""
-    ticks = pin(ticks)
+    With ``check_labels``, an overlong symbol or source fails the load before it stores anything.
+    """
+    ticks = pin(refuse_long_labels(ticks) if check_labels else ticks)
     inserted = append_new_ticks(table, ticks).count()
     offered = ticks.count()
     return Counts(offered, inserted, offered - inserted)
 
 
-def insert_strict(table: Table, ticks: DataFrame) -> Counts:
-    """Load all the ticks, or raise :class:`LoadAborted` and load none."""
-    ticks = pin(ticks)
+def insert_strict(table: Table, ticks: DataFrame, check_labels: bool = False) -> Counts:
+    """Load all the ticks, or raise :class:`LoadAborted` and load none. Labels are as above."""
+    ticks = pin(refuse_long_labels(ticks) if check_labels else ticks)
     conflicts = pin(keys.key_conflicts(ticks, rivals(table, ticks)))
     if not conflicts.isEmpty():
         raise LoadAborted(table.spec.name, conflicts)
-    inserted = table.append(stamped(ticks)).count()
+    inserted = table.append(stamped(ticks, table.now())).count()
     return Counts(inserted, inserted, 0)
 
 
@@ -88,7 +82,7 @@ def write_rejects(table: Table, judged: DataFrame) -> DataFrame:
     """Record the refused ticks that are not recorded yet, and return the rows added."""
     rejects = gate.reject_records(judged)
     unrecorded = rejects.join(rivals(table, rejects), [*ARRIVAL, *TICK_KEY], "left_anti")
-    return table.append(stamped(unrecorded))
+    return table.append(stamped(unrecorded, table.now()))
 
 
 def route_ticks(store: Store, ticks: DataFrame, watchlist: DataFrame) -> tuple[DataFrame, Counts]:
@@ -97,28 +91,11 @@ def route_ticks(store: Store, ticks: DataFrame, watchlist: DataFrame) -> tuple[D
     Rejects are written first. They do not affect verdicts, so a run that stops between its two
     writes decides the same again.
     """
-    judged = pin(gate.validate_prices(ticks, current_baselines(store), watchlist))
+    judged = pin(gate.validate_prices(ticks, current_baselines(store, ticks), watchlist))
     routed, _ = together(
         store.spark,
         lambda: pin(keys.with_outcome(judged, rivals(store.primary, judged))),
         lambda: write_rejects(store.rejects, judged),
     )
-    store.primary.append(stamped(routed.where(F.col("outcome") == INSERTED)))
+    store.primary.append(stamped(routed.where(F.col("outcome") == INSERTED), store.now()))
     return routed, Counts(*gate.run_counters(routed).first())
-
-
-def import_prices(store: Store, rows: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
-    """Type rows of text. Stores and returns those that conform and, apart, those that do not.
-
-    A violating row keeps the text that was offered, so that it can be corrected and sent again.
-    Rows that an earlier import stored are passed over.
-    """
-    offered = F.struct(*schemas.PRICE_IMPORTS.names)
-    conformed = conform_prices(rows.withColumn("offered", offered), now)
-    conforms = F.col("violations") == ""
-
-    def add(spec: TableSpec, belongs: Column) -> DataFrame:
-        table, own = store.table(spec), conformed.where(belongs).select(*spec.schema.names)
-        return table.append(own.subtract(table.read()) if table.has_files else own)
-
-    return add(IMPORTED_PRICES, conforms), add(IMPORT_VIOLATIONS, ~conforms)

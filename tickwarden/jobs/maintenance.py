@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tickwarden.clock import Clock
 from tickwarden.functions.times import day_of
-from tickwarden.jobs.summary import touched_bars, upsert_bars
-from tickwarden.operators.bars import daily_bars
+from tickwarden.jobs.summary import add_primary_ticks
 from tickwarden.operators.conform import add_source_column
-from tickwarden.operators.feeds import pool, unified_prices
+from tickwarden.operators.feeds import unified_prices
 from tickwarden.operators.keys import new_ticks
 from tickwarden.plans.scratch import pin
-from tickwarden.schemas import ARRIVAL, BAR_KEY, DATE, PRIMARY, SECONDARY, TICK_KEY, columns
+from tickwarden.schemas import ARRIVAL, DATE, PRIMARY, SECONDARY, TICK_KEY, columns
 from tickwarden.sources.files import Folder
 from tickwarden.sources.inputs import no_rows
 from tickwarden.sources.store import CORE_TABLES, PRIMARY_PRICES, Store
@@ -40,27 +39,20 @@ def migrate_store(store: Store) -> list[str]:
 
 def register_views(store: Store) -> None:
     """Make the tables as they are now, and ``unified_prices``, available to ``spark.sql``."""
-    for spec in CORE_TABLES:
-        store.table(spec).read().createOrReplaceTempView(spec.name)
+    for table in (*store.existing_tables(), *map(store.table, CORE_TABLES)):
+        table.read().createOrReplaceTempView(table.spec.name)
     _define_unified_view(store)
 
 
 def backfill_legacy_prices(store: Store, legacy: DataFrame, now: datetime) -> DataFrame:
-    """Add an older table's ticks to the primary table and rebuild the UTC bars that gain one.
+    """Add an older table's ticks to the primary table and rebuild the bars that gain one.
 
-    Returns those bars with ``action`` and the number of ticks ``added``. The bars are written
-    first: if the job stops in between, the ticks are still new to the next run, which redoes both.
+    Returns those bars with ``action`` and the number of ticks ``added``.
     """
-    days = store.primary.days_of(legacy)
-    stored = store.primary.read_days(days)
+    stored = store.primary.read_days(store.primary.days_of(legacy))
     in_id_order = add_source_column(legacy).withColumns({"batch_id": F.col("id"), "pos": F.lit(0)})
     added = pin(new_ticks(in_id_order, stored).drop(*ARRIVAL))
-    enlarged = stored.unionByName(added, allowMissingColumns=True)
-    touched = touched_bars(added)
-    bars = daily_bars(pool(enlarged, store.secondary.read_days(days)))
-    rebuilt = upsert_bars(store, bars.join(touched, BAR_KEY, "left_semi"), now, days)
-    store.primary.append(added)
-    return rebuilt.join(touched, BAR_KEY)
+    return add_primary_ticks(store, added, "backfill", now)
 
 
 def archive_old_prices(store: Store, archive: str, clock: Clock) -> None:

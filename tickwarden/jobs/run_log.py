@@ -1,22 +1,39 @@
 """Keeping the run log current from the start and finish messages of other collectors."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwarden import schemas
 from tickwarden.operators.runs import changed_runs, decisive_events
 from tickwarden.sources.store import Store
-from tickwarden.sources.table import TableSpec
+from tickwarden.sources.table import Table, TableSpec
 
-RUN_MESSAGES = TableSpec("run_messages", schemas.RUN_EVENTS, upsert_key=("run_id", "kind"))
+RUN_MESSAGES = TableSpec(
+    "run_messages", schemas.RUN_EVENTS, upsert_key=("run_id", "kind"), sorted_by=("run_id",)
+)
 
 
 def apply_run_events(store: Store, events: DataFrame) -> DataFrame:
     """Apply messages to the log and return the rows written. Applying them again changes nothing.
 
     Each run's decisive messages are kept. A finish therefore still closes a run whose start comes
-    in a later call, and a stale finish never overwrites a newer one.
+    in a later call, and a stale finish never overwrites a newer one. The ingest jobs' own runs are
+    not touched, whatever their ids.
     """
     messages = store.table(RUN_MESSAGES)
-    earlier = messages.read().join(events.select("run_id").distinct(), "run_id", "left_semi")
+    earlier = read_runs(messages, events.select("run_id"))
     decisive = messages.append(decisive_events(events.unionByName(earlier)))
-    return store.run_log.append(changed_runs(store.run_log.read(), decisive))
+    logged = read_runs(store.run_log, decisive.select(F.col("run_id").alias("id")))
+    return store.run_log.append(changed_runs(logged.where(F.col("poll_id").isNull()), decisive))
+
+
+def read_runs(table: Table, ids: DataFrame) -> DataFrame:
+    """A table's current rows for one column of run ids. No other run is shuffled.
+
+    Ids grow with time, so their range also lets Parquet skip the files of old runs.
+    """
+    if not table.has_files:
+        return table.read()
+    (name,) = ids.columns
+    least, greatest = ids.agg(F.min(name), F.max(name)).first()
+    return table.read_matching(ids.distinct()).where(F.col(name).between(least, greatest))

@@ -1,4 +1,4 @@
-"""Maintaining the daily summary table from the stored ticks."""
+"""Maintaining the daily summary table from the stored ticks, by the store's own calendar."""
 
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.clock import Clock
+from tickwarden.clock import Clock, day_bounds
 from tickwarden.functions.times import day_of
 from tickwarden.operators.bars import daily_bars
 from tickwarden.operators.feeds import pool
 from tickwarden.operators.periods import on_day
+from tickwarden.plans.joins import lookup
 from tickwarden.plans.scratch import pin
 from tickwarden.schemas import BAR_COLUMNS, BAR_KEY, INSERTED
 from tickwarden.sources.store import Store
@@ -19,7 +20,7 @@ UPDATED = "updated"
 
 
 def upsert_bars(
-    store: Store, bars: DataFrame, now: datetime, days: Collection[date] | None = None
+    store: Store, bars: DataFrame, writer: str, now: datetime, days: Collection[date] | None = None
 ) -> DataFrame:
     """Insert new bars and replace matching ones, which keep their ``id`` and ``created_at``.
 
@@ -38,31 +39,61 @@ def upsert_bars(
         "before.id",
         F.when(is_new, now).otherwise(F.col("before.created_at")).alias("created_at"),
         F.lit(now).alias("updated_at"),
+        F.lit(writer).alias("written_by"),
     )
     written = store.summary.append(merged).join(before, BAR_KEY, "left")
     return written.withColumn("action", F.when(is_new, INSERTED).otherwise(UPDATED)).drop("before")
 
 
 def summarize_day(store: Store, clock: Clock, day: date) -> DataFrame:
-    """Upsert the bars of one calendar day in the clock's zone."""
-    start, end = clock.bounds(day)
-    ticks = pooled_days(store, {start.date(), (end - timedelta.resolution).date(), day})
-    bars = daily_bars(on_day(ticks, "observed_at", clock, day), clock.zone)
-    return upsert_bars(store, bars, clock.as_of, [day])
+    """Upsert the bars of one calendar day. A clock in another zone than the store's is refused."""
+    zone = store.settle_zone(clock.zone)
+    ticks = on_day(pooled_days(store, utc_days([day], zone)), "observed_at", clock, day)
+    return upsert_bars(store, daily_bars(ticks, zone), "analytics", clock.as_of, [day])
 
 
 def summarize_all(store: Store, clock: Clock) -> DataFrame:
     """Upsert the bars of every day that has ticks."""
     ticks = pool(store.primary.read(), store.secondary.read())
-    return upsert_bars(store, daily_bars(ticks, clock.zone), clock.as_of)
+    bars = daily_bars(ticks, store.settle_zone(clock.zone))
+    return upsert_bars(store, bars, "analytics", clock.as_of)
 
 
-def touched_bars(added: DataFrame) -> DataFrame:
-    """The key of each UTC bar that these ticks belong to, with their number as ``added``."""
-    trade_date = day_of("observed_at").alias("trade_date")
+def add_primary_ticks(store: Store, added: DataFrame, writer: str, now: datetime) -> DataFrame:
+    """Store pinned ticks whose keys are new, and rebuild the bars that gain one.
+
+    Returns those bars with ``action`` and the number of ticks ``added``. The bars are written
+    first: if the job stops in between, the ticks are still new to the next run, which redoes both.
+    """
+    zone = store.settle_zone()
+    touched = pin(touched_bars(added, zone))
+    days = store.summary.days_of(touched)
+    pooled = pooled_days(store, utc_days(days, zone)).unionByName(pool(added, added.limit(0)))
+    bars = daily_bars(ticks_of_bars(pooled, touched, zone), zone)
+    rebuilt = upsert_bars(store, bars, writer, now, days)
+    store.primary.append(added)
+    return rebuilt.join(touched, BAR_KEY)
+
+
+def touched_bars(added: DataFrame, zone: str) -> DataFrame:
+    """The key of each bar that these ticks belong to, with their number as ``added``."""
+    trade_date = day_of("observed_at", zone).alias("trade_date")
     return added.groupBy("symbol", trade_date).agg(F.count("*").alias("added"))
 
 
+def ticks_of_bars(ticks: DataFrame, bars: DataFrame, zone: str) -> DataFrame:
+    """The ticks that belong to these bars, chosen before anything is aggregated."""
+    dated = ticks.withColumn("trade_date", day_of("observed_at", zone))
+    return lookup(dated, bars.select(*BAR_KEY), BAR_KEY, "left_semi").drop("trade_date")
+
+
 def pooled_days(store: Store, days: Collection[date]) -> DataFrame:
     """Both feeds' stored ticks of these UTC days."""
     return pool(store.primary.read_days(days), store.secondary.read_days(days))
+
+
+def utc_days(days: Collection[date], zone: str) -> set[date]:
+    """The UTC days that these calendar days of ``zone`` overlap."""
+    bounds = [day_bounds(day, zone) for day in days if zone != "UTC"]
+    ends = {it.date() for start, end in bounds for it in (start, end - timedelta.resolution)}
+    return ends | set(days)

@@ -13,13 +13,18 @@ from tickwarden.functions.decimals import mean_price, percent, to_units
 from tickwarden.functions.times import day_of
 from tickwarden.operators.feeds import tick_order
 from tickwarden.plans.series import Series
-from tickwarden.schemas import BAR_KEY, BAR_PRICES
+from tickwarden.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES
 
 _MOVING_DAYS = 7
 
 
 def daily_bars(pooled: DataFrame, zone: str = "UTC") -> DataFrame:
-    """One bar per symbol and calendar day in ``zone``, from the pooled ticks of both feeds.
+    """One bar per symbol and calendar day in ``zone``, from the pooled ticks of both feeds."""
+    return finish_bars(bar_totals(pooled, zone))
+
+
+def bar_totals(pooled: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Bars in a form that further ticks can be merged into.
 
     The pass over the ticks groups by source too. Its state is then a few numbers per group, so it
     runs as a compiled hash aggregate, and only its small result needs sets for ``sources``.
@@ -35,12 +40,18 @@ def daily_bars(pooled: DataFrame, zone: str = "UTC") -> DataFrame:
         F.sum("price").alias("price_sum"),
         F.count("*").alias("record_count"),
     )
-    return per_source.groupBy(*BAR_KEY).agg(
-        *_merged_prices("opened", "closed"),
-        mean_price(F.sum("price_sum"), F.sum("record_count")).alias("avg_price"),
-        F.sum("record_count").alias("record_count"),
-        F.sort_array(F.collect_set("source")).alias("sources"),
-    )
+    return _sum_up(per_source, F.sort_array(F.collect_set("source")))
+
+
+def merge_bar_totals(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The totals of two sets of ticks together."""
+    return _sum_up(one.unionByName(other), _as_set(F.flatten(F.collect_list("sources"))))
+
+
+def finish_bars(totals: DataFrame) -> DataFrame:
+    """The bars that these totals stand for."""
+    mean = mean_price(F.col("price_sum"), F.col("record_count"))
+    return totals.withColumn("avg_price", mean).select(*BAR_COLUMNS)
 
 
 def period_bars(bars: DataFrame) -> DataFrame:
@@ -138,6 +149,17 @@ def percent_ranges(bars: DataFrame) -> DataFrame:
     return bars.where(low > 0).select(*BAR_KEY, (share * 100).alias("range_pct"))
 
 
+def _sum_up(parts: DataFrame, sources: Column) -> DataFrame:
+    return parts.groupBy(*BAR_KEY).agg(
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+        *_merged_prices("opened", "closed"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("record_count").alias("record_count"),
+        sources.alias("sources"),
+    )
+
+
 def _merged_prices(opened: str, closed: str) -> list[Column]:
     return [
         F.min_by("open_price", opened).alias("open_price"),

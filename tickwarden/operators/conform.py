@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.decimals import parse_price
@@ -34,6 +34,17 @@ def conform_prices(rows: DataFrame, now: datetime) -> DataFrame:
     return typed.withColumn("violations", F.concat_ws(",", *names))
 
 
+def refuse_long_labels(ticks: DataFrame) -> DataFrame:
+    """The same ticks, but computing them fails if a symbol or source is too long for the table."""
+
+    def checked(name: str) -> Column:
+        problem = F.lit(f"{name} is longer than {MAX_LABEL_LENGTH} characters: ")
+        refusal = F.raise_error(F.concat(problem, name))
+        return F.when(F.length(name) > MAX_LABEL_LENGTH, refusal).otherwise(F.col(name))
+
+    return ticks.withColumns({name: checked(name) for name in ("symbol", "source")})
+
+
 def add_source_column(prices: DataFrame, default: str = PRIMARY) -> DataFrame:
     """Give rows from before the ``source`` column its default. Other rows are left as they are."""
     return prices if "source" in prices.columns else prices.withColumn("source", F.lit(default))

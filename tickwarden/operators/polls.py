@@ -83,7 +83,7 @@ def decode_polls(
 ) -> DataFrame:
     """One row per poll of these endpoints, or of all, with its status, error and ``ticks``.
 
-    ``ticks`` holds the watched items in order, as ``struct<pos, symbol, price, list_id>``, and is
+    ``ticks`` holds the watched items in order, as ``struct<pos, symbol, price>``, and is
     empty for a failed poll. A poll fails if its request did, if its body has the wrong shape, if
     an item has no symbol or if a watched item has no usable price. A single-symbol response is
     taken whether or not its symbol is watched.
@@ -110,7 +110,7 @@ def decode_polls(
     is_flawed = F.col("pos").isNotNull() & (
         name.isNull() | (symbol.isNotNull() & F.col("price").isNull())
     )
-    tick = F.struct("pos", "symbol", "price", F.col("watched_by").alias("list_id"))
+    tick = F.struct("pos", "symbol", "price")
     gathered = named.groupBy(*_POLL, "latency_ms", "request_error").agg(
         F.bool_or(is_flawed).alias("is_flawed"),
         F.sort_array(F.collect_set(F.when(symbol.isNotNull(), tick))).alias("ticks"),
@@ -150,17 +150,6 @@ def missing_symbols(decoded: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def count_missing_symbols(decoded: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Add ``symbols_missing``: how many of its list's symbols an all-symbols response left out."""
-    sizes = watchlist.groupBy("list_id").agg(F.count("*").alias("list_size"))
-    own = F.filter("ticks", lambda tick: tick["list_id"] == F.col("list_id"))
-    missing = F.zeroifnull("list_size") - F.size(F.array_distinct(own["symbol"]))
-    is_checked = (F.col("status") == SUCCESS) & (F.col("endpoint") == ALL_SYMBOLS)
-    return lookup(decoded, sizes, "list_id").select(
-        *decoded.columns, F.when(is_checked, missing).otherwise(0).alias("symbols_missing")
-    )
-
-
 def current_prices(decoded: DataFrame) -> DataFrame:
     """The prices of each list's last successful poll, numbered by symbol, before any gate."""
     last = (
@@ -197,7 +186,6 @@ def _watched_names(watchlist: DataFrame) -> DataFrame:
         F.lit(ALL_SYMBOLS).alias("endpoint"),
         F.col("symbol").alias("name"),
         "symbol",
-        F.col("list_id").alias("watched_by"),
     )
     coins = coin_symbols(watchlist).select(
         F.lit(COINS).alias("endpoint"), F.col("coin_id").alias("name"), "symbol"

@@ -5,13 +5,18 @@ from datetime import date
 from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import day_of
-from tickwarden.plans.joins import max_broadcast_keys
+from tickwarden.functions.times import MICROS_PER_DAY, day_of, hour_of
+from tickwarden.plans.joins import estimated_bytes, max_broadcast_keys
 from tickwarden.schemas import TICK_KEY
 
+# Each span that is named makes a scan's filter longer to compile and to evaluate.
+_MOST_NAMED_SPANS = 400
+# With less history, in all or for each arriving tick, reading it is cheaper than skipping it.
+_LEAST_BYTES, _BYTES_PER_TICK = 2**17, 200
+
 
 @dataclass(frozen=True)
 class Footprint:
@@ -35,9 +40,15 @@ class Footprint:
     def narrow(self, stored: DataFrame) -> DataFrame:
         """The stored ticks that may share a key with an arriving one; certainly all that do.
 
-        The days with the fewest arrivals are filtered where they are read, by a broadcast of key
-        hashes, for as long as that stays within its bound. The other days touched are kept whole.
+        Parquet is told which symbols and times to look at, so the rows read follow the load and not
+        the history. Of those, the days with the fewest arrivals are filtered by a broadcast of key
+        hashes, for as long as that stays within its bound.
         """
+        if estimated_bytes(stored) > max(_LEAST_BYTES, _BYTES_PER_TICK * sum(self.sizes.values())):
+            spans = self.ticks.groupBy(hour_of("observed_at").alias("period"), "symbol").agg(
+                F.min("observed_at").alias("first"), F.max("observed_at").alias("last")
+            )
+            stored = stored.where(covering_filter(spans))
         most_keys = max_broadcast_keys(stored.sparkSession)
         by_size = sorted(self.sizes, key=self.sizes.get)
         light = sum(total <= most_keys for total in accumulate(map(self.sizes.get, by_size)))
@@ -45,3 +56,38 @@ class Footprint:
         is_heavy = day.isin(by_size[light:])
         light_keys = F.broadcast(self.ticks.where(~is_heavy).select(key))
         return stored.where(is_heavy | key.isin(light_keys))
+
+
+def covering_filter(spans: DataFrame) -> Column:
+    """A filter that keeps at least the ticks of each ``symbol`` from ``first`` to ``last``.
+
+    It compares the bare columns with constants, so Parquet can skip row groups and pages by it. The
+    spans of the quietest ``period`` values are named one by one, up to a bound. The others give one
+    range of time for each day. Only those and one row per period are collected.
+    """
+    spans = spans.select(
+        "symbol", *(F.unix_micros(it).alias(it) for it in ("period", "first", "last"))
+    )
+    periods = spans.groupBy("period").agg(F.count("*"), F.min("first"), F.max("last")).collect()
+    periods.sort(key=lambda period: (period[1], period[0]))
+    quiet = sum(total <= _MOST_NAMED_SPANS for total in accumulate(it[1] for it in periods))
+    busy = {}
+    for _, _, first, last in periods[quiet:]:
+        earliest, latest = busy.get(first // MICROS_PER_DAY, (first, last))
+        busy[first // MICROS_PER_DAY] = min(earliest, first), max(latest, last)
+    named = spans.where(F.col("period").isin([it[0] for it in periods[:quiet]]))
+    terms = [_between(*times) for times in busy.values()] + [
+        f"symbol = string(X'{symbol.encode().hex()}') AND {_between(first, last)}"
+        for symbol, _, first, last in sorted(named.collect())
+    ]
+    return F.expr(_any_of(terms or ["false"]))
+
+
+def _between(first: int, last: int) -> str:
+    return f"observed_at >= timestamp_micros({first}) AND observed_at <= timestamp_micros({last})"
+
+
+def _any_of(terms: list[str]) -> str:
+    """Nested by halves, so that the expression stays shallow."""
+    half = len(terms) // 2
+    return f"({_any_of(terms[:half])}) OR ({_any_of(terms[half:])})" if half else terms[0]

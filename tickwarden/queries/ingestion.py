@@ -1,16 +1,21 @@
 """Queries that run a load and return what it stored."""
 
 import logging
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden import schemas
-from tickwarden.jobs import ingest, loads
+from tickwarden.functions.times import day_of
+from tickwarden.jobs import imports, ingest, loads
+from tickwarden.jobs.incidents import list_incidents
 from tickwarden.jobs.run_log import apply_run_events
 from tickwarden.operators.keys import key_conflicts
+from tickwarden.plans.joins import lookup
 from tickwarden.queries.snapshot import CLOCK, Snapshot
-from tickwarden.schemas import ARRIVAL, PRIMARY, SECONDARY, TICK_KEY
+from tickwarden.schemas import ARRIVAL, BAR_KEY, INSERTED, PRIMARY, SECONDARY, TICK_KEY
+from tickwarden.streaming.replay import PlannedStop, StoreRefusingTicks
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +39,16 @@ def ingest_ungated(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select(*_run(), *_counters("processed", "inserted", "skipped"), missing)
 
 
+def run_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the ungated ingest crash at its tick write, and retry; the incidents that are stored."""
+    data = Snapshot(spark, data_dir)
+    store, inputs = data.new_store("primary_prices"), (data["raw_polls"], data["watchlist"])
+    with suppress(PlannedStop):
+        ingest.ingest_ungated(StoreRefusingTicks(spark, store.root), *inputs)
+    ingest.ingest_ungated(store, *inputs)
+    return list_incidents(store).drop("noted_at")
+
+
 def ingest_single_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load single-symbol responses; each poll's outcome and the table's size after it."""
     data = Snapshot(spark, data_dir)
@@ -101,12 +116,26 @@ def insert_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import untyped price rows; each as typed, with the rules that it breaks."""
     data = Snapshot(spark, data_dir)
-    conforming, violating = loads.import_prices(
+    conforming, violating = imports.check_imports(
         data.new_store(), data["price_imports"], CLOCK.as_of
     )
     return conforming.withColumn("violations", F.lit("")).unionByName(violating.drop("offered"))
 
 
+def import_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import untyped rows into the primary table; each one's outcome and, if inserted, its bar."""
+    data = Snapshot(spark, data_dir)
+    store = data.new_store("primary_prices", "secondary_prices", "daily_summary")
+    report, counts = imports.import_prices(store, data["price_imports"], CLOCK.as_of)
+    logger.info("%s", counts)
+    trade_date = F.when(F.col("outcome") == INSERTED, day_of("observed_at", store.zone))
+    measures = ("close_price", "avg_price", "record_count")
+    bars = store.summary.read().select(*BAR_KEY, *measures)
+    return lookup(report.withColumn("trade_date", trade_date), bars, BAR_KEY).select(
+        "row_id", "outcome", "violations", "trade_date", *measures
+    )
+
+
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting start and finish messages; the whole run log afterwards."""
     data = Snapshot(spark, data_dir)

@@ -5,6 +5,7 @@ result has passed through a restart.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store, watchlist = data.new_store("primary_prices"), data["watchlist"]
     for number, polls in enumerate(deliveries(data["raw_polls"], "poll_id")):
+        start = partial(loading.stream_ingest, store, polls, watchlist, both_feeds=False)
         if number == 1:
-            await_planned_stop(
-                loading.stream_ingest(
-                    store, polls, watchlist, both_feeds=False, after_ticks=stop_on_purpose
-                )
-            )
-        loading.stream_ingest(store, polls, watchlist, both_feeds=False).awaitTermination()
+            logged = store.run_log.version
+            stopped = await_planned_stop(start(after_ticks=stop_on_purpose))
+            if not stopped and store.run_log.version != logged:
+                raise RuntimeError("the ingest loaded polls without coming to its planned stop")
+        start().awaitTermination()
     return audit_runs(store.run_log.read(), store.primary.read(), store.rejects.read())
 
 

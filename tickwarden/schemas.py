@@ -23,6 +23,8 @@ ALL_SYMBOLS, SINGLE_SYMBOL, COINS = "all", "single", "coins"
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 # What a load does with a tick.
 INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
+# What becomes of a row that breaks the price table's column rules.
+REFUSED = "refused"
 
 TICK_KEY = ["symbol", "observed_at"]
 BAR_KEY = ["symbol", "trade_date"]

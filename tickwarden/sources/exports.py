@@ -1,22 +1,74 @@
 """Publishing text for readers outside Spark."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tickwarden.sources.files import Folder
 
+MANIFEST = "_manifest.json"
+
+
+class IncompleteExport(Exception):
+    """The folder's last export did not finish, so its parts may be a mix of old and new."""
+
 
 def publish_lines(lines: DataFrame, path: str, suffix: str, line_end: str = "\n") -> None:
     """Write one sorted column of text as UTF-8 files ``part-00000<suffix>``, ... in that order.
 
     The names are the same every time, so publishing again replaces the earlier text file by file.
     Earlier parts beyond the new last one are emptied. Other files in the folder are left alone.
+    ``_manifest.json`` says ``"complete": false`` from before the first part until after the last.
     """
     folder = Folder(lines.sparkSession, path)
     with folder.staging() as staging:
+
+        def declare(**state) -> None:
+            folder.create(f"{staging}/{MANIFEST}", json.dumps(state))
+            folder.publish(f"{staging}/{MANIFEST}", MANIFEST)
+
         lines.write.text(f"{folder.path}/{staging}", compression="none", lineSep=line_end)
         drafts = sorted(folder.names(f"{staging}/part-*"), key=lambda it: int(it.split("-")[1]))
         for surplus in folder.names(f"part-[0-9]*{suffix}")[len(drafts) :]:
             folder.create(f"{staging}/{surplus}", "")
             drafts.append(surplus)
-        for number, draft in enumerate(drafts):
-            folder.publish(f"{staging}/{draft}", f"part-{number:05d}{suffix}")
+        parts = [f"part-{number:05d}{suffix}" for number in range(len(drafts))]
+        declare(complete=False)
+        for draft, part in zip(drafts, parts):
+            folder.publish(f"{staging}/{draft}", part)
+        declare(complete=True, parts=parts)
+
+
+def published_parts(spark: SparkSession, path: str) -> list[str]:
+    """The files of a finished export, in order. Raises :class:`IncompleteExport` otherwise."""
+    folder = Folder(spark, path)
+    state = json.loads(folder.read(MANIFEST)) if folder.exists(MANIFEST) else {}
+    if not state.get("complete"):
+        raise IncompleteExport(f"the export in {path} did not finish")
+    return [f"{folder.path}/{part}" for part in state["parts"]]
+
+
+def read_csv_records(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """The records of a published CSV file as ``line_no``, from 1, and their unparsed ``line``.
+
+    A line that follows an odd number of quotes continues a quoted cell, and so the same record.
+    """
+    lines = spark.read.text(published_parts(spark, path), lineSep=line_end).select(
+        "value",
+        F.col("_metadata.file_name").alias("part"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    so_far = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.regexp_count("value", F.lit('"'))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    records = (
+        lines.withColumn("opens", 1 - (F.sum(quotes).over(so_far) - quotes) % 2)
+        .withColumn("record", F.sum("opens").over(so_far))
+        .groupBy("part", "record")
+        .agg(F.array_join(in_order, line_end).alias("line"))
+    )
+    earlier = F.sum(F.count("*")).over(Window.orderBy("part")) - F.count("*")
+    one_per_part = F.broadcast(records.groupBy("part").agg(earlier.alias("earlier")))
+    line_no = (F.col("earlier") + F.col("record")).alias("line_no")
+    return records.join(one_per_part, "part").select(line_no, "line")

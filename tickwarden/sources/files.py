@@ -31,10 +31,9 @@ class Folder:
         """The last path components of everything that matches a glob, sorted."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
 
     def read(self, name: str) -> str:
         stream = self._system.open(self._locate(name))

@@ -1,13 +1,23 @@
 """A store: the folder that holds the price, reject, log and summary tables."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tickwarden import schemas
-from tickwarden.schemas import INT, LONG, columns
+from tickwarden.clock import Clock, wall_time
+from tickwarden.schemas import INT, LONG, STRING, columns
 from tickwarden.sources.files import Folder
 from tickwarden.sources.table import Table, TableSpec
 
+_ZONE_FILE = "_reporting_zone"
+
+
+class CalendarConflict(ValueError):
+    """A job asked for another reporting zone than the one that the store keeps its bars in."""
+
 
 def _tick_table(name: str, schema: StructType, *also_required: str) -> TableSpec:
     """Adopted ticks keep their ``id``. New ones name the batch or poll that brought them."""
@@ -16,21 +26,30 @@ def _tick_table(name: str, schema: StructType, *also_required: str) -> TableSpec
         columns(*schema, batch_id=LONG, pos=INT),
         dated_by="observed_at",
         required=("symbol", "price", *also_required),
+        sorted_by=schemas.TICK_KEY,
     )
 
 
 PRIMARY_PRICES = _tick_table("primary_prices", schemas.PRICES)
 SECONDARY_PRICES = _tick_table("secondary_prices", schemas.PRICES)
 REJECTS = _tick_table("quality_rejects", schemas.REJECTS, "reject_reason")
+# Only the runs of the ingest jobs have a poll_id, which keeps them apart from other collectors'
+# runs that happen to have the same id.
 RUN_LOG = TableSpec(
     "etl_logs",
-    columns(*schemas.RUN_LOG, records_skipped=INT, records_rejected=INT, symbols_missing=LONG),
+    columns(
+        *schemas.RUN_LOG,
+        records_skipped=INT,
+        records_rejected=INT,
+        symbols_missing=LONG,
+        poll_id=LONG,
+    ),
     dated_by="run_start",
-    upsert_key=("id",),
+    upsert_key=("id", "poll_id"),
 )
 DAILY_SUMMARY = TableSpec(
     "daily_summary",
-    schemas.DAILY_SUMMARY,
+    columns(*schemas.DAILY_SUMMARY, written_by=STRING),
     dated_by="trade_date",
     upsert_key=schemas.BAR_KEY,
     required=schemas.BAR_COLUMNS,
@@ -39,17 +58,37 @@ CORE_TABLES = (PRIMARY_PRICES, SECONDARY_PRICES, REJECTS, RUN_LOG, DAILY_SUMMARY
 
 
 class Store:
-    """The tables under one root, on any file system that all executors can reach."""
+    """The tables under one root, on any file system that all executors can reach.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Jobs ask ``now`` for the times that they record, such as a tick's ``created_at``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, now: Callable[[], datetime] = wall_time):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.now = now
         self._tables: dict[str, Table] = {}
 
+    @property
+    def zone(self) -> str:
+        """The time zone whose calendar the daily summary follows; UTC unless one is recorded."""
+        folder = Folder(self.spark, self.root)
+        return folder.read(_ZONE_FILE) if folder.exists(_ZONE_FILE) else "UTC"
+
+    def settle_zone(self, wanted: str | None = None) -> str:
+        """Give the reporting zone, recording it for good if this is the first call on the store."""
+        folder = Folder(self.spark, self.root)
+        if not folder.exists(_ZONE_FILE):
+            folder.create(_ZONE_FILE, Clock(self.now(), wanted or "UTC").zone)
+        zone = folder.read(_ZONE_FILE)
+        if wanted not in (None, zone):
+            raise CalendarConflict(f"this store keeps its daily bars in {zone}, not in {wanted}")
+        return zone
+
     def table(self, spec: TableSpec) -> Table:
         """Any table of the store. Jobs declare the ones that only they maintain."""
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec)
+            self._tables[spec.name] = Table(self.spark, f"{self.root}/{spec.name}", spec, self.now)
         return self._tables[spec.name]
 
     def core_table(self, name: str) -> Table:
@@ -58,7 +97,7 @@ class Store:
 
     def existing_tables(self) -> list[Table]:
         """Every table that has been created or written, whichever job declares it."""
-        paths = (f"{self.root}/{name}" for name in Folder(self.spark, self.root).names("*"))
+        paths = (f"{self.root}/{name}" for name in Folder(self.spark, self.root).names("[!_]*"))
         return [table for path in paths if (table := Table.open(self.spark, path))]
 
     def written_tables(self) -> list[Table]:

@@ -8,6 +8,7 @@ writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, time
@@ -18,12 +19,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickwarden.clock import wall_time
 from tickwarden.functions.times import day_of, hour_of
+from tickwarden.plans.joins import lookup
 from tickwarden.schemas import DATE, STRING, columns
 from tickwarden.sources.files import Folder
 from tickwarden.sources.inputs import no_rows
 
+# A job that writes every minute merges its loads whenever there are this many.
+LOADS_PER_COMPACTION = 60
 _LOAD, _DAY, _PERIOD = "load", "day", "_period"
+# Parquet skips whole pages by their statistics, so this is what looking up one key reads.
+_SORTED_PAGE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -32,7 +39,8 @@ class TableSpec:
 
     ``dated_by`` is the date or UTC instant that picks a row's day folder. With an ``upsert_key``,
     a row replaces the one with the same key in an earlier load, which must have the same day. A
-    write fails if it has a null in any of those columns or in a ``required`` one.
+    write fails if it has a null in ``dated_by``, the key's first column or a ``required`` one.
+    Files are ``sorted_by`` the columns that readers filter on.
     """
 
     name: str
@@ -40,6 +48,7 @@ class TableSpec:
     dated_by: str | None = None
     upsert_key: Sequence[str] = ()
     required: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
 
 
 class Step(NamedTuple):
@@ -64,17 +73,23 @@ class _Commit:
         return self.steps | ({step.writer: (step.number, load)} if step else {})
 
     def loads_after(self, version: int) -> dict[str, list[str]]:
-        """A load's name begins with the version that added it."""
-        loads = self.loads.items()
-        return {load: days for load, days in loads if int(load.partition("-")[0]) > version}
+        """The loads that hold rows written after that version."""
+        return {load: days for load, days in self.loads.items() if _versions(load)[1] > version}
 
 
 class Table:
-    """One stored table. It reads as empty until something is written."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    """One stored table. It reads as empty until something is written. ``now`` tells the time."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        now: Callable[[], datetime] = wall_time,
+    ):
         self.spark = spark
         self.spec = spec
+        self.now = now
         self.folder = Folder(spark, path)
         self.was_written = False
         self._known = _Commit()
@@ -94,9 +109,14 @@ class Table:
         return self._current().version
 
     @property
-    def has_files(self) -> bool:
+    def load_count(self) -> int:
+        """The number of folders that the table is read from."""
         current = self._current()
-        return bool(current.adopted or current.loads)
+        return len(current.loads) + bool(current.adopted)
+
+    @property
+    def has_files(self) -> bool:
+        return self.load_count > 0
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows, or those dated ``since`` that day."""
@@ -106,12 +126,26 @@ class Table:
         """The current rows of these days. No other day's files are read."""
         return self._scan(self._current(), min(days), days) if days else self._empty()
 
-    def read_added(self, version: int) -> DataFrame | None:
-        """At least the rows appended after ``version``; None if the table was replaced since."""
+    def read_matching(self, keys: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows with these values of the upsert key, or of some of its columns.
+
+        The others are dropped where they are read, before replaced rows are sorted out.
+        """
+        if days is None:
+            return self._scan(self._current(), keys=keys)
+        return self._scan(self._current(), min(days), days, keys) if days else self._empty()
+
+    def read_added(self, version: int, exact: bool = False) -> DataFrame | None:
+        """The rows appended after ``version``; None if the table was replaced since.
+
+        If compaction has mixed them with earlier rows, those come along, or ``exact`` gives None.
+        """
         current = self._current()
-        if current.replaced_at > version:
+        loads = current.loads_after(version)
+        is_mixed = any(_versions(load)[0] <= version for load in loads)
+        if current.replaced_at > version or (exact and is_mixed):
             return None
-        return self._scan(_Commit(loads=current.loads_after(version)))
+        return self._scan(_Commit(loads=loads))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that these rows belong to in this table."""
@@ -171,7 +205,7 @@ class Table:
         if step and self.has(step):
             number, load = current.steps[step.writer]
             return lambda: self._scan(_Commit(loads={load: []} if number == step.number else {}))
-        load, days = self._write(rows, current)
+        load, days = self._write(rows, current.version + 1, current.version + 1)
 
         def commit() -> DataFrame:
             loads = current.loads | {load: days}
@@ -191,7 +225,7 @@ class Table:
         current = self._current()
         if read_at not in (None, current.version):
             raise FileExistsError(f"table {self.spec.name} was written by another job")
-        load, days = self._write(rows, current)
+        load, days = self._write(rows, current.version + 1, current.version + 1)
         self._commit(
             current,
             adopted=None,
@@ -209,20 +243,32 @@ class Table:
     def compact(self, least_loads: int = 2) -> int:
         """Merge the loads written since the last compaction into one. Returns their number.
 
-        An undated table with an upsert key is merged whole, because every read sees all its loads.
+        Every read of an undated table with an upsert key sees all its loads. There, earlier loads
+        are merged in as long as they are no larger than the rest. That keeps the loads few, and a
+        small change never rewrites a large table.
         """
         current = self._current()
-        merges_whole = self.spec.upsert_key and not self.spec.dated_by
-        recent = current.loads_after(0 if merges_whole else current.compacted_at)
-        if len(recent) < least_loads:
+        merged = list(current.loads_after(current.compacted_at))
+        older = [load for load in current.loads if load not in merged]
+        if len(merged) < least_loads:
             return 0
-        load, days = self._write(self._scan(_Commit(loads=recent)), current)
-        older = {name: held for name, held in current.loads.items() if name not in recent}
-        self._commit(current, loads=older | {load: days}, compacted_at=current.version + 1)
-        return len(recent)
+        if self.spec.upsert_key and not self.spec.dated_by:
+            size = sum(map(self._size_of, merged))
+            while older and (more := self._size_of(older[-1])) <= size:
+                merged.insert(0, older.pop())
+                size += more
+        rows = self._scan(_Commit(loads=dict.fromkeys(merged, [])))
+        load, days = self._write(rows, _versions(merged[0])[0], _versions(merged[-1])[1])
+        loads = {name: current.loads[name] for name in older} | {load: days}
+        self._commit(current, loads=loads, compacted_at=current.version + 1)
+        return len(merged)
 
     def _scan(
-        self, commit: _Commit, since: date | None = None, days: Collection[date] = ()
+        self,
+        commit: _Commit,
+        since: date | None = None,
+        days: Collection[date] = (),
+        keys: DataFrame | None = None,
     ) -> DataFrame:
         def is_wanted(day: date) -> bool:
             return day in days if days else day >= since
@@ -234,13 +280,15 @@ class Table:
         ]
         parts = [self._read_loads(loads)] if loads else []
         if commit.adopted:
-            parts.append(self._read_adopted(commit.adopted, since))
+            parts.append(self._read_adopted(commit.adopted, since, max(days, default=None)))
         if not parts:
             return self._empty()
         rows = reduce(DataFrame.unionByName, parts)
         if since:
             listed = ", ".join(f"DATE '{day}'" for day in days)
             rows = rows.where(f"{_DAY} IN ({listed})" if days else f"{_DAY} >= DATE '{since}'")
+        if keys is not None:
+            rows = lookup(rows, keys, keys.columns, "left_semi")
         if self.spec.upsert_key and len(loads) + bool(commit.adopted) > 1:
             newest_first = Window.partitionBy(*self.spec.upsert_key).orderBy(F.desc(_LOAD))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -251,33 +299,43 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self._path_of, loads))
 
-    def _read_adopted(self, path: str, since: date | None) -> DataFrame:
+    def _read_adopted(self, path: str, first: date | None, last: date | None) -> DataFrame:
         rows = self.spark.read.schema(self.spec.schema).parquet(path)
-        if since and not self._is_dated_by_date():
-            # These files have no day folders, but Parquet can skip by a bound on the bare column.
-            rows = rows.where(F.col(self.spec.dated_by) >= datetime.combine(since, time(), UTC))
+        if first and not self._is_dated_by_date():
+            # These files have no day folders, but Parquet can skip by bounds on the bare column.
+            instant = F.col(self.spec.dated_by)
+            rows = rows.where(instant >= datetime.combine(first, time.min, UTC))
+            if last:
+                rows = rows.where(instant <= datetime.combine(last, time.max, UTC))
         return rows.withColumns({_LOAD: F.lit(""), _DAY: self._day})
 
-    def _write(self, rows: DataFrame, current: _Commit) -> tuple[str, list[str]]:
-        load = f"{current.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, first: int, last: int) -> tuple[str, list[str]]:
+        """Write a load that stands for these versions; give its name and the days it holds."""
+        load = f"{last:010d}-{first:010d}-{uuid.uuid4().hex[:12]}"
         self._writer(self._conform(rows)).parquet(self._path_of(load))
         day_folders = self.folder.names(f"{_LOAD}={load}/{_DAY}=*")
         return load, [name.partition("=")[2] for name in day_folders]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Group rows by time: a heavy hour is spread over many files, light ones share one."""
-        if self.spec.dated_by is None:
-            return rows.write
-        period = self._day if self._is_dated_by_date() else hour_of(self.spec.dated_by)
-        balanced = rows.withColumns({_DAY: self._day, _PERIOD: period}).hint("rebalance", _PERIOD)
-        return balanced.drop(_PERIOD).write.partitionBy(_DAY)
+        """Spread a heavy day over many files, by ranges of the sort order or else by hours."""
+        order, folders = self.spec.sorted_by, [_DAY] if self.spec.dated_by else []
+        if folders and order:
+            rows = rows.withColumn(_DAY, self._day).orderBy(_DAY, *order)
+        elif folders:
+            period = self._day if self._is_dated_by_date() else hour_of(self.spec.dated_by)
+            dated = rows.withColumns({_DAY: self._day, _PERIOD: period})
+            rows = dated.hint("rebalance", _PERIOD).drop(_PERIOD)
+        elif order:
+            rows = rows.sortWithinPartitions(*order)
+        pages = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS} if order else {}
+        return rows.write.options(**pages).partitionBy(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         spec, present = self.spec, set(rows.columns)
 
         def typed(name: str) -> str:
             value = name if name in present else "NULL"
-            if name in (spec.dated_by, *spec.upsert_key, *spec.required):
+            if name in (spec.dated_by, *spec.upsert_key[:1], *spec.required):
                 value = f"coalesce({value}, raise_error('{spec.name}.{name} must not be null'))"
             return f"CAST({value} AS {spec.schema[name].dataType.simpleString()}) AS {name}"
 
@@ -298,6 +356,9 @@ class Table:
     def _path_of(self, load: str) -> str:
         return f"{self.folder.path}/{_LOAD}={load}"
 
+    def _size_of(self, load: str) -> int:
+        return self.folder.size(f"{_LOAD}={load}")
+
     def _current(self) -> _Commit:
         if self.folder.exists(_commit_file(self._known.version + 1)):
             self._known = _Commit(**_last_record(self.folder)["state"])
@@ -315,5 +376,20 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _versions(load: str) -> tuple[int, int]:
+    """The first and the last version whose rows a load holds. A name may lack the first."""
+    last, *first, _ = load.split("-")
+    return int(first[0]) if first else 0, int(last)
+
+
 def _last_record(folder: Folder) -> dict:
-    return json.loads(folder.read("_commits/" + folder.last_name("_commits/*.json")))
+    """Commits are numbered without gaps, so the last is found without listing them."""
+
+    def is_beyond(version: int) -> bool:
+        return not folder.exists(_commit_file(version))
+
+    limit = 2
+    while not is_beyond(limit):
+        limit *= 2
+    last = bisect_left(range(limit), True, limit // 2, key=is_beyond) - 1
+    return json.loads(folder.read(_commit_file(last)))

@@ -1,15 +1,17 @@
 """Tables for live dashboards, each with one current row per key."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from tickwarden.jobs.loads import append_new_ticks
+from tickwarden.jobs.run_log import read_runs
 from tickwarden.operators import volatility
 from tickwarden.operators.runs import run_spans, run_states
 from tickwarden.operators.watchlist import filter_watchlist
-from tickwarden.plans.scratch import pin
 from tickwarden.schemas import INSTANT, LONG, PERCENT, PRICE, PRICE_SUM, STRING, columns
 from tickwarden.sources.store import Store
 from tickwarden.sources.table import Step, TableSpec
@@ -37,11 +39,12 @@ HOURLY_VOLATILITY = TableSpec(
     dated_by="hour_start",
     upsert_key=volatility.HOUR_KEY,
 )
-COUNTED_TICKS = TableSpec("counted_ticks", UNIQUE_TICKS.schema, UNIQUE_TICKS.dated_by)
+COUNTED_TICKS = replace(UNIQUE_TICKS, name="counted_ticks")
 RUN_MONITOR = TableSpec(
     "run_monitor",
     columns(run_id=LONG, started_at=INSTANT, finished_at=INSTANT, run_state=STRING),
     upsert_key=("run_id",),
+    sorted_by=("run_id",),
 )
 
 
@@ -50,11 +53,11 @@ def stream_latest_prices(
 ) -> StreamingQuery:
     """Keep each watched symbol's newest price in ``price_board``.
 
-    The state is one row per symbol, so this is a plain streaming aggregation without a watermark.
+    The state is one row per watched symbol, so this is a plain aggregation without a watermark.
     """
     precedence = F.struct("observed_at", "source", F.bitwise_not("batch_id"), F.bitwise_not("pos"))
     newest = (
-        priced(batches)
+        filter_watchlist(priced(batches), watchlist)
         .groupBy("symbol")
         .agg(F.max_by(F.struct(*PRICE_BOARD.schema.names), precedence).alias("tick"))
         .select("tick.*")
@@ -63,7 +66,7 @@ def stream_latest_prices(
     def process(changed: DataFrame, _: Step) -> None:
         # Spark saves the state only if the batch is read in full, also on a retry. Writing the
         # same rows twice does no harm to an upsert.
-        store.table(PRICE_BOARD).append(filter_watchlist(pin(changed), watchlist))
+        store.table(PRICE_BOARD).append(changed)
 
     return start(store, "price_board", newest, process, every)
 
@@ -80,8 +83,7 @@ def stream_hourly_volatility(
     def process(batch: DataFrame, step: Step) -> None:
         added = append_new_ticks(counted, batch, step, FEED_TICK_KEY)
         totals = volatility.hourly_totals(added)
-        stored = hours.read_days(counted.days_of(added))
-        earlier = stored.join(totals, volatility.HOUR_KEY, "left_semi")
+        earlier = hours.read_matching(totals.select(*volatility.HOUR_KEY), counted.days_of(added))
         merged = volatility.merge_hourly_totals(totals, earlier)
         hours.append(volatility.with_measures(merged), step)
 
@@ -97,10 +99,7 @@ def stream_run_monitor(store: Store, events: DataFrame, every: str | None = None
 
     def process(batch: DataFrame, step: Step) -> None:
         arrived = run_states(batch)
-        # Run ids grow with time, so their range lets Parquet skip the files of old runs.
-        least, greatest = batch.agg(F.min("run_id"), F.max("run_id")).first()
-        nearby = monitor.read().where(F.col("run_id").between(least, greatest))
-        earlier = nearby.join(arrived, "run_id", "left_semi")
+        earlier = read_runs(monitor, batch.select("run_id"))
         monitor.append(run_states(arrived.unionByName(earlier)), step)
 
     return start(store, "run_monitor", run_spans(events), process, every)

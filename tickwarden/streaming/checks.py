@@ -2,7 +2,8 @@
 
 Both run the batch operator on each micro-batch, seeded from a small table of per-symbol state.
 Unlike a per-key state function, that spreads a hot symbol over many tasks. Results are written
-before the state moves on, so a repeated micro-batch is judged from the same state.
+before the state moves on, so a repeated micro-batch is judged from the same state. A batch that
+lands a second time is passed over, and one that comes after later ones is set aside.
 """
 
 from pyspark.sql import DataFrame
@@ -27,15 +28,17 @@ from tickwarden.schemas import (
 )
 from tickwarden.sources.store import Store
 from tickwarden.sources.table import Step, Table, TableSpec
+from tickwarden.streaming.admission import admit_batches
 from tickwarden.streaming.runner import start
 
 _TICK = columns(
     batch_id=LONG, pos=INT, symbol=STRING, price=PRICE, observed_at=INSTANT, source=STRING
 )
+_STATE_KEY = ("symbol", "source")
 GATE_VERDICTS = TableSpec(
     "gate_verdicts", columns(*_TICK, last_price=PRICE, accepted=BOOLEAN, reject_reason=STRING)
 )
-GATE_STATE = TableSpec("gate_state", _TICK)
+GATE_STATE = TableSpec("gate_state", _TICK, upsert_key=_STATE_KEY)
 DIVERGENCE_ALERTS = TableSpec(
     "divergence_alerts",
     columns(
@@ -47,7 +50,7 @@ DIVERGENCE_ALERTS = TableSpec(
         diff_pct=PERCENT,
     ),
 )
-DIVERGENCE_STATE = TableSpec("divergence_state", _TICK)
+DIVERGENCE_STATE = TableSpec("divergence_state", _TICK, upsert_key=_STATE_KEY)
 
 
 def stream_gate(
@@ -57,11 +60,13 @@ def stream_gate(
     verdicts, state = store.table(GATE_VERDICTS), store.table(GATE_STATE)
 
     def process(batch: DataFrame, step: Step) -> None:
-        judged = replay_gate(pin(offered_ticks(batch, PRIMARY)), state.read(), watchlist)
+        ticks = admit_batches(store, "gate", pin(offered_ticks(batch, PRIMARY)), step)
+        remembered = _state_of(state, ticks)
+        judged = replay_gate(ticks, remembered, watchlist)
         written = verdicts.append(
             judged.withColumn("accepted", F.col("reject_reason").isNull()), step
         )
-        _remember_newest(state, written.where("accepted"))
+        _remember_newest(state, remembered, written.where("accepted"))
 
     return start(store, "gate", batches, process, every)
 
@@ -73,18 +78,22 @@ def stream_divergence_alerts(
     alerts, state = store.table(DIVERGENCE_ALERTS), store.table(DIVERGENCE_STATE)
 
     def process(batch: DataFrame, step: Step) -> None:
-        remembered = state.read()
-        changes = divergence_alerts(batch.unionByName(remembered))
+        ticks = admit_batches(store, "divergence", batch, step)
+        remembered = _state_of(state, ticks)
+        changes = divergence_alerts(ticks.unionByName(remembered))
         alerts.append(changes.join(remembered, ["symbol", "batch_id"], "left_anti"), step)
-        _remember_newest(state, batch)
+        _remember_newest(state, remembered, ticks)
 
     usable = batches.where((F.col("price") > 0) & F.col("source").isin(PRIMARY, SECONDARY))
     return start(store, "divergence_alerts", usable.select(*TICK), process, every)
 
 
-def _remember_newest(state: Table, ticks: DataFrame) -> None:
-    """Keep the newest tick of each symbol and feed. Doing so twice changes nothing."""
-    known = state.read().unionByName(ticks.select(*TICK))
-    tick = F.max_by(F.struct(*TICK), recency()).alias("tick")
-    newest = known.groupBy("symbol", "source").agg(tick)
-    state.replace(newest.select("tick.*"))
+def _state_of(state: Table, ticks: DataFrame) -> DataFrame:
+    return state.read_matching(ticks.select("symbol").distinct())
+
+
+def _remember_newest(state: Table, remembered: DataFrame, ticks: DataFrame) -> None:
+    """Write the ticks that are now the newest of their symbol and feed. Twice is as once."""
+    known = remembered.unionByName(ticks.select(*TICK, F.lit(True).alias("is_new")), True)
+    newest = known.groupBy(*_STATE_KEY).agg(F.max_by(F.struct("*"), recency()).alias("tick"))
+    state.append(newest.select("tick.*").where("is_new"))

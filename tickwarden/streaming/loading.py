@@ -1,26 +1,23 @@
 """Continuous loading: responses or ticks go into the store as they land.
 
 What these jobs must remember has no expiry, since a duplicate or a late tick may come at any time.
-It is therefore kept in the store's tables, where a micro-batch reads only the days it touches,
+It is therefore kept in the store's tables, where a micro-batch reads only the pages it touches,
 rather than in a watermarked state store that would forget old keys and drop late rows.
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwarden.jobs.bar_totals import refresh_bars
 from tickwarden.jobs.ingest import ingest_gated, ingest_ungated
 from tickwarden.jobs.loads import append_new_ticks
-from tickwarden.jobs.summary import pooled_days, touched_bars, upsert_bars
-from tickwarden.operators.bars import daily_bars
 from tickwarden.operators.keys import TICK
 from tickwarden.plans.parallel import together
 from tickwarden.schemas import (
-    BAR_KEY,
     INSTANT,
     INT,
     LONG,
@@ -40,6 +37,7 @@ UNIQUE_TICKS = TableSpec(
     "unique_ticks",
     columns(source=STRING, symbol=STRING, observed_at=INSTANT, price=PRICE, batch_id=LONG, pos=INT),
     dated_by="observed_at",
+    sorted_by=TICK_KEY,
 )
 
 
@@ -76,9 +74,9 @@ def refresh_daily_summary(
     every: str | None = None,
     after_ticks: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Add arriving ticks to their feeds' tables and rebuild every UTC bar that gains one.
+    """Add arriving ticks to their feeds' tables and renew every bar that gains one.
 
-    A repeated append returns the ticks of its first attempt, so their bars are still rebuilt
+    A repeated append returns the ticks of its first attempt, so their bars are still renewed
     after a stop between the two writes. ``after_ticks`` is called at that point.
     """
 
@@ -89,10 +87,7 @@ def refresh_daily_summary(
         primary, secondary = together(store.spark, partial(add, PRIMARY), partial(add, SECONDARY))
         if after_ticks:
             after_ticks()
-        added = primary.unionByName(secondary)
-        days = store.primary.days_of(added)
-        bars = daily_bars(pooled_days(store, days)).join(touched_bars(added), BAR_KEY, "left_semi")
-        upsert_bars(store, bars, datetime.now(UTC), days)
+        refresh_bars(store, primary.unionByName(secondary))
 
     return start(store, "daily_summary", priced(batches), process, every)
 

@@ -1,6 +1,7 @@
 """Feeding recorded input to a continuous job, for backfills and recovery drills."""
 
 from collections.abc import Iterator
+from typing import NoReturn
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.plans.scratch import new_folder
+from tickwarden.sources.store import Store
+from tickwarden.sources.table import Step, Table
 
 
 class PlannedStop(Exception):
@@ -34,10 +37,25 @@ def stop_on_purpose() -> None:
     raise PlannedStop
 
 
-def await_planned_stop(query: StreamingQuery) -> None:
-    """Wait for a job that is expected to end in a :class:`PlannedStop`. Other errors are raised."""
+def await_planned_stop(query: StreamingQuery) -> bool:
+    """Wait for a job and tell whether a :class:`PlannedStop` ended it. Other errors are raised."""
     try:
         query.awaitTermination()
     except StreamingQueryException as error:
         if PlannedStop.__name__ not in str(error):
             raise
+        return True
+    return False
+
+
+class StoreRefusingTicks(Store):
+    """A store whose price tables fail every write, to drill what a job does about that."""
+
+    def prices(self, feed: str) -> Table:
+        table = super().prices(feed)
+        return _RefusingTable(self.spark, table.folder.path, table.spec)
+
+
+class _RefusingTable(Table):
+    def stage(self, rows: DataFrame, step: Step | None = None) -> NoReturn:
+        raise PlannedStop("store refused the write")

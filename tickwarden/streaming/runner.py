@@ -8,10 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwarden.sources.files import Folder
 from tickwarden.sources.store import Store
-from tickwarden.sources.table import Step
-
-# Every micro-batch adds a folder to each table it writes. This many are merged into one.
-LOADS_PER_COMPACTION = 60
+from tickwarden.sources.table import LOADS_PER_COMPACTION, Step
 
 
 def start(
