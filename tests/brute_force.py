@@ -309,6 +309,15 @@ class Expected(Inputs):
             error = "API timeout after 15 seconds" if kind == "API" else f"{label} error: {detail}"
             yield poll.poll_id, status, error, 0, 0, 0, 0
 
+    def run_incidents(self):
+        lists = {poll.poll_id: poll.list_id for poll in self.polls("all")}
+        yield "crash", None, None, "store refused the write"
+        for poll_id, status, error, *_ in self.ingest_ungated():
+            if status == "FAILED":
+                yield "failed", poll_id, lists[poll_id], error
+        for poll_id, symbol, list_id, _ in self.missing_symbols():
+            yield "missing", poll_id, list_id, symbol
+
     def ingest_single_symbol(self):
         table = PriceTable(self.table("primary_prices"))
         for poll, _, ticks in self.runs("single"):
@@ -377,6 +386,41 @@ class Expected(Inputs):
                     released = following and following[0].batch_id
                     yield symbol, *span, first.last, min(prices), max(prices), released
 
+    def recover_lockouts(self):
+        table, other = (
+            PriceTable(self.table(f"{feed}_prices")) for feed in ("primary", "secondary")
+        )
+        priced = (
+            it for it in self.table("tick_batches", "batch_id", "pos") if it.price is not None
+        )
+        outcomes, adopted = defaultdict(list), Counter()
+
+        def may_adopt(tick):
+            if (standing := other.last_price(tick.symbol)) is None:
+                return False
+            apart = WIDE.divide(abs(tick.price - standing) * 100, tick.price)
+            return (
+                outcomes[tick.symbol][-2:] == ["rejected"] * 2
+                and tick.observed_at > table.newest[tick.symbol]
+                and apart.quantize(Decimal("1e-4"), context=WIDE) <= 1
+            )
+
+        for batch in grouped(priced, lambda tick: tick.batch_id).values():
+            baselines = {tick.symbol: table.last_price(tick.symbol) for tick in batch}
+            for tick in (it for it in batch if it.source == "primary"):
+                last, passes = baselines[tick.symbol], tick.price > 0
+                if passes and last is not None:
+                    if abs(tick.price - last) > last * self.threshold_of(tick.symbol):
+                        passes = may_adopt(tick)
+                        adopted[tick.symbol] += passes
+                outcome = "rejected" if not passes else "inserted" if table.add(tick) else "skipped"
+                outcomes[tick.symbol].append(outcome)
+            other.run([tick for tick in batch if tick.source == "secondary"])
+        for symbol, plain in grouped(self.replayed, lambda it: it.symbol).items():
+            both = Counter(zip(outcomes[symbol], (it.outcome for it in plain)))
+            changed = adopted[symbol], both["inserted", "rejected"], both["rejected", "inserted"]
+            yield symbol, *map(outcomes[symbol].count, OUTCOMES), *changed, table.last_price(symbol)
+
     def threshold_sweep(self):
         stored = self.table("primary_prices")
         for threshold in map(Decimal, ("0.15", "0.20", "0.25")):
@@ -415,6 +459,26 @@ class Expected(Inputs):
             ]
             yield row.row_id, *typed.values(), ",".join(broken)
 
+    def import_prices(self):
+        primary, outcomes = self.table("primary_prices"), []
+        table = PriceTable(primary)
+        for row_id, symbol, price, at, _, violations in sorted(self.conform_schema()):
+            tick = Record(symbol=symbol, price=price, observed_at=at)
+            outcome = "refused" if violations else "inserted" if table.add(tick) else "skipped"
+            primary += [tick] * (outcome == "inserted")
+            outcomes.append((row_id, outcome, violations, tick))
+        in_order = sorted(primary + self.table("secondary_prices"), key=lambda it: it.observed_at)
+        days = grouped(
+            in_order, lambda tick: (tick.symbol, tick.observed_at.astimezone(UTC).date())
+        )
+        for *row, tick in outcomes:
+            if row[1] != "inserted":
+                yield *row, None, None, None, None
+                continue
+            day = tick.observed_at.astimezone(UTC).date()
+            prices = [it.price for it in days[tick.symbol, day]]
+            yield *row, day, prices[-1], mean(prices), len(prices)
+
     def report_lines(self):
         def money(amount):
             return f"${float(amount or 0):,.2f}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.operators import runs
+from tickwarden.operators import runs, tracing
 from tickwarden.queries.snapshot import CLOCK, Snapshot
 
 
@@ -24,3 +24,10 @@ def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate hourly median and tail latency over all collectors."""
     return runs.approx_latency_percentiles(Snapshot(spark, data_dir)["etl_logs"])
+
+
+def reconcile_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged run beside the stored ticks and rejects that can be traced to it."""
+    data = Snapshot(spark, data_dir)
+    tables = ("etl_logs", "primary_prices", "quality_rejects", "watchlist")
+    return tracing.reconcile_run_log(*(data[name] for name in tables))

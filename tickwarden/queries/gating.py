@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.operators import divergence, gate, keys, quality, watchlist
+from tickwarden.operators import divergence, gate, keys, quality, recovery, watchlist
 from tickwarden.operators.feeds import latest_prices
 from tickwarden.plans.footprint import Footprint
 from tickwarden.plans.parallel import together
@@ -68,6 +68,12 @@ def gate_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gate_lockouts(_replayed(Snapshot(spark, data_dir)))
 
 
+def recover_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks saved if the gate adopted a new baseline once the secondary feed confirms it."""
+    data = Snapshot(spark, data_dir)
+    return recovery.recover_lockouts(data["tick_batches"], *data.feeds(), data["watchlist"])
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each symbol's waiting ticks would fare under each standard threshold."""
     data = Snapshot(spark, data_dir)

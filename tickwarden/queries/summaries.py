@@ -4,13 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.jobs import analytics
+from tickwarden.clock import Clock
+from tickwarden.jobs import analytics, maintenance
 from tickwarden.jobs.summary import summarize_day
 from tickwarden.operators import bars
 from tickwarden.operators.periods import last_days
 from tickwarden.plans.scratch import new_folder
-from tickwarden.queries.snapshot import CLOCK, Snapshot
+from tickwarden.queries.snapshot import CLOCK, REPORTING_ZONE, Snapshot
 from tickwarden.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES
+from tickwarden.streaming import loading
+from tickwarden.streaming.replay import deliveries
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +51,18 @@ def upsert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.with_joined_sources(table).join(upserted, BAR_KEY, "left").fillna("kept", "action")
 
 
+def summary_one_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the daily job, a backfill and the stream write one local-time summary; all its bars."""
+    data = Snapshot(spark, data_dir)
+    store = data.new_store("primary_prices", "secondary_prices")
+    clock = Clock(CLOCK.as_of, store.settle_zone(REPORTING_ZONE))
+    summarize_day(store, clock, clock.days_ago(1))
+    maintenance.backfill_legacy_prices(store, data["legacy_prices"], clock.as_of)
+    for batches in deliveries(data["tick_batches"], "batch_id"):
+        loading.refresh_daily_summary(store, batches).awaitTermination()
+    return bars.with_joined_sources(store.summary.read().select(*BAR_COLUMNS, "written_by"))
+
+
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last week's bars as CSV; the numbered lines of the export."""
     store = Snapshot(spark, data_dir).new_store("daily_summary")

@@ -1,4 +1,4 @@
-"""Queries that set up, upgrade, extend or archive a store and read it back."""
+"""Queries that set up, upgrade, extend, audit or archive a store and read it back."""
 
 from functools import reduce
 
@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tickwarden import schemas
 from tickwarden.functions.times import day_of
-from tickwarden.jobs import maintenance
+from tickwarden.jobs import audit, maintenance
 from tickwarden.operators import conform
 from tickwarden.operators.bars import with_joined_sources
 from tickwarden.operators.feeds import table_profile
 from tickwarden.plans.scratch import new_folder
 from tickwarden.queries.snapshot import CLOCK, Snapshot
 from tickwarden.schemas import BAR_COLUMNS, PRICE_SUM
-from tickwarden.sources.store import PRIMARY_PRICES
+from tickwarden.sources.store import CORE_TABLES, PRIMARY_PRICES
 from tickwarden.sources.table import TableSpec
 
 
@@ -58,6 +58,13 @@ def backfill_legacy_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_joined_sources(rebuilt.select(*BAR_COLUMNS, "added", "action"))
 
 
+def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the five stored tables; per rule, how many rows break it and the first that does."""
+    data = Snapshot(spark, data_dir)
+    store = data.new_store(*(spec.name for spec in CORE_TABLES))
+    return audit.audit_store(store, data["watchlist"])
+
+
 def archive_old_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the ticks inserted before this month; totals per place, month and symbol."""
     store = Snapshot(spark, data_dir).new_store("primary_prices")
