@@ -12,7 +12,8 @@ All arithmetic is on integers, so any machine decodes what any other has coded.
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 
@@ -29,7 +30,10 @@ _LEARNING_SHIFT = 3
 _GAIN_BITS = 10
 _FIRST_RECOUNT = 64
 _PAIR_MULTIPLIER = 40503
+_IDS_PER_PAIR_SLOT = 4
 _WORD_BITS = 32
+# An order-0 interval is one integer: its start above this many bits of its size.
+_COUNT_BITS = 16
 _LANES_PER_PASS = 64
 # CRC-32 of the rest of the block and of its ids, number of ids and of distinct ids, bytes per
 # listed id, and bits in the hash of an order-2 context.
@@ -49,8 +53,9 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
     if not blocks:
         return []
     symbols, alphabets = _to_symbols(blocks)
-    pair_bits = (block_ids - 1).bit_length()
-    model, coder = _Model(*symbols.shape, max(map(len, alphabets)), pair_bits), _Encoder(len(blocks))
+    pair_bits = ((block_ids - 1) // _IDS_PER_PAIR_SLOT).bit_length()
+    model = _Model(symbols, max(map(len, alphabets)), pair_bits)
+    coder = _Encoder(len(blocks))
     for step, row in enumerate(symbols):
         if step == len(blocks[-1]):
             coder.close_from(len(blocks) - 1)
@@ -60,11 +65,12 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
-    """The ids of any blocks coded with one ``block_ids``. Raises :class:`CorruptBlock` on damage."""
+    """The ids of any blocks of one ``block_ids``. Raises :class:`CorruptBlock` on damage."""
     if not blocks:
         return np.zeros(0, "<u4")
     checksums, sizes, alphabets, streams, pair_bits = zip(*map(_unpack, blocks))
-    model = _Model(max(sizes), len(blocks), max(map(len, alphabets)), pair_bits[0])
+    history = np.empty((max(sizes), len(blocks)), np.uint16)
+    model = _Model(history, max(map(len, alphabets)), pair_bits[0])
     coder = _Decoder(Ragged.of_lengths(np.concatenate(streams), list(map(len, streams))))
     by_size = np.argsort(sizes)
     for ended in np.searchsorted(sizes, np.arange(max(sizes)), "right", by_size):
@@ -74,7 +80,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
         symbols[by_size[:ended]] = 1
         coder.advance(*model.observe(symbols))
     ids = Ragged.of_lengths(np.empty(sum(sizes), "<u4"), sizes)
-    decoded = zip(ids.rows(), _transposed(model.history), alphabets, checksums)
+    decoded = zip(ids.rows(), _columns(history), alphabets, checksums)
     for block, places, alphabet, checksum in decoded:
         block[:] = alphabet.take(places[: len(block)] - 1, mode="clip")
         if zlib.crc32(block) != checksum:
@@ -83,20 +89,23 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
 
 
 class _Model:
-    """The mixed prediction of every lane, as intervals of ``2**_TOTAL_BITS``."""
+    """The mixed prediction of every lane, as intervals of ``2**_TOTAL_BITS``.
 
-    def __init__(self, steps: int, lanes: int, most_distinct: int, pair_bits: int):
-        self.history = np.zeros((steps, lanes), np.uint16)
+    Row by row, ``history`` is overwritten with each symbol's place on its block's list of ids.
+    """
+
+    def __init__(self, history: np.ndarray, most_distinct: int, pair_bits: int):
+        self._history, lanes = history, history.shape[1]
         self._step = self._counted = self._next_recount = 0
         self._distinct = np.zeros(lanes, np.uint16)
         self._last = self._before_last = self._distinct.copy()
-        # Each table has a row for each lane. Rows are kept short, since lookups miss the cache.
-        width, self._pair_slots = most_distinct + 2, 2**pair_bits
-        self._rows, self._pair_rows = np.arange(lanes) * [[width], [self._pair_slots]]
-        self._counts = np.zeros((lanes, width - 1), np.uint16)
-        self._below = np.zeros(lanes * width, np.uint16)
-        self._after_one = np.zeros(lanes * width, np.uint16)
-        self._after_two = np.zeros(lanes * self._pair_slots, np.uint16)
+        # Tables have a column for each lane, so that the rows of common symbols stay in the cache.
+        self._lanes, self._pair_slots = np.arange(lanes), 2**pair_bits
+        self._stride = np.uint32(lanes)
+        self._counts = np.zeros((most_distinct + 1, lanes), np.uint16)
+        self._intervals = np.zeros((most_distinct + 1, lanes), np.int32)
+        self._after_one = np.zeros(self._counts.size, np.uint16)
+        self._after_two = np.zeros(self._pair_slots * lanes, np.uint16)
         self._guesses = np.empty((2, lanes), np.uint16)
         self._weights = np.full((2, lanes), _FIRST_WEIGHT, np.int32)
 
@@ -109,7 +118,7 @@ class _Model:
             self._unit = (2**_TOTAL_BITS - self._weights[0] - self._weights[1]) // counts
         pair = self._before_last * _PAIR_MULTIPLIER + self._last
         pair &= self._pair_slots - 1
-        self._one, self._two = self._rows + self._last, self._pair_rows + pair
+        self._one, self._two = self._cells(self._last), self._cells(pair)
         self._after_one.take(self._one, out=self._guesses[0], mode="clip")
         self._after_two.take(self._two, out=self._guesses[1], mode="clip")
 
@@ -118,19 +127,19 @@ class _Model:
         if self._owners is None:
             self._invert_counts()
         first_is_later = self._guesses[0] > self._guesses[1]
-        into = target - self._unit * self._below.take(self._rows + self._guesses, mode="clip")
+        below = self._intervals.take(self._cells(self._guesses), mode="clip") >> _COUNT_BITS
+        into = target - self._unit * below
         into[0] -= self._weights[1] * first_is_later
         into[1] -= self._weights[0] * ~first_is_later
         into &= ~(into >> 31)
         np.minimum(into, self._weights, out=into)
         count = (target - into[0] - into[1]) // self._unit
-        return self._owners.take(self._owner_rows + count, mode="clip")
+        return self._owners.take(self._cells(count.view(np.uint32)), mode="clip")
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's symbol, and give the start and size that its interval had."""
-        place = self._rows + symbol
-        below = self._below.take(place, mode="clip")
-        count = self._below[1:].take(place, mode="clip") - below
+        interval = self._intervals.take(self._cells(symbol), mode="clip")
+        below, count = interval >> _COUNT_BITS, interval & (2**_COUNT_BITS - 1)
         earned = self._weights * (self._guesses == symbol)
         passed = self._weights * (self._guesses < symbol)
         start = self._unit * below + passed[0] + passed[1]
@@ -138,7 +147,7 @@ class _Model:
 
         is_new = (symbol == 0).astype(np.uint16)
         self._distinct += is_new
-        known = np.add(symbol, is_new * self._distinct, out=self.history[self._step])
+        known = np.add(symbol, is_new * self._distinct, out=self._history[self._step])
         self._after_one[self._one] = known
         self._after_two[self._two] = known
         self._before_last, self._last = self._last, known
@@ -149,36 +158,41 @@ class _Model:
             self._weights += (share + _LEAST_WEIGHT - self._weights) >> _LEARNING_SHIFT
         return start, size
 
+    def _cells(self, rows: np.ndarray) -> np.ndarray:
+        """Where each lane's entry in the given row lies in a flattened table."""
+        return rows * self._stride + self._lanes
+
     def _recount(self) -> None:
         """Renew the cumulative counts of order 0, each time the block has doubled in length.
 
         Ids that first appear before the next renewal count once. A new id is expected about half
         as often as it has come so far.
         """
-        lanes, symbols = self._counts.shape
         seen = int(self._distinct.max()) + 1
-        for first in range(0, lanes, _LANES_PER_PASS):
+        for first in range(0, len(self._lanes), _LANES_PER_PASS):
             chosen = slice(first, first + _LANES_PER_PASS)
-            recent = self.history[self._counted : self._step, chosen]
+            recent = self._history[self._counted : self._step, chosen]
             cells = recent + np.arange(recent.shape[1]) * seen
             added = np.bincount(cells.ravel(), minlength=recent.shape[1] * seen)
-            self._counts[chosen, :seen] += added.reshape(-1, seen).astype(np.uint16)
-        self._counts[:, 0] = self._distinct // 2 + (1 if self._step else _FIRST_RECOUNT // 2)
+            self._counts[:seen, chosen] += added.astype(np.uint16).reshape(-1, seen).T
+        self._counts[0] = self._distinct // 2 + (1 if self._step else _FIRST_RECOUNT // 2)
         self._counted, self._next_recount = self._step, max(2 * self._step, _FIRST_RECOUNT)
-        self._in_reach = min(symbols, seen + self._next_recount - self._step)
-        below = self._below.reshape(lanes, -1)[:, 1 : self._in_reach + 1]
-        counts = self._counts[:, : self._in_reach]
-        np.cumsum(counts + (counts == 0), axis=1, dtype=np.uint16, out=below)
-        self._counts_of_known = self._counts[:, 0].astype(np.int32) + self._step - self._distinct
+        self._in_reach = seen + self._next_recount - self._step
+        below = np.zeros(len(self._lanes), np.int32)
+        for counts, intervals in zip(self._counts[: self._in_reach], self._intervals):
+            intervals[:] = counts + (counts == 0)
+            below, intervals[:] = below + intervals, below << _COUNT_BITS | intervals
+        self._most_counts = int(below.max())
+        self._counts_of_known = self._counts[0].astype(np.int32) + self._step - self._distinct
         self._owners = None
 
     def _invert_counts(self) -> None:
         """The symbol that each cumulative count belongs to."""
-        ends = self._below.reshape(len(self._rows), -1)[:, 1 : self._in_reach + 1]
-        marks = np.zeros((len(ends), int(ends[:, -1].max()) + 1), np.uint16)
-        self._owner_rows = np.arange(len(ends)) * marks.shape[1]
-        marks.ravel()[ends + self._owner_rows[:, None]] = 1
-        self._owners = np.cumsum(marks, axis=1, dtype=np.uint16, out=marks)
+        self._owners = np.zeros((self._most_counts, len(self._lanes)), np.uint16)
+        for intervals in self._intervals[1 : self._in_reach]:
+            self._owners.ravel()[self._cells(intervals >> _COUNT_BITS)] = 1
+        for earlier, row in pairwise(self._owners):
+            row += earlier
 
 
 class _Encoder:
@@ -199,7 +213,7 @@ class _Encoder:
         self._range[narrow] <<= _WORD_BITS
 
     def close_from(self, lane: int) -> None:
-        """End the streams of this lane and those after it. They ignore what they are given later."""
+        """End the streams of this lane and those after it. They ignore all later input."""
         for _ in range(2):
             self._shift(np.arange(lane, self._open_lanes))
         self._open_lanes = lane
@@ -255,25 +269,26 @@ def _to_symbols(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]
     ranking = np.unique(np.concatenate(blocks)) if largest >= 2**22 else None
     table = np.empty(largest + 1 if ranking is None else len(ranking), np.uint16)
     counting = np.arange(len(blocks[0]) + 1, dtype=np.uint16)
-    symbols, alphabets = np.ones((len(blocks), len(blocks[0])), np.uint16), []
-    for block, row in zip(blocks, symbols):
-        entries = block.astype(np.intp) if ranking is None else np.searchsorted(ranking, block)
-        places = counting[: len(block)]
-        table[entries[::-1]] = places[::-1]
-        firsts = np.flatnonzero(table.take(entries, mode="clip") == places)
-        table[entries[firsts]] = counting[1 : len(firsts) + 1]
-        table.take(entries, out=row[: len(block)], mode="clip")
-        row[firsts] = 0
-        alphabets.append(block[firsts])
-    return _transposed(symbols), alphabets
-
-
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """A transposed copy, made in strips that stay in the cache."""
-    result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for first in range(0, len(matrix), _LANES_PER_PASS):
-        result[:, first : first + _LANES_PER_PASS] = matrix[first : first + _LANES_PER_PASS].T
-    return result
+    symbols, alphabets = np.empty((len(blocks[0]), len(blocks)), np.uint16), []
+    for group in batched(blocks, _LANES_PER_PASS):
+        strip = np.ones((len(group), len(symbols)), np.uint16)
+        for block, row in zip(group, strip):
+            entries = block.astype(np.intp) if ranking is None else np.searchsorted(ranking, block)
+            places = counting[: len(block)]
+            table[entries[::-1]] = places[::-1]
+            firsts = (table.take(entries, mode="clip") == places).nonzero()[0]
+            table[entries[firsts]] = counting[1 : len(firsts) + 1]
+            table.take(entries, out=row[: len(block)], mode="clip")
+            row[firsts] = 0
+            alphabets.append(block[firsts])
+        symbols[:, len(alphabets) - len(group) : len(alphabets)] = strip.T
+    return symbols, alphabets
+
+
+def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns, copied in strips that stay in the cache."""
+    for first in range(0, matrix.shape[1], _LANES_PER_PASS):
+        yield from matrix[:, first : first + _LANES_PER_PASS].copy().T
 
 
 def _pack(ids: np.ndarray, alphabet: np.ndarray, stream: np.ndarray, pair_bits: int) -> bytes:

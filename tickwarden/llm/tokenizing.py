@@ -35,7 +35,7 @@ _WORD_SPLITTERS = [
 # Lower-case ASCII and Latin-1 letters, which those steps neither change nor split.
 _PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 # Text per call: enough for words to repeat, and little enough to keep a worker small.
-ENCODE_BYTES = 2**21
+ENCODE_BYTES = 2**20
 _REMEMBERED_WORDS = 1_250_000
 _TEXTS_PER_CALL = 64
 
@@ -108,8 +108,8 @@ class WordEncoder(Encoder):
         words, firsts = _cut_words(texts)
         coded = words.dictionary_encode()
         by_word = self._memory.recall(coded.dictionary, self._encode_words)
-        ids = by_word.take(coded.indices.to_numpy())
-        return Ragged(ids.values, ids.offsets[firsts])
+        ids = Ragged.of_bytes(by_word.to_binary().take(coded.indices))
+        return Ragged(ids.values.view(np.uint32), ids.offsets[firsts] // by_word.values.itemsize)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         words = words.cast(pa.string())
