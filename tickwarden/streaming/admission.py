@@ -24,14 +24,18 @@ def admit_batches(store: Store, job: str, ticks: DataFrame, step: Step) -> DataF
     """
     ledger = store.table(TableSpec(f"{job}_batches", _LEDGER, sorted_by=("batch_id",)))
     batch_id, is_late = F.col("batch_id"), F.col("is_late")
-    unseen = ticks.select(batch_id, F.lit(False).alias("is_late")).distinct()
+    arrived = ticks.select(batch_id, F.lit(False).alias("is_late")).distinct()
+    overlap = newest = None
     if ledger.has_files:
         # In the usual case this bound lets Parquet skip the whole ledger.
         overlap = ledger.read().where(batch_id >= ticks.agg(F.min(batch_id)).first()[0])
-        if (newest := overlap.agg(F.max(batch_id)).first()[0]) is not None:
-            unseen = unseen.join(overlap, "batch_id", "left_anti")
-            unseen = unseen.withColumn("is_late", batch_id < newest)
-    noted = ledger.append(unseen, step)
+        newest = overlap.agg(F.max(batch_id)).first()[0]
+    if newest is None:
+        ledger.append(arrived, step)
+        return ticks
+
+    unseen = arrived.join(overlap, "batch_id", "left_anti")
+    noted = ledger.append(unseen.withColumn("is_late", batch_id < newest), step)
     first, late = noted.agg(F.min(F.when(~is_late, batch_id)), F.count_if(is_late)).first()
     if late:
         aside = store.table(TableSpec(f"{job}_late_ticks", ticks.schema))
