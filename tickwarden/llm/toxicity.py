@@ -4,8 +4,8 @@ One model is fitted to toxic documents and one to ordinary ones. A text's margin
 of its two log-likelihoods per word, and its score is that margin calibrated by cross-validation.
 
 Toxic text is mostly ordinary words, whose chance differences in frequency would drown the few that
-matter. So the models' vocabulary is the words and word beginnings that differ significantly
-between the classes, and all other words are one token.
+matter. So the models' vocabulary is the words and word beginnings that are clearly more common in
+one class than in the other, and all other words are one token.
 """
 
 import warnings
@@ -31,6 +31,8 @@ _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _OTHER_WORD = 0
 _FOLDS = 3
 _LEAST_TOXIC_DOCUMENTS = 3
+# With enough examples any difference is significant, so a stem must also differ by this factor.
+_LEAST_RATIO = 2
 _CANDIDATES_PER_STEM = 50
 _SLICES_PER_COUNT = 16
 
@@ -148,9 +150,11 @@ def _choose_vocabulary(
     wanted = candidates.toArrow()["stem"].to_numpy().view(np.uint64)
     in_ordinary = _document_counts(examples.where("toxic = 0"), "ordinary", wanted)
     evidence = _g_statistic(F.col("toxic"), F.zeroifnull("ordinary"), sizes[1], sizes[0])
+    shares = F.col("toxic") / sizes[1], F.zeroifnull("ordinary") / sizes[0]
     best = (
         candidates.join(in_ordinary, "stem", "left")
         .where(evidence >= min_evidence)
+        .where(F.greatest(*shares) >= _LEAST_RATIO * F.least(*shares))
         .orderBy(evidence.desc(), "stem")
         .limit(most)
     )
@@ -196,11 +200,14 @@ def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     shape = (_FOLDS, 2, vocabulary.size, vocabulary.size)
 
     def count(batches: Batches) -> Batches:
+        own = np.zeros(shape, np.int64).ravel()
         for batch in slices(batches):
             bigrams = vocabulary.bigrams(batch["text"])
             table = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
             cells = np.repeat(table * vocabulary.size**2, bigrams.lengths) + bigrams.values
-            yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
+            np.add.at(own, cells, 1)
+        seen = np.flatnonzero(own)
+        yield pa.record_batch({"cell": seen, "n": own[seen]})
 
     cells = map_batches(examples, count, "cell long, n long").groupBy("cell")
     totals = cells.agg(F.sum("n").alias("n")).toArrow()
