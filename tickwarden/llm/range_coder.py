@@ -52,7 +52,7 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
     blocks = [ids[start : start + block_ids] for start in range(0, len(ids), block_ids)]
     if not blocks:
         return []
-    symbols, alphabets = _to_symbols(blocks)
+    symbols, alphabets = _to_symbols(blocks, int(ids.max()))
     pair_bits = ((block_ids - 1) // _IDS_PER_PAIR_SLOT).bit_length()
     model = _Model(symbols, max(map(len, alphabets)), pair_bits)
     coder = _Encoder(len(blocks))
@@ -75,14 +75,16 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     by_size = np.argsort(sizes)
     for ended in np.searchsorted(sizes, np.arange(max(sizes)), "right", by_size):
         model.predict()
-        symbols = model.symbol_at(coder.target())
-        # The lanes of shorter blocks idle on their first id.
-        symbols[by_size[:ended]] = 1
+        # The lanes of shorter blocks have run out of code, and idle on their first id.
+        idle, target = by_size[:ended], coder.target()
+        target[idle] = 0
+        symbols = model.symbol_at(target)
+        symbols[idle] = 1
         coder.advance(*model.observe(symbols))
     ids = Ragged.of_lengths(np.empty(sum(sizes), "<u4"), sizes)
     decoded = zip(ids.rows(), _columns(history), alphabets, checksums)
     for block, places, alphabet, checksum in decoded:
-        block[:] = alphabet.take(places[: len(block)] - 1, mode="clip")
+        block[:] = alphabet.take(places[: len(block)] - 1, mode="wrap")
         if zlib.crc32(block) != checksum:
             raise CorruptBlock("the decoded ids do not match their checksum")
     return ids.values
@@ -92,6 +94,7 @@ class _Model:
     """The mixed prediction of every lane, as intervals of ``2**_TOTAL_BITS``.
 
     Row by row, ``history`` is overwritten with each symbol's place on its block's list of ids.
+    No index is ever out of range; lookups say ``mode="wrap"`` because that is NumPy's fastest.
     """
 
     def __init__(self, history: np.ndarray, most_distinct: int, pair_bits: int):
@@ -119,26 +122,27 @@ class _Model:
         pair = self._before_last * _PAIR_MULTIPLIER + self._last
         pair &= self._pair_slots - 1
         self._one, self._two = self._cells(self._last), self._cells(pair)
-        self._after_one.take(self._one, out=self._guesses[0], mode="clip")
-        self._after_two.take(self._two, out=self._guesses[1], mode="clip")
+        self._after_one.take(self._one, out=self._guesses[0], mode="wrap")
+        self._after_two.take(self._two, out=self._guesses[1], mode="wrap")
 
     def symbol_at(self, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``target``: cut out both guesses, then ask order 0."""
         if self._owners is None:
             self._invert_counts()
         first_is_later = self._guesses[0] > self._guesses[1]
-        below = self._intervals.take(self._cells(self._guesses), mode="clip") >> _COUNT_BITS
+        below = self._intervals.take(self._cells(self._guesses), mode="wrap") >> _COUNT_BITS
         into = target - self._unit * below
         into[0] -= self._weights[1] * first_is_later
         into[1] -= self._weights[0] * ~first_is_later
+        # Clamped between zero and its weight, this is how much of a guess lies below the target.
         into &= ~(into >> 31)
         np.minimum(into, self._weights, out=into)
         count = (target - into[0] - into[1]) // self._unit
-        return self._owners.take(self._cells(count.view(np.uint32)), mode="clip")
+        return self._owners.take(self._cells(count.view(np.uint32)), mode="wrap")
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's symbol, and give the start and size that its interval had."""
-        interval = self._intervals.take(self._cells(symbol), mode="clip")
+        interval = self._intervals.take(self._cells(symbol), mode="wrap")
         below, count = interval >> _COUNT_BITS, interval & (2**_COUNT_BITS - 1)
         earned = self._weights * (self._guesses == symbol)
         passed = self._weights * (self._guesses < symbol)
@@ -180,8 +184,9 @@ class _Model:
         self._in_reach = seen + self._next_recount - self._step
         below = np.zeros(len(self._lanes), np.int32)
         for counts, intervals in zip(self._counts[: self._in_reach], self._intervals):
-            intervals[:] = counts + (counts == 0)
-            below, intervals[:] = below + intervals, below << _COUNT_BITS | intervals
+            count = counts + (counts == 0)
+            intervals[:] = below << _COUNT_BITS | count
+            below += count
         self._most_counts = int(below.max())
         self._counts_of_known = self._counts[0].astype(np.int32) + self._step - self._distinct
         self._owners = None
@@ -257,14 +262,13 @@ class _Decoder:
         self._range *= size.view(np.uint32)
         narrow = (self._range < 2**_WORD_BITS).nonzero()[0]
         at = self._next[narrow]
-        self._code[narrow] = (self._code[narrow] << _WORD_BITS) | self._words.take(at, mode="clip")
+        self._code[narrow] = (self._code[narrow] << _WORD_BITS) | self._words.take(at, mode="wrap")
         self._range[narrow] <<= _WORD_BITS
         self._next[narrow] = at + 1
 
 
-def _to_symbols(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _to_symbols(blocks: list[np.ndarray], largest: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The symbols with one column for each block, and each block's ids in order of appearance."""
-    largest = max(int(block.max()) for block in blocks)
     # Ids too far apart to index a table are ranked first.
     ranking = np.unique(np.concatenate(blocks)) if largest >= 2**22 else None
     table = np.empty(largest + 1 if ranking is None else len(ranking), np.uint16)
@@ -276,9 +280,9 @@ def _to_symbols(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]
             entries = block.astype(np.intp) if ranking is None else np.searchsorted(ranking, block)
             places = counting[: len(block)]
             table[entries[::-1]] = places[::-1]
-            firsts = (table.take(entries, mode="clip") == places).nonzero()[0]
+            firsts = (table.take(entries, mode="wrap") == places).nonzero()[0]
             table[entries[firsts]] = counting[1 : len(firsts) + 1]
-            table.take(entries, out=row[: len(block)], mode="clip")
+            table.take(entries, out=row[: len(block)], mode="wrap")
             row[firsts] = 0
             alphabets.append(block[firsts])
         symbols[:, len(alphabets) - len(group) : len(alphabets)] = strip.T
@@ -288,7 +292,7 @@ def _to_symbols(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]
 def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
     """The columns, copied in strips that stay in the cache."""
     for first in range(0, matrix.shape[1], _LANES_PER_PASS):
-        yield from matrix[:, first : first + _LANES_PER_PASS].copy().T
+        yield from matrix[:, first : first + _LANES_PER_PASS].copy().T.copy()
 
 
 def _pack(ids: np.ndarray, alphabet: np.ndarray, stream: np.ndarray, pair_bits: int) -> bytes:

@@ -3,12 +3,11 @@
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, chain
-from operator import attrgetter
-from string import whitespace
 from typing import Self
 
 import numpy as np
@@ -36,8 +35,9 @@ _WORD_SPLITTERS = [
 _PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 # Text per call: enough for words to repeat, and little enough to keep a worker small.
 ENCODE_BYTES = 2**20
-_REMEMBERED_WORDS = 1_250_000
+_REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 64
+_ID_BYTES = 4
 
 _encoder_of_job: dict[str, "Encoder"] = {}
 
@@ -74,14 +74,16 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's ids followed by ``end_id``. The texts must not be null."""
-        ids = self._encode(texts)
+        data, offsets = Ragged.of_bytes(self._encode(texts))
+        ids = Ragged(data.view(np.uint32), offsets // _ID_BYTES)
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
-    def _encode(self, texts: pa.Array) -> Ragged:
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """Here and below, a text's ids are one binary value, which Arrow moves about quickly."""
         encode = self._tokenizer.encode_batch_fast
         calls = batched(texts.to_pylist(), _TEXTS_PER_CALL)
         ids = [one.ids for call in calls for one in encode(call, add_special_tokens=False)]
-        return Ragged.of_lists(ids, np.uint32)
+        return Ragged.of_lists(ids, np.uint32).to_binary()
 
 
 class WordEncoder(Encoder):
@@ -95,7 +97,7 @@ class WordEncoder(Encoder):
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._memory = _WordMemory()
 
-    def _encode(self, texts: pa.Array) -> Ragged:
+    def _encode(self, texts: pa.Array) -> pa.Array:
         content = Ragged.of_bytes(texts).values.tobytes()
         present = [token for token in self._added if token.encode() in content]
         if not present:
@@ -104,28 +106,30 @@ class WordEncoder(Encoder):
         has_added = reduce(pc.or_, (pc.match_substring(texts, token) for token in present))
         return _either(texts, has_added, super()._encode, self._encode_by_word)
 
-    def _encode_by_word(self, texts: pa.Array) -> Ragged:
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words, firsts = _cut_words(texts)
         coded = words.dictionary_encode()
         by_word = self._memory.recall(coded.dictionary, self._encode_words)
-        ids = Ragged.of_bytes(by_word.to_binary().take(coded.indices))
-        return Ragged(ids.values.view(np.uint32), ids.offsets[firsts] // by_word.values.itemsize)
+        data, offsets = Ragged.of_bytes(by_word.take(coded.indices))
+        return Ragged(data, offsets[firsts]).to_binary()
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        words = words.cast(pa.string())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = pc.ascii_ltrim_whitespace(words.cast(pa.string()))
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
         return _either(words, is_plain, self._merge_only, super()._encode)
 
-    def _merge_only(self, words: pa.Array) -> Ragged:
+    def _merge_only(self, words: pa.Array) -> pa.Array:
         """Hand words that need no normalizing or splitting straight to the tokenizer's model."""
         data, offsets = Ragged.of_bytes(words)
         spelled = np.insert(_BYTE_ALPHABET.take(data), offsets[1:], ord(" "))
-        ids, lengths = [], []
+        ids, lengths = array("I"), []
         for call in batched(spelled.tobytes().decode("utf-16-le").split(), _TEXTS_PER_CALL):
             tokens = list(map(self._tokenizer.model.tokenize, call))
             lengths += map(len, tokens)
-            ids += map(attrgetter("id"), chain.from_iterable(tokens))
-        return Ragged.of_lengths(np.array(ids, np.uint32), np.array(lengths, np.int64))
+            ids.fromlist([token.id for token in chain.from_iterable(tokens)])
+        return Ragged.of_lengths(
+            np.asarray(ids, np.uint32), np.array(lengths, np.int64)
+        ).to_binary()
 
 
 class _WordMemory:
@@ -137,28 +141,29 @@ class _WordMemory:
 
     def __init__(self):
         self._slots = np.zeros(4 * _REMEMBERED_WORDS, np.int32)
-        offsets = np.zeros((2, _REMEMBERED_WORDS + 1), np.int64)
-        self._words = Ragged(np.empty(12 * _REMEMBERED_WORDS, np.uint8), offsets[0])
-        self._ids = Ragged(np.empty(5 * _REMEMBERED_WORDS, np.uint32), offsets[1])
+        offsets = np.zeros((2, _REMEMBERED_WORDS + 1), np.int32)
+        self._words = Ragged(np.empty(16 * _REMEMBERED_WORDS, np.uint8), offsets[0])
+        self._ids = Ragged(np.empty(6 * _ID_BYTES * _REMEMBERED_WORDS, np.uint8), offsets[1])
         self._entries = 1
 
-    def recall(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of distinct words. Those that are not remembered are given to ``encode``."""
         spelled = Ragged.of_bytes(words)
         hashes = hash_ranges(spelled.values, spelled.offsets[:-1], spelled.lengths)
         slots = (hashes % len(self._slots)).view(np.int64)
         entries = self._slots.take(slots)
-        is_known = pc.equal(self._stored_words().take(entries).cast(pa.binary()), words)
-        is_known = is_known.to_numpy(zero_copy_only=False)
-        new_words = words.filter(~is_known)
+        is_new = pc.not_equal(self._fetch(self._words, entries), words)
+        new_words = words.filter(is_new)
         new_ids = encode(new_words)
-        ids = _interleave(is_known, self._ids.take(entries[is_known]), new_ids)
-        self._remember(slots[~is_known], Ragged.of_bytes(new_words), new_ids)
+        ids = pc.replace_with_mask(self._fetch(self._ids, entries), is_new, new_ids)
+        new_slots = slots[is_new.to_numpy(zero_copy_only=False)]
+        self._remember(new_slots, Ragged.of_bytes(new_words), Ragged.of_bytes(new_ids))
         return ids
 
-    def _stored_words(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self._words.offsets), pa.py_buffer(self._words.values)]
-        return pa.Array.from_buffers(pa.large_binary(), self._entries, buffers)
+    def _fetch(self, held: Ragged, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(held.offsets), pa.py_buffer(held.values)]
+        stored = pa.Array.from_buffers(pa.binary(), self._entries, buffers)
+        return stored.take(entries)
 
     def _remember(self, slots: np.ndarray, words: Ragged, ids: Ragged) -> None:
         first, end = self._entries, self._entries + len(slots)
@@ -192,40 +197,33 @@ def _cannot_be_a_word(added_token: dict) -> bool:
     return len(words) > 1 and not added_token["normalized"]
 
 
-def _either(texts: pa.Array, is_first: pa.Array, first: Callable, second: Callable) -> Ragged:
+def _either(texts: pa.Array, is_first: pa.Array, first: Callable, second: Callable) -> pa.Array:
     """Encode each text in one of two ways."""
-    is_first = is_first.to_numpy(zero_copy_only=False)
-    return _interleave(is_first, first(texts.filter(is_first)), second(texts.filter(~is_first)))
+    is_second = pc.invert(is_first)
+    ids = pa.concat_arrays([first(texts.filter(is_first)), second(texts.filter(is_second))])
+    return ids.take(pc.sort_indices(pc.sort_indices(is_second)))
 
 
-def _interleave(is_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
-    firsts = np.cumsum(is_first)
-    seconds = len(first.lengths) + np.arange(len(is_first)) - firsts
-    return Ragged.concat([first, second]).take(np.where(is_first, firsts - 1, seconds))
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, with the spaces before them, and the index of each text's first word.
 
-
-def _cut_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
-    """The texts' words and each text's first word, in a form that leaves their ids unchanged.
-
-    To make more words alike, an ASCII digit or sign after a letter starts a word of its own, and
-    ASCII and Latin-1 capitals are lowered unless a combining mark could follow.
+    To make more words alike without changing their ids, an ASCII digit or sign after a letter
+    starts a new word, and capitals up to Latin-1 are lowered unless a combining mark may follow.
     """
     data, bounds = Ragged.of_bytes(texts)
     space, small = is_space(data), data | 0x20
     letter = is_between(small, "a", "z")
     # A Latin-1 letter is 0xC3 and a byte that has the same case bit; two such pairs are signs.
     letter[1:] |= (data[:-1] == 0xC3) & (small[1:] != 0xB7)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = space[:-1] | space[1:] | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
-    is_cut[bounds] = True
-    if lower:
-        letter[:-1] &= data[1:] <= 0xC3
-        data = lower_where(data, letter & (data != "ß".encode()[1]))
-    solid = ~space
-    starts, ends = np.flatnonzero(solid & is_cut[:-1]), np.flatnonzero(solid & is_cut[1:]) + 1
-    packed = np.frombuffer(data.tobytes().translate(None, whitespace.encode()), np.uint8)
-    words = Ragged.of_lengths(packed, ends - starts)
-    return words.to_binary(), np.searchsorted(starts, bounds)
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = space[1:] | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+    is_end[bounds] = True
+    is_end[1:] &= ~space
+    letter[:-1] &= data[1:] <= 0xC3
+    lowered = lower_where(data, letter & (data != "ß".encode()[1]))
+    spaced = np.maximum(lowered, space.view(np.uint8) * np.uint8(ord(" ")))
+    offsets = np.flatnonzero(is_end)
+    return Ragged(spaced, offsets).to_binary(), np.searchsorted(offsets, bounds, "right") - 1
 
 
 def _byte_alphabet() -> np.ndarray:
