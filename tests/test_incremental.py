@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import T0, assert_same_rows, minute, rows, scanned_rows, ticks
 from tickwarden import Clock, Store
 from tickwarden.jobs import bar_totals, loads, maintenance, summary
-from tickwarden.operators.bars import daily_bars, with_joined_sources
+from tickwarden.operators.bars import daily_bars, finish_bars, with_joined_sources
 from tickwarden.operators.feeds import pool
 from tickwarden.plans import footprint
 from tickwarden.schemas import BAR_COLUMNS, TICK_KEY
@@ -62,6 +62,16 @@ def test_late_ticks_beyond_the_named_ones_are_still_checked(
     assert_same_rows(rows(found, *TICK_KEY), [(symbol, minute(at)) for symbol, at in LATE])
 
 
+def test_a_first_touch_reads_only_the_bars_own_symbols(spark, tmp_path):
+    store = history(spark, tmp_path, 200)
+    touched = summary.touched_bars(late_ticks(spark), "+03:00").drop("added")
+    totals = bar_totals._from_ticks(store, touched, "+03:00")
+    assert scanned_rows(totals) < store.primary.read().count() / 20
+    expected = daily_bars(pool(store.primary.read(), store.secondary.read()), "+03:00")
+    expected = expected.join(touched, touched.columns).drop("sources")
+    assert_same_rows(rows(finish_bars(totals).drop("sources")), rows(expected))
+
+
 def test_a_second_touch_reads_no_old_tick_and_still_counts_other_jobs_ticks(
     spark, store, monkeypatch
 ):

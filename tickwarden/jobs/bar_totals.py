@@ -12,7 +12,7 @@ from tickwarden.clock import day_bounds
 from tickwarden.jobs.summary import pooled_days, ticks_of_bars, touched_bars, upsert_bars, utc_days
 from tickwarden.operators.bars import bar_totals, finish_bars, merge_bar_totals
 from tickwarden.operators.feeds import pool
-from tickwarden.plans.footprint import covering_filter
+from tickwarden.plans.footprint import covering_filter, is_worth_skipping
 from tickwarden.plans.scratch import pin
 from tickwarden.schemas import BAR_KEY, DATE, LONG, PRICE, PRICE_SUM, STRING, columns
 from tickwarden.sources.store import Store
@@ -35,6 +35,7 @@ BAR_TOTALS = TableSpec(
 )
 # This writer's step number holds the versions of both price tables that the totals cover.
 _COVERS, _VERSIONS = "price versions", 2**32
+_LEAST_TICKS_PER_BAR = 24
 
 
 def refresh_bars(store: Store, added: DataFrame) -> DataFrame:
@@ -65,9 +66,9 @@ def _current_totals(store: Store, wanted: DataFrame, zone: str) -> DataFrame:
 
 def _from_ticks(store: Store, bars: DataFrame, zone: str) -> DataFrame:
     """Totals from the stored ticks. A day with few of these bars is read only for their symbols."""
-    days = store.summary.days_of(bars)
+    days = dict(bars.groupBy("trade_date").count().collect())
     ticks = pooled_days(store, utc_days(days, zone))
-    if days:
+    if is_worth_skipping(ticks, _LEAST_TICKS_PER_BAR * sum(days.values())):
         entries = (F.lit(it) for day in days for it in (day, list(day_bounds(day, zone))))
         bounds = F.create_map(*entries)[F.col("trade_date")]
         spans = bars.withColumns({"period": bounds[0], "first": bounds[0], "last": bounds[1]})

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, batched, groupby
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,8 @@ from tickwarden.schemas import TICK_KEY
 
 # Each span that is named makes a scan's filter longer to compile and to evaluate.
 _MOST_NAMED_SPANS = 400
+# Spark hands a longer list to Parquet in a form that skips far fewer pages.
+_SYMBOLS_PER_LIST = 10
 # With less history, in all or for each arriving tick, reading it is cheaper than skipping it.
 _LEAST_BYTES, _BYTES_PER_TICK = 2**17, 200
 
@@ -44,7 +46,7 @@ class Footprint:
         the history. Of those, the days with the fewest arrivals are filtered by a broadcast of key
         hashes, for as long as that stays within its bound.
         """
-        if estimated_bytes(stored) > max(_LEAST_BYTES, _BYTES_PER_TICK * sum(self.sizes.values())):
+        if is_worth_skipping(stored, sum(self.sizes.values())):
             spans = self.ticks.groupBy(hour_of("observed_at").alias("period"), "symbol").agg(
                 F.min("observed_at").alias("first"), F.max("observed_at").alias("last")
             )
@@ -58,11 +60,16 @@ class Footprint:
         return stored.where(is_heavy | key.isin(light_keys))
 
 
+def is_worth_skipping(stored: DataFrame, wanted_ticks: int) -> bool:
+    """Whether the stored ticks so outnumber the wanted ones that a :func:`covering_filter` pays."""
+    return estimated_bytes(stored) > max(_LEAST_BYTES, _BYTES_PER_TICK * wanted_ticks)
+
+
 def covering_filter(spans: DataFrame) -> Column:
     """A filter that keeps at least the ticks of each ``symbol`` from ``first`` to ``last``.
 
     It compares the bare columns with constants, so Parquet can skip row groups and pages by it. The
-    spans of the quietest ``period`` values are named one by one, up to a bound. The others give one
+    spans of the quietest ``period`` values name their symbols, up to a bound. The others give one
     range of time for each day. Only those and one row per period are collected.
     """
     spans = spans.select(
@@ -76,10 +83,13 @@ def covering_filter(spans: DataFrame) -> Column:
         earliest, latest = busy.get(first // MICROS_PER_DAY, (first, last))
         busy[first // MICROS_PER_DAY] = min(earliest, first), max(latest, last)
     named = spans.where(F.col("period").isin([it[0] for it in periods[:quiet]]))
-    terms = [_between(*times) for times in busy.values()] + [
-        f"symbol = string(X'{symbol.encode().hex()}') AND {_between(first, last)}"
-        for symbol, _, first, last in sorted(named.collect())
-    ]
+    terms = [_between(*times) for times in busy.values()]
+    in_order = sorted(named.select("first", "last", "symbol").collect())
+    for _, of_day in groupby(in_order, lambda span: span[0] // MICROS_PER_DAY):
+        for neighbours in batched(of_day, _SYMBOLS_PER_LIST):
+            firsts, lasts, symbols = zip(*neighbours)
+            listed = ", ".join(f"string(X'{symbol.encode().hex()}')" for symbol in symbols)
+            terms.append(f"{_between(min(firsts), max(lasts))} AND symbol IN ({listed})")
     return F.expr(_any_of(terms or ["false"]))
 
 
