@@ -15,7 +15,7 @@ from tickwarden.operators.feeds import pool
 from tickwarden.operators.quality import rejects_today
 from tickwarden.operators.volatility import hourly_volatility
 from tickwarden.queries.snapshot import CLOCK
-from tickwarden.sources.exports import IncompleteExport
+from tickwarden.sources.exports import MANIFEST, IncompleteExport
 from tickwarden.sources.files import Folder
 from tickwarden.sources.store import CORE_TABLES, CalendarConflict
 from tickwarden.sources.table import Table
@@ -156,7 +156,8 @@ def test_an_export_in_many_parts_keeps_its_order_and_is_replaced_by_the_next(
     awkward_store.summary.replace(awkward_store.summary.read().limit(0))
     assert analytics.export_summary(awkward_store, str(tmp_path), CLOCK).rows == 0
     assert joined_parts(folder) == lines[0]
-    assert (folder / "notes.txt").exists() and not list(folder.glob("_*"))
+    assert (folder / "notes.txt").exists()
+    assert [path.name for path in folder.glob("_*")] == [MANIFEST]
 
 
 def test_an_interrupted_export_cannot_pass_for_a_whole_one(
