@@ -86,7 +86,8 @@ def test_links_are_followed_in_both_directions_across_files(spark, tmp_path):
         record("request", "q1", "r1"),
         record("response", "r2", "q2", "absent"),
         record("metadata", "m2", "q2"),
-        record("request", "orphan", "absent"),
+        record("request", "orphan", "also-absent"),
+        record("metadata", "m3", "absent"),
         record("metadata", "shared", "r2", "r1"),
     ]
     second = [record("response", "r1"), record("request", "q2"), record("resource", "r3", "r1")]
@@ -94,7 +95,7 @@ def test_links_are_followed_in_both_directions_across_files(spark, tmp_path):
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second + first[1:3])))
     assert_same_rows(
         shapes(warc.assemble_captures(warc.read_archives(spark, str(tmp_path)))),
-        [("r1", "q1", "shared"), ("r2", "q2", "m2"), ("r3", "", ""), ("", "orphan", "")],
+        [("r1", "q1", "shared"), ("r2", "q2", "m2 m3"), ("r3", "", ""), ("", "orphan", "")],
     )
 
 

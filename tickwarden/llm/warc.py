@@ -114,8 +114,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     """One row for each capture: ``capture_id``, ``part``, ``response``, ``requests``, ``metadata``.
 
     Records are nested with all their columns, so drop those that are not needed first. Links count
-    in both directions and through other companions; a companion that is as near to two captures
-    joins the smaller id. One that reaches none gets a row of its own without a response.
+    in both directions and through other companions, even missing ones. One that is as near to two
+    captures joins the smaller id, and one that reaches none gets a row without a response.
 
     Records that are repeated count once, ``warcinfo`` is left out, and other types go under
     ``metadata``. A capture of more than ``records_per_row`` records is spread over further parts.
