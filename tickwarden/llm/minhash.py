@@ -115,11 +115,19 @@ def sign(texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFram
 
 
 def table_keys(signed: DataFrame) -> DataFrame:
-    """Replace ``halves`` by one row, with a ``key``, for each pair of them."""
+    """Replace ``halves``, each a ``collection`` and its ``half``, by a row for each pair of them.
+
+    ``is_basic`` marks the few tables that use each collection once, as plain banding would.
+    """
     others = [name for name in signed.columns if name != "halves"]
     later = F.slice("halves", F.col("index") + 2, F.size("halves"))
+    one, other = F.col("one"), F.col("other")
     return (
         signed.select("*", F.posexplode("halves").alias("index", "one"))
-        .select(*others, "one", F.explode(later).alias("other"))
-        .select(*others, F.col("one").bitwiseXOR(F.col("other")).alias("key"))
+        .select(*others, one, F.explode(later).alias("other"))
+        .select(
+            *others,
+            one["half"].bitwiseXOR(other["half"]).alias("key"),
+            (one["collection"].bitwiseXOR(other["collection"]) == 1).alias("is_basic"),
+        )
     )

@@ -3,15 +3,15 @@
 Documents that share a bucket of any table are candidates, but a bucket may hold a third of the
 corpus, so its pairs are never listed. Each candidate pair is settled in one of three ways.
 
-1. Every document is compared with the leaders of its buckets. That settles all buckets of two,
-   and connects most true copies in the larger ones.
+1. Every document is compared with the leaders of some of its buckets. That settles all buckets
+   of two, and connects most true copies, which from then on count once in every bucket.
 2. In buckets that still span several components, a document is cleared if too few of its shingles
    occur in other components. That clears documents which merely share a passage.
 3. Those that remain are compared block by block with everything they could still be linked to.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.components import connected_components
@@ -43,13 +43,14 @@ def find_near_duplicates(
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals, copies = _collapse_equal_sets(linkable)
 
-    members = _bucket_members(originals)
+    halves = originals.select(*_MEMBER, F.posexplode("halves").alias("collection", "half"))
+    shared = pin(halves.groupBy("half").count().where("count > 1").select("half"))
+    candidates = _with_only(halves, shared)
     # The corpus is searched once for the candidates' texts, which three steps need.
-    candidates = pin(members.select("doc_id").distinct())
-    texts = pin(measured_lookup(texts, candidates, "doc_id", "left_semi"))
-    components = connected_components(link_sides(_around_leaders(members), texts, similarity))
+    texts = pin(measured_lookup(texts, candidates.select("doc_id"), "doc_id", "left_semi"))
+    components = connected_components(link_sides(_around_leaders(candidates), texts, similarity))
     links = copies.union(components)
-    leftovers = _leftovers(members.where("size > 2"), components, texts, similarity)
+    leftovers = _leftovers(_with_component(candidates, components), texts, similarity)
     if leftovers is not None:
         links = links.union(link_sides(leftovers, texts, similarity))
 
@@ -77,68 +78,60 @@ def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return originals.select(*_MEMBER, "halves"), marked.where(~is_first).select("doc_id", "first")
 
 
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of each bucket of two or more, with ``key``, ``leader``, ``size``, ``tables``.
+def _with_only(halves: DataFrame, shared: DataFrame) -> DataFrame:
+    """Gather each document's shared halves. The others cannot be part of any shared key."""
+    kept = measured_lookup(halves, shared, "half", "left_semi")
+    by_document = kept.groupBy(*kept.drop("collection", "half").columns)
+    gathered = by_document.agg(F.collect_set(F.struct("collection", "half")).alias("halves"))
+    return pin(gathered.where(F.size("halves") > 1))
 
-    A half that no other document has cannot be part of a shared key, so it goes before the halves
-    are paired. Buckets with the same members in several tables are listed once.
-    """
-    halves = originals.select(*_MEMBER, F.explode("halves").alias("half"))
-    shared = pin(halves.groupBy("half").count().where("count > 1").select("half"))
-    sharing = measured_lookup(halves, shared, "half", "left_semi").groupBy(*_MEMBER)
-    keyed = table_keys(pin(sharing.agg(F.collect_set("half").alias("halves"))))
-    buckets = (
-        keyed.groupBy("key")
-        .agg(
-            F.min("doc_id").alias("leader"),
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64(*_MEMBER)).alias("membership"),
-        )
-        .where("size > 1")
-        .groupBy("leader", "size", "membership")
-        .agg(F.min("key").alias("key"), F.count("*").alias("tables"))
-    )
-    return pin(measured_lookup(keyed, pin(buckets.drop("membership")), "key", "inner"))
 
+def _distinct_buckets(seats: DataFrame, member: str, wanted: str, *totals: Column) -> DataFrame:
+    """The ``wanted`` buckets of two or more members. Those with the same members count once."""
+    membership = F.struct(F.min(member), F.max(member), F.bit_xor(F.xxhash64(member)))
+    size = F.count("*").alias("size")
+    buckets = seats.groupBy("key").agg(size, membership.alias("membership"), *totals)
+    return pin(buckets.where("size > 1").where(wanted).dropDuplicates(["size", "membership"]))
 
-def _around_leaders(members: DataFrame) -> DataFrame:
-    """Put each member opposite its smallest and closest leaders, and those of buckets of two."""
-    met = members.groupBy(*_MEMBER, "leader").agg(
-        F.sum("tables").alias("tables"), F.min("size").alias("size")
-    )
-    partners = F.collect_list(F.when(F.col("size") == 2, F.col("leader")))
-    closest = F.max_by("leader", F.struct("tables", F.bitwise_not("leader")))
-    chosen = (
-        met.where("leader != doc_id")
-        .groupBy(*_MEMBER)
-        .agg(F.array_union(partners, F.array(F.min("leader"), closest)).alias("leaders"))
-    )
-    right = pin(chosen.select(F.explode("leaders").alias("group"), *_MEMBER))
+
+def _around_leaders(candidates: DataFrame) -> DataFrame:
+    """Put each document opposite the smallest id of its basic buckets and its buckets of two."""
+    seats = table_keys(candidates)
+    leader, is_basic = F.min("doc_id").alias("leader"), F.bool_or("is_basic").alias("is_basic")
+    buckets = _distinct_buckets(seats, "doc_id", "is_basic OR size = 2", leader, is_basic)
+    led = measured_lookup(seats, buckets.select("key", "leader"), "key", "inner")
     # A leader is alone on its side, so its size does not matter.
-    left = right.select("group", F.col("group").alias("doc_id"), F.lit(0).alias("n_shingles"))
-    sides = right.unionByName(left.distinct()).withColumn("component", F.col("doc_id"))
-    return pin(sides.withColumn("is_left", F.col("doc_id") == F.col("group")))
+    leader = F.struct(F.col("leader").alias("doc_id"), F.lit(0).cast("long").alias("n_shingles"))
+    both = F.inline(F.array(leader, F.struct(*_MEMBER)))
+    sides = led.where("leader != doc_id").select(F.col("leader").alias("group"), both).distinct()
+    own_id = F.col("doc_id")
+    return pin(sides.withColumns({"component": own_id, "is_left": own_id == F.col("group")}))
 
 
-def _leftovers(
-    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame | None:
+def _leftovers(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
     """The sides that are still to be compared, or None.
 
     Overlapping open buckets form a group. All its documents are on the right, and those outside its
     largest component on the left, so that component is not compared with itself.
     """
-    members = _in_open_buckets(_with_component(members.select("key", *_MEMBER), components))
-    if members.isEmpty():
+    halves = candidates.select("doc_id", "component", F.inline("halves"))
+    docs = _with_only(halves, _spanning(halves, "half"))
+    seats = pin(table_keys(docs).groupBy("key", "component").count())
+    unsettled = _distinct_buckets(seats, "component", "docs > 2", F.sum("count").alias("docs"))
+    if unsettled.isEmpty():
         return None
-    uncleared = _uncleared(pin(members.select("doc_id", "component").distinct()), texts, similarity)
-    members = _in_open_buckets(measured_lookup(members, uncleared, "doc_id", "left_semi"))
-    if members.isEmpty():
+    seats = pin(measured_lookup(seats, unsettled.select("key"), "key", "left_semi"))
+    seated = pin(seats.select("component").distinct())
+    docs = pin(measured_lookup(docs.drop("halves"), seated, "component", "left_semi"))
+
+    docs = _uncleared(docs, texts, similarity)
+    seats = pin(measured_lookup(seats, docs.select("component"), "component", "left_semi"))
+    if (still_open := _spanning(seats, "key")).isEmpty():
         return None
-    groups = connected_components(members.select("component", "lowest").distinct())
-    docs = members.select(*_MEMBER, "component").distinct()
-    grouped = measured_lookup(docs, groups.toDF("component", "group"), "component")
-    grouped = pin(grouped.withColumn("group", F.coalesce("group", "component")))
+    meetings = measured_lookup(seats, still_open, "key", "inner").select("component", "lowest")
+    groups = connected_components(meetings.distinct()).toDF("component", "group")
+    groups = pin(groups.union(groups.select("group", "group")).distinct())
+    grouped = measured_lookup(docs, groups, "component", "inner")
     largest = (
         grouped.groupBy("group", "component")
         .count()
@@ -150,12 +143,6 @@ def _leftovers(
     return pin(sides[0].unionByName(sides[1]))
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the ``lowest`` of those."""
-    members = members.drop("lowest")
-    return pin(measured_lookup(members, _spanning(members, "key"), "key", "inner"))
-
-
 def _uncleared(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that have enough shingles in other components to be alike with one there."""
 
@@ -167,14 +154,14 @@ def _uncleared(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     wanted = measured_lookup(texts, docs, "doc_id", "inner").select("doc_id", "component", "text")
     sets = pin(map_batches(wanted, to_sets, "doc_id long, component long, shingles array<long>"))
-    held = sets.withColumn("size", F.size("shingles").cast("long")).select(
-        "doc_id", "component", "size", F.explode("shingles").alias("shingle")
+    held = sets.withColumn("n_shingles", F.size("shingles").cast("long")).select(
+        *_MEMBER, "component", F.explode("shingles").alias("shingle")
     )
     # Shared shingles grow with the corpus, so this join is always shuffled. Both of its sides come
     # straight from pinned rows, which lets adaptive execution split a common passage's partitions.
     foreign = held.join(_spanning(held, "shingle").hint("merge"), "shingle", "left_semi")
-    counted = foreign.groupBy("doc_id", "size").count()
-    return pin(counted.where(similarity.holds(F.col("count"), F.col("size"))).select("doc_id"))
+    counted = foreign.groupBy(*_MEMBER, "component").count()
+    return pin(counted.where(similarity.holds(F.col("count"), F.col("n_shingles"))).drop("count"))
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
