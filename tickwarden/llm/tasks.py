@@ -20,13 +20,14 @@ from tickwarden.sources.files import Folder
 type Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function that needs the library, wherever the executors run."""
-    _send_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
@@ -40,7 +41,7 @@ def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], np.ndarray], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that gives one value for each text. The texts must not be null."""
-    _send_library(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})])
@@ -62,6 +63,13 @@ def slices(
                 yield batch.slice(first, last - first)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep Arrow batches small: both sides hold copies."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
+    _send_library(spark)
+
+
 def _send_library(spark: SparkSession) -> None:
     """Give the executors the library's source, once for each application."""
     context = spark.sparkContext
