@@ -113,3 +113,23 @@ def test_a_cut_archive_fails_the_read_and_an_empty_table_gives_no_capture(spark,
     (tmp_path / "cut.warc").write_bytes(record("response", "r", block=b"cut on purpose")[:-9])
     with pytest.raises(PySparkException, match="cut.warc"):
         warc.read_archives(spark, str(tmp_path)).count()
+
+
+def test_records_without_an_id_are_not_taken_for_one_another(any_scale):
+    # Made-up records; the reader itself gives every record an id.
+    records = [
+        ("main", "response", None, "named"),
+        (None, "request", ["main", None], "first"),
+        (None, "request", ["main"], "second"),
+        (None, "request", ["main"], "second"),
+        (None, None, ["main"], "untyped"),
+        (None, "response", [None], "one"),
+        (None, "response", [None], "other"),
+    ]
+    names = ["record_id", "type", "concurrent_to", "record"]
+    table = any_scale.createDataFrame(pa.table(list(map(list, zip(*records))), names))
+    found = warc.assemble_captures(table).collect()
+    assert sorted(
+        (it.response.record, sorted(part.record for part in it.requests + it.metadata))
+        for it in found
+    ) == [("named", ["first", "second", "untyped"]), ("one", []), ("other", [])]

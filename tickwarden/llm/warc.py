@@ -118,10 +118,13 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     captures joins the smaller id, and one that reaches none gets a row without a response.
 
     Records that are repeated count once, ``warcinfo`` is left out, and other types go under
-    ``metadata``. A capture of more than ``records_per_row`` records is spread over further parts.
+    ``metadata``, as does a null type. A record with a null id is known by a digest of its columns,
+    and null links lead nowhere. A capture of more than ``records_per_row`` records is spread over
+    further parts.
     """
-    record = F.struct(*columns_of(records)).alias("record")
-    records = records.select("record_id", text_or_empty("type"), "concurrent_to", record)
+    record = F.struct(*columns_of(records))
+    own_id = F.coalesce("record_id", F.sha2(F.to_json(record), 256)).alias("record_id")
+    records = records.select(own_id, text_or_empty("type"), "concurrent_to", record.alias("record"))
     records = pin(records.where("type != 'warcinfo'"))
     owned = measured_lookup(records, _owners(records), "record_id", "left", _id_bytes())
     owned = owned.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
