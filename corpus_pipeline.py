@@ -3,15 +3,23 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and
 ``benchmark`` tables. All but the last return the columns that they were given. Null texts count as
 empty, repeated rows share one fate, and an empty table passes through every stage.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm import decontamination, line_dedup, near_dedup, toxicity
-from tickwarden.llm.queries import packing_plan, table
+from tickwarden import build_session
+from tickwarden.llm import decontamination, line_dedup, near_dedup, packing, toxicity
+from tickwarden.llm.queries import PACKING_END_ID, packing_plan, table, tokenizer_path
 from tickwarden.plans.scratch import new_folder
 
+type Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, then remove all that score as toxic."""
@@ -62,9 +70,52 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
-    folder = new_folder(spark, "corpus")
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+    return _apply(spark, STAGES, sf_dir, new_folder(spark, "corpus"))
+
+
+def write_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    tokenizer: str,
+    end_id: int = PACKING_END_ID,
+    capacity: int = packing.CAPACITY,
+) -> dict[str, int]:
+    """Clean ``documents`` as :func:`run` does, and write the token ids themselves for training.
+
+    Under ``path``, what each cleaning stage kept is in a folder of its name, and ``sequences`` has
+    a row for each packed sequence. Returns the number of rows at every step. Nothing is ever
+    overwritten: a path that holds an earlier result is refused.
+    """
+    cleaning = STAGES[:-1]
+    docs = _apply(spark, cleaning, data_dir, path)
+    pieces = packing.cut_pieces(docs, tokenizer, end_id, capacity)
+    packing.assemble_sequences(packing.pack(pieces, capacity)).write.parquet(f"{path}/sequences")
+    written = [*(name for name, _ in cleaning), "sequences"]
+    counts = {name: spark.read.parquet(f"{path}/{name}").count() for name in written}
+    return {"documents": table(spark, data_dir, "documents").count()} | counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("path", help="a new folder for each stage's documents and the sequences")
+    parser.add_argument("--tokenizer", help="its JSON file, by default one in TOKENIZER_DIR")
+    parser.add_argument("--end-id", type=int, default=PACKING_END_ID, help="ends each document")
+    parser.add_argument("--capacity", type=int, default=packing.CAPACITY, help="ids in a sequence")
+    options = parser.parse_args(arguments)
+    options.tokenizer = options.tokenizer or tokenizer_path()
+    for name, count in write_corpus(build_session(), **vars(options)).items():
+        print(f"{name}: {count}")
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], data_dir: str, folder: str) -> DataFrame:
+    docs = table(spark, data_dir, "documents")
+    for name, stage in stages:
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main()
