@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import documents, some_words, with_clashes
@@ -51,3 +54,34 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     with pytest.warns(UserWarning, match="examples"):
         packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+def test_the_job_writes_the_ids_of_exactly_the_kept_documents(
+    spark, tmp_path, word_tokenizer, capsys
+):
+    chance = random.Random(1)
+    texts = {number: " ".join(some_words(chance, 10 + number, 3000)) for number in range(60)}
+    toxic, item = list(range(15)), " ".join(some_words(chance, 20))
+    texts |= {number: f"blargh {texts[number]} blargh" for number in toxic}
+    texts |= {100: texts[59], 101: item, 102: None}
+    write_tables(spark, tmp_path, documents(spark, texts.items()), toxic, [item])
+
+    arguments = [str(tmp_path), f"{tmp_path}/out", "--capacity", "512", "--end-id", "7"]
+    corpus_pipeline.main(arguments)
+
+    sequences = spark.read.parquet(f"{tmp_path}/out/sequences").collect()
+    found = [
+        (doc_id, ids.tolist())
+        for it in sequences
+        for doc_id, ids in zip(it.doc_ids, np.split(np.frombuffer(it.ids, "<u4"), it.offsets[1:]))
+    ]
+    encode = Tokenizer.from_file(word_tokenizer).encode
+    assert sorted(found) == [
+        (doc_id, [*encode(texts[doc_id] or "", add_special_tokens=False).ids, 7])
+        for doc_id in [*range(15, 60), 102]
+    ]
+    assert max(len(it.ids) for it in sequences) <= 4 * 512
+    counts = [int(line.split(": ")[1]) for line in capsys.readouterr().out.splitlines()]
+    assert counts == [63, 48, 48, 47, 46, len(sequences)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.main(arguments)
