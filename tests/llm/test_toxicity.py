@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from itertools import batched
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, some_words, with_clashes
 from tests.support import assert_same_rows, rows
 from tickwarden.llm import queries, toxicity
-from tickwarden.llm.kneser_ney import Calibration, log_probabilities
+from tickwarden.llm.kneser_ney import BigramModels, Calibration, log_probabilities
 
 # Made-up stand-ins for an insult and for the stem of a family of them.
 INSULT, STEM = "blargh", "zork"
@@ -21,6 +23,27 @@ def labels(spark, records):
     return documents(spark, marks).select("doc_id", F.col("text").cast("int").alias("toxic"))
 
 
+def made_up_words(chance, count, length):
+    """Random letters, made up for the tests to stand in for insults and for jargon."""
+    return ["".join(chance.choices(ascii_lowercase, k=length)) for _ in range(count)]
+
+
+def among_plain_words(chance, words=()):
+    mixed = [*some_words(chance, 60, 500), *words]
+    return " ".join(chance.sample(mixed, len(mixed)))
+
+
+def trained_on(spark, toxic, ordinary, **options):
+    docs = list(enumerate(toxic + ordinary))
+    marks = [(number, int(number < len(toxic))) for number, _ in docs]
+    return toxicity.train(documents(spark, docs), labels(spark, marks), **options)
+
+
+def scores_of(spark, texts, model):
+    scored = toxicity.with_scores(documents(spark, list(enumerate(texts))), model)
+    return np.array([score for _, score in sorted(rows(scored, "doc_id", "score"))])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
@@ -45,6 +68,17 @@ def test_probabilities_sum_to_one_and_follow_the_formula():
     assert probabilities[1, 1] == pytest.approx(shared)
 
 
+def test_a_million_tokens_need_no_square_table():
+    size = 10**6
+    after_last = (size - 1) * size + np.arange(size)
+    models = BigramModels.fit(after_last[[0, -1]], np.array([[4, 0], [2, 2]]), size)
+    ordinary, toxic = np.exp(models.log_probabilities(after_last))
+    assert [ordinary.sum(), toxic.sum()] == pytest.approx([1, 1])
+    shared = (1 - 0.75) / 2 + 0.75 / size
+    assert ordinary[-1] == pytest.approx(0.75 / 4 * shared)
+    assert toxic[-1] == pytest.approx(1.25 / 4 + 1.5 / 4 * shared)
+
+
 def test_calibration_pools_what_is_out_of_order_and_always_rises():
     curve = Calibration.fit(np.arange(6.0), np.array([0, 0, 1, 0, 1, 1]))
     assert curve.score(np.array([0.5, 2.5, 9])) == pytest.approx([0, 0.5, 1], abs=0.02)
@@ -63,6 +97,24 @@ def test_unseen_forms_are_caught_and_odd_texts_score_within_bounds(spark, model)
     assert rows(toxicity.with_scores(documents(spark, []), model)) == []
 
 
+def test_beginnings_in_the_same_documents_are_one_token(spark):
+    chance = random.Random(3)
+    toxic = [among_plain_words(chance, [INSULT * 3]) for _ in range(20)]
+    model = trained_on(spark, toxic, [among_plain_words(chance) for _ in range(20)])
+    assert len(model.vocabulary.stems) == 1
+
+
+def test_every_word_of_a_wide_lexicon_is_caught(spark):
+    chance = random.Random(2)
+    lexicon = made_up_words(chance, 1500, 10)
+    uses = [word for _ in range(9) for word in chance.sample(lexicon, len(lexicon))]
+    toxic = [among_plain_words(chance, rude) for rude in batched(uses, 6)]
+    model = trained_on(spark, toxic, [among_plain_words(chance) for _ in range(4500)])
+    scores = scores_of(spark, [among_plain_words(chance, [word] * 6) for word in lexicon], model)
+    assert np.count_nonzero(scores >= toxicity.TOXIC_FROM) == len(lexicon)
+    assert scores_of(spark, [among_plain_words(chance)], model) < 0.1
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 1)]], ids=["no label", "one class"])
 def test_without_both_classes_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, INSULT), (2, None)])

@@ -10,23 +10,56 @@ DISCOUNT = 0.75
 _TIE_BREAK = 0.02
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """From ``counts[class, previous, token]``, the log-probability of each such bigram.
+@dataclass(frozen=True)
+class BigramModels:
+    """A model for each class. A bigram is ``previous token * size + token``.
 
     A class gives its own bigrams their discounted counts. The rest goes to a backoff that both
     classes share: in how many contexts a token was seen by either. A rare expression that one class
     never saw thus keeps a probability there that reflects how freely it combines.
+
+    Only the ``seen`` bigrams take room. ``own`` is by class and seen bigram, ``freed`` by class and
+    previous token, and ``backoff`` by token.
     """
-    contexts = (counts.sum(axis=0) > 0).sum(axis=0)
-    backoff = _interpolate(contexts, np.full(len(contexts), 1 / len(contexts)))
-    return np.log(_interpolate(counts, backoff))
+
+    seen: np.ndarray
+    own: np.ndarray
+    freed: np.ndarray
+    backoff: np.ndarray
+
+    @classmethod
+    def fit(cls, seen: np.ndarray, counts: np.ndarray, size: int) -> Self:
+        """From ascending bigrams of ``size`` tokens, and their counts by class and bigram."""
+        previous, token = np.divmod(seen, size)
+        contexts = np.bincount(token[counts.any(axis=0)], minlength=size)
+        continued, spare = _discount(contexts, np.zeros(size, np.int64), 1)
+        own, freed = zip(*(_discount(of_class, previous, size) for of_class in counts))
+        return cls(seen, np.stack(own), np.stack(freed), continued + spare / size)
+
+    def log_probabilities(self, bigrams: np.ndarray) -> np.ndarray:
+        """By class, the log-probability of each of these bigrams, seen or not."""
+        previous, token = np.divmod(bigrams, len(self.backoff))
+        probabilities = self.freed[:, previous] * self.backoff[token]
+        place = np.searchsorted(self.seen, bigrams)
+        is_seen = place < np.searchsorted(self.seen, bigrams, side="right")
+        probabilities[:, is_seen] += self.own[:, place[is_seen]]
+        return np.log(probabilities)
+
+
+def log_probabilities(counts: np.ndarray) -> np.ndarray:
+    """From a full table ``counts[class, previous, token]``, the log-probability of each cell."""
+    classes, size, _ = counts.shape
+    bigrams = np.arange(size**2)
+    models = BigramModels.fit(bigrams, counts.reshape(classes, -1), size)
+    return models.log_probabilities(bigrams).reshape(counts.shape)
 
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    total = counts.sum(axis=-1, keepdims=True)
-    own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)
-    freed = DISCOUNT * (counts > 0).sum(axis=-1, keepdims=True) / np.maximum(total, 1)
-    return own + np.where(total > 0, freed, 1) * lower
+def _discount(counts: np.ndarray, context: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each count's discounted share of its context, and the share that each context has left."""
+    total = np.bincount(context, counts, size)
+    own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context]
+    freed = DISCOUNT * np.bincount(context, counts > 0, size) / np.maximum(total, 1)
+    return own, np.where(total > 0, freed, 1)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,6 @@ one class than in the other, and all other words are one token.
 
 import warnings
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.llm.kneser_ney import Calibration, log_probabilities
+from tickwarden.llm.kneser_ney import BigramModels, Calibration
 from tickwarden.llm.ragged import Ragged, ranges
 from tickwarden.llm.rows import row_key, text_or_empty
 from tickwarden.llm.tasks import Batches, map_batches, map_texts, slices
@@ -33,8 +32,7 @@ _FOLDS = 3
 _LEAST_TOXIC_DOCUMENTS = 3
 # With enough examples any difference is significant, so a stem must also differ by this factor.
 _LEAST_RATIO = 2
-_CANDIDATES_PER_STEM = 50
-_SLICES_PER_COUNT = 16
+_CANDIDATES = 50_000
 
 
 @dataclass(frozen=True)
@@ -59,29 +57,28 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``log_ratios`` holds each bigram's log-probability in toxic less that in ordinary text."""
+    """``models`` holds the ordinary class first and the toxic one second."""
 
     vocabulary: Vocabulary
-    log_ratios: np.ndarray
+    models: BigramModels
     calibration: Calibration
 
     def score(self, texts: pa.Array) -> np.ndarray:
         bigrams = self.vocabulary.bigrams(texts)
-        return self.calibration.score(_margins(bigrams, self.log_ratios)) * (bigrams.lengths > 0)
+        return self.calibration.score(_margins(bigrams, self.models)) * (bigrams.lengths > 0)
 
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 25_000,
-    max_stems: int = 1_000,
     min_evidence: float = 15.0,
 ) -> ToxicityModel:
     """Fit both models to the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     At most ``max_examples`` documents of each class are used, chosen by a hash, and copies and most
-    near copies count once. The vocabulary has the best ``max_stems`` stems whose G statistic
-    reaches ``min_evidence``; its square bounds the counts that are collected.
+    near copies count once. The vocabulary has every stem whose G statistic reaches
+    ``min_evidence``. Only bigrams that occur are counted, so the sample bounds the model's size.
 
     Null labels and ids are passed over, and an id labelled both ways is toxic. Without examples of
     both classes there is nothing to learn: that is warned of, and no text then scores as toxic.
@@ -91,11 +88,13 @@ def train(
     if len(sizes) < 2:
         warnings.warn("toxicity needs both toxic and ordinary examples", stacklevel=2)
         flat = Calibration.fit(np.zeros(0), np.zeros(0))
-        return ToxicityModel(Vocabulary(np.zeros(0, np.uint64)), np.zeros(1, np.float32), flat)
-    vocabulary = _choose_vocabulary(examples, sizes, max_stems, min_evidence)
-    counts = _count_bigrams(examples, vocabulary)
-    calibration = _calibrate(examples, vocabulary, counts)
-    return ToxicityModel(vocabulary, _log_ratios(counts.sum(axis=0)), calibration)
+        blank = BigramModels.fit(np.zeros(0, np.int64), np.zeros((2, 0), np.int64), 1)
+        return ToxicityModel(Vocabulary(np.zeros(0, np.uint64)), blank, flat)
+    vocabulary = _choose_vocabulary(examples, sizes, min_evidence)
+    seen, counts = _count_bigrams(examples, vocabulary)
+    calibration = _calibrate(examples, vocabulary, seen, counts)
+    models = BigramModels.fit(seen, counts.sum(axis=0), vocabulary.size)
+    return ToxicityModel(vocabulary, models, calibration)
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -138,49 +137,55 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _choose_vocabulary(
-    examples: DataFrame, sizes: dict[int, int], most: int, min_evidence: float
+    examples: DataFrame, sizes: dict[int, int], min_evidence: float
 ) -> Vocabulary:
     """Test the commonest stems of toxic documents for a difference between the classes."""
     candidates = pin(
         _document_counts(examples.where("toxic = 1"), "toxic")
         .where(F.col("toxic") >= _LEAST_TOXIC_DOCUMENTS)
         .orderBy(F.desc("toxic"), "stem")
-        .limit(most * _CANDIDATES_PER_STEM)
+        .limit(_CANDIDATES)
     )
     wanted = candidates.toArrow()["stem"].to_numpy().view(np.uint64)
     in_ordinary = _document_counts(examples.where("toxic = 0"), "ordinary", wanted)
     evidence = _g_statistic(F.col("toxic"), F.zeroifnull("ordinary"), sizes[1], sizes[0])
     shares = F.col("toxic") / sizes[1], F.zeroifnull("ordinary") / sizes[0]
-    best = (
-        candidates.join(in_ordinary, "stem", "left")
-        .where(evidence >= min_evidence)
+    telling = pin(
+        candidates.join(in_ordinary, ["stem", "shorter"], "left")
+        .withColumns({"ordinary": F.zeroifnull("ordinary"), "evidence": evidence})
+        .where(F.col("evidence") >= min_evidence)
         .where(F.greatest(*shares) >= _LEAST_RATIO * F.least(*shares))
-        .orderBy(evidence.desc(), "stem")
-        .limit(most)
     )
-    return Vocabulary(best.toArrow()["stem"].to_numpy().view(np.uint64)[::-1].copy())
+    # A stem that is in as many documents as its beginning is in the same ones: they are one token.
+    beginnings = telling.select(F.col("stem").alias("shorter"), "ordinary", "toxic")
+    merged = telling.join(beginnings, beginnings.columns, "left_anti").select("stem", "evidence")
+    ranked = merged.toArrow().sort_by([("evidence", "ascending"), ("stem", "descending")])
+    return Vocabulary(ranked["stem"].to_numpy().view(np.uint64))
 
 
 def _document_counts(examples: DataFrame, name: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """In how many documents each stem occurs; with ``wanted``, only those stems."""
+    """In how many documents each stem occurs; with ``wanted``, only those stems.
 
-    def stems_once_per_text(texts: pa.Array) -> np.ndarray:
-        words, stems = _stems(texts)
-        distinct, codes = np.unique(stems.values, return_inverse=True)
-        held = Ragged(codes, stems.offsets).take(words.values)
-        pairs = np.repeat(words.owners() << 32, held.lengths) | held.values
-        if wanted is not None:
-            pairs = pairs[(_place_in(wanted, distinct) >= 0)[held.values]]
-        return distinct[pc.unique(pairs).to_numpy() & 0xFFFFFFFF]
+    ``shorter`` is the longest stem that it begins with, or zero.
+    """
 
     def count(batches: Batches) -> Batches:
-        for group in batched(slices(batches), _SLICES_PER_COUNT):
-            found = np.concatenate([stems_once_per_text(batch["text"]) for batch in group])
-            stems, counts = np.unique(found.view(np.int64), return_counts=True)
-            yield pa.record_batch({"stem": stems, "n": counts})
-
-    counted = map_batches(examples.select("text"), count, "stem long, n long")
-    return counted.groupBy("stem").agg(F.sum("n").alias(name))
+        for batch in slices(batches):
+            words, stems = _stems(batch["text"])
+            distinct, codes = np.unique(stems.values.view(np.int64), return_inverse=True)
+            shorter = np.zeros_like(distinct)
+            shorter[codes[1:]] = distinct[codes[:-1]]
+            shorter[codes[stems.offsets[:-1]]] = 0
+            held = Ragged(codes, stems.offsets).take(words.values)
+            pairs = pc.unique(np.repeat(words.owners() << 32, held.lengths) | held.values)
+            counts = np.bincount(pairs.to_numpy() & 0xFFFFFFFF, minlength=len(distinct))
+            found = pa.record_batch({"stem": distinct, "shorter": shorter, "n": counts})
+            if wanted is not None:
+                found = found.filter(_place_in(wanted, distinct.view(np.uint64)) >= 0)
+            yield found
+
+    counted = map_batches(examples.select("text"), count, "stem long, shorter long, n long")
+    return counted.groupBy("stem", "shorter").agg(F.sum("n").alias(name))
 
 
 def _g_statistic(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int) -> Column:
@@ -195,52 +200,51 @@ def _g_statistic(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int)
     return 2 * (apart - fit(toxic + ordinary, n_toxic + n_ordinary))
 
 
-def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Counts by fold, class, previous token and token."""
-    shape = (_FOLDS, 2, vocabulary.size, vocabulary.size)
+def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The bigrams that occur, in ascending order, and their counts by fold, class and bigram."""
+    n_tables = 2 * _FOLDS
 
     def count(batches: Batches) -> Batches:
-        own = np.zeros(shape, np.int64).ravel()
         for batch in slices(batches):
             bigrams = vocabulary.bigrams(batch["text"])
             table = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-            cells = np.repeat(table * vocabulary.size**2, bigrams.lengths) + bigrams.values
-            np.add.at(own, cells, 1)
-        seen = np.flatnonzero(own)
-        yield pa.record_batch({"cell": seen, "n": own[seen]})
+            cells = bigrams.values * n_tables + np.repeat(table, bigrams.lengths)
+            yield pa.record_batch(pc.value_counts(cells).flatten(), names=["cell", "n"])
 
     cells = map_batches(examples, count, "cell long, n long").groupBy("cell")
     totals = cells.agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape, np.int64)
-    counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+    bigrams, tables = np.divmod(totals["cell"].to_numpy(), n_tables)
+    seen, place = np.unique(bigrams, return_inverse=True)
+    counts = np.zeros((n_tables, len(seen)), np.int64)
+    counts[tables, place] = totals["n"].to_numpy()
+    return seen, counts.reshape(_FOLDS, 2, len(seen))
 
 
-def _calibrate(examples: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> Calibration:
+def _calibrate(
+    examples: DataFrame, vocabulary: Vocabulary, seen: np.ndarray, counts: np.ndarray
+) -> Calibration:
     """Give each example the margin of models that have not counted it, and fit a curve to those."""
-    unseen = np.concatenate([_log_ratios(counts.sum(axis=0) - own) for own in counts])
-    shared = examples.sparkSession.sparkContext.broadcast(unseen)
+    by_fold = [BigramModels.fit(seen, counts.sum(axis=0) - own, vocabulary.size) for own in counts]
+    shared = examples.sparkSession.sparkContext.broadcast(by_fold)
 
     def measure(batches: Batches) -> Batches:
         for batch in slices(batches):
-            cells, offsets = bigrams = vocabulary.bigrams(batch["text"])
-            tables = np.repeat(batch["fold"].to_numpy() * vocabulary.size**2, bigrams.lengths)
-            margins = _margins(Ragged(cells + tables, offsets), shared.value)
-            measured = pa.record_batch({"margin": margins, "toxic": batch["toxic"]})
-            yield measured.filter(bigrams.lengths > 0)
+            bigrams = vocabulary.bigrams(batch["text"])
+            for fold, models in enumerate(shared.value):
+                held = np.flatnonzero((batch["fold"].to_numpy() == fold) & (bigrams.lengths > 0))
+                margins = _margins(bigrams.take(held), models)
+                yield pa.record_batch({"margin": margins, "toxic": batch["toxic"].take(held)})
 
     measured = map_batches(examples, measure, "margin double, toxic int").toArrow()
     return Calibration.fit(measured["margin"].to_numpy(), measured["toxic"].to_numpy())
 
 
-def _log_ratios(counts: np.ndarray) -> np.ndarray:
-    ordinary, toxic = log_probabilities(counts)
-    return (toxic - ordinary).astype(np.float32).ravel()
-
-
-def _margins(bigrams: Ragged, log_ratios: np.ndarray) -> np.ndarray:
+def _margins(bigrams: Ragged, models: BigramModels) -> np.ndarray:
+    coded = pa.array(bigrams.values).dictionary_encode()
+    ordinary, toxic = models.log_probabilities(coded.dictionary.to_numpy())
+    log_ratios = (toxic - ordinary).take(coded.indices.to_numpy())
     lengths = bigrams.lengths
-    sums = np.bincount(bigrams.owners(), log_ratios.take(bigrams.values), len(lengths))
+    sums = np.bincount(bigrams.owners(), log_ratios, len(lengths))
     return sums / np.maximum(lengths, 1)
 
 
