@@ -115,6 +115,25 @@ def test_every_word_of_a_wide_lexicon_is_caught(spark):
     assert scores_of(spark, [among_plain_words(chance)], model) < 0.1
 
 
+def test_rare_insults_are_found_behind_many_commoner_stems(spark):
+    chance = random.Random(4)
+    jargon, rare = made_up_words(chance, 7000, 12), made_up_words(chance, 10, 8)
+    toxic = [among_plain_words(chance, [word] * 3) for word in rare * 6]
+    toxic += [among_plain_words(chance, jargon) for _ in range(7)]
+    ordinary = [among_plain_words(chance, jargon * (number < 28)) for number in range(268)]
+    model = trained_on(spark, toxic, ordinary)
+    scores = scores_of(spark, [among_plain_words(chance, [word] * 3) for word in rare], model)
+    assert np.count_nonzero(scores >= toxicity.TOXIC_FROM) == len(rare)
+    assert scores_of(spark, [among_plain_words(chance)], model) < 0.1
+
+
+def test_two_toxic_documents_can_be_evidence_enough(spark):
+    chance = random.Random(5)
+    toxic = [among_plain_words(chance, [INSULT]) for _ in range(2)]
+    model = trained_on(spark, toxic, [among_plain_words(chance) for _ in range(200)])
+    assert len(model.vocabulary.stems) == 1
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 1)]], ids=["no label", "one class"])
 def test_without_both_classes_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, INSULT), (2, None)])

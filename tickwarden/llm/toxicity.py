@@ -29,10 +29,8 @@ TOXIC_FROM = 0.7
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _OTHER_WORD = 0
 _FOLDS = 3
-_LEAST_TOXIC_DOCUMENTS = 3
 # With enough examples any difference is significant, so a stem must also differ by this factor.
 _LEAST_RATIO = 2
-_CANDIDATES = 50_000
 
 
 @dataclass(frozen=True)
@@ -139,20 +137,12 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 def _choose_vocabulary(
     examples: DataFrame, sizes: dict[int, int], min_evidence: float
 ) -> Vocabulary:
-    """Test the commonest stems of toxic documents for a difference between the classes."""
-    candidates = pin(
-        _document_counts(examples.where("toxic = 1"), "toxic")
-        .where(F.col("toxic") >= _LEAST_TOXIC_DOCUMENTS)
-        .orderBy(F.desc("toxic"), "stem")
-        .limit(_CANDIDATES)
-    )
-    wanted = candidates.toArrow()["stem"].to_numpy().view(np.uint64)
-    in_ordinary = _document_counts(examples.where("toxic = 0"), "ordinary", wanted)
-    evidence = _g_statistic(F.col("toxic"), F.zeroifnull("ordinary"), sizes[1], sizes[0])
-    shares = F.col("toxic") / sizes[1], F.zeroifnull("ordinary") / sizes[0]
+    """Test every stem of the examples for a difference between the classes."""
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    shares = toxic / sizes[1], ordinary / sizes[0]
     telling = pin(
-        candidates.join(in_ordinary, ["stem", "shorter"], "left")
-        .withColumns({"ordinary": F.zeroifnull("ordinary"), "evidence": evidence})
+        _document_counts(examples)
+        .withColumn("evidence", _g_statistic(toxic, ordinary, sizes[1], sizes[0]))
         .where(F.col("evidence") >= min_evidence)
         .where(F.greatest(*shares) >= _LEAST_RATIO * F.least(*shares))
     )
@@ -163,8 +153,8 @@ def _choose_vocabulary(
     return Vocabulary(ranked["stem"].to_numpy().view(np.uint64))
 
 
-def _document_counts(examples: DataFrame, name: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """In how many documents each stem occurs; with ``wanted``, only those stems.
+def _document_counts(examples: DataFrame) -> DataFrame:
+    """In how many ``ordinary`` and how many ``toxic`` documents each stem occurs.
 
     ``shorter`` is the longest stem that it begins with, or zero.
     """
@@ -178,14 +168,17 @@ def _document_counts(examples: DataFrame, name: str, wanted: np.ndarray | None =
             shorter[codes[stems.offsets[:-1]]] = 0
             held = Ragged(codes, stems.offsets).take(words.values)
             pairs = pc.unique(np.repeat(words.owners() << 32, held.lengths) | held.values)
-            counts = np.bincount(pairs.to_numpy() & 0xFFFFFFFF, minlength=len(distinct))
-            found = pa.record_batch({"stem": distinct, "shorter": shorter, "n": counts})
-            if wanted is not None:
-                found = found.filter(_place_in(wanted, distinct.view(np.uint64)) >= 0)
-            yield found
-
-    counted = map_batches(examples.select("text"), count, "stem long, shorter long, n long")
-    return counted.groupBy("stem", "shorter").agg(F.sum("n").alias(name))
+            text, stem = pairs.to_numpy() >> 32, pairs.to_numpy() & 0xFFFFFFFF
+            cells = 2 * stem + batch["toxic"].to_numpy()[text]
+            ordinary, toxic = np.bincount(cells, minlength=2 * len(distinct)).reshape(-1, 2).T
+            yield pa.record_batch(
+                {"stem": distinct, "shorter": shorter, "ordinary": ordinary, "toxic": toxic}
+            )
+
+    schema = "stem long, shorter long, ordinary long, toxic long"
+    counted = map_batches(examples.select("text", "toxic"), count, schema)
+    totals = (F.sum(name).alias(name) for name in ("ordinary", "toxic"))
+    return counted.groupBy("stem", "shorter").agg(*totals)
 
 
 def _g_statistic(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int) -> Column:
