@@ -134,6 +134,19 @@ def test_two_toxic_documents_can_be_evidence_enough(spark):
     assert len(model.vocabulary.stems) == 1
 
 
+def test_a_score_means_the_same_when_a_class_is_sampled(spark):
+    chance = random.Random(6)
+
+    def borderline():
+        return f"{among_plain_words(chance)} {STEM}"
+
+    toxic = [borderline() for _ in range(300)]
+    ordinary = [borderline() for _ in range(600)] + [among_plain_words(chance) for _ in range(3000)]
+    models = (trained_on(spark, toxic, ordinary, max_examples=most) for most in (3600, 400))
+    whole, sampled = (scores_of(spark, [borderline()], model)[0] for model in models)
+    assert [whole, sampled] == pytest.approx([1 / 3, 1 / 3], abs=0.1)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 1)]], ids=["no label", "one class"])
 def test_without_both_classes_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, INSULT), (2, None)])

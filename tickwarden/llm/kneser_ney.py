@@ -1,5 +1,6 @@
 """Two Kneser-Ney bigram models that share their backoff, and the calibration of their ratio."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -70,11 +71,18 @@ class Calibration:
     shares: np.ndarray
 
     @classmethod
-    def fit(cls, margins: np.ndarray, labels: np.ndarray) -> Self:
-        """Pool neighbours until the shares rise. Without examples, every margin has share zero."""
-        values, place, sizes = np.unique(margins, return_inverse=True, return_counts=True)
+    def fit(
+        cls, margins: np.ndarray, labels: np.ndarray, class_weights: Sequence[float] = (1, 1)
+    ) -> Self:
+        """Pool neighbours until the shares rise. Without examples, every margin has share zero.
+
+        ``class_weights`` says how many documents an ordinary and a toxic example stand for.
+        """
+        values, place = np.unique(margins, return_inverse=True)
+        weights = np.take(class_weights, labels.astype(int))
+        sizes = np.bincount(place, weights)
         pools = []
-        for value, toxic, size in zip(values, np.bincount(place, labels), sizes):
+        for value, toxic, size in zip(values, np.bincount(place, labels * weights), sizes):
             low = value
             while pools and pools[-1][2] * size >= toxic * pools[-1][3]:
                 low, _, more_toxic, more = pools.pop()

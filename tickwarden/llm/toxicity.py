@@ -77,11 +77,13 @@ def train(
     At most ``max_examples`` documents of each class are used, chosen by a hash, and copies and most
     near copies count once. The vocabulary has every stem whose G statistic reaches
     ``min_evidence``. Only bigrams that occur are counted, so the sample bounds the model's size.
+    Scores are calibrated to the classes' shares among all labelled documents, sampled or not.
 
     Null labels and ids are passed over, and an id labelled both ways is toxic. Without examples of
     both classes there is nothing to learn: that is warned of, and no text then scores as toxic.
     """
-    examples = _examples(docs, labels, max_examples)
+    known = _known_labels(docs, labels)
+    examples = _examples(docs, known, max_examples)
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         warnings.warn("toxicity needs both toxic and ordinary examples", stacklevel=2)
@@ -90,7 +92,8 @@ def train(
         return ToxicityModel(Vocabulary(np.zeros(0, np.uint64)), blank, flat)
     vocabulary = _choose_vocabulary(examples, sizes, min_evidence)
     seen, counts = _count_bigrams(examples, vocabulary)
-    calibration = _calibrate(examples, vocabulary, seen, counts)
+    weights = _class_weights(known, max_examples)
+    calibration = _calibrate(examples, vocabulary, seen, counts, weights)
     models = BigramModels.fit(seen, counts.sum(axis=0), vocabulary.size)
     return ToxicityModel(vocabulary, models, calibration)
 
@@ -113,15 +116,25 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     return map_texts(spark, lambda texts: shared.value.score(texts), "double")(text_or_empty())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The training sample as ``text``, ``toxic`` and ``fold``."""
-    known = (
+def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One ``toxic`` mark for each labelled ``doc_id`` that has a document."""
+    return pin(
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
+
+
+def _class_weights(known: DataFrame, most: int) -> list[float]:
+    """For each class, how many labelled documents a sampled one stands for."""
+    labelled = dict(known.groupBy("toxic").count().collect())
+    return [labelled[label] / min(labelled[label], most) for label in (0, 1)]
+
+
+def _examples(docs: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """The training sample as ``text``, ``toxic`` and ``fold``."""
     by_class = (known.where(F.col("toxic") == label) for label in (0, 1))
     ordinary, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(most) for rows in by_class)
     sampled_ids = F.broadcast(ordinary.union(toxic))
@@ -214,7 +227,11 @@ def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndar
 
 
 def _calibrate(
-    examples: DataFrame, vocabulary: Vocabulary, seen: np.ndarray, counts: np.ndarray
+    examples: DataFrame,
+    vocabulary: Vocabulary,
+    seen: np.ndarray,
+    counts: np.ndarray,
+    weights: list[float],
 ) -> Calibration:
     """Give each example the margin of models that have not counted it, and fit a curve to those."""
     by_fold = [BigramModels.fit(seen, counts.sum(axis=0) - own, vocabulary.size) for own in counts]
@@ -229,7 +246,7 @@ def _calibrate(
                 yield pa.record_batch({"margin": margins, "toxic": batch["toxic"].take(held)})
 
     measured = map_batches(examples, measure, "margin double, toxic int").toArrow()
-    return Calibration.fit(measured["margin"].to_numpy(), measured["toxic"].to_numpy())
+    return Calibration.fit(measured["margin"].to_numpy(), measured["toxic"].to_numpy(), weights)
 
 
 def _margins(bigrams: Ragged, models: BigramModels) -> np.ndarray:
